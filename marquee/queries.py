@@ -245,3 +245,66 @@ def near_duplicate_events(spark: SparkSession, d: str) -> DataFrame:
 
 def venue_double_bookings(spark: SparkSession, d: str) -> DataFrame:
     return quality.venue_double_bookings(_listings(spark, d))
+
+
+# Archive history ----------------------------------------------------------
+
+
+def load_archive(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import history
+
+    return history.load_archive(_snapshots(spark, d))
+
+
+def event_first_last_seen(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import history
+
+    return history.event_first_last_seen(_snapshots(spark, d))
+
+
+def snapshot_sizes(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import history
+
+    return history.snapshot_sizes(_snapshots(spark, d))
+
+
+def snapshot_diff(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import history
+
+    return history.snapshot_diff(_snapshots(spark, d))
+
+
+def listing_change_history(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import history
+
+    return history.listing_change_history(_snapshots(spark, d))
+
+
+def reschedules(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import history
+
+    return history.reschedules(_snapshots(spark, d))
+
+
+def vanished_events(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import history
+
+    return history.vanished_events(_snapshots(spark, d))
+
+
+def music_genre_trend(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import history
+
+    return history.music_genre_trend(_snapshots(spark, d))
+
+
+def top_genre_by_city_trend(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import history
+
+    return history.top_genre_by_city_trend(_snapshots(spark, d))
+
+
+def region_freshness(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import history
+
+    return history.region_freshness(_regions(spark, d), _snapshots(spark, d))

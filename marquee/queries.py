@@ -119,8 +119,18 @@ def validation_summary(spark: SparkSession, d: str) -> DataFrame:
 # Listings -----------------------------------------------------------------
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a mart as a table under a new work folder, replacing it, and read it back."""
+    from marquee.plans import sinks
+    from marquee.session import fresh_dir
+
+    path = f"{fresh_dir(spark, name)}/{name}"
+    sinks.overwrite_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def music_events_by_genre(spark: SparkSession, d: str) -> DataFrame:
-    return marts.music_events_by_genre(_listings(spark, d))
+    return _written(spark, marts.music_events_by_genre(_listings(spark, d)), "music_events_by_genre")
 
 
 def city_genre_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -128,7 +138,7 @@ def city_genre_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def top_genre_by_city(spark: SparkSession, d: str) -> DataFrame:
-    return marts.top_genre_by_city(_listings(spark, d))
+    return _written(spark, marts.top_genre_by_city(_listings(spark, d)), "top_event_segment_genre_by_city")
 
 
 def top_k_genres_by_city(spark: SparkSession, d: str) -> DataFrame:
@@ -308,3 +318,141 @@ def region_freshness(spark: SparkSession, d: str) -> DataFrame:
     from marquee.operators import history
 
     return history.region_freshness(_regions(spark, d), _snapshots(spark, d))
+
+
+# Writing jobs -------------------------------------------------------------
+#
+# Each writes under a new folder of the session's shared work root, starting
+# from a copy of the given listings table, and returns what it reads back.
+
+
+def _workspace(spark: SparkSession, d: str, name: str, seed_listings: bool = True):
+    from marquee.plans import refresh, sinks
+    from marquee.session import fresh_dir
+
+    paths = refresh.RefreshPaths.under(fresh_dir(spark, name))
+    if seed_listings:
+        sinks.create_listings_table(spark, paths.listings, _listings(spark, d))
+    return paths
+
+
+def refresh_regions(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.plans import refresh, sinks
+
+    paths = _workspace(spark, d, "refresh_regions")
+    refresh.refresh_regions(spark, _regions(spark, d), _feed(spark, d), paths)
+    return sinks.read_listings_table(spark, paths.listings)
+
+
+def refresh_one_region(spark: SparkSession, d: str, country: str = "VR", state: str = "MG") -> DataFrame:
+    from marquee.plans import refresh, sinks
+
+    paths = _workspace(spark, d, "refresh_one_region")
+    one = spark.createDataFrame([(country, state, None)], "country string, state string, refresh_hour int")
+    refresh.refresh_regions(spark, one, _feed(spark, d), paths)
+    return sinks.read_listings_table(spark, paths.listings)
+
+
+def refresh_restart(spark: SparkSession, d: str) -> DataFrame:
+    """The refresh stopped after each step in turn and restarted, ending in a full run."""
+    from marquee.plans import refresh, sinks
+
+    paths = _workspace(spark, d, "refresh_restart")
+    regions, pages = _regions(spark, d), _feed(spark, d)
+    for step in ["stage", "quarantine", "archive", "listings"]:
+        try:
+            refresh.refresh_regions(spark, regions, pages, paths, stop_after=step)
+        except refresh.StopRequested:
+            pass
+    refresh.refresh_regions(spark, regions, pages, paths)
+    return sinks.read_listings_table(spark, paths.listings)
+
+
+def rebuild_marts(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.plans import refresh
+    from marquee.session import fresh_dir
+
+    root = fresh_dir(spark, "rebuild_marts")
+    listings_copy = f"{root}/listings"
+    from marquee.plans import sinks
+
+    sinks.create_listings_table(spark, listings_copy, _listings(spark, d))
+    genre, city = f"{root}/music_events_by_genre", f"{root}/top_event_segment_genre_by_city"
+    refresh.rebuild_marts(spark, listings_copy, genre, city)
+    from pyspark.sql import functions as F
+
+    def summary(path: str, name: str) -> DataFrame:
+        return spark.read.parquet(path).agg(
+            F.lit(name).alias("mart"),
+            F.count("*").alias("row_count"),
+            F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events"),
+        )
+
+    return summary(genre, "music_events_by_genre").unionByName(summary(city, "top_event_segment_genre_by_city"))
+
+
+def archive_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    """Archive every good run (complete, all events valid), then read the archive back."""
+    from marquee.plans import refresh, sinks
+    from marquee.session import fresh_dir
+
+    runs, events = refresh.run_verdicts(_feed(spark, d))
+    flat = refresh.flat_batch(events, runs.where("good")).drop(*EVENT_KEYS)
+    path = f"{fresh_dir(spark, 'archive_snapshot')}/archive"
+    sinks.append_snapshots(spark, flat, path)
+    return sinks.read_archive(spark, path)
+
+
+def _effective_typed_batch(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.plans import refresh
+
+    runs, events = refresh.run_verdicts(_feed(spark, d))
+    eff = refresh.effective_runs(runs, _regions(spark, d))
+    typed, _ = flatten.type_listings(refresh.flat_batch(events, eff))
+    return typed
+
+
+def append_listings(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.plans import sinks
+
+    paths = _workspace(spark, d, "append_listings")
+    sinks.create_listings_table(spark, paths.listings)
+    sinks.append_listings(_effective_typed_batch(spark, d), paths.listings)
+    return sinks.read_listings_table(spark, paths.listings)
+
+
+def delete_regions(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.plans import sinks
+
+    paths = _workspace(spark, d, "delete_regions")
+    wanted = [(r.country, r.state) for r in tables.requested_regions(_regions(spark, d)).collect()]
+    sinks.clear_regions(spark, paths.listings, wanted)
+    return sinks.read_listings_table(spark, paths.listings)
+
+
+def replace_regions(spark: SparkSession, d: str) -> DataFrame:
+    """Replace every archived region by its latest snapshot."""
+    from marquee.operators import history
+    from marquee.plans import refresh, sinks
+
+    paths = _workspace(spark, d, "replace_regions")
+    latest = history.latest_snapshots(_snapshots(spark, d))
+    regions = [(r.country, r.state) for r in latest.select("country", "state").distinct().collect()]
+    batch = flatten.cast_listing_text(latest)
+    refresh.replace_regions(spark, batch, regions, paths.listings, f"{paths.work}/preimage")
+    return sinks.read_listings_table(spark, paths.listings)
+
+
+def backfill_listings_from_archive(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import history
+    from marquee.plans import sinks
+
+    paths = _workspace(spark, d, "backfill_listings", seed_listings=False)
+    sinks.create_listings_table(spark, paths.listings, history.backfill_listings(_snapshots(spark, d)))
+    return sinks.read_listings_table(spark, paths.listings)
+
+
+def request_region_check(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import checks
+
+    return checks.request_region_check(_regions(spark, d), _feed(spark, d), _listings(spark, d))

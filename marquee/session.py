@@ -13,16 +13,19 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for staging, ledgers and lineage cuts.
 
     It is the cluster's checkpoint folder (``spark.checkpoint.dir`` or the one
-    set on the SparkContext), which every executor can reach.
+    set on the SparkContext), which every executor can reach. When neither is
+    set, a folder under the session's warehouse directory is used and made the
+    checkpoint folder too.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder all executors reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("no shared work folder: set spark.checkpoint.dir")
+        root = warehouse.rstrip("/") + "/_marquee_work"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

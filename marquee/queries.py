@@ -456,3 +456,30 @@ def request_region_check(spark: SparkSession, d: str) -> DataFrame:
     from marquee.operators import checks
 
     return checks.request_region_check(_regions(spark, d), _feed(spark, d), _listings(spark, d))
+
+
+# Approximate summaries, venue groups --------------------------------------
+
+
+def approx_distinct_events_by_genre(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import approx
+
+    return approx.approx_distinct_events_by_genre(_snapshots(spark, d))
+
+
+def approx_sale_lead_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import approx
+
+    return approx.approx_sale_lead_quantiles(_snapshots(spark, d))
+
+
+def approx_top_promoters(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import approx
+
+    return approx.approx_top_promoters(_snapshots(spark, d))
+
+
+def venue_alias_groups(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import venues
+
+    return venues.venue_alias_groups(_listings(spark, d), _snapshots(spark, d))

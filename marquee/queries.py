@@ -483,3 +483,9 @@ def venue_alias_groups(spark: SparkSession, d: str) -> DataFrame:
     from marquee.operators import venues
 
     return venues.venue_alias_groups(_listings(spark, d), _snapshots(spark, d))
+
+
+def segment_fill_model(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.operators import classify
+
+    return classify.segment_fill_model(_listings(spark, d), _snapshots(spark, d))

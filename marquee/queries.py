@@ -489,3 +489,43 @@ def segment_fill_model(spark: SparkSession, d: str) -> DataFrame:
     from marquee.operators import classify
 
     return classify.segment_fill_model(_listings(spark, d), _snapshots(spark, d))
+
+
+# Streaming ----------------------------------------------------------------
+
+
+def stream_landing_monitor(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.session import fresh_dir
+    from marquee.streaming import monitor, source
+
+    root = fresh_dir(spark, "stream_landing_monitor")
+    stream = source.read_feed_stream(spark, d, "feed_pages.parquet")
+    monitor.start_landing_monitor(stream, f"{root}/result", f"{root}/checkpoint").awaitTermination()
+    return monitor.read_landing_monitor(spark, f"{root}/result")
+
+
+def stream_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.plans import sinks
+    from marquee.session import fresh_dir
+    from marquee.streaming import landed, source
+
+    root = fresh_dir(spark, "stream_quarantine")
+    paths = landed.StreamPaths.under(root)
+    stream = source.read_feed_stream(spark, d, "feed_pages.parquet")
+    landed.start_landed_processing(spark, stream, paths, f"{root}/checkpoint").awaitTermination()
+    return sinks.read_quarantine(spark, paths.quarantine).select("run_id", "page_number", "pos", "event_tid", "rules")
+
+
+def stream_refresh_regions(spark: SparkSession, d: str) -> DataFrame:
+    from marquee.plans import sinks
+    from marquee.session import fresh_dir
+    from marquee.streaming import landed, source
+
+    root = fresh_dir(spark, "stream_refresh_regions")
+    paths = landed.StreamPaths.under(root)
+    sinks.create_listings_table(spark, paths.listings, _listings(spark, d))
+    stream = source.read_feed_stream(spark, d, "feed_pages.parquet")
+    landed.start_landed_processing(
+        spark, stream, paths, f"{root}/checkpoint", regions=_regions(spark, d)
+    ).awaitTermination()
+    return sinks.read_listings_table(spark, paths.listings)

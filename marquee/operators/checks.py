@@ -19,7 +19,7 @@ def request_region_check(regions: DataFrame, feed_pages: DataFrame, listings: Da
     """Per (country, state) requested or landed: requests, form, runs, runs with events, listing rows."""
     requests = regions.groupBy(*REGION).agg(F.count("*").alias("requests"))
     runs = feed_pages.groupBy(*REGION).agg(F.count_distinct("run_id").alias("runs"))
-    pages = feed.with_page_facts(feed.usable_responses(feed_pages.where(F.col("page_number") == 0)))
+    pages = feed.landed_pages(feed_pages.where(F.col("page_number") == 0))
     with_events = (
         pages.where(F.col("total_elements") > 0).groupBy(*REGION).agg(F.count_distinct("run_id").alias("runs_with_events"))
     )

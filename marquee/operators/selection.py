@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from marquee.schema import LISTING_COLUMNS, MAX_PAGES, PAGE_SIZE, SORT_ORDER
 from marquee.session import bounded_broadcast
-from marquee.sources.feed import usable_responses, with_page_facts
+from marquee.sources.feed import landed_pages
 from marquee.sources.tables import requested_regions
 
 DEFAULT_AS_OF = dt.date(2026, 6, 1)
@@ -77,7 +77,7 @@ def request_plan(regions: DataFrame, feed_pages: DataFrame, as_of: dt.date = DEF
     The page count of a region comes from page 0 of its latest run on that
     date with a usable page 0; without one a single page 0 is requested.
     """
-    pages = with_page_facts(usable_responses(feed_pages.where(F.col("as_of") == F.lit(as_of))))
+    pages = landed_pages(feed_pages.where((F.col("as_of") == F.lit(as_of)) & (F.col("page_number") == 0)))
     latest = (
         pages.where(F.col("page_number") == 0)
         .groupBy("country", "state")

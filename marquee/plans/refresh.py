@@ -28,6 +28,7 @@ from __future__ import annotations
 import dataclasses
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,17 +77,18 @@ def malformed_requests(regions: DataFrame) -> DataFrame:
     return regions.where(~(well_formed("country") & well_formed("state")))
 
 
-def run_verdicts(feed_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def run_verdicts(feed_pages: DataFrame, landed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(runs, events): per run its completeness and validity; events with their rules.
 
     ``runs`` has RUN_KEYS, complete, rejected (count of invalid events) and
     good = complete and no rejected event. ``events`` holds every unnested
-    event of usable pages within the cap, with ``rules``.
+    event of usable pages within the cap, with ``rules``. ``landed`` may pass
+    an already computed (e.g. persisted) :func:`feed.landed_pages`.
     """
-    pages = feed.with_page_facts(feed.usable_responses(feed_pages))
-    status = feed.run_status(pages)
+    landed = landed if landed is not None else feed.landed_pages(feed_pages)
+    status = feed.run_status(landed)
     events = flatten.with_rules(
-        feed.pages_in_cap(pages, status).select(
+        feed.pages_in_cap(landed).select(
             *RUN_KEYS,
             "page_number",
             "fetch_id",
@@ -95,9 +97,7 @@ def run_verdicts(feed_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     rejected = events.where(F.size("rules") > 0).groupBy("run_id").agg(F.count("*").alias("rejected"))
     runs = (
-        pages.where(F.col("page_number") == 0)
-        .select(*RUN_KEYS)
-        .join(status.select("run_id", "complete", "total_elements"), "run_id")
+        status.select(*RUN_KEYS, "complete", "total_elements")
         .join(rejected, "run_id", "left")
         .withColumn("rejected", F.coalesce("rejected", F.lit(0).cast("bigint")))
         .withColumn("good", F.col("complete") & (F.col("rejected") == 0))
@@ -174,7 +174,15 @@ def refresh_regions(
     if bad and strict:
         raise ValueError(f"malformed region requests, nothing written: {bad}")
 
-    runs, events = run_verdicts(feed_pages)
+    landed = feed.landed_pages(feed_pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _run(spark, regions, feed_pages, landed, paths, stop_after, bad)
+    finally:
+        landed.unpersist()
+
+
+def _run(spark, regions, feed_pages, landed, paths, stop_after, bad) -> dict:
+    runs, events = run_verdicts(feed_pages, landed)
     effective = effective_runs(runs, regions).select(
         "country", "state", "run_id", F.unix_seconds("run_ts").alias("snapshot_ts")
     )

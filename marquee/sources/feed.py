@@ -7,9 +7,11 @@ Only pages below ``max(1, min(5, totalPages of page 0))`` belong to a run, like
 the five-page cap of the fetcher. A run is complete when each of those pages is
 usable and holds ``_embedded.events``, or when page 0 reports 0 elements.
 
-The choice is one aggregation on (run_id, page_number): ``max_by`` keeps a
-single body per key and is combined map-side before the shuffle, and the
-parse check runs before it so unusable bodies never cross the network.
+Plan: bodies are parsed once, map-side, into VARIANT (unusable ones are dropped
+before any shuffle), then repartitioned by ``run_id`` exactly once. Choosing the
+attempt of each page and reading the run's page-0 totals are windows over that
+same partitioning, so all of a run's decisions take one shuffle of the bodies.
+A run holds a handful of pages, so no partition grows with a region's history.
 """
 
 from __future__ import annotations
@@ -24,88 +26,83 @@ from marquee.schema import MAX_PAGES
 RUN_COLUMNS = ["run_id", "country", "state", "as_of", "run_ts"]
 
 
-def usable_responses(feed_pages: DataFrame) -> DataFrame:
-    """One row per (run_id, page_number) that has a usable response.
+def landed_pages(feed_pages: DataFrame) -> DataFrame:
+    """One row per (run_id, page_number) with a usable response, with its run's facts.
 
     Columns: run_id, country, state, as_of, run_ts, page_number, fetch_id,
-    fetched_at, doc (the parsed body as VARIANT).
+    fetched_at, doc (VARIANT), total_pages, total_elements, has_events, events
+    (this page's), has_page0, pages_expected, in_cap, run_complete.
     """
-    ok = feed_pages.where(
-        (F.col("http_status") == 200) & F.try_parse_json("body").isNotNull()
+    ok = (
+        feed_pages.where(F.col("http_status") == 200)
+        .select(*RUN_COLUMNS, "page_number", "fetch_id", "fetched_at", F.try_parse_json("body").alias("doc"))
+        .where(F.col("doc").isNotNull())
+        .repartition("run_id")
     )
-    chosen = ok.groupBy("run_id", "page_number").agg(
-        F.max_by(
-            F.struct(*RUN_COLUMNS[1:], "fetch_id", "fetched_at", "body"),
-            F.struct("fetched_at", "fetch_id"),
-        ).alias("r")
-    )
-    return chosen.select(
-        "run_id",
-        *[F.col(f"r.{c}").alias(c) for c in RUN_COLUMNS[1:]],
-        "page_number",
-        F.col("r.fetch_id").alias("fetch_id"),
-        F.col("r.fetched_at").alias("fetched_at"),
-        F.parse_json(F.col("r.body")).alias("doc"),
-    )
-
-
-def with_page_facts(usable: DataFrame) -> DataFrame:
-    """Add each page's own totals and event count."""
+    by_page = Window.partitionBy("run_id", "page_number").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
+    chosen = ok.withColumn("rn", F.row_number().over(by_page)).where(F.col("rn") == 1).drop("rn")
     events = array_at(F.col("doc"), "$._embedded.events")
-    return usable.select(
+    pages = chosen.select(
         "*",
         F.try_variant_get("doc", "$.page.totalPages", "bigint").alias("total_pages"),
         F.try_variant_get("doc", "$.page.totalElements", "bigint").alias("total_elements"),
         events.isNotNull().alias("has_events"),
         F.coalesce(F.size(events).cast("bigint"), F.lit(0).cast("bigint")).alias("events"),
     )
+    run = Window.partitionBy("run_id")
+    page0 = F.col("page_number") == 0
+    p0_pages = F.max(F.when(page0, F.col("total_pages"))).over(run)
+    p0_elements = F.max(F.when(page0, F.col("total_elements"))).over(run)
+    expected = F.greatest(
+        F.lit(1).cast("bigint"),
+        F.least(F.lit(MAX_PAGES).cast("bigint"), F.coalesce(p0_pages, F.lit(0).cast("bigint"))),
+    )
+    facts = pages.select(
+        "*",
+        F.max(page0).over(run).alias("has_page0"),
+        expected.alias("pages_expected"),
+        p0_elements.alias("p0_total_elements"),
+    ).withColumn("in_cap", F.col("page_number") < F.col("pages_expected"))
+    with_events = F.sum(F.when(F.col("in_cap") & F.col("has_events"), 1).otherwise(0)).over(run)
+    complete = (with_events == F.col("pages_expected")) | F.coalesce(F.col("p0_total_elements") == 0, F.lit(False))
+    return facts.withColumn("run_complete", F.col("has_page0") & complete)
 
 
-def run_status(pages: DataFrame) -> DataFrame:
-    """Per run with a usable page 0: totals, page cap and completeness.
+def run_status(landed: DataFrame) -> DataFrame:
+    """Per run with a usable page 0: page-0 totals, cap, pages and events received, completeness.
 
-    ``pages`` is the output of :func:`with_page_facts`. Columns: run_id,
-    total_pages, total_elements, pages_expected, pages_usable, pages_with_events,
-    events_received, complete.
+    ``landed`` is :func:`landed_pages`; the aggregation reuses its run_id
+    partitioning, so it adds no shuffle.
     """
-    page0 = pages.where(F.col("page_number") == 0).select(
-        "run_id",
-        F.col("total_pages").alias("p0_total_pages"),
-        F.col("total_elements").alias("p0_total_elements"),
-    )
-    expected = F.greatest(
-        F.lit(1).cast("bigint"),
-        F.least(F.lit(MAX_PAGES).cast("bigint"), F.coalesce("p0_total_pages", F.lit(0).cast("bigint"))),
-    )
-    joined = pages.join(page0, "run_id").withColumn("pages_expected", expected)
-    in_cap = joined.where(F.col("page_number").between(0, F.col("pages_expected") - 1))
-    agg = in_cap.groupBy("run_id").agg(
-        F.first("p0_total_pages").alias("total_pages"),
-        F.first("p0_total_elements").alias("total_elements"),
-        F.first("pages_expected").alias("pages_expected"),
-        F.count("*").alias("pages_usable"),
-        F.count_if("has_events").alias("pages_with_events"),
-        F.sum("events").alias("events_received"),
-    )
-    complete = (F.col("pages_with_events") == F.col("pages_expected")) | (
-        F.col("total_elements") == 0
+    return (
+        landed.where("has_page0")
+        .groupBy("run_id")
+        .agg(
+            F.first(F.when(F.col("page_number") == 0, F.struct(*RUN_COLUMNS[1:])), ignorenulls=True).alias("r"),
+            F.max(F.when(F.col("page_number") == 0, F.col("total_pages"))).alias("total_pages"),
+            F.max(F.when(F.col("page_number") == 0, F.col("total_elements"))).alias("total_elements"),
+            F.first("pages_expected").alias("pages_expected"),
+            F.count_if("in_cap").alias("pages_usable"),
+            F.coalesce(F.sum(F.when(F.col("in_cap"), F.col("events"))), F.lit(0)).cast("bigint").alias(
+                "events_received"
+            ),
+            F.first("run_complete").alias("complete"),
+        )
+        .select("run_id", *[F.col(f"r.{c}").alias(c) for c in RUN_COLUMNS[1:]], "total_pages",
+                "total_elements", "pages_expected", "pages_usable", "events_received", "complete")
     )
-    return agg.withColumn("complete", F.coalesce(complete, F.lit(False)))
 
 
-def pages_in_cap(pages: DataFrame, status: DataFrame) -> DataFrame:
-    """Usable pages below their run's page cap, with the run's completeness."""
-    st = status.select("run_id", "pages_expected", F.col("complete").alias("run_complete"))
-    return pages.join(st, "run_id").where(F.col("page_number") < F.col("pages_expected"))
+def pages_in_cap(landed: DataFrame) -> DataFrame:
+    """Usable pages of runs with a usable page 0, below their run's page cap."""
+    return landed.where(F.col("has_page0") & F.col("in_cap"))
 
 
 def land_pages(feed_pages: DataFrame) -> DataFrame:
     """One row per usable page within its run's cap, with totals and completeness."""
-    pages = with_page_facts(usable_responses(feed_pages))
-    status = run_status(pages)
     attempts = feed_pages.groupBy("run_id", "page_number").agg(F.count("*").alias("attempts"))
     return (
-        pages_in_cap(pages, status)
+        pages_in_cap(landed_pages(feed_pages))
         .join(attempts, ["run_id", "page_number"])
         .select(
             "run_id",
@@ -133,9 +130,7 @@ def unparsable_responses(feed_pages: DataFrame) -> DataFrame:
 
 def page_metadata(feed_pages: DataFrame) -> DataFrame:
     """Per run: what page 0 announced and what was received within the cap."""
-    pages = with_page_facts(usable_responses(feed_pages))
-    runs = pages.where(F.col("page_number") == 0).select("run_id", "country", "state", "run_ts")
-    return runs.join(run_status(pages), "run_id").select(
+    return run_status(landed_pages(feed_pages)).select(
         "run_id",
         "country",
         "state",
@@ -155,10 +150,8 @@ def unnest_events(feed_pages: DataFrame) -> DataFrame:
     Keeps the requested region, the page and the 0-based position; an event
     listed on two pages gives two rows. ``event`` is the element as VARIANT.
     """
-    pages = with_page_facts(usable_responses(feed_pages))
-    status = run_status(pages)
     return (
-        pages_in_cap(pages, status)
+        pages_in_cap(landed_pages(feed_pages))
         .select(
             "run_id",
             "country",
@@ -200,8 +193,7 @@ def run_audit(feed_pages: DataFrame, late_after_hours: int = 1) -> DataFrame:
         (F.count("*") - F.count_distinct("fetch_id")).alias("repeated"),
         F.count_if(late).alias("late"),
     )
-    pages = with_page_facts(usable_responses(feed_pages))
-    status = run_status(pages).select("run_id", "pages_usable", "complete")
+    status = run_status(landed_pages(feed_pages)).select("run_id", "pages_usable", "complete")
     return (
         counts.join(status, "run_id", "left")
         .select(

@@ -139,14 +139,16 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str, job: str):
         self.spark, self.path, self.job = spark, path, job
+        self.steps: set[str] = set()
+        if sinks.is_committed(spark, path):
+            rows = spark.read.schema("job string, step string").parquet(path)
+            self.steps = {r.step for r in rows.where(F.col("job") == job).select("step").distinct().collect()}
 
     def done(self, step: str) -> bool:
-        if not sinks.is_committed(self.spark, self.path):
-            return False
-        rows = self.spark.read.schema("job string, step string").parquet(self.path)
-        return rows.where((F.col("job") == self.job) & (F.col("step") == step)).limit(1).count() > 0
+        return step in self.steps
 
     def mark(self, step: str) -> None:
+        self.steps.add(step)
         self.spark.createDataFrame([(self.job, step)], "job string, step string").coalesce(1).write.mode(
             "append"
         ).parquet(self.path)

@@ -529,3 +529,23 @@ def stream_refresh_regions(spark: SparkSession, d: str) -> DataFrame:
         spark, stream, paths, f"{root}/checkpoint", regions=_regions(spark, d)
     ).awaitTermination()
     return sinks.read_listings_table(spark, paths.listings)
+
+
+def live_feed_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """The refresh fed by the live source; without network its transport replays landed responses."""
+    import datetime as dt
+
+    from marquee.plans import refresh, sinks
+    from marquee.sources import live
+
+    paths = _workspace(spark, d, "live_feed_refresh")
+    regions = _regions(spark, d)
+    wanted = [(r.country, r.state) for r in tables.requested_regions(regions).collect()]
+    pages = live.read_live_pages(
+        spark, wanted, dt.date(2026, 6, 1), transport=f"replay:{tables.table_path(d, 'feed_pages')}",
+        pause_seconds=0, retry_seconds=0, num_partitions=spark.sparkContext.defaultParallelism,
+    )
+    landed = f"{paths.work}/landed_pages"
+    sinks.overwrite_table(pages, landed)
+    refresh.refresh_regions(spark, regions, tables.read_feed_pages(spark, landed), paths)
+    return sinks.read_listings_table(spark, paths.listings)

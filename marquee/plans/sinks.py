@@ -62,7 +62,7 @@ def create_listings_table(spark: SparkSession, path: str, initial: DataFrame | N
     rows = initial if initial is not None else spark.createDataFrame([], LISTINGS_SCHEMA)
     (
         rows.select(*LISTING_COLUMNS)
-        .repartition(*REGION_PARTITION)
+        .hint("rebalance", *REGION_PARTITION)
         .write.mode("errorifexists")
         .partitionBy(*REGION_PARTITION)
         .parquet(path)
@@ -78,7 +78,7 @@ def append_listings(batch: DataFrame, path: str) -> None:
     """Append rows as they are: no deduplication and no region check."""
     (
         batch.select(*LISTING_COLUMNS)
-        .repartition(*REGION_PARTITION)
+        .hint("rebalance", *REGION_PARTITION)
         .write.mode("append")
         .partitionBy(*REGION_PARTITION)
         .parquet(path)
@@ -89,7 +89,7 @@ def overwrite_partitions(rows: DataFrame, path: str) -> None:
     """Replace exactly the venue-region partitions present in ``rows``."""
     (
         rows.select(*LISTING_COLUMNS)
-        .repartition(*REGION_PARTITION)
+        .hint("rebalance", *REGION_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*REGION_PARTITION)
@@ -146,13 +146,26 @@ def archive_keys(spark: SparkSession, path: str, only: list[tuple] | None = None
     if only is not None:
         if not only:
             return spark.createDataFrame([], schema)
-        cond = F.lit(False)
-        for c, s, ts in only:
-            cond = cond | ((F.col("country") == c) & (F.col("state") == s) & (F.col("snapshot_ts") == ts))
-        arc = arc.where(cond)
+        arc = snapshot_filter(arc, only)
     return arc.select(*SNAPSHOT_KEYS).distinct()
 
 
+def snapshot_filter(archive: DataFrame, keys: list[tuple]) -> DataFrame:
+    """Rows of the given (country, state, snapshot_ts) snapshots.
+
+    IN lists on the partition columns prune the scan to (a superset of) those
+    partitions; a join on the exact keys then keeps only the wanted ones.
+    """
+    spark = archive.sparkSession
+    wanted = spark.createDataFrame(list(keys), "country string, state string, snapshot_ts bigint")
+    pruned = archive.where(
+        F.col("snapshot_ts").isin(sorted({k[2] for k in keys}))
+        & F.col("country").isin(sorted({k[0] for k in keys}))
+        & F.col("state").isin(sorted({k[1] for k in keys}))
+    )
+    return pruned.join(F.broadcast(wanted), SNAPSHOT_KEYS, "left_semi")
+
+
 def append_snapshots(
     spark: SparkSession, batch: DataFrame, path: str, keys: list[tuple] | None = None
 ) -> None:
@@ -165,7 +178,7 @@ def append_snapshots(
     new = batch.join(archive_keys(spark, path, keys), SNAPSHOT_KEYS, "left_anti")
     (
         new.select(*[f.name for f in SNAPSHOTS_SCHEMA.fields])
-        .repartition(*SNAPSHOT_KEYS)
+        .hint("rebalance", *SNAPSHOT_KEYS)
         .write.mode("append")
         .partitionBy(*SNAPSHOT_KEYS)
         .parquet(path, compression="gzip")
@@ -218,7 +231,7 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
             F.col("fetch_id").cast("bigint"),
             F.date_format("as_of", "yyyy-MM-dd").alias("as_of"),
         )
-        .repartition("as_of")
+        .hint("rebalance", "as_of")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of")

@@ -70,7 +70,7 @@ def stage(batch: DataFrame, batch_id: int, path: str) -> None:
     usable = batch.where((F.col("http_status") == 200) & F.try_parse_json("body").isNotNull())
     (
         usable.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .repartition("as_of")
+        .hint("rebalance", "as_of")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of", "batch_id")
@@ -135,11 +135,7 @@ def refresh_batch(spark: SparkSession, paths: StreamPaths, regions: DataFrame, r
     old_keys = [(c, s, previous[(c, s)]) for c, s, _ in keys if (c, s) in previous]
 
     def snapshot_rows(key_list: list) -> DataFrame:
-        arc = sinks.read_archive(spark, paths.archive)
-        cond = F.lit(False)
-        for c, s, ts in key_list:
-            cond = cond | ((F.col("country") == c) & (F.col("state") == s) & (F.col("snapshot_ts") == ts))
-        return arc.where(cond)
+        return sinks.snapshot_filter(sinks.read_archive(spark, paths.archive), key_list)
 
     touched_rows = snapshot_rows(keys + old_keys).select(*REGION_PARTITION).distinct().collect()
     touched = {(c, s) for c, s, _ in keys} | {(r.venue_country_code, r.venue_state_code) for r in touched_rows}

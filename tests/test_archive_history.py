@@ -80,3 +80,16 @@ def test_diff_and_history_small(spark):
     moves = [(r.event_tid, r.from_date, r.to_date, r.seen_ts, r.days_moved)
              for r in history.reschedules(snaps).collect()]
     assert moves == [("c", "2026-07-03", "2026-07-05", 300, 2)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_history_merge_equals_full_build(spark, scale):
+    from collections import Counter
+
+    d = data_dir(scale)
+    full = queries.listing_change_history(spark, d)
+    merged = queries.listing_change_history_table(spark, d)
+    cols = full.columns
+    assert Counter(tuple(r[c] for c in cols) for r in merged.collect()) == Counter(
+        tuple(r[c] for c in cols) for r in full.collect()
+    )

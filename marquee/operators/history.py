@@ -428,3 +428,39 @@ def merge_history(history: DataFrame, last_rows: DataFrame, new_rows: DataFrame)
         history.join(affected, REGION, "left_semi").where(~F.col("is_current"))
     )
     return kept.unionByName(resumed)
+
+
+_TYPED_TEXT_COLUMNS = """
+  event_name, event_tid,
+  try_strptime(public_sale_start_date_time, '%Y-%m-%d %H:%M:%S') as public_sale_start_date_time,
+  presale,
+  try_strptime(event_start_utc_date_time, '%Y-%m-%d %H:%M:%S') as event_start_utc_date_time,
+  cast(try_strptime(event_start_local_date, '%Y-%m-%d') as date) as event_start_local_date,
+  event_start_local_time, event_timezone, segment, genre, sub_genre, promoter, venue_name, venue_tid,
+  venue_timezone, venue_city_name, venue_state_name, venue_state_code, venue_country_name,
+  venue_country_code, number_of_attractions
+"""
+
+LOAD_ARCHIVE_SQL = f"""
+select {_TYPED_TEXT_COLUMNS}, country, state, snapshot_ts, to_timestamp(snapshot_ts) as snapshot_time
+from listing_snapshots
+"""
+
+BACKFILL_LISTINGS_SQL = f"""
+select {_TYPED_TEXT_COLUMNS} from listing_snapshots s
+where snapshot_ts = (select max(snapshot_ts) from listing_snapshots t
+                     where t.country = s.country and t.state = s.state)
+"""
+
+REPLACE_REGIONS_SQL = f"""
+with latest as ({BACKFILL_LISTINGS_SQL.replace("select ", "select s.country as r_country, s.state as r_state, ", 1)})
+select * exclude (r_country, r_state) from latest
+union all
+select * from listings l
+where not exists (select 1 from latest b where b.r_country = l.venue_country_code and b.r_state = l.venue_state_code)
+"""
+
+DELETE_REGIONS_SQL = """
+select * from listings l
+where not exists (select 1 from regions r where r.country = l.venue_country_code and r.state = l.venue_state_code)
+"""

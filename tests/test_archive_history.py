@@ -17,6 +17,10 @@ CASES = [
     (queries.vanished_events, history.VANISHED_EVENTS_SQL),
     (queries.region_freshness, history.REGION_FRESHNESS_SQL),
     (queries.music_genre_trend, history.MUSIC_GENRE_TREND_SQL),
+    (queries.load_archive, history.LOAD_ARCHIVE_SQL),
+    (queries.backfill_listings_from_archive, history.BACKFILL_LISTINGS_SQL),
+    (queries.replace_regions, history.REPLACE_REGIONS_SQL),
+    (queries.delete_regions, history.DELETE_REGIONS_SQL),
 ]
 
 

@@ -200,3 +200,100 @@ def test_typing_is_zone_free(spark):
             ("event_start_local_time",),
             ("public_sale_start_date_time", "event_start_utc_date_time"),
         ]
+
+
+def test_late_landings(spark, case):
+    d, rows, run_map = case
+    ok = {r["fetch_id"]: r for r in rows if r["http_status"] == 200}
+    by_region = {}
+    for r in ok.values():
+        by_region.setdefault((r["country"], r["state"]), []).append(r)
+    want = {}
+    for r in ok.values():
+        newer = {o["run_id"] for o in by_region[(r["country"], r["state"])]
+                 if o["run_ts"] > r["run_ts"] and o["fetched_at"] < r["fetched_at"]}
+        if newer:
+            want[r["fetch_id"]] = (r["run_id"], r["page_number"], len(newer))
+    got = {r.fetch_id: (r.run_id, r.page_number, r.newer_runs) for r in queries.late_landings(spark, d).collect()}
+    assert got == want
+
+
+def test_run_audit(spark, case):
+    d, rows, run_map = case
+    want = {}
+    for r in rows:
+        a = want.setdefault(r["run_id"], [0, 0, 0, set(), 0])
+        a[0] += 1
+        a[1] += r["http_status"] != 200
+        a[2] += r["http_status"] == 200 and brute.parse(r["body"]) is None
+        a[3].add(r["fetch_id"])
+        a[4] += (r["fetched_at"] - r["run_ts"]).total_seconds() > 3600
+    want = {k: (a[0], a[1], a[2], a[0] - len(a[3]), a[4],
+                len(run_map[k]["pages"]) if k in run_map else 0, run_map[k]["complete"] if k in run_map else False)
+            for k, a in want.items()}
+    got = {r.run_id: (r.attempts, r.failed, r.unparsable, r.repeated, r.late, r.pages_usable, r.complete)
+           for r in queries.run_audit(spark, d).collect()}
+    assert got == want
+
+
+def test_request_region_check(spark, case):
+    import duckdb
+
+    d, rows, run_map = case
+    regions = duckdb.sql(f"select country, state from '{d}/regions.parquet'").fetchall()
+    listing_rows = Counter(duckdb.sql(f"select venue_country_code, venue_state_code from '{d}/listings.parquet'").fetchall())
+    pages = brute.usable_pages(rows)
+    keys = set(regions) | {(r["country"], r["state"]) for r in rows}
+    want = {}
+    for k in keys:
+        runs = {r["run_id"] for r in rows if (r["country"], r["state"]) == k}
+        with_events = {run for run in runs if (run, 0) in pages
+                       and isinstance(brute.get(pages[(run, 0)][1], ["page", "totalElements"]), int)
+                       and brute.get(pages[(run, 0)][1], ["page", "totalElements"]) > 0}
+        well = all(v and not any(ch.isspace() or ch.islower() for ch in v) for v in k)
+        want[k] = (regions.count(k), well, len(runs), len(with_events), listing_rows[k])
+    got = {(r.country, r.state): (r.requests, r.well_formed, r.runs, r.runs_with_events, r.listing_rows)
+           for r in queries.request_region_check(spark, d).collect()}
+    assert got == want
+
+
+def test_archive_snapshot_holds_every_good_run(spark, case):
+    d, rows, run_map = case
+    bad = Counter(run for run, _, _, e in brute.events(run_map) if brute.rules(e))
+    good = {run for run, info in run_map.items() if info["complete"] and not bad[run]}
+    want = Counter()
+    for run, _, _, e in brute.events(run_map):
+        if run in good:
+            info = run_map[run]
+            f = brute.flat(e)
+            want[(*[norm(f[c]) for c in brute.LISTING_COLUMNS], info["country"], info["state"],
+                  float(int(info["run_ts"].timestamp())))] += 1
+    got = Counter(
+        (*[norm(r[c]) for c in brute.LISTING_COLUMNS], r.country, r.state, float(r.snapshot_ts))
+        for r in queries.archive_snapshot(spark, d).collect()
+    )
+    assert got == want
+
+
+def test_preview_strays_and_summary(spark, case):
+    d, rows, run_map = case
+    flat = {}
+    for run, page, pos, e in brute.events(run_map):
+        if run_map[run]["complete"] and not brute.rules(e):
+            flat[(run, page, pos)] = brute.flat(e)
+    strays = {k for k, f in flat.items()
+              if (f["venue_country_code"], f["venue_state_code"]) != (run_map[k[0]]["country"], run_map[k[0]]["state"])}
+    got = {(r.run_id, r.page_number, r.pos) for r in queries.stray_venue_report(spark, d).collect()}
+    assert got == strays
+    first = {}
+    for k in sorted(flat):
+        first.setdefault(k[0], []).append(k)
+    want_preview = {k for ks in first.values() for k in ks[:10]}
+    got_preview = {(r.run_id, r.page_number, r.pos) for r in queries.batch_preview(spark, d).collect()}
+    assert got_preview == want_preview
+    summary = Counter()
+    for run, _, _, e in brute.events(run_map):
+        for rule in brute.rules(e):
+            summary[(run, rule)] += 1
+    got_summary = {(r.run_id, r.rule): r.events for r in queries.validation_summary(spark, d).collect()}
+    assert got_summary == dict(summary)

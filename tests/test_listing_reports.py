@@ -45,3 +45,77 @@ CASES = [
 def test_matches_reference_sql(spark, query, sql, scale):
     d = data_dir(scale)
     assert_same(query(spark, d), duck(d), sql)
+
+
+def _fold(s, collapse):
+    import unicodedata
+
+    s = unicodedata.normalize("NFC", s).strip()
+    if collapse:
+        s = " ".join(s.split())
+    return s.casefold()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_text_keys_and_near_duplicates(spark, scale):
+    from collections import defaultdict
+
+    import duckdb
+
+    d = data_dir(scale)
+    rows = duckdb.sql(f"select * from '{d}/listings.parquet'")
+    cols = rows.columns
+    rows = [dict(zip(cols, r)) for r in rows.fetchall()]
+    want = {}
+    for column in ["segment", "genre", "venue_city_name"]:
+        groups = defaultdict(lambda: [set(), 0])
+        for r in rows:
+            if r[column] is not None:
+                g = groups[_fold(r[column], False)]
+                g[0].add(r[column])
+                g[1] += 1
+        for k, (vals, n) in groups.items():
+            if len(vals) >= 2:
+                want[(column, k)] = (tuple(sorted(vals)), n)
+    got = {(r.column_name, r.normalized): (tuple(r.variants), r.row_count) for r in queries.text_variants(spark, d).collect()}
+    assert got == want
+    dup = defaultdict(lambda: [set(), 0])
+    for r in rows:
+        if None not in (r["event_name"], r["venue_tid"], r["event_start_local_date"], r["event_tid"]):
+            g = dup[(_fold(r["event_name"], True), r["venue_tid"], r["event_start_local_date"])]
+            g[0].add(r["event_tid"])
+            g[1] += 1
+    want_dup = {k: (tuple(sorted(v[0])), v[1]) for k, v in dup.items() if len(v[0]) >= 2}
+    got_dup = {(r.name_key, r.venue_tid, r.event_start_local_date): (tuple(r.tids), r.row_count)
+               for r in queries.near_duplicate_events(spark, d).collect()}
+    assert got_dup == want_dup
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_utc_local_consistency(spark, scale):
+    import datetime as dt
+    import re
+    import zoneinfo
+    from collections import Counter
+
+    import duckdb
+
+    d = data_dir(scale)
+    want = Counter()
+    for tid, tz, day, t, utc in duckdb.sql(
+        f"""select event_tid, venue_timezone, event_start_local_date, event_start_local_time,
+                   event_start_utc_date_time from '{d}/listings.parquet'"""
+    ).fetchall():
+        if None in (day, t, tz, utc) or not re.fullmatch(r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d", t):
+            continue
+        try:
+            zone = zoneinfo.ZoneInfo(tz)
+        except (zoneinfo.ZoneInfoNotFoundError, ValueError):
+            continue
+        local = dt.datetime.combine(day, dt.time.fromisoformat(t)).replace(tzinfo=zone)
+        expected = local.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        if expected != utc:
+            want[(tid, tz, expected, int((utc - expected).total_seconds() // 60))] += 1
+    got = Counter((r.event_tid, r.venue_timezone, r.expected_utc, r.diff_minutes)
+                  for r in queries.utc_local_consistency(spark, d).collect())
+    assert got == want

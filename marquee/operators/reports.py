@@ -45,28 +45,49 @@ def _lead_seconds(sale: Column, start: Column) -> Column:
     return F.timestamp_diff("SECOND", sale, start)
 
 
-def exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
-    """Exact median of ``value`` per ``key``; an even count averages the middle pair.
+def exact_median(values: DataFrame, key: str, value: str, bucket_width: int = 86400) -> DataFrame:
+    """Exact median of integer ``value`` per ``key``; an even count averages the middle pair.
 
-    Values are first counted per (key, value), so the ordered running count
-    runs over distinct values only, never over raw rows.
+    Two passes keep every task bounded however large or skewed a group is:
+    rows are counted per (key, value // bucket_width), a running count over
+    those buckets locates the buckets holding the middle positions, and only
+    the rows of those (at most two) buckets per key are ranked by exact value.
     """
-    hist = values.groupBy(key, value).agg(F.count("*").alias("c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.select(
-        key, value, (F.sum("c").over(w) - F.col("c")).alias("below"), F.sum("c").over(w).alias("upto"),
+    bucketed = values.select(key, value, F.floor(F.col(value) / bucket_width).alias("bucket"))
+    per_bucket = bucketed.groupBy(key, "bucket").agg(F.count("*").alias("c"))
+    upto = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_bucket.select(
+        key, "bucket",
+        (F.sum("c").over(upto) - F.col("c")).alias("below"),
+        F.sum("c").over(upto).alias("upto"),
         F.sum("c").over(Window.partitionBy(key)).alias("n"),
     )
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.floor(F.col("n") / 2) + 1
 
-    def covers(k: Column) -> Column:
-        return (F.col("below") < k) & (F.col("upto") >= k)
+    def covers(k: Column, lower: str = "below", upper: str = "upto") -> Column:
+        return (F.col(lower) < k) & (F.col(upper) >= k)
 
-    return cum.groupBy(key).agg(
-        ((F.max(F.when(covers(lo), F.col(value))) + F.max(F.when(covers(hi), F.col(value)))) / 2).alias(
-            "median"
-        )
+    middle = cum.where(covers(lo) | covers(hi)).select(
+        F.col(key).alias("m_key"), F.col("bucket").alias("m_bucket"), "below", "n"
+    )
+    same = F.col(key).eqNullSafe(F.col("m_key")) & (F.col("bucket") == F.col("m_bucket"))
+    inside = bucketed.join(middle, same).groupBy(key, "bucket", "below", "n", value).agg(
+        F.count("*").alias("c")
+    )
+    within = Window.partitionBy(key, "bucket").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = inside.select(
+        key, value, "n",
+        (F.col("below") + F.sum("c").over(within) - F.col("c")).alias("vbelow"),
+        (F.col("below") + F.sum("c").over(within)).alias("vupto"),
+    )
+    return ranked.groupBy(key).agg(
+        (
+            (F.max(F.when(covers(lo, "vbelow", "vupto"), F.col(value)))
+             + F.max(F.when(covers(hi, "vbelow", "vupto"), F.col(value)))) / 2
+        ).alias("median")
     )
 
 

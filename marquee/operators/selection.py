@@ -60,15 +60,39 @@ def next_events_per_region(
     for n up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by
     default), so each map task ships at most n rows per region.
     """
-    w = Window.partitionBy(*VENUE_REGION).orderBy(
+    order = [
         "event_start_utc_date_time",
         F.col("event_tid").asc_nulls_last(),
         F.col("event_name").asc_nulls_last(),
+    ]
+    upcoming = upcoming_in_regions(listings, regions, as_of)
+    if n is not None:
+        w = Window.partitionBy(*VENUE_REGION).orderBy(*order)
+        ranked = upcoming.withColumn("position_no", F.row_number().over(w).cast("bigint"))
+        return ranked.where(F.col("position_no") <= n)
+    # Uncapped: number rows within each (region, start day) and add the count
+    # of the region's earlier days, so no task holds more than one region-day.
+    day = F.to_date("event_start_utc_date_time")
+    dated = upcoming.withColumn("start_day", day)
+    per_day = dated.groupBy(*VENUE_REGION, "start_day").agg(F.count("*").alias("c"))
+    before = Window.partitionBy(*VENUE_REGION).orderBy("start_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(
+        F.col("venue_country_code").alias("o_country"),
+        F.col("venue_state_code").alias("o_state"),
+        F.col("start_day").alias("o_day"),
+        F.coalesce(F.sum("c").over(before), F.lit(0)).alias("offset"),
     )
-    ranked = upcoming_in_regions(listings, regions, as_of).withColumn(
-        "position_no", F.row_number().over(w).cast("bigint")
+    within = Window.partitionBy(*VENUE_REGION, "start_day").orderBy(*order)
+    same = (
+        F.col("venue_country_code").eqNullSafe(F.col("o_country"))
+        & F.col("venue_state_code").eqNullSafe(F.col("o_state"))
+        & (F.col("start_day") == F.col("o_day"))
+    )
+    return (
+        dated.withColumn("rn", F.row_number().over(within))
+        .join(offsets, same)
+        .select(*LISTING_COLUMNS, (F.col("offset") + F.col("rn")).cast("bigint").alias("position_no"))
     )
-    return ranked if n is None else ranked.where(F.col("position_no") <= n)
 
 
 def request_plan(regions: DataFrame, feed_pages: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

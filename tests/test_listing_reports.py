@@ -119,3 +119,18 @@ def test_utc_local_consistency(spark, scale):
     got = Counter((r.event_tid, r.venue_timezone, r.expected_utc, r.diff_minutes)
                   for r in queries.utc_local_consistency(spark, d).collect())
     assert got == want
+
+
+def test_exact_median_small_buckets(spark):
+    import random
+    import statistics
+
+    from marquee.operators.reports import exact_median
+
+    rng = random.Random(3)
+    data = [("a", rng.randint(-50, 500)) for _ in range(101)] + [("b", rng.randint(0, 30)) for _ in range(64)]
+    data += [("c", 7), ("d", 1), ("d", 9)]
+    df = spark.createDataFrame(data, "k string, v bigint")
+    got = {r.k: r.median for r in exact_median(df, "k", "v", bucket_width=10).collect()}
+    want = {k: statistics.median([v for kk, v in data if kk == k]) for k in "abcd"}
+    assert got == pytest.approx(want)

@@ -130,3 +130,15 @@ def test_flatten_drops_nothing_but_rejects(spark):
     keys = ["run_id", "page_number", "pos"]
     total = ev.count()
     assert flatten.flatten_events(ev, keys).count() + flatten.validate_events(ev, keys).count() == total
+
+
+def test_uncapped_positions_match_capped_numbering(spark):
+    d = data_dir("sf0.01")
+    listings, regions = queries._listings(spark, d), queries._regions(spark, d)
+    capped = selection.next_events_per_region(listings, regions, n=10**6)
+    uncapped = selection.next_events_per_region(listings, regions, n=None)
+    key = ["venue_country_code", "venue_state_code", "position_no", "event_start_utc_date_time"]
+    assert sorted(map(tuple, capped.select(*key).collect()), key=str) == sorted(
+        map(tuple, uncapped.select(*key).collect()), key=str
+    )
+    assert uncapped.count() == capped.count()

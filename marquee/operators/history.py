@@ -464,3 +464,76 @@ DELETE_REGIONS_SQL = """
 select * from listings l
 where not exists (select 1 from regions r where r.country = l.venue_country_code and r.state = l.venue_state_code)
 """
+
+_SNAPSHOTS_ORDERED = """
+snaps as (
+  select country, state, snapshot_ts,
+    lag(snapshot_ts) over (partition by country, state order by snapshot_ts) as prev_ts,
+    row_number() over (partition by country, state order by snapshot_ts) as idx
+  from (select distinct country, state, snapshot_ts from listing_snapshots))
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+with {_SNAPSHOTS_ORDERED},
+content as (
+  select country, state, snapshot_ts, event_tid,
+    list_sort(list_distinct(list(to_json(struct_pack({", ".join(LISTING_COLUMNS)}))))) as c
+  from listing_snapshots where event_tid is not null group by all),
+pairs as (
+  select s.country, s.state, s.snapshot_ts, s.prev_ts, cur.event_tid as cur_id, cur.c as cur_c,
+         prv.event_tid as prev_id, prv.c as prev_c
+  from snaps s
+  join content cur on cur.country = s.country and cur.state = s.state and cur.snapshot_ts = s.snapshot_ts
+  left join content prv on prv.country = s.country and prv.state = s.state and prv.snapshot_ts = s.prev_ts
+       and prv.event_tid = cur.event_tid
+  where s.prev_ts is not null),
+cur_counts as (
+  select country, state, snapshot_ts, prev_ts,
+    count(*) filter (where prev_id is null and cur_id is not null) as added,
+    count(*) filter (where cur_id is not null and prev_id is not null and cur_c <> prev_c) as changed,
+    count(*) filter (where cur_id is not null and prev_id is not null and cur_c = prev_c) as kept
+  from pairs where snapshot_ts is not null group by all),
+gone as (
+  select s.country, s.state, s.snapshot_ts, count(prv.event_tid) as removed
+  from snaps s join content prv on prv.country = s.country and prv.state = s.state and prv.snapshot_ts = s.prev_ts
+  where not exists (select 1 from content cur where cur.country = s.country and cur.state = s.state
+                    and cur.snapshot_ts = s.snapshot_ts and cur.event_tid = prv.event_tid)
+  group by all)
+select s.country, s.state, s.snapshot_ts, s.prev_ts as prev_snapshot_ts,
+  coalesce(c.added, 0) as added, coalesce(g.removed, 0) as removed,
+  coalesce(c.changed, 0) as changed, coalesce(c.kept, 0) as kept
+from snaps s
+left join cur_counts c on c.country = s.country and c.state = s.state and c.snapshot_ts = s.snapshot_ts
+left join gone g on g.country = s.country and g.state = s.state and g.snapshot_ts = s.snapshot_ts
+where s.prev_ts is not null
+"""
+
+LISTING_CHANGE_HISTORY_SQL = f"""
+with {_SNAPSHOTS_ORDERED},
+per as (
+  select country, state, snapshot_ts, event_tid,
+    count(distinct to_json(struct_pack({", ".join(HISTORY_ATTRIBUTES)}))) as tuples,
+    min(to_json(struct_pack({", ".join(HISTORY_ATTRIBUTES)}))) as k
+  from listing_snapshots where event_tid is not null group by all),
+seq as (
+  select p.*, s.idx,
+    lag(p.tuples) over w as prev_tuples, lag(s.idx) over w as prev_idx, lag(p.k) over w as prev_k
+  from per p join snaps s using (country, state, snapshot_ts)
+  window w as (partition by p.country, p.state, p.event_tid order by s.idx)),
+marked as (
+  select *, sum(case when prev_tuples is distinct from 1 or prev_idx <> idx - 1 or prev_k <> k then 1 else 0 end)
+    over (partition by country, state, event_tid order by idx rows between unbounded preceding and current row) as v
+  from seq),
+versions as (
+  select country, state, event_tid, v, min(snapshot_ts) as valid_from, max(idx) as last_idx, any_value(k) as k
+  from marked where tuples = 1 group by all)
+select v.country, v.state, v.event_tid, v.valid_from, s.snapshot_ts as valid_to, s.snapshot_ts is null as is_current,
+  json_extract_string(v.k, '$.event_name') as event_name,
+  json_extract_string(v.k, '$.event_start_utc_date_time') as event_start_utc_date_time,
+  json_extract_string(v.k, '$.event_start_local_date') as event_start_local_date,
+  json_extract_string(v.k, '$.event_start_local_time') as event_start_local_time,
+  json_extract_string(v.k, '$.segment') as segment, json_extract_string(v.k, '$.genre') as genre,
+  json_extract_string(v.k, '$.sub_genre') as sub_genre, json_extract_string(v.k, '$.promoter') as promoter,
+  json_extract_string(v.k, '$.venue_tid') as venue_tid
+from versions v left join snaps s on s.country = v.country and s.state = v.state and s.idx = v.last_idx + 1
+"""

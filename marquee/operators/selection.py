@@ -158,3 +158,22 @@ select r.country, r.state,
 from r left join listings l on l.venue_country_code = r.country and l.venue_state_code = r.state
 group by r.country, r.state
 """
+
+
+REQUEST_PLAN_SQL = """
+with p0 as (
+  select country, state, run_id, run_ts, fetched_at, fetch_id,
+    try_cast(json_extract(body, '$.page.totalPages') as bigint) as total_pages
+  from feed_pages
+  where as_of = date '2026-06-01' and page_number = 0 and http_status = 200 and coalesce(json_valid(body), false)),
+usable as (
+  select *, row_number() over (partition by run_id order by fetched_at desc, fetch_id desc) as rn from p0),
+latest as (
+  select country, state, total_pages,
+    row_number() over (partition by country, state order by run_ts desc, run_id desc) as rn
+  from usable where rn = 1),
+r as (select distinct country, state from regions)
+select r.country, r.state, cast(unnest(range(0, greatest(1, least(5, coalesce(l.total_pages, 0))))) as int) as page_number,
+  '2026-06-02T00:00:00Z' as start_date_time, 200 as page_size, 'date,asc' as sort
+from r left join latest l on l.country = r.country and l.state = r.state and l.rn = 1
+"""

@@ -21,6 +21,8 @@ CASES = [
     (queries.backfill_listings_from_archive, history.BACKFILL_LISTINGS_SQL),
     (queries.replace_regions, history.REPLACE_REGIONS_SQL),
     (queries.delete_regions, history.DELETE_REGIONS_SQL),
+    (queries.snapshot_diff, history.SNAPSHOT_DIFF_SQL),
+    (queries.listing_change_history, history.LISTING_CHANGE_HISTORY_SQL),
 ]
 
 

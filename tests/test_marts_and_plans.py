@@ -142,3 +142,54 @@ def test_uncapped_positions_match_capped_numbering(spark):
         map(tuple, uncapped.select(*key).collect()), key=str
     )
     assert uncapped.count() == capped.count()
+
+
+def test_request_plan_matches_reference_sql(spark):
+    from tests.compare import assert_same, duck
+
+    for scale in ["sf0.01", "odd"]:
+        d = data_dir(scale)
+        assert_same(queries.request_plan(spark, d), duck(d), selection.REQUEST_PLAN_SQL)
+
+
+def test_city_trend_leaders(spark):
+    from collections import defaultdict
+
+    import duckdb
+
+    from marquee.operators.history import MUSIC_GENRE_TREND_SQL
+
+    d = data_dir("sf0.01")
+    con = duckdb.connect()
+    con.execute(f"create view listing_snapshots as select * from '{d}/listing_snapshots.parquet'")
+    city_sql = MUSIC_GENRE_TREND_SQL.replace(
+        "select cast(d as date) as snapshot_day, genre, count(event_tid) as events",
+        "select cast(d as date) as snapshot_day, venue_city_name, venue_state_name, venue_country_name, "
+        "segment, genre, count(event_tid) as events",
+    ).replace(
+        "where l.segment = 'Music' group by all",
+        "where segment is not null and segment not in ('Undefined', 'Miscellaneous', 'NONE') and genre is not null "
+        "and genre not in ('Undefined', 'Miscellaneous', 'NONE', 'Other') group by all",
+    )
+    best = defaultdict(int)
+    groups = {}
+    for day, city, st, co, seg, gen, n in con.sql(city_sql).fetchall():
+        k = (day, city, st, co)
+        best[k] = max(best[k], n)
+        groups[k + (seg, gen)] = n
+    got = queries.top_genre_by_city_trend(spark, d).collect()
+    assert {(r.snapshot_day, r.venue_city_name, r.venue_state_name, r.venue_country_name) for r in got} == set(best)
+    for r in got:
+        k = (r.snapshot_day, r.venue_city_name, r.venue_state_name, r.venue_country_name)
+        assert r.events == best[k] == groups[k + (r.segment, r.genre)]
+
+
+def test_segment_model_beats_majority_class(spark):
+    from marquee.operators import classify
+
+    d = data_dir("sf0.01")
+    r = classify.held_out_accuracy(queries._listings(spark, d), queries._snapshots(spark, d)).first()
+    assert r.test_rows > 50
+    assert r.accuracy > r.majority_rate
+    suggestions = queries.segment_fill_model(spark, d)
+    assert suggestions.where("suggested_segment is null or suggested_segment in ('Undefined', 'NONE')").count() == 0

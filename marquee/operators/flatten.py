@@ -205,3 +205,103 @@ def cast_listing_text(flat: DataFrame, extra: list[str] | None = None) -> DataFr
     parsed = typed_columns(flat)
     cols = [parsed[c].alias(c) if c in parsed else F.col(c) for c in LISTING_COLUMNS]
     return flat.select(*cols, *[F.col(c) for c in (extra or [])])
+
+
+# Reference SQL (DuckDB) over the events of LANDED_SQL_CTES; ``e`` is one event.
+def _sql_has(path: str) -> str:
+    return f"(json_type(e, '{path}') is not null)"
+
+
+def _sql_opt(path: str, default: str) -> str:
+    return f"case when {_sql_has(path)} then json_extract_string(e, '{path}') else {default} end"
+
+
+def _sql_iso(x: str) -> str:
+    return f"replace(replace({x}, 'T', ' '), 'Z', '')"
+
+
+_SQL_RULES = " , ".join(
+    [
+        "case when not (" + " and ".join(_sql_has(p) for p in REQUIRED_PATHS) + ") then 'V1' end",
+        "case when " + " or ".join(f"({_sql_has(p)} and json_type(e, '{p}') <> 'VARCHAR')" for p in STRING_PATHS)
+        + " then 'V2' end",
+        "case when " + " or ".join(f"({_sql_has(p)} and json_type(e, '{p}') <> 'OBJECT')" for p in OBJECT_PATHS)
+        + " then 'V3' end",
+        f"case when {_sql_has(ARRAY_PATHS[0])} and json_type(e, '{ARRAY_PATHS[0]}') <> 'ARRAY' then 'V4' end",
+        f"case when {_sql_has('$.classifications')} and not (json_type(e, '$.classifications') = 'ARRAY' "
+        f"and {_sql_has('$.classifications[0]')}) then 'V5' end",
+    ]
+)
+_SQL_MIDNIGHT = "json_extract_string(e, '$.dates.start.localDate') || 'T00:00:00Z'"
+_SQL_FLAT = {
+    "event_name": "json_extract_string(e, '$.name')",
+    "event_tid": "json_extract_string(e, '$.id')",
+    "public_sale_start_date_time": _sql_iso(_sql_opt("$.sales.public.startDateTime", _SQL_MIDNIGHT)),
+    "presale": _sql_has("$.sales.presales"),
+    "event_start_utc_date_time": _sql_iso(_sql_opt("$.dates.start.dateTime", _SQL_MIDNIGHT)),
+    "event_start_local_date": "json_extract_string(e, '$.dates.start.localDate')",
+    "event_start_local_time": _sql_opt("$.dates.start.localTime", "'00:00:00'"),
+    "event_timezone": _sql_opt("$.dates.timezone", "'NONE'"),
+    "segment": _sql_opt(f"{CLASS}.segment.name", "'NONE'"),
+    "genre": _sql_opt(f"{CLASS}.genre.name", "'NONE'"),
+    "sub_genre": _sql_opt(f"{CLASS}.subGenre.name", "'NONE'"),
+    "promoter": _sql_opt("$.promoter.name", "'NOT SPECIFIED'"),
+    "venue_name": f"json_extract_string(e, '{VENUE}.name')",
+    "venue_tid": f"json_extract_string(e, '{VENUE}.id')",
+    "venue_timezone": f"json_extract_string(e, '{VENUE}.timezone')",
+    "venue_city_name": f"json_extract_string(e, '{VENUE}.city.name')",
+    "venue_state_name": f"json_extract_string(e, '{VENUE}.state.name')",
+    "venue_state_code": f"json_extract_string(e, '{VENUE}.state.stateCode')",
+    "venue_country_name": f"json_extract_string(e, '{VENUE}.country.name')",
+    "venue_country_code": f"json_extract_string(e, '{VENUE}.country.countryCode')",
+    "number_of_attractions": "cast(coalesce(case when json_type(e, '$._embedded.attractions') = 'ARRAY' "
+    "then json_array_length(e, '$._embedded.attractions') end, 0) as bigint)",
+}
+_SQL_TYPED = {
+    "public_sale_start_date_time": "try_strptime(public_sale_start_date_time, '%Y-%m-%d %H:%M:%S')",
+    "event_start_utc_date_time": "try_strptime(event_start_utc_date_time, '%Y-%m-%d %H:%M:%S')",
+    "event_start_local_date": "cast(try_strptime(event_start_local_date, '%Y-%m-%d') as date)",
+}
+
+EVENTS_SQL_CTES = (
+    "ruled as (select *, list_filter([" + _SQL_RULES + "], lambda x: x is not null) as rules from raw_events),\n"
+    "flat as (select run_id, country, state, as_of, run_ts, page_number, pos, fetch_id, run_complete, "
+    + ", ".join(f"{v} as {k}" for k, v in _SQL_FLAT.items())
+    + " from ruled where len(rules) = 0),\n"
+    "typed as (select run_id, country, state, as_of, run_ts, page_number, pos, fetch_id, run_complete, "
+    + ", ".join(f"{_SQL_TYPED[c]} as {c}" if c in _SQL_TYPED else c for c in LISTING_COLUMNS)
+    + " from flat where (public_sale_start_date_time is null or "
+    + _SQL_TYPED["public_sale_start_date_time"] + " is not null) and (event_start_utc_date_time is null or "
+    + _SQL_TYPED["event_start_utc_date_time"] + " is not null) and (event_start_local_date is null or ("
+    + _SQL_TYPED["event_start_local_date"] + " is not null and regexp_full_match(event_start_local_date, "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}'))) and (event_start_local_time is null or regexp_full_match("
+    "event_start_local_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')))"
+)
+
+
+def feed_sql(select: str) -> str:
+    """A DuckDB statement over the landed-page and event CTEs."""
+    from marquee.sources.feed import LANDED_SQL_CTES
+
+    return f"with {LANDED_SQL_CTES},\n{EVENTS_SQL_CTES}\n{select}"
+
+
+VALIDATE_EVENTS_SQL = feed_sql(
+    "select run_id, page_number, pos, case when json_type(e, '$.id') = 'VARCHAR' then json_extract_string(e, '$.id') "
+    "end as event_tid, rules from ruled where len(rules) > 0"
+)
+FLATTEN_EVENTS_SQL = feed_sql("select run_id, page_number, pos, " + ", ".join(LISTING_COLUMNS) + " from flat")
+TYPED_LISTINGS_SQL = feed_sql("select run_id, page_number, pos, " + ", ".join(LISTING_COLUMNS) + " from typed")
+STRAY_VENUE_REPORT_SQL = feed_sql(
+    "select run_id, page_number, pos, country, state, event_tid, venue_country_code, venue_state_code from flat "
+    "where run_complete and (venue_country_code is distinct from country or venue_state_code is distinct from state)"
+)
+BATCH_PREVIEW_SQL = feed_sql(
+    "select run_id, country, state, page_number, pos, event_name, event_tid, event_start_utc_date_time from ("
+    "select *, row_number() over (partition by run_id order by page_number, pos) as rn from flat where run_complete) "
+    "where rn <= 10"
+)
+VALIDATION_SUMMARY_SQL = feed_sql(
+    "select run_id, country, state, rule, count(*) as events from (select run_id, country, state, unnest(rules) as rule "
+    "from ruled where len(rules) > 0) group by all"
+)

@@ -275,3 +275,40 @@ def rebuild_marts(spark: SparkSession, listings_path: str, genre_mart: str, city
     current = sinks.read_listings_table(spark, listings_path)
     sinks.overwrite_table(marts.music_events_by_genre(current), genre_mart)
     sinks.overwrite_table(marts.top_genre_by_city(current), city_mart)
+
+
+# Reference SQL (DuckDB): effective runs and the refreshed listings table.
+EFFECTIVE_RUNS_SQL_CTE = """
+bad_runs as (select distinct run_id from ruled where len(rules) > 0),
+good_runs as (
+  select s.* from status s
+  where s.complete and s.run_id not in (select run_id from bad_runs)
+    and exists (select 1 from regions r where r.country = s.country and r.state = s.state)),
+effective as (
+  select * from (select *, row_number() over (partition by country, state order by run_ts desc, run_id desc) as rn
+                 from good_runs) where rn = 1)
+"""
+
+REFRESH_REGIONS_SQL = flatten.feed_sql(
+    "," + EFFECTIVE_RUNS_SQL_CTE.strip() + "\n"
+    "select " + ", ".join(LISTING_COLUMNS) + " from listings l where not exists (select 1 from effective f "
+    "where f.country = l.venue_country_code and f.state = l.venue_state_code)\n"
+    "union all select " + ", ".join(LISTING_COLUMNS) + " from typed where run_id in (select run_id from effective)"
+).replace("\n,", ",\n", 1)
+
+APPEND_LISTINGS_SQL = flatten.feed_sql(
+    "," + EFFECTIVE_RUNS_SQL_CTE.strip() + "\n"
+    "select " + ", ".join(LISTING_COLUMNS) + " from listings\n"
+    "union all select " + ", ".join(LISTING_COLUMNS) + " from typed where run_id in (select run_id from effective)"
+).replace("\n,", ",\n", 1)
+
+ARCHIVE_SNAPSHOT_SQL = flatten.feed_sql(
+    ", good as (select run_id from status where complete and run_id not in "
+    "(select distinct run_id from ruled where len(rules) > 0))\n"
+    "select " + ", ".join(LISTING_COLUMNS) + ", country, state, cast(epoch(run_ts) as bigint) as snapshot_ts "
+    "from flat where run_id in (select run_id from good)"
+).replace("\n,", ",\n", 1)
+
+REFRESH_ONE_REGION_SQL = REFRESH_REGIONS_SQL.replace(
+    "from regions r where", "from (select 'VR' as country, 'MG' as state) r where"
+)

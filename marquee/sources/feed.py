@@ -263,3 +263,68 @@ def late_landings(feed_pages: DataFrame) -> DataFrame:
 def _utc_day(c: str):
     """Days since 1970-01-01 of an instant, in UTC whatever the session zone."""
     return F.floor(F.unix_seconds(F.col(c)) / 86400).cast("int")
+
+
+# Reference SQL (DuckDB) for the landed-page rules. ``json_type`` is NULL for
+# an absent path and 'NULL' for an explicit JSON null, which mirrors the
+# VARIANT reading above.
+LANDED_SQL_CTES = """
+usable as (
+  select * from (
+    select fetch_id, run_id, country, state, as_of, run_ts, page_number, fetched_at, body,
+      row_number() over (partition by run_id, page_number order by fetched_at desc, fetch_id desc) as rn
+    from feed_pages where http_status = 200 and coalesce(json_valid(body), false))
+  where rn = 1),
+facts as (
+  select *,
+    try_cast(json_extract(body, '$.page.totalPages') as bigint) as total_pages,
+    try_cast(json_extract(body, '$.page.totalElements') as bigint) as total_elements,
+    coalesce(json_type(body, '$._embedded.events') = 'ARRAY', false) as has_events,
+    coalesce(case when json_type(body, '$._embedded.events') = 'ARRAY'
+                  then cast(json_array_length(body, '$._embedded.events') as bigint) end, 0) as events
+  from usable),
+page0 as (
+  select run_id, country, state, as_of, run_ts, total_pages as p0_pages, total_elements as p0_elements,
+    greatest(1, least(5, coalesce(total_pages, 0))) as pages_expected
+  from facts where page_number = 0),
+capped as (
+  select f.*, p.pages_expected from facts f join page0 p using (run_id) where f.page_number < p.pages_expected),
+status as (
+  select p.run_id, p.country, p.state, p.as_of, p.run_ts, p.p0_pages as total_pages, p.p0_elements as total_elements,
+    p.pages_expected, count(c.run_id) as pages_usable, coalesce(sum(c.events), 0) as events_received,
+    count(c.run_id) filter (where c.has_events) = p.pages_expected or coalesce(p.p0_elements = 0, false) as complete
+  from page0 p left join capped c using (run_id)
+  group by p.run_id, p.country, p.state, p.as_of, p.run_ts, p.p0_pages, p.p0_elements, p.pages_expected),
+raw_events as (
+  select c.run_id, c.country, c.state, c.as_of, c.run_ts, c.page_number, c.fetch_id, s.complete as run_complete,
+    cast(t.i as int) as pos, json_extract(c.body, '$._embedded.events[' || t.i || ']') as e
+  from capped c join status s using (run_id), range(0, c.events) t(i))
+"""
+
+LAND_PAGES_SQL = f"""
+with {LANDED_SQL_CTES},
+attempts as (select run_id, page_number, count(*) as attempts from feed_pages group by all)
+select c.run_id, c.country, c.state, c.as_of, c.run_ts, c.page_number, c.fetch_id, a.attempts,
+  c.total_pages, c.total_elements, c.events, s.complete as run_complete
+from capped c join status s using (run_id) join attempts a using (run_id, page_number)
+"""
+
+PAGE_METADATA_SQL = f"""
+with {LANDED_SQL_CTES}
+select run_id, country, state, run_ts, total_pages, total_elements, pages_expected, pages_usable,
+  events_received, complete
+from status
+"""
+
+RUN_AUDIT_SQL = f"""
+with {LANDED_SQL_CTES},
+counts as (
+  select run_id, any_value(country) as country, any_value(state) as state, any_value(run_ts) as run_ts,
+    count(*) as attempts, count(*) filter (where http_status <> 200) as failed,
+    count(*) filter (where http_status = 200 and not coalesce(json_valid(body), false)) as unparsable,
+    count(*) - count(distinct fetch_id) as repeated,
+    count(*) filter (where fetched_at > run_ts + interval 1 hour) as late
+  from feed_pages group by run_id)
+select c.*, coalesce(s.pages_usable, 0) as pages_usable, coalesce(s.complete, false) as complete
+from counts c left join status s using (run_id)
+"""

@@ -297,3 +297,31 @@ def test_preview_strays_and_summary(spark, case):
             summary[(run, rule)] += 1
     got_summary = {(r.run_id, r.rule): r.events for r in queries.validation_summary(spark, d).collect()}
     assert got_summary == dict(summary)
+
+
+FEED_SQL_CASES = [
+    ("land_pages", "LAND_PAGES_SQL"),
+    ("page_metadata", "PAGE_METADATA_SQL"),
+    ("run_audit", "RUN_AUDIT_SQL"),
+    ("validate_events", "VALIDATE_EVENTS_SQL"),
+    ("flatten_events", "FLATTEN_EVENTS_SQL"),
+    ("typed_listings", "TYPED_LISTINGS_SQL"),
+    ("stray_venue_report", "STRAY_VENUE_REPORT_SQL"),
+    ("batch_preview", "BATCH_PREVIEW_SQL"),
+    ("validation_summary", "VALIDATION_SUMMARY_SQL"),
+    ("refresh_one_region", "REFRESH_ONE_REGION_SQL"),
+    ("append_listings", "APPEND_LISTINGS_SQL"),
+    ("archive_snapshot", "ARCHIVE_SNAPSHOT_SQL"),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,const", FEED_SQL_CASES, ids=[n for n, _ in FEED_SQL_CASES])
+def test_feed_queries_match_reference_sql(spark, name, const, scale):
+    from marquee.plans import refresh
+    from marquee.sources import feed as feed_mod
+    from tests.compare import assert_same, duck
+
+    sql = next(getattr(m, const) for m in (feed_mod, flatten, refresh) if hasattr(m, const))
+    d = data_dir(scale)
+    assert_same(getattr(queries, name)(spark, d), duck(d), sql)

@@ -161,6 +161,7 @@ def refresh_regions(
     paths: RefreshPaths,
     stop_after: str | None = None,
     strict: bool = False,
+    since=None,
 ) -> dict:
     """Run the whole refresh; return a summary of what was done.
 
@@ -171,7 +172,14 @@ def refresh_regions(
 
     ``stop_after`` names a step ('stage', 'quarantine', 'archive', 'listings')
     after which the job raises :class:`StopRequested`, to exercise restarts.
+
+    ``since`` (a date) limits the landed pages considered to runs dated on or
+    after it; with landed pages partitioned by run date this prunes the scan to
+    recent days instead of the whole landing history. By default every landed
+    run is considered, which is exact whatever the age of a region's last run.
     """
+    if since is not None:
+        feed_pages = feed_pages.where(F.col("as_of") >= F.lit(since))
     bad = [tuple(r) for r in malformed_requests(regions).select("country", "state").limit(100).collect()]
     if bad and strict:
         raise ValueError(f"malformed region requests, nothing written: {bad}")

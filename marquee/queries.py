@@ -9,10 +9,29 @@ folder in the session's shared work root and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from marquee.operators import flatten, marts, quality, reports, selection
-from marquee.sources import feed, tables
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from marquee.operators import (
+    approx,
+    checks,
+    classify,
+    explore,
+    flatten,
+    history,
+    marts,
+    quality,
+    reports,
+    selection,
+    venues,
+)
+from marquee.plans import refresh, sinks
+from marquee.session import fresh_dir
+from marquee.sources import feed, live, tables
+from marquee.streaming import landed, monitor, source
 
 EVENT_KEYS = ["run_id", "page_number", "pos"]
 
@@ -78,8 +97,6 @@ def typed_listings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stray_venue_report(spark: SparkSession, d: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     ev = _events(spark, d).where("run_complete")
     flat = flatten.flatten_events(ev, [*EVENT_KEYS, "country", "state"])
     same = F.col("venue_country_code").eqNullSafe(F.col("country")) & F.col("venue_state_code").eqNullSafe(
@@ -91,9 +108,6 @@ def stray_venue_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def batch_preview(spark: SparkSession, d: str, n: int = 10) -> DataFrame:
-    from pyspark.sql import functions as F
-    from pyspark.sql.window import Window
-
     ev = _events(spark, d).where("run_complete")
     flat = flatten.flatten_events(ev, [*EVENT_KEYS, "country", "state"])
     w = Window.partitionBy("run_id").orderBy("page_number", "pos")
@@ -106,8 +120,6 @@ def batch_preview(spark: SparkSession, d: str, n: int = 10) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, d: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     rej = flatten.validate_events(_events(spark, d), [*EVENT_KEYS, "country", "state"])
     return (
         rej.select("run_id", "country", "state", F.explode("rules").alias("rule"))
@@ -121,9 +133,6 @@ def validation_summary(spark: SparkSession, d: str) -> DataFrame:
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a mart as a table under a new work folder, replacing it, and read it back."""
-    from marquee.plans import sinks
-    from marquee.session import fresh_dir
-
     path = f"{fresh_dir(spark, name)}/{name}"
     sinks.overwrite_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
@@ -158,14 +167,10 @@ def segment_genre_matrix(spark: SparkSession, d: str) -> DataFrame:
 
 
 def explore_events(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import explore
-
     return explore.explore_events(_listings(spark, d))
 
 
 def explore_listing_rows(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import explore
-
     return explore.explore_listing_rows(_listings(spark, d))
 
 
@@ -261,62 +266,42 @@ def venue_double_bookings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def load_archive(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import history
-
     return history.load_archive(_snapshots(spark, d))
 
 
 def event_first_last_seen(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import history
-
     return history.event_first_last_seen(_snapshots(spark, d))
 
 
 def snapshot_sizes(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import history
-
     return history.snapshot_sizes(_snapshots(spark, d))
 
 
 def snapshot_diff(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import history
-
     return history.snapshot_diff(_snapshots(spark, d))
 
 
 def listing_change_history(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import history
-
     return history.listing_change_history(_snapshots(spark, d))
 
 
 def reschedules(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import history
-
     return history.reschedules(_snapshots(spark, d))
 
 
 def vanished_events(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import history
-
     return history.vanished_events(_snapshots(spark, d))
 
 
 def music_genre_trend(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import history
-
     return history.music_genre_trend(_snapshots(spark, d))
 
 
 def top_genre_by_city_trend(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import history
-
     return history.top_genre_by_city_trend(_snapshots(spark, d))
 
 
 def region_freshness(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import history
-
     return history.region_freshness(_regions(spark, d), _snapshots(spark, d))
 
 
@@ -327,9 +312,6 @@ def region_freshness(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _workspace(spark: SparkSession, d: str, name: str, seed_listings: bool = True):
-    from marquee.plans import refresh, sinks
-    from marquee.session import fresh_dir
-
     paths = refresh.RefreshPaths.under(fresh_dir(spark, name))
     if seed_listings:
         sinks.create_listings_table(spark, paths.listings, _listings(spark, d))
@@ -337,16 +319,12 @@ def _workspace(spark: SparkSession, d: str, name: str, seed_listings: bool = Tru
 
 
 def refresh_regions(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.plans import refresh, sinks
-
     paths = _workspace(spark, d, "refresh_regions")
     refresh.refresh_regions(spark, _regions(spark, d), _feed(spark, d), paths)
     return sinks.read_listings_table(spark, paths.listings)
 
 
 def refresh_one_region(spark: SparkSession, d: str, country: str = "VR", state: str = "MG") -> DataFrame:
-    from marquee.plans import refresh, sinks
-
     paths = _workspace(spark, d, "refresh_one_region")
     one = spark.createDataFrame([(country, state, None)], "country string, state string, refresh_hour int")
     refresh.refresh_regions(spark, one, _feed(spark, d), paths)
@@ -355,8 +333,6 @@ def refresh_one_region(spark: SparkSession, d: str, country: str = "VR", state:
 
 def refresh_restart(spark: SparkSession, d: str) -> DataFrame:
     """The refresh stopped after each step in turn and restarted, ending in a full run."""
-    from marquee.plans import refresh, sinks
-
     paths = _workspace(spark, d, "refresh_restart")
     regions, pages = _regions(spark, d), _feed(spark, d)
     for step in ["stage", "quarantine", "archive", "listings"]:
@@ -369,18 +345,11 @@ def refresh_restart(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rebuild_marts(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.plans import refresh
-    from marquee.session import fresh_dir
-
     root = fresh_dir(spark, "rebuild_marts")
     listings_copy = f"{root}/listings"
-    from marquee.plans import sinks
-
     sinks.create_listings_table(spark, listings_copy, _listings(spark, d))
     genre, city = f"{root}/music_events_by_genre", f"{root}/top_event_segment_genre_by_city"
     refresh.rebuild_marts(spark, listings_copy, genre, city)
-    from pyspark.sql import functions as F
-
     def summary(path: str, name: str) -> DataFrame:
         return spark.read.parquet(path).agg(
             F.lit(name).alias("mart"),
@@ -393,9 +362,6 @@ def rebuild_marts(spark: SparkSession, d: str) -> DataFrame:
 
 def archive_snapshot(spark: SparkSession, d: str) -> DataFrame:
     """Archive every good run (complete, all events valid), then read the archive back."""
-    from marquee.plans import refresh, sinks
-    from marquee.session import fresh_dir
-
     runs, events = refresh.run_verdicts(_feed(spark, d))
     flat = refresh.flat_batch(events, runs.where("good")).drop(*EVENT_KEYS)
     path = f"{fresh_dir(spark, 'archive_snapshot')}/archive"
@@ -404,8 +370,6 @@ def archive_snapshot(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _effective_typed_batch(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.plans import refresh
-
     runs, events = refresh.run_verdicts(_feed(spark, d))
     eff = refresh.effective_runs(runs, _regions(spark, d))
     typed, _ = flatten.type_listings(refresh.flat_batch(events, eff))
@@ -413,8 +377,6 @@ def _effective_typed_batch(spark: SparkSession, d: str) -> DataFrame:
 
 
 def append_listings(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.plans import sinks
-
     paths = _workspace(spark, d, "append_listings")
     sinks.create_listings_table(spark, paths.listings)
     sinks.append_listings(_effective_typed_batch(spark, d), paths.listings)
@@ -422,8 +384,6 @@ def append_listings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def delete_regions(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.plans import sinks
-
     paths = _workspace(spark, d, "delete_regions")
     wanted = [(r.country, r.state) for r in tables.requested_regions(_regions(spark, d)).collect()]
     sinks.clear_regions(spark, paths.listings, wanted)
@@ -432,9 +392,6 @@ def delete_regions(spark: SparkSession, d: str) -> DataFrame:
 
 def replace_regions(spark: SparkSession, d: str) -> DataFrame:
     """Replace every archived region by its latest snapshot."""
-    from marquee.operators import history
-    from marquee.plans import refresh, sinks
-
     paths = _workspace(spark, d, "replace_regions")
     latest = history.latest_snapshots(_snapshots(spark, d))
     regions = [(r.country, r.state) for r in latest.select("country", "state").distinct().collect()]
@@ -444,17 +401,12 @@ def replace_regions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def backfill_listings_from_archive(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import history
-    from marquee.plans import sinks
-
     paths = _workspace(spark, d, "backfill_listings", seed_listings=False)
     sinks.create_listings_table(spark, paths.listings, history.backfill_listings(_snapshots(spark, d)))
     return sinks.read_listings_table(spark, paths.listings)
 
 
 def request_region_check(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import checks
-
     return checks.request_region_check(_regions(spark, d), _feed(spark, d), _listings(spark, d))
 
 
@@ -462,32 +414,22 @@ def request_region_check(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_distinct_events_by_genre(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import approx
-
     return approx.approx_distinct_events_by_genre(_snapshots(spark, d))
 
 
 def approx_sale_lead_quantiles(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import approx
-
     return approx.approx_sale_lead_quantiles(_snapshots(spark, d))
 
 
 def approx_top_promoters(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import approx
-
     return approx.approx_top_promoters(_snapshots(spark, d))
 
 
 def venue_alias_groups(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import venues
-
     return venues.venue_alias_groups(_listings(spark, d), _snapshots(spark, d))
 
 
 def segment_fill_model(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.operators import classify
-
     return classify.segment_fill_model(_listings(spark, d), _snapshots(spark, d))
 
 
@@ -495,9 +437,6 @@ def segment_fill_model(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_landing_monitor(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.session import fresh_dir
-    from marquee.streaming import monitor, source
-
     root = fresh_dir(spark, "stream_landing_monitor")
     stream = source.read_feed_stream(spark, d, "feed_pages.parquet")
     monitor.start_landing_monitor(stream, f"{root}/result", f"{root}/checkpoint").awaitTermination()
@@ -505,10 +444,6 @@ def stream_landing_monitor(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_quarantine(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.plans import sinks
-    from marquee.session import fresh_dir
-    from marquee.streaming import landed, source
-
     root = fresh_dir(spark, "stream_quarantine")
     paths = landed.StreamPaths.under(root)
     stream = source.read_feed_stream(spark, d, "feed_pages.parquet")
@@ -517,10 +452,6 @@ def stream_quarantine(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_refresh_regions(spark: SparkSession, d: str) -> DataFrame:
-    from marquee.plans import sinks
-    from marquee.session import fresh_dir
-    from marquee.streaming import landed, source
-
     root = fresh_dir(spark, "stream_refresh_regions")
     paths = landed.StreamPaths.under(root)
     sinks.create_listings_table(spark, paths.listings, _listings(spark, d))
@@ -533,11 +464,6 @@ def stream_refresh_regions(spark: SparkSession, d: str) -> DataFrame:
 
 def live_feed_refresh(spark: SparkSession, d: str) -> DataFrame:
     """The refresh fed by the live source; without network its transport replays landed responses."""
-    import datetime as dt
-
-    from marquee.plans import refresh, sinks
-    from marquee.sources import live
-
     paths = _workspace(spark, d, "live_feed_refresh")
     regions = _regions(spark, d)
     wanted = [(r.country, r.state) for r in tables.requested_regions(regions).collect()]
@@ -545,20 +471,14 @@ def live_feed_refresh(spark: SparkSession, d: str) -> DataFrame:
         spark, wanted, dt.date(2026, 6, 1), transport=f"replay:{tables.table_path(d, 'feed_pages')}",
         pause_seconds=0, retry_seconds=0, num_partitions=spark.sparkContext.defaultParallelism,
     )
-    landed = f"{paths.work}/landed_pages"
-    sinks.overwrite_table(pages, landed)
-    refresh.refresh_regions(spark, regions, tables.read_feed_pages(spark, landed), paths)
+    fetched = f"{paths.work}/landed_pages"
+    sinks.overwrite_table(pages, fetched)
+    refresh.refresh_regions(spark, regions, tables.read_feed_pages(spark, fetched), paths)
     return sinks.read_listings_table(spark, paths.listings)
 
 
 def listing_change_history_table(spark: SparkSession, d: str) -> DataFrame:
     """Build the history table from the earlier half of the archive, then merge in the later half."""
-    from pyspark.sql import functions as F
-
-    from marquee.operators import history
-    from marquee.plans import sinks
-    from marquee.session import fresh_dir
-
     snaps = _snapshots(spark, d)
     bounds = snaps.agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
     cut = (bounds[0] + bounds[1]) // 2 if bounds[0] is not None else 0

@@ -198,3 +198,28 @@ def test_clear_region_and_failed_load_keep_old_rows(spark, scratch):
     with pytest.raises(Exception):
         sinks.overwrite_partitions(broken, path)
     assert _ids(spark, path) == [("x", "US", "CA")]
+
+
+def test_landing_monitor_restart_counts_once(spark, d, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from marquee.streaming import monitor
+
+    feed = pq.read_table(f"{d}/feed_pages.parquet")
+    order = list(range(feed.num_rows))
+    random.Random(11).shuffle(order)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    result, checkpoint = os.path.join(scratch, "result"), os.path.join(scratch, "checkpoint")
+    parts = [order[: len(order) // 3], order[len(order) // 3: 2 * len(order) // 3], order[2 * len(order) // 3:]]
+    for i, idx in enumerate(parts):
+        pq.write_table(feed.take(pa.array(idx)), os.path.join(inbox, f"part-{i}.parquet"))
+        stream = source.read_feed_stream(spark, inbox, max_files_per_trigger=1)
+        monitor.start_landing_monitor(stream, result, checkpoint).awaitTermination()
+    got = {(r.window_start, r.country, r.state): (r.attempts, r.failed, r.late)
+           for r in monitor.read_landing_monitor(spark, result).collect()}
+    full = {(r.window_start, r.country, r.state): (r.attempts, r.failed, r.late)
+            for r in queries.stream_landing_monitor(spark, d).collect()}
+    assert got == full
+    assert sum(a for a, _, _ in got.values()) == feed.num_rows

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marquee.schema import LISTING_COLUMNS, MAX_PAGES, PAGE_SIZE, SORT_ORDER
-from marquee.session import bounded_broadcast
+from marquee.session import bounded_broadcast, cut_lineage, work_root
 from marquee.sources.feed import landed_pages
 from marquee.sources.tables import requested_regions
 
@@ -70,28 +70,39 @@ def next_events_per_region(
         w = Window.partitionBy(*VENUE_REGION).orderBy(*order)
         ranked = upcoming.withColumn("position_no", F.row_number().over(w).cast("bigint"))
         return ranked.where(F.col("position_no") <= n)
-    # Uncapped: number rows within each (region, start day) and add the count
-    # of the region's earlier days, so no task holds more than one region-day.
-    day = F.to_date("event_start_utc_date_time")
-    dated = upcoming.withColumn("start_day", day)
-    per_day = dated.groupBy(*VENUE_REGION, "start_day").agg(F.count("*").alias("c"))
-    before = Window.partitionBy(*VENUE_REGION).orderBy("start_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(
-        F.col("venue_country_code").alias("o_country"),
-        F.col("venue_state_code").alias("o_state"),
-        F.col("start_day").alias("o_day"),
+    return number_in_order(upcoming, VENUE_REGION, order, "position_no")
+
+
+def number_in_order(df: DataFrame, keys: list[str], order: list, name: str) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each ``keys`` group in ``order``, however large a group is.
+
+    Rows are range-partitioned on (keys, order), so a hot group spreads over
+    several partitions in order. Rows are numbered within each (partition,
+    group) and shifted by the counts of the same group in lower partitions,
+    taken from a small table of per-partition counts.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [
+        c if not isinstance(c, str) else F.col(c).asc_nulls_first() for c in order
+    ]
+    ranged = df.repartitionByRange(n_parts, *sort_cols).withColumn("part", F.spark_partition_id())
+    within = Window.partitionBy("part", *keys).orderBy(*order)
+    # Materialised once, so partition ids and counts come from the same pass.
+    local = cut_lineage(ranged.withColumn("rn", F.row_number().over(within)))
+    counts = local.groupBy("part", *keys).agg(F.count("*").alias("c"))
+    before = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("part").alias("o_part"),
+        *[F.col(k).alias(f"o_{k}") for k in keys],
         F.coalesce(F.sum("c").over(before), F.lit(0)).alias("offset"),
     )
-    within = Window.partitionBy(*VENUE_REGION, "start_day").orderBy(*order)
-    same = (
-        F.col("venue_country_code").eqNullSafe(F.col("o_country"))
-        & F.col("venue_state_code").eqNullSafe(F.col("o_state"))
-        & (F.col("start_day") == F.col("o_day"))
-    )
-    return (
-        dated.withColumn("rn", F.row_number().over(within))
-        .join(offsets, same)
-        .select(*LISTING_COLUMNS, (F.col("offset") + F.col("rn")).cast("bigint").alias("position_no"))
+    same = F.col("part") == F.col("o_part")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"o_{k}"))
+    return local.join(offsets, same).select(
+        *df.columns, (F.col("offset") + F.col("rn")).cast("bigint").alias(name)
     )
 
 

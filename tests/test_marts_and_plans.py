@@ -192,3 +192,20 @@ def test_segment_model_beats_majority_class(spark):
     assert r.accuracy > r.majority_rate
     suggestions = queries.segment_fill_model(spark, d)
     assert suggestions.where("suggested_segment is null or suggested_segment in ('Undefined', 'NONE')").count() == 0
+
+
+def test_numbering_spreads_a_hot_group(spark):
+    from marquee.operators.selection import number_in_order
+
+    # Made-up rows: one key holds most rows, with ties in the order column.
+    rows = [("hot", i // 3) for i in range(3000)] + [("cold", i) for i in range(7)] + [(None, 1), (None, 0)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    with conf(spark, {"spark.sql.shuffle.partitions": "5"}):
+        got = number_in_order(df, ["k"], ["v"], "pos").collect()
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r.k, []).append((r.pos, r.v))
+    for k, vals in by_key.items():
+        vals.sort()
+        assert [p for p, _ in vals] == list(range(1, len(vals) + 1))
+        assert [v for _, v in vals] == sorted(v for _, v in vals)

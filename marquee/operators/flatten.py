@@ -108,7 +108,7 @@ def flat_columns(v: Column) -> list[Column]:
         "venue_state_code": text(v, f"{VENUE}.state.stateCode"),
         "venue_country_name": text(v, f"{VENUE}.country.name"),
         "venue_country_code": text(v, f"{VENUE}.country.countryCode"),
-        "number_of_attractions": F.coalesce(F.size(attractions), F.lit(0)).cast("bigint"),
+        "number_of_attractions": F.coalesce(F.array_size(attractions), F.lit(0)).cast("bigint"),
     }
     return [cols[c].alias(c) for c in LISTING_COLUMNS]
 
@@ -123,7 +123,7 @@ def validate_events(events: DataFrame, keys: list[str]) -> DataFrame:
     v = F.col("event")
     return (
         with_rules(events)
-        .where(F.size("rules") > 0)
+        .where(F.array_size("rules") > 0)
         .select(
             *keys,
             F.when(is_string(v, "$.id"), text(v, "$.id")).alias("event_tid"),
@@ -136,7 +136,7 @@ def flatten_events(events: DataFrame, keys: list[str]) -> DataFrame:
     """Valid events flattened into ``keys`` plus the 21 listing columns (dates as text)."""
     return (
         with_rules(events)
-        .where(F.size("rules") == 0)
+        .where(F.array_size("rules") == 0)
         .select(*keys, *flat_columns(F.col("event")))
     )
 
@@ -193,10 +193,10 @@ def type_listings(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     ]
     checked = flat.withColumn("type_errors", F.array_compact(F.array(*bad)))
-    good = checked.where(F.size("type_errors") == 0).select(
+    good = checked.where(F.array_size("type_errors") == 0).select(
         *[parsed[c].alias(c) if c in parsed else F.col(c) for c in flat.columns]
     )
-    rejected = checked.where(F.size("type_errors") > 0)
+    rejected = checked.where(F.array_size("type_errors") > 0)
     return good, rejected
 
 

@@ -95,7 +95,7 @@ def run_verdicts(feed_pages: DataFrame, landed: DataFrame | None = None) -> tupl
             F.posexplode(feed.array_at(F.col("doc"), "$._embedded.events")).alias("pos", "event"),
         )
     )
-    rejected = events.where(F.size("rules") > 0).groupBy("run_id").agg(F.count("*").alias("rejected"))
+    rejected = events.where(F.array_size("rules") > 0).groupBy("run_id").agg(F.count("*").alias("rejected"))
     runs = (
         status.select(*RUN_KEYS, "complete", "total_elements")
         .join(rejected, "run_id", "left")
@@ -216,7 +216,7 @@ def _run(spark, regions, feed_pages, landed, paths, stop_after, bad) -> dict:
 
     # 3. quarantine rejected events of every landed run
     if not ledger.done("quarantine"):
-        rejected = events.where(F.size("rules") > 0).select(
+        rejected = events.where(F.array_size("rules") > 0).select(
             *EVENT_KEYS,
             F.when(flatten.is_string(F.col("event"), "$.id"), flatten.text(F.col("event"), "$.id")).alias(
                 "event_tid"

@@ -47,7 +47,7 @@ def landed_pages(feed_pages: DataFrame) -> DataFrame:
         F.try_variant_get("doc", "$.page.totalPages", "bigint").alias("total_pages"),
         F.try_variant_get("doc", "$.page.totalElements", "bigint").alias("total_elements"),
         events.isNotNull().alias("has_events"),
-        F.coalesce(F.size(events).cast("bigint"), F.lit(0).cast("bigint")).alias("events"),
+        F.coalesce(F.array_size(events).cast("bigint"), F.lit(0).cast("bigint")).alias("events"),
     )
     run = Window.partitionBy("run_id")
     page0 = F.col("page_number") == 0

@@ -86,7 +86,7 @@ def staged(spark: SparkSession, path: str, dates: list) -> DataFrame:
 def quarantine_batch(spark: SparkSession, paths: StreamPaths, dates: list) -> None:
     """Recompute the quarantine of the given run dates from the staged candidates."""
     _, events = refresh.run_verdicts(staged(spark, paths.staged, dates))
-    rejected = events.where(F.size("rules") > 0).select(
+    rejected = events.where(F.array_size("rules") > 0).select(
         *refresh.EVENT_KEYS,
         F.when(flatten.is_string(F.col("event"), "$.id"), flatten.text(F.col("event"), "$.id")).alias("event_tid"),
         "rules",

@@ -209,3 +209,13 @@ def test_numbering_spreads_a_hot_group(spark):
         vals.sort()
         assert [p for p, _ in vals] == list(range(1, len(vals) + 1))
         assert [v for _, v in vals] == sorted(v for _, v in vals)
+
+
+def test_feed_counts_hold_with_ansi_off(spark):
+    d = data_dir("odd")
+    base = sorted(map(tuple, queries.page_metadata(spark, d).collect()))
+    flat = sorted(r.number_of_attractions for r in queries.flatten_events(spark, d).collect())
+    with conf(spark, {"spark.sql.ansi.enabled": "false"}):
+        assert sorted(map(tuple, queries.page_metadata(spark, d).collect())) == base
+        assert sorted(r.number_of_attractions for r in queries.flatten_events(spark, d).collect()) == flat
+    assert min(flat) >= 0

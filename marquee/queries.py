@@ -56,26 +56,32 @@ def _feed(spark: SparkSession, d: str) -> DataFrame:
 
 
 def land_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Usable response of every page within its run's cap, with the page's totals, attempts and run completeness."""
     return feed.land_pages(_feed(spark, d))
 
 
 def unnest_events(spark: SparkSession, d: str) -> DataFrame:
+    """One row per raw event of every usable page, with its run, page, position and the event as JSON text."""
     return feed.unnest_events_json(_feed(spark, d))
 
 
 def page_metadata(spark: SparkSession, d: str) -> DataFrame:
+    """Per run: what page 0 announced (pages, elements) against what was received within the cap."""
     return feed.page_metadata(_feed(spark, d))
 
 
 def run_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Per run: attempts, failures, unparsable bodies, repeated landings, late rows, usable pages, completeness."""
     return feed.run_audit(_feed(spark, d))
 
 
 def late_landings(spark: SparkSession, d: str) -> DataFrame:
+    """Responses that landed after a newer run of the same region had already landed."""
     return feed.late_landings(_feed(spark, d))
 
 
 def request_plan(spark: SparkSession, d: str) -> DataFrame:
+    """Page requests of the refresh on 2026-06-01: one row per requested region and page."""
     return selection.request_plan(_regions(spark, d), _feed(spark, d))
 
 
@@ -84,19 +90,23 @@ def _events(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, d: str) -> DataFrame:
+    """Raw events the flattening cannot read, with the rules (V1-V5) each breaks."""
     return flatten.validate_events(_events(spark, d), EVENT_KEYS)
 
 
 def flatten_events(spark: SparkSession, d: str) -> DataFrame:
+    """Valid raw events flattened into the 21 listing columns with the feed defaults; dates as text."""
     return flatten.flatten_events(_events(spark, d), EVENT_KEYS)
 
 
 def typed_listings(spark: SparkSession, d: str) -> DataFrame:
+    """Flattened events typed for the warehouse; rows whose dates or time do not parse are left out."""
     good, _ = flatten.type_listings(flatten_events(spark, d))
     return good
 
 
 def stray_venue_report(spark: SparkSession, d: str) -> DataFrame:
+    """Events of complete runs whose first venue lies outside the region they were requested for."""
     ev = _events(spark, d).where("run_complete")
     flat = flatten.flatten_events(ev, [*EVENT_KEYS, "country", "state"])
     same = F.col("venue_country_code").eqNullSafe(F.col("country")) & F.col("venue_state_code").eqNullSafe(
@@ -108,6 +118,7 @@ def stray_venue_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def batch_preview(spark: SparkSession, d: str, n: int = 10) -> DataFrame:
+    """First ten events of each complete run in fetch order, for a quick look."""
     ev = _events(spark, d).where("run_complete")
     flat = flatten.flatten_events(ev, [*EVENT_KEYS, "country", "state"])
     w = Window.partitionBy("run_id").orderBy("page_number", "pos")
@@ -120,6 +131,7 @@ def batch_preview(spark: SparkSession, d: str, n: int = 10) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per run and rule, how many events the validation rejects."""
     rej = flatten.validate_events(_events(spark, d), [*EVENT_KEYS, "country", "state"])
     return (
         rej.select("run_id", "country", "state", F.explode("rules").alias("rule"))
@@ -139,126 +151,157 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def music_events_by_genre(spark: SparkSession, d: str) -> DataFrame:
+    """Genre mart: music events per genre over all listings, written as a table and read back."""
     return _written(spark, marts.music_events_by_genre(_listings(spark, d)), "music_events_by_genre")
 
 
 def city_genre_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Events per city and (segment, genre) with placeholder classes dropped, before ranking."""
     return marts.city_genre_counts(_listings(spark, d))
 
 
 def top_genre_by_city(spark: SparkSession, d: str) -> DataFrame:
+    """City mart: the leading (segment, genre) of each city, written as a table and read back."""
     return _written(spark, marts.top_genre_by_city(_listings(spark, d)), "top_event_segment_genre_by_city")
 
 
 def top_k_genres_by_city(spark: SparkSession, d: str) -> DataFrame:
+    """The three leading (segment, genre) groups of each city, ties at the cut kept."""
     return marts.top_k_genres_by_city(_listings(spark, d))
 
 
 def music_genre_share(spark: SparkSession, d: str) -> DataFrame:
+    """Each genre's share of music events, the numbers behind the genre pie chart."""
     return marts.music_genre_share(_listings(spark, d))
 
 
 def genre_share_by_country(spark: SparkSession, d: str) -> DataFrame:
+    """Genre shares of music events within each venue country."""
     return marts.genre_share_by_country(_listings(spark, d))
 
 
 def segment_genre_matrix(spark: SparkSession, d: str) -> DataFrame:
+    """Rows, events and distinct events for every (segment, genre) pair, placeholders included."""
     return marts.segment_genre_matrix(_listings(spark, d))
 
 
 def explore_events(spark: SparkSession, d: str) -> DataFrame:
+    """Event explorer summary: events by segment, genre and city (no filters set)."""
     return explore.explore_events(_listings(spark, d))
 
 
 def explore_listing_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Event explorer table: the listing rows themselves, soonest first (no filters set)."""
     return explore.explore_listing_rows(_listings(spark, d))
 
 
 def upcoming_in_regions(spark: SparkSession, d: str) -> DataFrame:
+    """Listings of requested regions starting from tomorrow's cutoff, as the feed selects them."""
     return selection.upcoming_in_regions(_listings(spark, d), _regions(spark, d))
 
 
 def next_events_per_region(spark: SparkSession, d: str) -> DataFrame:
+    """The first 1,000 upcoming events of each requested region in feed order."""
     return selection.next_events_per_region(_listings(spark, d), _regions(spark, d))
 
 
 def upcoming_window_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Per requested region, events starting within 7, 30 and 90 days of the cutoff."""
     return selection.upcoming_window_counts(_listings(spark, d), _regions(spark, d))
 
 
 def events_by_region(spark: SparkSession, d: str) -> DataFrame:
+    """Per venue region: rows, distinct events, music and presale rows, cities and venues."""
     return reports.events_by_region(_listings(spark, d))
 
 
 def sale_lead_time(spark: SparkSession, d: str) -> DataFrame:
+    """Days from public sale start to event start per segment: min, max, mean and exact median."""
     return reports.sale_lead_time(_listings(spark, d))
 
 
 def presale_share_by_segment(spark: SparkSession, d: str) -> DataFrame:
+    """Share of listings with a presale per venue country and segment."""
     return reports.presale_share_by_segment(_listings(spark, d))
 
 
 def events_by_weekday_hour(spark: SparkSession, d: str) -> DataFrame:
+    """Listings by ISO weekday and local start hour per segment."""
     return reports.events_by_weekday_hour(_listings(spark, d))
 
 
 def venue_leaderboard(spark: SparkSession, d: str) -> DataFrame:
+    """The ten busiest venues of each region by listed rows, ties kept."""
     return reports.venue_leaderboard(_listings(spark, d))
 
 
 def promoter_leaderboard(spark: SparkSession, d: str) -> DataFrame:
+    """The five leading named promoters per country by distinct events, ties kept."""
     return reports.promoter_leaderboard(_listings(spark, d))
 
 
 def attractions_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Listings by number of attractions per segment."""
     return reports.attractions_distribution(_listings(spark, d))
 
 
 def on_sale_soon(spark: SparkSession, d: str) -> DataFrame:
+    """Listings whose public sale opens in the seven days from 2026-05-25."""
     return reports.on_sale_soon(_listings(spark, d))
 
 
 def weekly_calendar(spark: SparkSession, d: str) -> DataFrame:
+    """Events per city and local calendar week (weeks start on Monday)."""
     return reports.weekly_calendar(_listings(spark, d))
 
 
 def city_rollup(spark: SparkSession, d: str) -> DataFrame:
+    """Listing counts rolled up from city to state to country to all."""
     return reports.city_rollup(_listings(spark, d))
 
 
 def timezone_mismatch(spark: SparkSession, d: str) -> DataFrame:
+    """Per region, listings whose own time zone is missing, NULL or differs from the venue's."""
     return reports.timezone_mismatch(_listings(spark, d))
 
 
 def placeholder_share(spark: SparkSession, d: str) -> DataFrame:
+    """Per region, the share of listings whose class drops out of the city mart."""
     return reports.placeholder_share(_listings(spark, d))
 
 
 def duplicate_listings(spark: SparkSession, d: str) -> DataFrame:
+    """Rows stored more than once in the listings table, with their number of copies."""
     return quality.duplicate_listings(_listings(spark, d))
 
 
 def reused_event_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Event ids that stand for more than one (name, venue, date) across table and archive."""
     return quality.reused_event_ids(_listings(spark, d), _snapshots(spark, d))
 
 
 def venue_attribute_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Venue ids whose name, place codes or time zone disagree across table and archive."""
     return quality.venue_attribute_conflicts(_listings(spark, d), _snapshots(spark, d))
 
 
 def utc_local_consistency(spark: SparkSession, d: str) -> DataFrame:
+    """Listings whose stored UTC start differs from their local start read in the venue's zone."""
     return quality.utc_local_consistency(_listings(spark, d))
 
 
 def text_variants(spark: SparkSession, d: str) -> DataFrame:
+    """Segment, genre and city spellings that differ only in case or outer blanks."""
     return quality.text_variants(_listings(spark, d))
 
 
 def near_duplicate_events(spark: SparkSession, d: str) -> DataFrame:
+    """Probable duplicates: same folded name, venue and day under different ids."""
     return quality.near_duplicate_events(_listings(spark, d))
 
 
 def venue_double_bookings(spark: SparkSession, d: str) -> DataFrame:
+    """Venues listing two or more different events at the same local date and time."""
     return quality.venue_double_bookings(_listings(spark, d))
 
 
@@ -266,42 +309,52 @@ def venue_double_bookings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def load_archive(spark: SparkSession, d: str) -> DataFrame:
+    """The whole archive with typed dates, its snapshot keys and snapshot instant."""
     return history.load_archive(_snapshots(spark, d))
 
 
 def event_first_last_seen(spark: SparkSession, d: str) -> DataFrame:
+    """Per event id: first and last snapshot, number of snapshots, regions and rows."""
     return history.event_first_last_seen(_snapshots(spark, d))
 
 
 def snapshot_sizes(spark: SparkSession, d: str) -> DataFrame:
+    """Size and make-up of every archived snapshot."""
     return history.snapshot_sizes(_snapshots(spark, d))
 
 
 def snapshot_diff(spark: SparkSession, d: str) -> DataFrame:
+    """Per snapshot after a region's first: ids added, removed, changed and kept."""
     return history.snapshot_diff(_snapshots(spark, d))
 
 
 def listing_change_history(spark: SparkSession, d: str) -> DataFrame:
+    """Versions of each listed event per region with validity times, computed from the archive."""
     return history.listing_change_history(_snapshots(spark, d))
 
 
 def reschedules(spark: SparkSession, d: str) -> DataFrame:
+    """Moves of an event's local start date between its successive appearances in a region."""
     return history.reschedules(_snapshots(spark, d))
 
 
 def vanished_events(spark: SparkSession, d: str) -> DataFrame:
+    """Events dropped from a region's next snapshot while still inside its listed horizon."""
     return history.vanished_events(_snapshots(spark, d))
 
 
 def music_genre_trend(spark: SparkSession, d: str) -> DataFrame:
+    """The genre mart as it read at the end of each archived day."""
     return history.music_genre_trend(_snapshots(spark, d))
 
 
 def top_genre_by_city_trend(spark: SparkSession, d: str) -> DataFrame:
+    """The city mart as it read at the end of each archived day."""
     return history.top_genre_by_city_trend(_snapshots(spark, d))
 
 
 def region_freshness(spark: SparkSession, d: str) -> DataFrame:
+    """Per requested region: archived snapshots, the last one, and whether it is stale."""
     return history.region_freshness(_regions(spark, d), _snapshots(spark, d))
 
 
@@ -319,12 +372,14 @@ def _workspace(spark: SparkSession, d: str, name: str, seed_listings: bool = Tru
 
 
 def refresh_regions(spark: SparkSession, d: str) -> DataFrame:
+    """The whole refresh over all requested regions; returns the listings table afterwards."""
     paths = _workspace(spark, d, "refresh_regions")
     refresh.refresh_regions(spark, _regions(spark, d), _feed(spark, d), paths)
     return sinks.read_listings_table(spark, paths.listings)
 
 
 def refresh_one_region(spark: SparkSession, d: str, country: str = "VR", state: str = "MG") -> DataFrame:
+    """The refresh of one region (default VR/MG); returns the listings table afterwards."""
     paths = _workspace(spark, d, "refresh_one_region")
     one = spark.createDataFrame([(country, state, None)], "country string, state string, refresh_hour int")
     refresh.refresh_regions(spark, one, _feed(spark, d), paths)
@@ -345,6 +400,7 @@ def refresh_restart(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rebuild_marts(spark: SparkSession, d: str) -> DataFrame:
+    """Rebuilds both marts from a copy of the listings table; returns rows and events written per mart."""
     root = fresh_dir(spark, "rebuild_marts")
     listings_copy = f"{root}/listings"
     sinks.create_listings_table(spark, listings_copy, _listings(spark, d))
@@ -377,6 +433,7 @@ def _effective_typed_batch(spark: SparkSession, d: str) -> DataFrame:
 
 
 def append_listings(spark: SparkSession, d: str) -> DataFrame:
+    """Appends the typed batch of each region's effective run to a copy of the listings table."""
     paths = _workspace(spark, d, "append_listings")
     sinks.create_listings_table(spark, paths.listings)
     sinks.append_listings(_effective_typed_batch(spark, d), paths.listings)
@@ -384,6 +441,7 @@ def append_listings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def delete_regions(spark: SparkSession, d: str) -> DataFrame:
+    """Deletes the requested regions' partitions from a copy of the listings table."""
     paths = _workspace(spark, d, "delete_regions")
     wanted = [(r.country, r.state) for r in tables.requested_regions(_regions(spark, d)).collect()]
     sinks.clear_regions(spark, paths.listings, wanted)
@@ -401,12 +459,14 @@ def replace_regions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def backfill_listings_from_archive(spark: SparkSession, d: str) -> DataFrame:
+    """Recovers the listings table from each region's latest archived snapshot."""
     paths = _workspace(spark, d, "backfill_listings", seed_listings=False)
     sinks.create_listings_table(spark, paths.listings, history.backfill_listings(_snapshots(spark, d)))
     return sinks.read_listings_table(spark, paths.listings)
 
 
 def request_region_check(spark: SparkSession, d: str) -> DataFrame:
+    """The request list against the feed and warehouse: repeats, malformed codes, silent and unrequested regions."""
     return checks.request_region_check(_regions(spark, d), _feed(spark, d), _listings(spark, d))
 
 
@@ -414,22 +474,27 @@ def request_region_check(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_distinct_events_by_genre(spark: SparkSession, d: str) -> DataFrame:
+    """Per genre: rows and an HLL estimate of distinct event ids over the whole archive."""
     return approx.approx_distinct_events_by_genre(_snapshots(spark, d))
 
 
 def approx_sale_lead_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of sale lead days per segment over the whole archive."""
     return approx.approx_sale_lead_quantiles(_snapshots(spark, d))
 
 
 def approx_top_promoters(spark: SparkSession, d: str) -> DataFrame:
+    """Named promoters behind at least one percent of archived listing rows."""
     return approx.approx_top_promoters(_snapshots(spark, d))
 
 
 def venue_alias_groups(spark: SparkSession, d: str) -> DataFrame:
+    """Venue ids grouped transitively when they share a folded name and location."""
     return venues.venue_alias_groups(_listings(spark, d), _snapshots(spark, d))
 
 
 def segment_fill_model(spark: SparkSession, d: str) -> DataFrame:
+    """Suggested segment and genre for events listed as Undefined or NONE."""
     return classify.segment_fill_model(_listings(spark, d), _snapshots(spark, d))
 
 
@@ -437,6 +502,7 @@ def segment_fill_model(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_landing_monitor(spark: SparkSession, d: str) -> DataFrame:
+    """Landing health per region and UTC hour, maintained by a streaming aggregation."""
     root = fresh_dir(spark, "stream_landing_monitor")
     stream = source.read_feed_stream(spark, d, "feed_pages.parquet")
     monitor.start_landing_monitor(stream, f"{root}/result", f"{root}/checkpoint").awaitTermination()
@@ -444,6 +510,7 @@ def stream_landing_monitor(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """Rejected events written to quarantine as landed pages stream in; returns the quarantine."""
     root = fresh_dir(spark, "stream_quarantine")
     paths = landed.StreamPaths.under(root)
     stream = source.read_feed_stream(spark, d, "feed_pages.parquet")
@@ -452,6 +519,7 @@ def stream_quarantine(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_refresh_regions(spark: SparkSession, d: str) -> DataFrame:
+    """The refresh driven by landed pages arriving as a stream; returns the listings table."""
     root = fresh_dir(spark, "stream_refresh_regions")
     paths = landed.StreamPaths.under(root)
     sinks.create_listings_table(spark, paths.listings, _listings(spark, d))

@@ -176,3 +176,11 @@ select segment, genre, count(*) as row_count, count(event_tid) as events,
        count(distinct event_tid) as distinct_events
 from listings group by all
 """
+
+
+REBUILD_MARTS_SQL = f"""
+with g as ({MUSIC_EVENTS_BY_GENRE_SQL}), c as ({TOP_GENRE_BY_CITY_SQL})
+select 'music_events_by_genre' as mart, count(*) as row_count, coalesce(sum(events), 0) as events from g
+union all
+select 'top_event_segment_genre_by_city', count(*), coalesce(sum(events), 0) from c
+"""

@@ -60,3 +60,11 @@ def read_landing_monitor(spark: SparkSession, result_path: str) -> DataFrame:
         F.max_by(F.struct("attempts", "failed", "late"), "batch_id").alias("v")
     )
     return latest.select(*KEYS, "v.attempts", "v.failed", "v.late")
+
+
+LANDING_MONITOR_SQL = """
+select time_bucket(interval 1 hour, fetched_at, timestamptz '1970-01-01 00:00:00+00') as window_start, country, state,
+  count(*) as attempts, count(*) filter (where http_status <> 200) as failed,
+  count(*) filter (where fetched_at > run_ts + interval 1 hour) as late
+from feed_pages group by all
+"""

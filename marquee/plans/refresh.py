@@ -142,6 +142,7 @@ class Ledger:
         self.steps: set[str] = set()
         if sinks.is_committed(spark, path):
             rows = spark.read.schema("job string, step string").parquet(path)
+            # At most a handful of step names per job.
             self.steps = {r.step for r in rows.where(F.col("job") == job).select("step").distinct().collect()}
 
     def done(self, step: str) -> bool:
@@ -180,6 +181,7 @@ def refresh_regions(
     """
     if since is not None:
         feed_pages = feed_pages.where(F.col("as_of") >= F.lit(since))
+    # A sample of at most 100 malformed requests, for the message and summary.
     bad = [tuple(r) for r in malformed_requests(regions).select("country", "state").limit(100).collect()]
     if bad and strict:
         raise ValueError(f"malformed region requests, nothing written: {bad}")
@@ -274,6 +276,7 @@ def replace_regions(
     pre = sinks.read_listings_table(spark, preimage_path)
     new_rows = batch.select(*LISTING_COLUMNS).unionByName(pre)
     sinks.overwrite_partitions(new_rows, listings_path)
+    # Distinct venue regions of the batch: bounded by the number of regions.
     present = {(r.venue_country_code, r.venue_state_code) for r in touched.collect()}
     sinks.clear_regions(spark, listings_path, [r for r in refreshed if r not in present])
 

@@ -128,6 +128,7 @@ def refresh_batch(spark: SparkSession, paths: StreamPaths, regions: DataFrame, r
     flat = refresh.flat_batch(events, to_apply).drop(*refresh.EVENT_KEYS)
     sinks.append_snapshots(spark, flat, paths.archive, keys)
 
+    # One applied run per region.
     previous = {(r.country, r.state): r.snapshot_ts for r in current.collect()}
     latest = dict(previous)
     latest.update({(r.country, r.state): r.snapshot_ts for r in changed})
@@ -137,6 +138,7 @@ def refresh_batch(spark: SparkSession, paths: StreamPaths, regions: DataFrame, r
     def snapshot_rows(key_list: list) -> DataFrame:
         return sinks.snapshot_filter(sinks.read_archive(spark, paths.archive), key_list)
 
+    # Distinct venue regions: bounded by the number of regions.
     touched_rows = snapshot_rows(keys + old_keys).select(*REGION_PARTITION).distinct().collect()
     touched = {(c, s) for c, s, _ in keys} | {(r.venue_country_code, r.venue_state_code) for r in touched_rows}
     outside = sorted(p for p in touched if p not in refreshed)
@@ -152,7 +154,10 @@ def refresh_batch(spark: SparkSession, paths: StreamPaths, regions: DataFrame, r
         outs = spark.createDataFrame(outside, "venue_country_code string, venue_state_code string")
         new_rows = new_rows.unionByName(base.join(outs, _null_safe_keys(base, outs), "left_semi"))
     sinks.overwrite_partitions(new_rows, paths.listings)
-    present = {(r.venue_country_code, r.venue_state_code) for r in new_rows.select(*REGION_PARTITION).distinct().collect()}
+    present = {
+        (r.venue_country_code, r.venue_state_code)
+        for r in new_rows.select(*REGION_PARTITION).distinct().collect()  # bounded by the number of regions
+    }
     sinks.clear_regions(spark, paths.listings, [p for p in touched if p in refreshed and p not in present
                                                 and p[0] and p[1]])
 
@@ -199,6 +204,7 @@ def start_landed_processing(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stage(batch, batch_id, paths.staged)
+        # Runs that received pages in this micro-batch.
         touched = batch.select("run_id", "as_of").distinct().collect()
         if not touched:
             return

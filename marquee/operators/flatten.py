@@ -305,3 +305,20 @@ VALIDATION_SUMMARY_SQL = feed_sql(
     "select run_id, country, state, rule, count(*) as events from (select run_id, country, state, unnest(rules) as rule "
     "from ruled where len(rules) > 0) group by all"
 )
+
+TYPING_REJECTS_SQL = feed_sql(
+    "select f.run_id, f.page_number, f.pos, f.event_tid, f.public_sale_start_date_time, f.event_start_utc_date_time, "
+    "f.event_start_local_date, f.event_start_local_time, list_filter(["
+    "case when public_sale_start_date_time is not null and "
+    + _SQL_TYPED["public_sale_start_date_time"] + " is null then 'public_sale_start_date_time' end, "
+    "case when event_start_utc_date_time is not null and "
+    + _SQL_TYPED["event_start_utc_date_time"] + " is null then 'event_start_utc_date_time' end, "
+    "case when event_start_local_date is not null and (" + _SQL_TYPED["event_start_local_date"]
+    + " is null or not regexp_full_match(event_start_local_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')) "
+    "then 'event_start_local_date' end, "
+    "case when event_start_local_time is not null and not regexp_full_match(event_start_local_time, "
+    "'([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') then 'event_start_local_time' end], lambda x: x is not null) "
+    "as type_errors from flat f "
+    "where not exists (select 1 from typed t where t.run_id = f.run_id and t.page_number = f.page_number "
+    "and t.pos = f.pos)"
+)

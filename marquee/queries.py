@@ -105,6 +105,25 @@ def typed_listings(spark: SparkSession, d: str) -> DataFrame:
     return good
 
 
+def typing_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Flattened events left out of the typed batch because a date, timestamp or local time does not parse."""
+    _, rejected = flatten.type_listings(flatten_events(spark, d))
+    return rejected.select(
+        *EVENT_KEYS,
+        "event_tid",
+        "public_sale_start_date_time",
+        "event_start_utc_date_time",
+        "event_start_local_date",
+        "event_start_local_time",
+        "type_errors",
+    )
+
+
+def unparsable_responses(spark: SparkSession, d: str) -> DataFrame:
+    """Landed HTTP 200 responses whose body is missing or is not valid JSON."""
+    return feed.unparsable_responses(_feed(spark, d))
+
+
 def stray_venue_report(spark: SparkSession, d: str) -> DataFrame:
     """Events of complete runs whose first venue lies outside the region they were requested for."""
     ev = _events(spark, d).where("run_complete")

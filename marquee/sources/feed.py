@@ -328,3 +328,8 @@ counts as (
 select c.*, coalesce(s.pages_usable, 0) as pages_usable, coalesce(s.complete, false) as complete
 from counts c left join status s using (run_id)
 """
+
+UNPARSABLE_RESPONSES_SQL = """
+select fetch_id, run_id, country, state, page_number, attempt, fetched_at from feed_pages
+where http_status = 200 and not coalesce(json_valid(body), false)
+"""

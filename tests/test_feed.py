@@ -325,3 +325,13 @@ def test_feed_queries_match_reference_sql(spark, name, const, scale):
     sql = next(getattr(m, const) for m in (feed_mod, flatten, refresh) if hasattr(m, const))
     d = data_dir(scale)
     assert_same(getattr(queries, name)(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reports_match_reference_sql(spark, scale):
+    from marquee.sources import feed as feed_mod
+    from tests.compare import assert_same, duck
+
+    d = data_dir(scale)
+    assert_same(queries.unparsable_responses(spark, d), duck(d), feed_mod.UNPARSABLE_RESPONSES_SQL)
+    assert_same(queries.typing_rejects(spark, d), duck(d), flatten.TYPING_REJECTS_SQL)

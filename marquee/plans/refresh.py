@@ -193,7 +193,16 @@ def refresh_regions(
         landed.unpersist()
 
 
-def _run(spark, regions, feed_pages, landed, paths, stop_after, bad) -> dict:
+def _run(
+    spark: SparkSession,
+    regions: DataFrame,
+    feed_pages: DataFrame,
+    landed: DataFrame,
+    paths: RefreshPaths,
+    stop_after: str | None,
+    bad: list,
+) -> dict:
+    """The refresh steps after the request check, over persisted landed pages."""
     runs, events = run_verdicts(feed_pages, landed)
     effective = effective_runs(runs, regions).select(
         "country", "state", "run_id", F.unix_seconds("run_ts").alias("snapshot_ts")
@@ -269,9 +278,7 @@ def replace_regions(
     touched = batch.select(*REGION_PARTITION).distinct()
     others = touched.join(wanted, REGION_PARTITION, "left_anti")
     if not sinks.is_committed(spark, preimage_path):
-        current = sinks.read_listings_table(spark, listings_path)
-        o = others.select(*[F.col(c).alias(f"o_{c}") for c in REGION_PARTITION])
-        pre = current.join(o, [F.col(c).eqNullSafe(F.col(f"o_{c}")) for c in REGION_PARTITION], "left_semi")
+        pre = sinks.rows_of_regions(sinks.read_listings_table(spark, listings_path), others)
         sinks.overwrite_table(pre.select(*LISTING_COLUMNS), preimage_path)
     pre = sinks.read_listings_table(spark, preimage_path)
     new_rows = batch.select(*LISTING_COLUMNS).unionByName(pre)

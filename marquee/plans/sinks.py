@@ -74,6 +74,28 @@ def read_listings_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LISTINGS_SCHEMA).parquet(path).select(*LISTING_COLUMNS)
 
 
+def rows_of_regions(listings: DataFrame, regions: DataFrame) -> DataFrame:
+    """Rows whose (venue_country_code, venue_state_code) is one of ``regions`` (NULL matches NULL).
+
+    ``regions`` is a small DataFrame of venue codes. IN lists on the partition
+    columns prune the scan to (a superset of) those partitions before the exact
+    null-safe semi-join.
+    """
+    codes = regions.collect()  # one row per region
+    if not codes:
+        return listings.limit(0)
+    pruned = listings
+    for i, c in enumerate(REGION_PARTITION):
+        values = sorted({r[i] for r in codes if r[i] is not None})
+        cond = F.col(c).isin(values) if values else F.lit(False)
+        if any(r[i] is None for r in codes):
+            cond = cond | F.col(c).isNull()
+        pruned = pruned.where(cond)
+    keys = regions.select(*[F.col(c).alias(f"k_{c}") for c in REGION_PARTITION])
+    same = [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in REGION_PARTITION]
+    return pruned.join(keys, same, "left_semi")
+
+
 def append_listings(batch: DataFrame, path: str) -> None:
     """Append rows as they are: no deduplication and no region check."""
     (

@@ -150,9 +150,8 @@ def refresh_batch(spark: SparkSession, paths: StreamPaths, regions: DataFrame, r
     wanted = spark.createDataFrame(sorted(touched, key=str), "venue_country_code string, venue_state_code string")
     new_rows = current_rows.join(wanted, _null_safe_keys(current_rows, wanted), "left_semi")
     if outside:
-        base = sinks.read_listings_table(spark, paths.base)
         outs = spark.createDataFrame(outside, "venue_country_code string, venue_state_code string")
-        new_rows = new_rows.unionByName(base.join(outs, _null_safe_keys(base, outs), "left_semi"))
+        new_rows = new_rows.unionByName(sinks.rows_of_regions(sinks.read_listings_table(spark, paths.base), outs))
     sinks.overwrite_partitions(new_rows, paths.listings)
     present = {
         (r.venue_country_code, r.venue_state_code)
@@ -182,8 +181,7 @@ def _capture_preimage(spark: SparkSession, paths: StreamPaths, regions: list) ->
     if not missing:
         return
     want = spark.createDataFrame(missing, "venue_country_code string, venue_state_code string")
-    current = sinks.read_listings_table(spark, paths.listings)
-    rows = current.join(want, _null_safe_keys(current, want), "left_semi")
+    rows = sinks.rows_of_regions(sinks.read_listings_table(spark, paths.listings), want)
     if sinks.is_committed(spark, paths.base):
         sinks.overwrite_partitions(rows, paths.base)
     else:

@@ -77,7 +77,7 @@ def malformed_requests(regions: DataFrame) -> DataFrame:
     return regions.where(~(well_formed("country") & well_formed("state")))
 
 
-def run_verdicts(feed_pages: DataFrame, landed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def assess_runs(feed_pages: DataFrame, landed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(runs, events): per run its completeness and validity; events with their rules.
 
     ``runs`` has RUN_KEYS, complete, rejected (count of invalid events) and
@@ -203,7 +203,7 @@ def _run(
     bad: list,
 ) -> dict:
     """The refresh steps after the request check, over persisted landed pages."""
-    runs, events = run_verdicts(feed_pages, landed)
+    runs, events = assess_runs(feed_pages, landed)
     effective = effective_runs(runs, regions).select(
         "country", "state", "run_id", F.unix_seconds("run_ts").alias("snapshot_ts")
     )

@@ -437,7 +437,7 @@ def rebuild_marts(spark: SparkSession, d: str) -> DataFrame:
 
 def archive_snapshot(spark: SparkSession, d: str) -> DataFrame:
     """Archive every good run (complete, all events valid), then read the archive back."""
-    runs, events = refresh.run_verdicts(_feed(spark, d))
+    runs, events = refresh.assess_runs(_feed(spark, d))
     flat = refresh.flat_batch(events, runs.where("good")).drop(*EVENT_KEYS)
     path = f"{fresh_dir(spark, 'archive_snapshot')}/archive"
     sinks.append_snapshots(spark, flat, path)
@@ -445,7 +445,7 @@ def archive_snapshot(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _effective_typed_batch(spark: SparkSession, d: str) -> DataFrame:
-    runs, events = refresh.run_verdicts(_feed(spark, d))
+    runs, events = refresh.assess_runs(_feed(spark, d))
     eff = refresh.effective_runs(runs, _regions(spark, d))
     typed, _ = flatten.type_listings(refresh.flat_batch(events, eff))
     return typed

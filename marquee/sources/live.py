@@ -9,7 +9,8 @@ times, ``retry_seconds`` apart. The API key is read from an environment
 variable on the executor at fetch time and never lands in a column.
 
 Options: ``regions`` (JSON list of [country, state]), ``as_of`` (yyyy-MM-dd;
-the feed lists events from the next day), ``base_url``, ``api_key_env``,
+the feed lists events from the next day), ``base_url`` (the events endpoint of
+the listings service, required for HTTP), ``api_key_env``,
 ``transport`` (``http`` or ``replay:<path of landed pages>``), ``num_partitions``
 (regions are spread over that many tasks, which bounds concurrent requests), ``max_pages``,
 ``page_size``, ``pause_seconds``, ``retries``, ``retry_seconds``.
@@ -33,7 +34,6 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from marquee.schema import FEED_PAGES_SCHEMA, MAX_PAGES, PAGE_SIZE, SORT_ORDER
 
-DEFAULT_URL = "https://app.ticketmaster.com/discovery/v2/events"
 
 
 class RegionPartition(InputPartition):
@@ -139,8 +139,9 @@ class ListingsFeedReader(DataSourceReader):
         kind = self.options.get("transport", "http")
         if kind.startswith("replay:"):
             return ReplayTransport(kind[len("replay:"):], self.as_of)
-        return HttpTransport(self.options.get("base_url", DEFAULT_URL), self.options.get("api_key_env", "LISTINGS_API_KEY"),
-                             self.size)
+        if "base_url" not in self.options:
+            raise ValueError("the http transport needs the base_url option of the listings service")
+        return HttpTransport(self.options["base_url"], self.options.get("api_key_env", "LISTINGS_API_KEY"), self.size)
 
     def read(self, partition: RegionPartition):
         fetch = self._transport()

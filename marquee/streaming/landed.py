@@ -85,7 +85,7 @@ def staged(spark: SparkSession, path: str, dates: list) -> DataFrame:
 
 def quarantine_batch(spark: SparkSession, paths: StreamPaths, dates: list) -> None:
     """Recompute the quarantine of the given run dates from the staged candidates."""
-    _, events = refresh.run_verdicts(staged(spark, paths.staged, dates))
+    _, events = refresh.assess_runs(staged(spark, paths.staged, dates))
     rejected = events.where(F.array_size("rules") > 0).select(
         *refresh.EVENT_KEYS,
         F.when(flatten.is_string(F.col("event"), "$.id"), flatten.text(F.col("event"), "$.id")).alias("event_tid"),
@@ -112,7 +112,7 @@ def applied_runs(spark: SparkSession, path: str) -> DataFrame:
 def refresh_batch(spark: SparkSession, paths: StreamPaths, regions: DataFrame, runs_in_batch: list, dates: list,
                   batch_id: int) -> None:
     pages = staged(spark, paths.staged, dates).where(F.col("run_id").isin(runs_in_batch))
-    runs, events = refresh.run_verdicts(pages)
+    runs, events = refresh.assess_runs(pages)
     best = refresh.effective_runs(runs, regions)
     current = applied_runs(spark, paths.ledger)
     cur = current.select("country", "state", F.struct("run_ts", "run_id").alias("cur"))

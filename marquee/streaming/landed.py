@@ -14,7 +14,7 @@ nothing twice:
    and the five-page cap are the batch rules, so the quarantine ends equal to
    the batch validation, each rejected event once.
 3. *Refresh*: only runs that received pages in this batch can change status.
-   Their verdicts are recomputed; a requested region's best good run among
+   Their outcomes are recomputed; a requested region's best good run among
    them is applied when it is newer (run_ts, then run_id) than the run already
    applied. Applied runs are archived (skipping snapshots already there) and
    recorded in a ledger. The archive snapshot of each region's applied run is

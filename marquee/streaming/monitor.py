@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.session import conf
+
 KEYS = ["window_start", "country", "state"]
 
 
@@ -38,8 +40,25 @@ def _write_versions(path: str):
     return write
 
 
-def start_landing_monitor(landed_stream: DataFrame, result_path: str, checkpoint: str, available_now: bool = True):
-    """Start the monitor; returns the StreamingQuery."""
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_landing_monitor(
+    landed_stream: DataFrame, result_path: str, checkpoint: str, available_now: bool = True, rocksdb: bool = True
+):
+    """Start the monitor; returns the StreamingQuery.
+
+    With ``rocksdb`` the window state lives in RocksDB on local disk instead of
+    the JVM heap, since without a watermark it keeps every (hour, region).
+    """
+    spark = landed_stream.sparkSession
+    if rocksdb:
+        with conf(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+            return _start(landed_stream, result_path, checkpoint, available_now)
+    return _start(landed_stream, result_path, checkpoint, available_now)
+
+
+def _start(landed_stream: DataFrame, result_path: str, checkpoint: str, available_now: bool):
     writer = (
         landing_counts(landed_stream)
         .writeStream.outputMode("update")

@@ -8,9 +8,11 @@ column and join the keys back, so Python sees each spelling once.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -18,6 +20,10 @@ from pyspark.sql.types import StringType
 
 _BLANKS = re.compile(r"\s+")
 
+# The UDFs travel to Python workers by value, so executors need not have this
+# package installed to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def fold(value: str | None, collapse: bool) -> str | None:
     """NFC, trim, optionally collapse inner blank runs to one space, case-fold."""

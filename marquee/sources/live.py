@@ -25,16 +25,22 @@ import datetime as dt
 import hashlib
 import json
 import os
+import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from marquee.schema import FEED_PAGES_SCHEMA, MAX_PAGES, PAGE_SIZE, SORT_ORDER
 
 
+# The reader travels to Python workers by value, so executors need not have
+# this package installed to fetch pages.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class RegionPartition(InputPartition):
     """The regions one task fetches, one after the other."""

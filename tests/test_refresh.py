@@ -223,3 +223,48 @@ def test_landing_monitor_restart_counts_once(spark, d, scratch):
             for r in queries.stream_landing_monitor(spark, d).collect()}
     assert got == full
     assert sum(a for a, _, _ in got.values()) == feed.num_rows
+
+
+def _event(tid, country="CA", state="ON"):
+    """A made-up minimal valid event."""
+    return {
+        "id": tid, "name": f"Show {tid}", "sales": {"public": {"startDateTime": "2026-06-01T10:00:00Z"}},
+        "dates": {"start": {"localDate": "2026-07-01", "localTime": "20:00:00", "dateTime": "2026-07-02T00:00:00Z"}},
+        "classifications": [{"segment": {"name": "Music"}, "genre": {"name": "Rock"}}],
+        "_embedded": {"venues": [{"id": f"V-{tid}", "name": "Hall", "timezone": "Etc/GMT+4", "city": {"name": "Town"},
+                                  "state": {"name": "Province", "stateCode": state},
+                                  "country": {"name": "Land", "countryCode": country}}]},
+    }
+
+
+def _landed(run_id, hour, events, country="CA", state="ON", total=None):
+    import json as js
+
+    ts = dt.datetime(2026, 6, 1, hour, tzinfo=dt.timezone.utc)
+    n = len(events) if total is None else total
+    body = {"page": {"totalPages": 1 if n else 0, "totalElements": n}}
+    if events:
+        body["_embedded"] = {"events": events}
+    return (run_id * 10, run_id, country, state, dt.date(2026, 6, 1), ts, 0, 1, ts, 200, js.dumps(body))
+
+
+def test_refresh_twice_and_empty_region(spark, scratch):
+    from marquee.schema import FEED_PAGES_SCHEMA
+
+    paths = refresh.RefreshPaths.under(scratch)
+    _table(spark, paths.listings, [_listing("old", "CA", "ON"), _listing("x", "US", "CA"), _listing("n", "US", "NY")])
+    regions = spark.createDataFrame([("CA", "ON", 9), ("US", "NY", 9)], "country string, state string, refresh_hour int")
+    first = [_landed(1, 5, [_event("a"), _event("b")])]
+    refresh.refresh_regions(spark, regions, spark.createDataFrame(first, FEED_PAGES_SCHEMA), paths)
+    assert _ids(spark, paths.listings) == [("a", "CA", "ON"), ("b", "CA", "ON"), ("n", "US", "NY"), ("x", "US", "CA")]
+    # A later run of CA/ON, and a US/NY run that reports no events at all.
+    second = first + [_landed(2, 6, [_event("b"), _event("c"), _event("s", "US", "CA")]), _landed(3, 6, [], "US", "NY")]
+    refresh.refresh_regions(spark, regions, spark.createDataFrame(second, FEED_PAGES_SCHEMA), paths)
+    assert _ids(spark, paths.listings) == [("b", "CA", "ON"), ("c", "CA", "ON"), ("s", "US", "CA"), ("x", "US", "CA")]
+    snaps = sorted({(r.country, r.state, r.snapshot_ts) for r in sinks.read_archive(spark, paths.archive).collect()})
+    # An empty run has no rows, so it leaves no snapshot behind.
+    assert [s[:2] for s in snaps] == [("CA", "ON"), ("CA", "ON")]
+    # Running the same refresh again changes nothing.
+    refresh.refresh_regions(spark, regions, spark.createDataFrame(second, FEED_PAGES_SCHEMA), paths)
+    assert _ids(spark, paths.listings) == [("b", "CA", "ON"), ("c", "CA", "ON"), ("s", "US", "CA"), ("x", "US", "CA")]
+    assert sinks.read_archive(spark, paths.archive).select("snapshot_ts").distinct().count() == 2

@@ -424,10 +424,18 @@ def merge_history(history: DataFrame, last_rows: DataFrame, new_rows: DataFrame)
         )
         .select(*history.columns)
     )
-    kept = history.join(affected, REGION, "left_anti").unionByName(
-        history.join(affected, REGION, "left_semi").where(~F.col("is_current"))
-    )
-    return kept.unionByName(resumed)
+    closed = history.join(affected, REGION, "left_semi").where(~F.col("is_current"))
+    return history.join(affected, REGION, "left_anti").unionByName(closed).unionByName(resumed)
+
+
+def merged_regions(history: DataFrame, last_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The rows :func:`merge_history` gives for the affected regions only.
+
+    These replace the affected regions' partitions of a history table
+    partitioned by (country, state); other partitions are left untouched.
+    """
+    affected = last_rows.select(*REGION).unionByName(new_rows.select(*REGION)).distinct()
+    return merge_history(history.join(affected, REGION, "left_semi"), last_rows, new_rows)
 
 
 _TYPED_TEXT_COLUMNS = """

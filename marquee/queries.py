@@ -565,19 +565,30 @@ def live_feed_refresh(spark: SparkSession, d: str) -> DataFrame:
 
 
 def listing_change_history_table(spark: SparkSession, d: str) -> DataFrame:
-    """Build the history table from the earlier half of the archive, then merge in the later half."""
+    """The history table built from the earlier half of the archive, then merged in place with the later half.
+
+    The merge recomputes only the regions with new snapshots, from their last
+    known snapshot on, and replaces just those (country, state) partitions.
+    """
     snaps = _snapshots(spark, d)
     bounds = snaps.agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
     cut = (bounds[0] + bounds[1]) // 2 if bounds[0] is not None else 0
     older, newer = snaps.where(F.col("snapshot_ts") <= cut), snaps.where(F.col("snapshot_ts") > cut)
-    path = f"{fresh_dir(spark, 'listing_change_history')}/history"
+    root = fresh_dir(spark, "listing_change_history")
+    path = f"{root}/history"
+    schema = history.listing_change_history(snaps).schema
     sinks.overwrite_table(history.listing_change_history(older), path, ["country", "state"])
-    current = spark.read.parquet(path)
+    current = spark.read.schema(schema).parquet(path)
     last_ts = older.groupBy("country", "state").agg(F.max("snapshot_ts").alias("snapshot_ts"))
     last_rows = older.join(last_ts, ["country", "state", "snapshot_ts"], "left_semi")
     last_rows = last_rows.join(newer.select("country", "state").distinct(), ["country", "state"], "left_semi")
-    merged = history.merge_history(current, last_rows, newer)
-    staged = f"{path}_merged"
-    sinks.overwrite_table(merged, staged, ["country", "state"])
-    schema = history.listing_change_history(snaps).schema
-    return spark.read.schema(schema).parquet(staged).select(*schema.names)
+    staged = f"{root}/merge_stage"
+    sinks.overwrite_table(history.merged_regions(current, last_rows, newer), staged)
+    (
+        spark.read.schema(schema).parquet(staged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("country", "state")
+        .parquet(path)
+    )
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

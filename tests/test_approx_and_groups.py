@@ -130,3 +130,20 @@ def test_venue_groups_transitive(spark):
                                     ("C", "harbour stage", "Toronto"), ("C", "Harbour Stage", "Toronto")])
     got = {r.venue_tid: (r.group_tid, r.group_size) for r in venues.venue_alias_groups(listings, snaps).collect()}
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1), "E": ("E", 1)}
+
+
+def test_stored_sketches_merge_to_the_direct_estimate(spark, d):
+    from pyspark.sql import functions as F
+
+    from marquee.operators import approx
+
+    snaps = queries._snapshots(spark, d)
+    sketches = approx.genre_event_sketches(snaps)
+    merged = {
+        r.genre: r.n
+        for r in sketches.groupBy("genre")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("event_sketch")).alias("n"))
+        .collect()
+    }
+    direct = {r.genre: r.distinct_events for r in approx.approx_distinct_events_by_genre(snaps).collect()}
+    assert {g: (n or 0) for g, n in merged.items()} == direct

@@ -109,8 +109,15 @@ def applied_runs(spark: SparkSession, path: str) -> DataFrame:
     return best.select("country", "state", "r.run_id", "r.run_ts", "r.snapshot_ts")
 
 
-def refresh_batch(spark: SparkSession, paths: StreamPaths, regions: DataFrame, runs_in_batch: list, dates: list,
-                  batch_id: int) -> None:
+def refresh_batch(
+    spark: SparkSession, paths: StreamPaths, regions: DataFrame, runs_in_batch: list, dates: list, batch_id: int
+) -> None:
+    """Apply the runs of this micro-batch that beat the run already applied to their region.
+
+    Every write is a replace of the same content on replay: the archive skips
+    snapshots it holds, partitions are rebuilt from the current snapshots (and
+    pre-images), and the ledger row is appended last.
+    """
     pages = staged(spark, paths.staged, dates).where(F.col("run_id").isin(runs_in_batch))
     runs, events = refresh.assess_runs(pages)
     best = refresh.effective_runs(runs, regions)

@@ -268,3 +268,22 @@ def test_refresh_twice_and_empty_region(spark, scratch):
     refresh.refresh_regions(spark, regions, spark.createDataFrame(second, FEED_PAGES_SCHEMA), paths)
     assert _ids(spark, paths.listings) == [("b", "CA", "ON"), ("c", "CA", "ON"), ("s", "US", "CA"), ("x", "US", "CA")]
     assert sinks.read_archive(spark, paths.archive).select("snapshot_ts").distinct().count() == 2
+
+
+def test_strict_refresh_fails_before_writing_and_since_skips_old_runs(spark, scratch):
+    from marquee.schema import FEED_PAGES_SCHEMA
+
+    paths = refresh.RefreshPaths.under(scratch)
+    _table(spark, paths.listings, [_listing("old", "CA", "ON")])
+    pages = spark.createDataFrame([_landed(1, 5, [_event("a")])], FEED_PAGES_SCHEMA)
+    bad = spark.createDataFrame([("CA", "ON", 9), ("CA", "on", 9)], "country string, state string, refresh_hour int")
+    with pytest.raises(ValueError):
+        refresh.refresh_regions(spark, bad, pages, paths, strict=True)
+    assert _ids(spark, paths.listings) == [("old", "CA", "ON")]
+    assert not sinks.is_committed(spark, paths.archive)
+    good = spark.createDataFrame([("CA", "ON", 9)], "country string, state string, refresh_hour int")
+    refresh.refresh_regions(spark, good, pages, paths, since=dt.date(2026, 6, 2))
+    assert _ids(spark, paths.listings) == [("old", "CA", "ON")]
+    summary = refresh.refresh_regions(spark, bad, pages, paths)
+    assert summary["malformed_requests"] == [("CA", "on")]
+    assert _ids(spark, paths.listings) == [("a", "CA", "ON")]

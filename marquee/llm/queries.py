@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, pieces, toxicity
+from marquee.llm import decontaminate, language, pieces, toxicity
 from marquee.sources.tables import table_path
 
 ID, TEXT = F.col("doc_id"), F.col("text")
@@ -57,3 +57,12 @@ def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = pieces.encode_texts(read(spark, tables_dir, "documents"), ID, TEXT, model)
     return found.select(F.col("key").alias("doc_id"), "ids", F.size("ids").cast("long").alias("n_ids"), "restored")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document from its text alone: doc_id, held_out, lang_pred, score."""
+    docs = read(spark, tables_dir, "documents")
+    parser = language.learn(docs.where(~held_out(4)), ID)
+    return language.identify(docs, F.struct(ID, held_out(4).alias("held_out")), TEXT, parser).select(
+        "key.*", "lang_pred", "score"
+    )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, language, pieces, toxicity
+from marquee.llm import decontaminate, language, pieces, substrings, toxicity
 from marquee.sources.tables import table_path
 
 ID, TEXT = F.col("doc_id"), F.col("text")
@@ -66,3 +66,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify(docs, F.struct(ID, held_out(4).alias("held_out")), TEXT, parser).select(
         "key.*", "lang_pred", "score"
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without passages of 13 words that start in an earlier one: doc_id, n_words, n_removed, kept_sha256."""
+    found = substrings.remove_repeats(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, language, pieces, substrings, toxicity
+from marquee.llm import decontaminate, language, lines, ngram_join, pieces, substrings, toxicity
 from marquee.sources.tables import table_path
 
 ID, TEXT = F.col("doc_id"), F.col("text")
@@ -72,3 +72,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without passages of 13 words that start in an earlier one: doc_id, n_words, n_removed, kept_sha256."""
     found = substrings.remove_repeats(read(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 90 percent: doc_id, n_shingles, component_id."""
+    return ngram_join.join_similar(read(spark, tables_dir, "documents"))
+
+
+def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without lines that resemble an earlier one to 80 percent: doc_id, text, n_removed_lines."""
+    return lines.dedup_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))

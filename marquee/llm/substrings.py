@@ -18,95 +18,51 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.sketch import BLOCK_BYTES, RANGES, by_range, cells_for, may_repeat, pack, repeated_cells, unpack
 from marquee.llm.text import blocks, byte_table, covered, hash_words, split_words, window_hashes
 
 WORDS = byte_table(lower=False, alphanumeric=False)
-#: Cells and fingerprints are dealt to this many ranges; a task handles several.
-RANGES = 4096
-BLOCK_BYTES = 1 << 23
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Differences in byte planes, which the shuffle's compression shrinks well."""
-    return np.ascontiguousarray(np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Smallest hash of four consecutive words within the window at each word.
 
-
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    planes = np.frombuffer(data, np.uint8).reshape(size, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
-
-
-def by_range(ranges: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """(range, positions in their order) for every range that occurs."""
-    order = np.argsort(ranges.astype(np.uint16), kind="stable")
-    cuts = np.flatnonzero(np.diff(ranges[order], prepend=-1))
-    return [(int(ranges[part[0]]), part) for part in np.split(order, cuts[1:]) if len(part)]
-
-
-def sketch_cells(hashes: np.ndarray, cells: int) -> np.ndarray:
-    """Cells of each window in the sketch's two rows of ``cells`` cells, as two lines of one array."""
-    mask = np.uint64(cells - 1)
-    return np.stack([hashes & mask, ((hashes >> np.uint64(32)) & mask) + np.uint64(cells)]).astype(np.int64)
-
-
-def repeated_cells(docs: DataFrame, window: int, cells: int) -> np.ndarray:
-    """Merged sketch as a bitmap: whether a cell counts more than one window."""
-    width = max(2 * cells // RANGES, 8)
-
-    def count(batches):
-        for batch in batches:
-            for part in blocks(batch["text"], BLOCK_BYTES):
-                words = split_words(batch["text"][part], WORDS)
-                hashes = window_hashes(hash_words(words), words.first, window)[1]
-                found = np.sort(sketch_cells(hashes, cells).ravel())
-                groups = by_range(found // width)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([r for r, _ in groups], pa.int32()),
-                        pa.array([pack((found[at] % width).astype(np.uint32)) for _, at in groups], pa.binary()),
-                    ],
-                    ["range", "cells"],
-                )
-
-    def merge(batches):
-        parts = defaultdict(list)
-        for batch in batches:
-            for r, data in zip(batch["range"].to_pylist(), batch["cells"]):
-                parts[r].append(unpack(data.as_buffer(), np.uint32))
-        for r, found in parts.items():
-            bits = np.packbits(np.bincount(np.concatenate(found), minlength=width) > 1)
-            yield pa.RecordBatch.from_arrays([pa.array([r], pa.int32()), pa.array([bits.tobytes()])], ["range", "cells"])
-
-    schema = "range int, cells binary"
-    merged = docs.mapInArrow(count, schema).repartition("range").mapInArrow(merge, schema)
-    bitmap = np.zeros(2 * cells // 8, np.uint8)
-    for row in merged.toLocalIterator():
-        bitmap[row.range * width // 8 : (row.range + 1) * width // 8] = np.frombuffer(row.cells, np.uint8)
-    return bitmap
+    Neighbouring windows mostly share it, so dealing windows out by it keeps a
+    document's runs together.
+    """
+    short = window_hashes(hashes, np.array([0, len(hashes)]), min(4, window))[1]
+    least = short.copy()
+    for k in range(1, window - min(4, window) + 1):
+        np.minimum(least[:-k], short[k:], out=least[:-k])
+    return least
 
 
 def repeats(docs: DataFrame, window: int, cells: int) -> DataFrame:
     """Rows (ord, version, starts): windows of a document that also start in a smaller one."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, cells))
+
+    def windows(texts: pa.Array) -> np.ndarray:
+        words = split_words(texts, WORDS)
+        return window_hashes(hash_words(words), words.first, window)[1]
+
+    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, windows, cells))
 
     def ask(batches):
         for batch in batches:
             for part in blocks(batch["text"], BLOCK_BYTES):
                 words = split_words(batch["text"][part], WORDS)
-                at, hashes = window_hashes(hash_words(words), words.first, window)
-                often = np.ones(len(at), bool)
-                for cell in sketch_cells(hashes, cells):
-                    often &= (bitmap.value[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 > 0
+                word_hashes = hash_words(words)
+                at, hashes = window_hashes(word_hashes, words.first, window)
+                often = may_repeat(bitmap.value, hashes)
                 at, hashes = at[often], hashes[often]
+                near = anchors(word_hashes, window)[at]
                 owner = np.searchsorted(words.first, at, side="right") - 1
                 order, version = (batch[c][part].to_numpy()[owner] for c in ("ord", "version"))
                 starts = (at - words.first[owner]).astype(np.int64)
                 settled = order > smallest(hashes, order)
                 for done in (False, True):
                     chosen = np.flatnonzero(settled == done)
-                    key = version[chosen].astype(np.uint64) if done else hashes[chosen]
-                    groups = [(r, chosen[g]) for r, g in by_range((key >> np.uint64(52)).astype(np.int64))]
+                    key = version[chosen].astype(np.uint64) if done else near[chosen]
+                    groups = [(r, chosen[g]) for r, g in by_range((key % np.uint64(RANGES)).astype(np.int64))]
                     columns = [[pack(x[g]) for _, g in groups] for x in (order, version, starts)]
                     prints = [b"" if done else hashes[g].tobytes() for _, g in groups]
                     yield pa.RecordBatch.from_arrays(
@@ -168,9 +124,7 @@ def remove_repeats(
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
     last = F.lit(2**63 - 1)
     rows = rows.select("*", F.coalesce("doc_id", last).alias("ord"), F.xxhash64("text").alias("version"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    cells = min(max(1 << (int(size) // 4).bit_length(), 1 << 16), max_cells)
-    found = repeats(rows, window, cells).groupBy("ord", "version").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    found = repeats(rows, window, cells_for(rows, max_cells)).groupBy("ord", "version").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     joined = rows.join(found, ["ord", "version"], "left").select("doc_id", "text", "starts")
 
     def keep(batches):

@@ -13,12 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.similar import Sets, similar_groups
+from marquee.llm.similar import Sets, distinct, similar_groups
 from marquee.llm.text import LOW_BYTES, MIX, blocks, byte_table, eight_bytes, hash_spans, mixed, split_words
 
 WORDS = byte_table(lower=True, alphanumeric=True)
-#: A pair with a similarity of 0.8 shares one of 8 bands of 3 minima with a probability of 0.997, one of 0.9 always but for 3 in 10 million.
-BANDS, ROWS = 8, 3
+#: A pair with a similarity of 0.8 shares one of 12 bands of 4 minima with a probability of 0.998.
+BANDS, ROWS = 12, 4
 
 
 def shingles(lines: pa.Array) -> Sets:
@@ -95,7 +95,12 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per
 
     texts = rows.select("text").mapInArrow(each_line(True), "id bigint, text string")
     places = rows.mapInArrow(each_line(False), "ord bigint, version bigint, place bigint, id bigint")
-    groups = similar_groups(texts, lambda t: bands(shingles(t)), shingles, percent)
+
+    def keys(part: pa.Array) -> tuple[Sets, np.ndarray]:
+        sets = shingles(part)
+        return bands(sets), np.diff(distinct(sets).first)
+
+    groups = similar_groups(texts, keys, shingles, percent)
     where = F.struct("ord", "place", "version")
     first = places.groupBy("id").agg(F.min(where).alias("first"), F.max(where).alias("last"))
     ranked = first.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

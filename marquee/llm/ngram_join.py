@@ -101,9 +101,14 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
     texts = map_texts(rows, F.struct("text"), F.col("text"), "n_shingles bigint, class bigint", classes).where(
         "class is not null"
     )
+
+    def keys(part: pa.Array) -> tuple[Sets, np.ndarray]:
+        sets = distinct(shingles(part, n))
+        return signatures(sets, percent), np.diff(sets.first)
+
     groups = similar_groups(
         texts.select(F.col("class").alias("id"), "key.text"),
-        lambda t: signatures(distinct(shingles(t, n)), percent),
+        keys,
         lambda t: shingles(t, n),
         percent,
     ).withColumnRenamed("id", "class")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, language, lines, ngram_join, pieces, substrings, toxicity
+from marquee.llm import decontaminate, language, licenses, lines, ngram_join, pieces, substrings, toxicity, vectors
 from marquee.sources.tables import table_path
 
 ID, TEXT = F.col("doc_id"), F.col("text")
@@ -82,3 +82,28 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without lines that resemble an earlier one to 80 percent: doc_id, text, n_removed_lines."""
     return lines.dedup_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document.
+
+    Columns: doc_id, n_words, n_base (places of phrases), first_word, last_word,
+    base_labels, labels (with those of notices), score.
+    """
+    found = licenses.scan_licenses(read(spark, tables_dir, "documents"))
+    base = F.array_sort(F.array_distinct("places.label"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.at").cast("long").alias("first_word"),
+        F.array_max("places.at").cast("long").alias("last_word"),
+        F.array_join(base, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, "notices")), ",").alias("labels"),
+        "score",
+    )
+
+
+def near_equal_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.98 or more: vec_id, n_links, component_id, kept."""
+    return vectors.dedup_vectors(read(spark, tables_dir, "embeddings"))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
-from marquee.llm.sketch import BLOCK_BYTES, cells_for, may_repeat, repeated_cells
-from marquee.llm.text import blocks
+from marquee.llm.sketch import BLOCK_BYTES, cells_for, held_ids, may_repeat, repeated_cells
+from marquee.llm.text import BLOCK_TEXTS_BITS, blocks, mixed
 from marquee.session import cut_lineage
 
 
@@ -26,31 +26,45 @@ class Sets(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+#: Elements are compared by this many bits of their hash, beside which their text's number fits.
+ELEMENT_BITS = np.uint64(64 - BLOCK_TEXTS_BITS)
+
+
+def _keys(sets: Sets) -> np.ndarray:
+    """Sorted (text, element) pairs without repeats, each in one number."""
+    owner = sets.owner().astype(np.uint64) << ELEMENT_BITS
+    found = np.sort(owner | (mixed(sets.values) >> np.uint64(BLOCK_TEXTS_BITS)))
+    return found[np.diff(found, prepend=found[:1] ^ np.uint64(1)) != 0]
+
+
 def distinct(sets: Sets) -> Sets:
-    """The same sets, sorted and without repeated elements."""
-    owner = sets.owner()
-    order = np.lexsort((sets.values, owner))
-    values, owner = sets.values[order], owner[order]
-    new = np.ones(len(values), bool)
-    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    return Sets(values[new], np.searchsorted(owner[new], np.arange(len(sets.first))))
+    """The sets with elements hashed, sorted and without repeats."""
+    found = _keys(sets)
+    first = np.searchsorted(found >> ELEMENT_BITS, np.arange(len(sets.first)))
+    return Sets(found & ((np.uint64(1) << ELEMENT_BITS) - np.uint64(1)), first)
 
 
 def jaccard_at_least(a: Sets, b: Sets, percent: int) -> np.ndarray:
-    """Whether 100 * intersection >= percent * union, for each pair of distinct sets; never for two empty ones."""
-    both = Sets(np.concatenate([a.values, b.values]), a.first)
-    owner = np.concatenate([a.owner(), b.owner()])
-    order = np.lexsort((both.values, owner))
-    values, owner = both.values[order], owner[order]
-    shared = np.bincount(owner[1:][(values[1:] == values[:-1]) & (owner[1:] == owner[:-1])], minlength=len(a.first) - 1)
-    union = np.diff(a.first) + np.diff(b.first) - shared
+    """Whether 100 * intersection >= percent * union, for each pair of sets; never for two empty ones."""
+    both = np.sort(np.concatenate([_keys(a), _keys(b)]))
+    again = both[1:][both[1:] == both[:-1]] >> ELEMENT_BITS
+    pairs = len(a.first) - 1
+    shared = np.bincount(again.astype(np.int64), minlength=pairs)
+    union = np.bincount((both >> ELEMENT_BITS).astype(np.int64), minlength=pairs) - shared
     return (union > 0) & (100 * shared >= percent * union)
 
 
 def _links(pairs: DataFrame, texts: DataFrame, elements: Callable[[pa.Array], Sets], percent: int) -> DataFrame:
     """Those (a, b) of ``pairs`` whose texts are similar enough, compared exactly."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = cut_lineage(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]))
+    bitmap = texts.sparkSession.sparkContext.broadcast(held_ids(ids, 1 << 24))
+
+    def pick(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_repeat(bitmap.value, batch["id"].to_numpy().view(np.uint64))))
+
+    picked = texts.select("id", "text").mapInArrow(pick, "id bigint, text string")
+    needed = cut_lineage(picked.join(ids, "id", "left_semi").dropDuplicates(["id"]))
     sides = pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(
         needed.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"
     )
@@ -58,7 +72,7 @@ def _links(pairs: DataFrame, texts: DataFrame, elements: Callable[[pa.Array], Se
     def compare(batches):
         for batch in batches:
             for part in blocks(batch["left"]):
-                sets = [distinct(elements(batch[side][part])) for side in ("left", "right")]
+                sets = [elements(batch[side][part]) for side in ("left", "right")]
                 near = pa.array(jaccard_at_least(*sets, percent))
                 yield pa.RecordBatch.from_arrays([batch[c][part].filter(near) for c in "ab"], ["a", "b"])
 
@@ -67,14 +81,15 @@ def _links(pairs: DataFrame, texts: DataFrame, elements: Callable[[pa.Array], Se
 
 def similar_groups(
     texts: DataFrame,
-    keys: Callable[[pa.Array], Sets],
+    keys: Callable[[pa.Array], tuple[Sets, np.ndarray]],
     elements: Callable[[pa.Array], Sets],
     percent: int,
     max_cells: int = 1 << 28,
 ) -> DataFrame:
     """Rows (id, component) for every text of ``texts`` (id, text) that is similar to another.
 
-    ``keys`` gives each text the keys of which similar texts share one; rows
+    ``keys`` gives each text the keys of which similar texts share one, and the
+    number of its elements, which sets apart pairs of too different sizes; rows
     with the same id have the same text. Keys that a sketch shows to be unique
     are left out. First each text is compared with the smallest id of every key
     it has. Then, for keys whose texts are still in different components, the
@@ -82,30 +97,37 @@ def similar_groups(
     is split; pairs within one component add nothing and are never formed.
     """
     bitmap = texts.sparkSession.sparkContext.broadcast(
-        repeated_cells(texts, lambda t: keys(t).values, cells_for(texts, max_cells))
+        repeated_cells(texts, lambda t: keys(t)[0].values, cells_for(texts, max_cells))
     )
 
     def keep(batches):
         for batch in batches:
             for part in blocks(batch["text"], BLOCK_BYTES):
-                found = keys(batch["text"][part])
+                found, sizes = keys(batch["text"][part])
                 often = may_repeat(bitmap.value, found.values)
-                ids = batch["id"][part].to_numpy()[found.owner()[often]]
-                yield pa.RecordBatch.from_arrays([pa.array(found.values[often].view(np.int64)), pa.array(ids)], ["key", "id"])
+                owner = found.owner()[often]
+                columns = found.values[often].view(np.int64), batch["id"][part].to_numpy()[owner], sizes[owner]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "size"])
+
+    def alike(a: str, b: str):
+        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    keyed = texts.mapInArrow(keep, "key bigint, id bigint")
-    centres = keyed.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
+    keyed = texts.mapInArrow(keep, "key bigint, id bigint, size bigint")
+    least = F.min(F.struct("id", "size")).alias("centre")
+    centres = keyed.groupBy("key").agg(least, F.max("id").alias("last")).where("centre.id < last")
     shared = cut_lineage(keyed.join(centres.select("key", "centre"), "key").distinct())
-    tried = shared.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    apart = shared.where((F.col("id") != F.col("centre.id")) & alike("size", "centre.size"))
+    tried = cut_lineage(apart.select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
     links = cut_lineage(_links(tried, texts, elements, percent))
     groups = components(links)
     placed = shared.join(groups, shared.id == groups.node, "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component")
+        "key", "id", "size", F.coalesce("component", "id").alias("component")
     )
-    mixed = placed.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m < n")
-    still = cut_lineage(placed.join(mixed.select("key"), "key"))
-    other = still.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = still.withColumnRenamed("id", "a").join(other, "key").where("component < other").select(
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m < n")
+    still = cut_lineage(placed.join(open_keys.select("key"), "key"))
+    other = still.select("key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("size").alias("other_size"))
+    crossing = (F.col("component") < F.col("other")) & alike("size", "other_size")
+    rest = still.withColumnRenamed("id", "a").join(other, "key").where(crossing).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
     rest = cut_lineage(rest.distinct().join(tried, ["a", "b"], "left_anti"))

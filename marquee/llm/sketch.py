@@ -53,8 +53,10 @@ def cells_for(texts: DataFrame, most: int) -> int:
     return min(max(1 << (int(size) // 4).bit_length(), 1 << 16), most)
 
 
-def repeated_cells(texts: DataFrame, keys: Callable[[pa.Array], np.ndarray], cells: int) -> np.ndarray:
-    """Merged sketch of the keys of the column ``text``, as a bitmap: whether a cell counts more than one."""
+def repeated_cells(
+    texts: DataFrame, keys: Callable[[pa.Array], np.ndarray], cells: int, least: int = 2
+) -> np.ndarray:
+    """Merged sketch of the keys of the column ``text``, as a bitmap: whether a cell counts ``least`` or more."""
     width = max(2 * cells // RANGES, 8)
 
     def count(batches):
@@ -76,7 +78,7 @@ def repeated_cells(texts: DataFrame, keys: Callable[[pa.Array], np.ndarray], cel
             for r, data in zip(batch["range"].to_pylist(), batch["cells"]):
                 parts[r].append(unpack(data.as_buffer(), np.uint32))
         for r, found in parts.items():
-            bits = np.packbits(np.bincount(np.concatenate(found), minlength=width) > 1)
+            bits = np.packbits(np.bincount(np.concatenate(found), minlength=width) >= least)
             yield pa.RecordBatch.from_arrays([pa.array([r], pa.int32()), pa.array([bits.tobytes()])], ["range", "cells"])
 
     schema = "range int, cells binary"
@@ -87,8 +89,15 @@ def repeated_cells(texts: DataFrame, keys: Callable[[pa.Array], np.ndarray], cel
     return bitmap
 
 
+def held_ids(ids: DataFrame, cells: int) -> np.ndarray:
+    """Bitmap in which ``may_repeat`` finds every value of the column ``id``, which holds hashes."""
+    return repeated_cells(
+        ids.select(F.col("id").cast("string").alias("text")), lambda t: t.cast(pa.int64()).to_numpy().view(np.uint64), cells, 1
+    )
+
+
 def may_repeat(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each key may occur more than once; False is certain."""
+    """Whether both of a key's cells are marked; if not, it certainly occurs less often than they tell."""
     often = np.ones(len(keys), bool)
     for cell in sketch_cells(keys, len(bitmap) * 4):
         often &= (bitmap[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 > 0

@@ -67,14 +67,19 @@ def split_words(texts: pa.Array, table: np.ndarray) -> Words:
     return Words(np.concatenate([text, np.zeros(8, np.uint8)]), start, end, first)
 
 
+#: Most texts in a block, so that a text's number fits beside a hash in 64 bits.
+BLOCK_TEXTS_BITS = 14
+
+
 def blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[slice]:
     """Slices of about ``size`` bytes of text, small enough for the processor's cache; a longer text has its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < len(texts):
         to = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, side="right"))
-        yield slice(at, max(to, at + 1))
-        at = max(to, at + 1)
+        to = min(max(to, at + 1), at + (1 << BLOCK_TEXTS_BITS))
+        yield slice(at, to)
+        at = to
 
 
 def mixed(h: np.ndarray) -> np.ndarray:

@@ -7,11 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, language, licenses, lines, ngram_join, pieces, substrings, toxicity, vectors
+from marquee.llm import (
+    decontaminate,
+    language,
+    licenses,
+    lines,
+    ngram_join,
+    perplexity,
+    pieces,
+    substrings,
+    toxicity,
+    vectors,
+)
 from marquee.sources.tables import table_path
 
-ID, TEXT = F.col("doc_id"), F.col("text")
-
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -19,14 +28,14 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def held_out(folds: int) -> Column:
     """Whether a document belongs to the fold that no model learns from."""
-    return F.coalesce(F.crc32(ID.cast("string")) % folds == 2, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(False))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document: doc_id, held_out, score (0 to 1), predicted (1 from 0.3 on)."""
     docs = read(spark, tables_dir, "documents")
     model = toxicity.train(docs, read(spark, tables_dir, "labels").where(~held_out(4)))
-    scored = toxicity.score_texts(docs, F.struct(ID, held_out(4).alias("held_out")), TEXT, model)
+    scored = toxicity.score_texts(docs, F.struct(F.col("doc_id"), held_out(4).alias("held_out")), F.col("text"), model)
     return scored.select("key.*", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -37,7 +46,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     items_sha256 (the items they come from), contaminated (n_hit > 0).
     """
     docs, benchmark = (read(spark, tables_dir, t) for t in ("documents", "benchmark"))
-    found = decontaminate.find_benchmark_text(docs, ID, TEXT, benchmark)
+    found = decontaminate.find_benchmark_text(docs, F.col("doc_id"), F.col("text"), benchmark)
     return found.select(
         F.col("key").alias("doc_id"),
         "n_words",
@@ -55,15 +64,15 @@ def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
     environment variable TOKENIZER_DIR).
     """
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = pieces.encode_texts(read(spark, tables_dir, "documents"), ID, TEXT, model)
+    found = pieces.encode_texts(read(spark, tables_dir, "documents"), F.col("doc_id"), F.col("text"), model)
     return found.select(F.col("key").alias("doc_id"), "ids", F.size("ids").cast("long").alias("n_ids"), "restored")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document from its text alone: doc_id, held_out, lang_pred, score."""
     docs = read(spark, tables_dir, "documents")
-    parser = language.learn(docs.where(~held_out(4)), ID)
-    return language.identify(docs, F.struct(ID, held_out(4).alias("held_out")), TEXT, parser).select(
+    parser = language.learn(docs.where(~held_out(4)), F.col("doc_id"))
+    return language.identify(docs, F.struct(F.col("doc_id"), held_out(4).alias("held_out")), F.col("text"), parser).select(
         "key.*", "lang_pred", "score"
     )
 
@@ -107,3 +116,12 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_equal_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings of one label with a cosine of 0.98 or more: vec_id, n_links, component_id, kept."""
     return vectors.dedup_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under a letter model and under single word counts.
+
+    Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
+    """
+    key = F.struct(F.col("doc_id"), held_out(7).alias("held_out"))
+    return perplexity.score_texts(read(spark, tables_dir, "documents"), key, F.col("text"), ~held_out(7)).select("key.*", "*").drop("key")

@@ -24,7 +24,7 @@ from marquee.llm.text import blocks, byte_table, hash_words, split_words
 from marquee.session import cut_lineage
 
 WORDS = byte_table(lower=True, alphanumeric=False)
-DEPTH = 7
+DEPTH = 5
 END = 10
 DISCOUNT, STRENGTH = 0.8, 1.0
 #: Share of the probability that always goes to the letters.

@@ -19,9 +19,9 @@ def test_tables_lie_between_one_and_the_customers():
 
 def test_probabilities_add_up_to_one():
     text = b"abracadabra abba " * 3
-    keys = np.array([int.from_bytes(bytes(reversed(text[max(0, i - 7) : i + 1])).ljust(8, b"\0"), "little") for i in range(len(text))], np.uint64)
+    keys = np.array([int.from_bytes(bytes(reversed(text[max(0, i - 5) : i + 1])).ljust(6, b"\0"), "little") for i in range(len(text))], np.uint64)
     levels = fit(*np.unique(keys, return_counts=True))
-    for before in (b"\0\0abrac", b"zzzzzbr", b"\0" * 7):
+    for before in (b"abrac", b"zzzbr", b"\0" * 5):
         context = np.uint64(int.from_bytes(before, "big") << 8)
         assert abs((10 ** log_probability(levels, context + np.arange(256, dtype=np.uint64))).sum() - 1) < 0.02
 

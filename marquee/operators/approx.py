@@ -19,12 +19,17 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
+def event_key():
+    """The event id with a prefix, since sketches pass over empty strings."""
+    return F.concat(F.lit("id:"), F.col("event_tid"))
+
+
 def approx_distinct_events_by_genre(snapshots: DataFrame) -> DataFrame:
     """Per genre: exact row count and an HLL estimate of distinct event ids."""
     return snapshots.groupBy("genre").agg(
         F.count("*").alias("row_count"),
         F.coalesce(
-            F.hll_sketch_estimate(F.hll_sketch_agg("event_tid", HLL_LG_K)), F.lit(0)
+            F.hll_sketch_estimate(F.hll_sketch_agg(event_key(), HLL_LG_K)), F.lit(0)
         ).cast("bigint").alias("distinct_events"),
     )
 
@@ -36,7 +41,7 @@ def genre_event_sketches(snapshots: DataFrame) -> DataFrame:
     range of snapshots without reading their rows again.
     """
     return snapshots.groupBy("country", "state", "snapshot_ts", "genre").agg(
-        F.hll_sketch_agg("event_tid", HLL_LG_K).alias("event_sketch")
+        F.hll_sketch_agg(event_key(), HLL_LG_K).alias("event_sketch")
     )
 
 

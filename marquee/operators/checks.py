@@ -12,7 +12,7 @@ REGION = ["country", "state"]
 
 def well_formed(c: str):
     """Both codes non-empty, without blanks or lower-case letters."""
-    return F.col(c).isNotNull() & F.col(c).rlike(r"^[^\s\p{Z}\p{Ll}]+$")
+    return F.col(c).isNotNull() & F.col(c).rlike(r"^[^\s\p{Z}\p{Ll}]+\z")
 
 
 def request_region_check(regions: DataFrame, feed_pages: DataFrame, listings: DataFrame) -> DataFrame:

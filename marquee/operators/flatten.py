@@ -142,9 +142,9 @@ def flatten_events(events: DataFrame, keys: list[str]) -> DataFrame:
 
 
 # Strict text forms of the temporal columns.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def parse_timestamp_ntz(c: Column) -> Column:

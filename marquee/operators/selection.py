@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marquee.schema import LISTING_COLUMNS, MAX_PAGES, PAGE_SIZE, SORT_ORDER
-from marquee.session import bounded_broadcast, cut_lineage, work_root
+from marquee.session import cut_lineage, work_root
 from marquee.sources.feed import landed_pages
 from marquee.sources.tables import requested_regions
 
@@ -29,7 +29,7 @@ def cutoff(as_of: dt.date) -> Column:
 
 def in_regions(listings: DataFrame, regions: DataFrame) -> DataFrame:
     """Rows whose venue codes equal a requested (country, state) exactly."""
-    wanted = bounded_broadcast(
+    wanted = (
         requested_regions(regions).withColumnsRenamed(
             {"country": "venue_country_code", "state": "venue_state_code"}
         )

@@ -4,9 +4,10 @@ Each venue id gets keys (folded name, city, state code, country code) from
 its rows; ids sharing a key are linked, and groups are the connected
 components of the id-key graph. Components are found by min-label
 propagation: every round, each key takes the smallest label of its ids and
-each id the smallest label of its keys. The number of rounds is the graph's
-diameter, every round is two aggregations and a join, and each round's labels
-are checkpointed to the shared folder so the plan never grows with the rounds.
+each id the smallest label of its keys, and then the label of that label. The
+last step doubles a label's reach, so rounds grow with the logarithm of the
+longest chain; they go on until nothing changes. Each round's labels are
+checkpointed to the shared folder so the plan never grows with the rounds.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from marquee.session import cut_lineage, work_root
 VENUE_KEY = ["venue_city_name", "venue_state_code", "venue_country_code"]
 
 
-def venue_alias_groups(listings: DataFrame, snapshots: DataFrame, max_rounds: int = 100) -> DataFrame:
+def venue_alias_groups(listings: DataFrame, snapshots: DataFrame) -> DataFrame:
     cols = ["venue_tid", "venue_name", *VENUE_KEY]
     rows = listings.select(*cols).unionByName(snapshots.select(*cols)).where(F.col("venue_tid").isNotNull())
     nodes = rows.select("venue_tid").distinct()
@@ -32,16 +33,18 @@ def venue_alias_groups(listings: DataFrame, snapshots: DataFrame, max_rounds: in
     work_root(edges.sparkSession)
     edges = cut_lineage(edges)
     labels = cut_lineage(nodes.select("venue_tid", F.col("venue_tid").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "venue_tid").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_label, "key").groupBy("venue_tid").agg(F.min("key_label").alias("offer"))
-        new = cut_lineage(
+        hooked = cut_lineage(
             labels.join(offered, "venue_tid", "left").select(
                 "venue_tid",
                 F.least("label", F.coalesce("offer", "label")).alias("label"),
                 F.col("label").alias("old"),
             )
         )
+        above = hooked.select(F.col("venue_tid").alias("label"), F.col("label").alias("next"))
+        new = cut_lineage(hooked.join(above, "label").select("venue_tid", F.col("next").alias("label"), "old"))
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("venue_tid", "label")
         if not changed:

@@ -204,14 +204,14 @@ def segment_genre_matrix(spark: SparkSession, d: str) -> DataFrame:
     return marts.segment_genre_matrix(_listings(spark, d))
 
 
-def explore_events(spark: SparkSession, d: str) -> DataFrame:
-    """Event explorer summary: events by segment, genre and city (no filters set)."""
-    return explore.explore_events(_listings(spark, d))
+def explore_events(spark: SparkSession, d: str, **filters) -> DataFrame:
+    """Event explorer summary: events by segment, genre and city; filters are country, state, date_from, date_to."""
+    return explore.explore_events(_listings(spark, d), **filters)
 
 
-def explore_listing_rows(spark: SparkSession, d: str) -> DataFrame:
-    """Event explorer table: the listing rows themselves, soonest first (no filters set)."""
-    return explore.explore_listing_rows(_listings(spark, d))
+def explore_listing_rows(spark: SparkSession, d: str, **filters) -> DataFrame:
+    """Event explorer table: the listing rows, soonest first; filters are country, state, date_from, date_to."""
+    return explore.explore_listing_rows(_listings(spark, d), **filters)
 
 
 def upcoming_in_regions(spark: SparkSession, d: str) -> DataFrame:

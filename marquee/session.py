@@ -6,7 +6,6 @@ import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -57,13 +56,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     A reliable checkpoint survives the loss of executors, unlike a cache.
     """
     return df.checkpoint(eager=True)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    Used for request lists, which are small but not fixed; above the bound the
-    plain DataFrame is returned and the join shuffles instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

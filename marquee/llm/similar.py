@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
-from marquee.llm.sketch import BLOCK_BYTES, cells_for, held_ids, may_repeat, repeated_cells
+from marquee.llm.sketch import cells_for, held_ids, may_repeat, repeated_cells
 from marquee.llm.text import BLOCK_TEXTS_BITS, blocks, mixed
 from marquee.session import cut_lineage
 
@@ -102,7 +102,7 @@ def similar_groups(
 
     def keep(batches):
         for batch in batches:
-            for part in blocks(batch["text"], BLOCK_BYTES):
+            for part in blocks(batch["text"]):
                 found, sizes = keys(batch["text"][part])
                 often = may_repeat(bitmap.value, found.values)
                 owner = found.owner()[often]

@@ -62,7 +62,9 @@ def repeated_cells(
     def count(batches):
         for batch in batches:
             for part in blocks(batch["text"], BLOCK_BYTES):
-                found = np.sort(sketch_cells(keys(batch["text"][part]), cells).ravel())
+                texts = batch["text"][part]
+                found = np.concatenate([sketch_cells(keys(texts[small]), cells).ravel() for small in blocks(texts)])
+                found.sort()
                 groups = by_range(found // width)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -523,7 +523,7 @@ def segment_fill_model(spark: SparkSession, d: str) -> DataFrame:
 def stream_landing_monitor(spark: SparkSession, d: str) -> DataFrame:
     """Landing health per region and UTC hour, maintained by a streaming aggregation."""
     root = fresh_dir(spark, "stream_landing_monitor")
-    stream = source.read_feed_stream(spark, d, "feed_pages.parquet")
+    stream = source.read_table_stream(spark, d)
     monitor.start_landing_monitor(stream, f"{root}/result", f"{root}/checkpoint").awaitTermination()
     return monitor.read_landing_monitor(spark, f"{root}/result")
 
@@ -532,7 +532,7 @@ def stream_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """Rejected events written to quarantine as landed pages stream in; returns the quarantine."""
     root = fresh_dir(spark, "stream_quarantine")
     paths = landed.StreamPaths.under(root)
-    stream = source.read_feed_stream(spark, d, "feed_pages.parquet")
+    stream = source.read_table_stream(spark, d)
     landed.start_landed_processing(spark, stream, paths, f"{root}/checkpoint").awaitTermination()
     return sinks.read_quarantine(spark, paths.quarantine).select("run_id", "page_number", "pos", "event_tid", "rules")
 
@@ -542,7 +542,7 @@ def stream_refresh_regions(spark: SparkSession, d: str) -> DataFrame:
     root = fresh_dir(spark, "stream_refresh_regions")
     paths = landed.StreamPaths.under(root)
     sinks.create_listings_table(spark, paths.listings, _listings(spark, d))
-    stream = source.read_feed_stream(spark, d, "feed_pages.parquet")
+    stream = source.read_table_stream(spark, d)
     landed.start_landed_processing(
         spark, stream, paths, f"{root}/checkpoint", regions=_regions(spark, d)
     ).awaitTermination()

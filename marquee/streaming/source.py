@@ -15,3 +15,12 @@ def read_feed_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(directory)
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str = "feed_pages") -> DataFrame:
+    """The landed pages of a table folder as a stream, whether the table is one file or a folder of part files.
+
+    A stream can't start from a single file's path, but from a pattern, which
+    matches either.
+    """
+    return spark.readStream.schema(FEED_PAGES_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")

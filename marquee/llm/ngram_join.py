@@ -25,6 +25,8 @@ WORDS = byte_table(lower=True, alphanumeric=False)
 BAND = 1.5
 #: Parts of a block.
 PARTS = 2
+#: From more parts than this on, a similar set surely shares a choice that isn't empty.
+MANY = 64
 
 
 def shingles(texts: pa.Array, n: int) -> Sets:
@@ -68,8 +70,10 @@ def _enumerate(sets: Sets, size: np.ndarray, band: np.ndarray, chosen: np.ndarra
     block = content.reshape(-1, PARTS)
     rest = (block.sum(axis=1, dtype=np.uint64)[:, None] - block).ravel()
     label = mixed(number * MIX + band[owner].astype(np.uint64))
-    bare = np.flatnonzero(rest == 0)
     # Sets that have nothing in a choice agree there for no reason; what they have elsewhere is split once more.
+    # Sets of many parts need no such help: over a third of the choices are free of differences, and that all of
+    # those are empty has a probability below 1e-15.
+    bare = np.flatnonzero((rest == 0) & (np.repeat(cells, cells) <= MANY))
     again = np.repeat(bare, cells[np.searchsorted(chosen, owner[bare])])
     nth = np.arange(len(again)) - np.searchsorted(again, again)
     other = content[offset[np.searchsorted(chosen, owner[again])] + nth]

@@ -13,8 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.similar import Sets, distinct, similar_groups
+from marquee.llm.similar import Sets, similar_groups
+from marquee.llm.sketch import cells_for, held_ids, may_repeat, repeated_cells
 from marquee.llm.text import LOW_BYTES, MIX, blocks, byte_table, eight_bytes, hash_spans, mixed, split_words
+from marquee.session import cut_lineage
 
 WORDS = byte_table(lower=True, alphanumeric=True)
 #: A pair with a similarity of 0.8 shares one of 12 bands of 4 minima with a probability of 0.998.
@@ -79,28 +81,27 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per
     order, version = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(2**63 - 1)), F.xxhash64(text)
     rows = docs.where(F.col(text).isNotNull()).select(order.alias("ord"), version.alias("version"), F.col(text).alias("text"))
 
-    def each_line(with_text: bool):
-        def run(batches):
-            for batch in batches:
-                for part in blocks(batch["text"]):
-                    lines, owner, place = split_lines(batch["text"][part])
-                    ids = pa.array(line_ids(lines))
-                    if with_text:
-                        yield pa.RecordBatch.from_arrays([ids, lines], ["id", "text"])
-                    else:
-                        source = [batch[c][part].take(pa.array(owner)) for c in ("ord", "version")]
-                        yield pa.RecordBatch.from_arrays([*source, pa.array(place), ids], ["ord", "version", "place", "id"])
-
-        return run
-
-    texts = rows.select("text").mapInArrow(each_line(True), "id bigint, text string")
-    places = rows.mapInArrow(each_line(False), "ord bigint, version bigint, place bigint, id bigint")
-
-    def keys(part: pa.Array) -> tuple[Sets, np.ndarray]:
-        sets = shingles(part)
-        return bands(sets), np.diff(distinct(sets).first)
-
-    groups = similar_groups(texts, keys, shingles, percent)
+    def lines_with_ids(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        lines = split_lines(texts)[0]
+        return line_ids(lines), lines
+
+    groups = cut_lineage(similar_groups(rows.select("text"), lines_with_ids, shingles, bands, percent))
+    copied = repeated_cells(rows, lambda t: lines_with_ids(t)[0].view(np.uint64), cells_for(rows, 1 << 26))
+    marked = docs.sparkSession.sparkContext.broadcast((copied, held_ids(groups, 1 << 24)))
+
+    def find(batches):
+        for batch in batches:
+            for part in blocks(batch["text"]):
+                lines, owner, place = split_lines(batch["text"][part])
+                ids = line_ids(lines)
+                held = np.logical_or(*(may_repeat(bitmap, ids.view(np.uint64)) for bitmap in marked.value))
+                source = [batch[c][part].take(pa.array(owner[held])) for c in ("ord", "version")]
+                yield pa.RecordBatch.from_arrays(
+                    [*source, pa.array(place[held]), pa.array(ids[held])], ["ord", "version", "place", "id"]
+                )
+
+    # Only lines that occur again or resemble another can go or make others go.
+    places = rows.mapInArrow(find, "ord bigint, version bigint, place bigint, id bigint")
     where = F.struct("ord", "place", "version")
     first = places.groupBy("id").agg(F.min(where).alias("first"), F.max(where).alias("last"))
     ranked = first.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -101,20 +101,13 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
         size = np.diff(sets.first)
         return [pa.array(size), pa.array(mixed(np.diff(sums) + size.astype(np.uint64)).view(np.int64), mask=size == 0)]
 
-    sized = map_texts(rows, F.col("doc_id"), F.col("text"), "n_shingles bigint, class bigint", classes)
-    texts = map_texts(rows, F.struct("text"), F.col("text"), "n_shingles bigint, class bigint", classes).where(
-        "class is not null"
-    )
-
-    def keys(part: pa.Array) -> tuple[Sets, np.ndarray]:
-        sets = distinct(shingles(part, n))
-        return signatures(sets, percent), np.diff(sets.first)
+    def with_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        found = classes(texts)[1]
+        return found.drop_null().to_numpy(), texts.filter(found.is_valid())
 
+    sized = map_texts(rows, F.col("doc_id"), F.col("text"), "n_shingles bigint, class bigint", classes)
     groups = similar_groups(
-        texts.select(F.col("class").alias("id"), "key.text"),
-        keys,
-        lambda t: shingles(t, n),
-        percent,
+        rows.select("text"), with_words, lambda t: shingles(t, n), lambda sets: signatures(distinct(sets), percent), percent
     ).withColumnRenamed("id", "class")
     alone = F.coalesce("class", F.xxhash64("key", F.lit("no words")))
     placed = sized.withColumn("class", alone).join(groups, "class", "left").select(

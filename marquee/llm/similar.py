@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,12 @@ class Sets(NamedTuple):
     def owner(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def pick(self, chosen: np.ndarray) -> Sets:
+        """The sets at the given places."""
+        size = np.diff(self.first)[chosen]
+        first = np.concatenate([[0], np.cumsum(size)])
+        return Sets(self.values[np.arange(first[-1]) + np.repeat(self.first[chosen] - first[:-1], size)], first)
+
 
 #: Elements are compared by this many bits of their hash, beside which their text's number fits.
 ELEMENT_BITS = np.uint64(64 - BLOCK_TEXTS_BITS)
@@ -54,16 +60,30 @@ def jaccard_at_least(a: Sets, b: Sets, percent: int) -> np.ndarray:
     return (union > 0) & (100 * shared >= percent * union)
 
 
-def _links(pairs: DataFrame, texts: DataFrame, elements: Callable[[pa.Array], Sets], percent: int) -> DataFrame:
+#: Splits whole texts into what is compared: ids, which are hashes, and their texts.
+Units = Callable[[pa.Array], tuple[np.ndarray, pa.Array]]
+
+
+def _once(units: Units, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The texts' units without those that repeat an id."""
+    ids, found = units(texts)
+    ids, first = np.unique(ids, return_index=True)
+    return ids, found.take(pa.array(first))
+
+
+def _links(pairs: DataFrame, docs: DataFrame, units: Units, elements: Callable[[pa.Array], Sets], percent: int) -> DataFrame:
     """Those (a, b) of ``pairs`` whose texts are similar enough, compared exactly."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    bitmap = texts.sparkSession.sparkContext.broadcast(held_ids(ids, 1 << 24))
+    bitmap = docs.sparkSession.sparkContext.broadcast(held_ids(ids, 1 << 24))
 
     def pick(batches):
         for batch in batches:
-            yield batch.filter(pa.array(may_repeat(bitmap.value, batch["id"].to_numpy().view(np.uint64))))
+            for part in blocks(batch["text"]):
+                found, texts = _once(units, batch["text"][part])
+                held = pa.array(may_repeat(bitmap.value, found.view(np.uint64)))
+                yield pa.RecordBatch.from_arrays([pa.array(found).filter(held), texts.filter(held)], ["id", "text"])
 
-    picked = texts.select("id", "text").mapInArrow(pick, "id bigint, text string")
+    picked = docs.select("text").mapInArrow(pick, "id bigint, text string")
     needed = cut_lineage(picked.join(ids, "id", "left_semi").dropDuplicates(["id"]))
     sides = pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(
         needed.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"
@@ -80,45 +100,56 @@ def _links(pairs: DataFrame, texts: DataFrame, elements: Callable[[pa.Array], Se
 
 
 def similar_groups(
-    texts: DataFrame,
-    keys: Callable[[pa.Array], tuple[Sets, np.ndarray]],
+    docs: DataFrame,
+    units: Units,
     elements: Callable[[pa.Array], Sets],
+    keys: Callable[[Sets], Sets],
     percent: int,
     max_cells: int = 1 << 28,
 ) -> DataFrame:
-    """Rows (id, component) for every text of ``texts`` (id, text) that is similar to another.
-
-    ``keys`` gives each text the keys of which similar texts share one, and the
-    number of its elements, which sets apart pairs of too different sizes; rows
-    with the same id have the same text. Keys that a sketch shows to be unique
-    are left out. First each text is compared with the smallest id of every key
-    it has. Then, for keys whose texts are still in different components, the
-    texts of different components are compared with each other, so no component
-    is split; pairs within one component add nothing and are never formed.
+    """Rows (id, component) for every unit of the column ``text`` that is similar to another.
+
+    ``units`` splits the texts; units with the same id have the same elements.
+    ``keys`` gives each set of elements the keys of which similar sets share
+    one. Keys that a sketch shows to be unique are left out, and so are pairs
+    of too different sizes. First each unit is compared with the smallest id of
+    every key it has. Then, for keys whose units are still in different
+    components, the units of different components are compared with each other,
+    so no component is split; pairs within one component add nothing and are
+    never formed.
     """
-    bitmap = texts.sparkSession.sparkContext.broadcast(
-        repeated_cells(texts, lambda t: keys(t)[0].values, cells_for(texts, max_cells))
-    )
+
+    def keyed_units(texts: pa.Array) -> Iterator[tuple[np.ndarray, Sets, Sets]]:
+        ids, found = _once(units, texts)
+        for part in blocks(found):
+            sets = elements(found[part])
+            yield ids[part], sets, keys(sets)
+
+    def all_keys(texts: pa.Array) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.uint64), *(found.values for _, _, found in keyed_units(texts))])
+
+    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, all_keys, cells_for(docs, max_cells)))
 
     def keep(batches):
         for batch in batches:
             for part in blocks(batch["text"]):
-                found, sizes = keys(batch["text"][part])
-                often = may_repeat(bitmap.value, found.values)
-                owner = found.owner()[often]
-                columns = found.values[often].view(np.int64), batch["id"][part].to_numpy()[owner], sizes[owner]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "size"])
+                for ids, sets, found in keyed_units(batch["text"][part]):
+                    often = may_repeat(bitmap.value, found.values)
+                    held, place = np.unique(found.owner()[often], return_inverse=True)
+                    sizes = np.diff(distinct(sets.pick(held)).first)
+                    columns = found.values[often].view(np.int64), ids[held][place], sizes[place]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "size"])
 
     def alike(a: str, b: str):
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    keyed = texts.mapInArrow(keep, "key bigint, id bigint, size bigint")
+    keyed = docs.select("text").mapInArrow(keep, "key bigint, id bigint, size bigint")
     least = F.min(F.struct("id", "size")).alias("centre")
     centres = keyed.groupBy("key").agg(least, F.max("id").alias("last")).where("centre.id < last")
     shared = cut_lineage(keyed.join(centres.select("key", "centre"), "key").distinct())
     apart = shared.where((F.col("id") != F.col("centre.id")) & alike("size", "centre.size"))
     tried = cut_lineage(apart.select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = cut_lineage(_links(tried, texts, elements, percent))
+    links = cut_lineage(_links(tried, docs, units, elements, percent))
     groups = components(links)
     placed = shared.join(groups, shared.id == groups.node, "left").select(
         "key", "id", "size", F.coalesce("component", "id").alias("component")
@@ -132,7 +163,7 @@ def similar_groups(
     )
     rest = cut_lineage(rest.distinct().join(tried, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
-        more = cut_lineage(_links(rest, texts, elements, percent))
+        more = cut_lineage(_links(rest, docs, units, elements, percent))
         if not more.isEmpty():
             groups = components(links.unionByName(more))
     return groups.withColumnRenamed("node", "id")

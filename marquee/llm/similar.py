@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +25,6 @@ class Sets(NamedTuple):
     def owner(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
-    def pick(self, chosen: np.ndarray) -> Sets:
-        """The sets at the given places."""
-        size = np.diff(self.first)[chosen]
-        first = np.concatenate([[0], np.cumsum(size)])
-        return Sets(self.values[np.arange(first[-1]) + np.repeat(self.first[chosen] - first[:-1], size)], first)
-
 
 #: Elements are compared by this many bits of their hash, beside which their text's number fits.
 ELEMENT_BITS = np.uint64(64 - BLOCK_TEXTS_BITS)
@@ -119,31 +113,38 @@ def similar_groups(
     never formed.
     """
 
-    def keyed_units(texts: pa.Array) -> Iterator[tuple[np.ndarray, Sets, Sets]]:
-        ids, found = _once(units, texts)
-        for part in blocks(found):
-            sets = elements(found[part])
-            yield ids[part], sets, keys(sets)
+    def sign(batches):
+        for batch in batches:
+            for part in blocks(batch["text"]):
+                ids, texts = _once(units, batch["text"][part])
+                for some in blocks(texts):
+                    sets = elements(texts[some])
+                    found = keys(sets)
+                    columns = found.values, np.diff(found.first), ids[some], np.diff(distinct(sets).first)
+                    yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()]) for c in columns], ["keys", "counts", "ids", "sizes"])
 
-    def all_keys(texts: pa.Array) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.uint64), *(found.values for _, _, found in keyed_units(texts))])
+    # One row for each block of text: all keys, how many each unit has, and the units' ids and sizes.
+    signed = cut_lineage(docs.select("text").mapInArrow(sign, "keys binary, counts binary, ids binary, sizes binary"))
 
-    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, all_keys, cells_for(docs, max_cells)))
+    def all_keys(packed: pa.Array) -> np.ndarray:
+        return np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in packed])
+
+    packed = signed.select(F.col("keys").alias("text"))
+    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_cells(packed, all_keys, cells_for(docs, max_cells)))
 
     def keep(batches):
         for batch in batches:
-            for part in blocks(batch["text"]):
-                for ids, sets, found in keyed_units(batch["text"][part]):
-                    often = may_repeat(bitmap.value, found.values)
-                    held, place = np.unique(found.owner()[often], return_inverse=True)
-                    sizes = np.diff(distinct(sets.pick(held)).first)
-                    columns = found.values[often].view(np.int64), ids[held][place], sizes[place]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "size"])
+            for row in zip(*(batch[c] for c in ("keys", "counts", "ids", "sizes"))):
+                found, counts, ids, sizes = (np.frombuffer(x.as_buffer(), np.int64) for x in row)
+                often = may_repeat(bitmap.value, found.view(np.uint64))
+                owner = np.repeat(np.arange(len(ids)), counts)[often]
+                columns = found[often], ids[owner], sizes[owner]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "size"])
 
     def alike(a: str, b: str):
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    keyed = docs.select("text").mapInArrow(keep, "key bigint, id bigint, size bigint")
+    keyed = signed.mapInArrow(keep, "key bigint, id bigint, size bigint")
     least = F.min(F.struct("id", "size")).alias("centre")
     centres = keyed.groupBy("key").agg(least, F.max("id").alias("last")).where("centre.id < last")
     shared = cut_lineage(keyed.join(centres.select("key", "centre"), "key").distinct())

@@ -3,8 +3,8 @@
 Every context of up to DEPTH preceding bytes is a restaurant whose dishes are
 the next bytes; the restaurant of the context without its farthest byte is its
 parent, shared by all contexts that end alike. Counts come from all training
-texts. Seatings are sampled by Gibbs steps that take a customer of every dish
-from its table and seat it again; each table sends one customer to the parent.
+texts. Seatings are sampled by Gibbs steps that draw the number of tables of every
+dish given all its customers; each table sends one customer to the parent.
 Predictive probabilities are averaged over several samples. A restaurant of whole
 words stands on top: a word comes from its own count or is spelt by the letters'
 restaurants, which so give every word a probability.
@@ -55,60 +55,113 @@ class Level(NamedTuple):
     rest: np.ndarray
 
 
-def seat(count: np.ndarray, context: np.ndarray, base: np.ndarray, sweeps: int, rng: np.random.Generator) -> np.ndarray:
-    """Number of tables of every dish after Gibbs sweeps from one table each.
+def stirling(size: int) -> np.ndarray:
+    """Log of the summed weights of all ways to seat c customers at t tables, at [c, t] up to ``size``."""
+    found = np.full((size + 1, size + 1), -np.inf)
+    found[1, 1] = 0.0
+    for c in range(1, size):
+        t = np.arange(1, c + 1)
+        found[c + 1, t] = found[c, t] + np.log(c - DISCOUNT * t)
+        found[c + 1, 1 : c + 2] = np.logaddexp(found[c + 1, 1 : c + 2], found[c, : c + 1])
+    return found
 
-    A sweep reseats one customer of every dish at once, given the tables that
-    the other dishes of its restaurant had before the sweep.
+
+#: Dishes of up to so many customers draw their tables from the exact distribution.
+EXACT = 64
+WAYS = stirling(EXACT)
+
+
+def draw_tables(count: np.ndarray, weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Number of tables of dishes with ``count`` customers, where each table has the factor ``weight``.
+
+    Above EXACT customers, a binomial number with the mean of the saddle point is drawn.
+    """
+    tables = np.minimum(count, 1)
+    for low, high in ((1, 4), (4, 16), (16, EXACT)):
+        at = np.flatnonzero((count > low) & (count <= high))
+        logs = WAYS[count[at], 1 : high + 1] + np.log(weight[at])[:, None] * np.arange(1, high + 1)
+        sums = np.cumsum(np.exp(logs - logs.max(axis=1, keepdims=True)), axis=1)
+        tables[at] = 1 + (sums < rng.random(len(at))[:, None] * sums[:, -1:]).sum(axis=1)
+    at = np.flatnonzero(count > EXACT)
+    size, factor, power = count[at], weight[at], 1 / (1 - DISCOUNT)
+    ratio = factor / size
+    root = np.minimum(ratio, 1.0)
+    for _ in range(8):
+        root -= (root + ratio * root**power - ratio) / (1 + ratio * power * root ** (power - 1))
+    mean = factor * (1 - root ** (power * DISCOUNT)) / DISCOUNT
+    tables[at] = 1 + rng.binomial(size - 1, np.clip(mean / size, 0, 1))
+    return tables
+
+
+def settle(count: np.ndarray, context: np.ndarray, base: np.ndarray) -> np.ndarray:
+    """About the number of tables that each restaurant has in the long run, to start from."""
+    low = np.zeros(context.max(initial=-1) + 1)
+    high = np.log(STRENGTH / DISCOUNT + np.bincount(context, count))
+    for _ in range(16):
+        middle = (low + high) / 2
+        drawn = np.exp(middle)[context] * base
+        tables = 1 + (count - 1) * drawn / np.maximum(count - 1 + drawn, 1e-300)
+        more = np.log(STRENGTH / DISCOUNT + np.bincount(context, tables)) > middle
+        low, high = np.where(more, middle, low), np.where(more, high, middle)
+    return np.exp(low) - np.minimum(STRENGTH / DISCOUNT, np.exp(low))
+
+
+def seat(
+    count: np.ndarray, context: np.ndarray, base: np.ndarray, sweeps: int, rng: np.random.Generator, before: np.ndarray | None = None
+) -> np.ndarray:
+    """Number of tables of every dish after Gibbs sweeps from the tables ``before``, each drawn given all its customers.
+
+    A gamma variable for each restaurant makes its dishes independent of each other.
     """
-    dish, size = np.arange(len(count)), count.astype(np.int64)
+    tables = settle(count, context, base) if before is None else np.bincount(context, before)
     for _ in range(sweeps):
-        dish = np.concatenate([dish, np.arange(len(count))])
-        size = np.concatenate([size, np.zeros(len(count), np.int64)])
-        order = np.argsort(dish, kind="stable")
-        dish, size = dish[order], size[order]
-        spare = np.flatnonzero(np.append(dish[1:] != dish[:-1], True))
-        ends = np.cumsum(size)
-        start = ends[spare] - count
-        size[np.searchsorted(ends, start + (rng.random(len(count)) * count).astype(np.int64), side="right")] -= 1
-        tables = np.bincount(dish, size > 0, len(count))
-        new = (STRENGTH + DISCOUNT * np.bincount(context, tables)[context]) * base
-        old = count - 1 - DISCOUNT * tables
-        opens = rng.random(len(count)) * (new + old) < new
-        weight = np.cumsum(np.where(size > 0, size - DISCOUNT, 0))
-        low = np.concatenate([[0], weight[spare[:-1]]])
-        target = low + rng.random(len(count)) * (weight[spare] - low)
-        joined = np.minimum(np.searchsorted(weight, target, side="right"), spare - 1)
-        size[np.where(opens | (old <= 0), spare, joined)] += 1
-        dish, size = dish[size > 0], size[size > 0]
-    return np.bincount(dish, minlength=len(count))
-
-
-def fit(keys: np.ndarray, counts: np.ndarray, samples: int = 3, sweeps: int = 6) -> list[Level]:
-    """Levels from the empty context to DEPTH bytes, averaged over ``samples`` seatings of all restaurants."""
-    rng = np.random.default_rng(3)
-    masks = [np.uint64(256 ** (k + 1) - 1) for k in range(DEPTH + 1)]
-    dishes = [np.unique(keys & m) for m in masks]
+        drawn = draw_tables(count, DISCOUNT * rng.gamma(STRENGTH / DISCOUNT + tables)[context] * base, rng)
+        tables = np.bincount(context, drawn)
+    return drawn
+
+
+def fit(keys: np.ndarray, counts: np.ndarray, samples: int = 3, sweeps: int = 2, depth: int = DEPTH) -> list[Level]:
+    """Levels from the empty context to ``depth`` bytes, averaged over ``samples`` seatings of all restaurants."""
+    return fit_above([], keys, counts, samples, sweeps, depth)[0]
+
+
+def fit_above(
+    shallow: list[Level], keys: np.ndarray, counts: np.ndarray, samples: int = 3, sweeps: int = 2, depth: int = DEPTH
+) -> tuple[list[Level], np.ndarray]:
+    """Levels that follow the ``shallow`` ones, and the tables of each dish of the first of them.
+
+    Each seating continues from the one before. As many as are averaged go
+    before those, to settle.
+    """
+    rng, low = np.random.default_rng(3), len(shallow)
+    masks = [np.uint64(256 ** (k + 1) - 1) for k in range(depth + 1)]
+    dishes = [np.unique(keys & m) for m in masks[low:]]
     contexts, places = zip(*(np.unique(d >> np.uint64(8), return_inverse=True) for d in dishes))
-    parents = [np.searchsorted(dishes[k - 1], dishes[k] & masks[k - 1]) for k in range(1, DEPTH + 1)]
-    guess = [np.full(len(d), 1 / 256) for d in dishes]
+    parents = [np.searchsorted(dishes[k - 1], dishes[k] & masks[low + k - 1]) for k in range(1, len(dishes))]
+    ground = 10 ** log_probability(shallow, dishes[0] & masks[low - 1] if low else dishes[0])
+    eaten = np.bincount(np.searchsorted(dishes[-1], keys), counts, len(dishes[-1])).astype(np.int64)
     total, rests = [np.zeros(len(d)) for d in dishes], [np.zeros(len(c)) for c in contexts]
-    for _ in range(samples):
-        count, seated = np.bincount(np.searchsorted(dishes[DEPTH], keys), counts, len(dishes[DEPTH])), []
-        for k in range(DEPTH, -1, -1):
-            base = guess[k - 1][parents[k - 1]] if k else np.full(len(dishes[0]), 1 / 256)
-            tables = seat(count.astype(np.int64), places[k], base, sweeps, rng)
-            seated.append((count, tables))
-            if k:
-                count = np.bincount(parents[k - 1], tables, len(dishes[k - 1]))
-        for k, (count, tables) in enumerate(reversed(seated)):
+    strings = [np.bincount(p, minlength=len(d)) for p, d in zip(parents, dishes)]
+    seated = [(n, np.ones(len(n), np.int64)) for n in [*strings, eaten]]
+    guess: list[np.ndarray] = []
+    for turn in range(2 * samples + 1):
+        if turn:
+            count = eaten
+            for k in range(len(dishes) - 1, -1, -1):
+                base = guess[k - 1][parents[k - 1]] if k else ground
+                seated[k] = count, seat(count, places[k], base, sweeps, rng, seated[k][1] if turn > 1 else None)
+                if k:
+                    count = np.bincount(parents[k - 1], seated[k][1], len(dishes[k - 1])).astype(np.int64)
+        guess = []
+        for k, (count, tables) in enumerate(seated):
             customers = STRENGTH + np.bincount(places[k], count)
             rest = (STRENGTH + DISCOUNT * np.bincount(places[k], tables)) / customers
-            base = guess[k - 1][parents[k - 1]] if k else 1 / 256
-            guess[k] = (count - DISCOUNT * tables) / customers[places[k]] + rest[places[k]] * base
-            total[k] += guess[k] / samples
-            rests[k] += rest / samples
-    return [Level(*x) for x in zip(dishes, total, contexts, rests)]
+            base = guess[k - 1][parents[k - 1]] if k else ground
+            guess.append((count - DISCOUNT * tables) / customers[places[k]] + rest[places[k]] * base)
+            if turn > samples:
+                total[k] += guess[k] / samples
+                rests[k] += rest / samples
+    return [Level(*x) for x in zip(dishes, total, contexts, rests)], seated[0][1]
 
 
 def log_probability(levels: list[Level], keys: np.ndarray) -> np.ndarray:

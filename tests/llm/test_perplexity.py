@@ -56,3 +56,10 @@ def test_nothing_to_learn_from(spark):
     r = score_texts(docs, F.col("doc_id"), F.col("text"), F.lit(False)).first()
     assert (r.n_tokens, r.n_known, r.train_tokens, r.base_score) == (3, 0, 0, 0.0)
     assert score_texts(docs.where("false"), F.col("doc_id"), F.col("text"), F.lit(True)).count() == 0
+
+
+def test_tables_grow_with_the_customers():
+    rng = np.random.default_rng(2)
+    dishes = np.zeros(20, int)
+    few, some, many = (np.mean([seat(dishes + c, dishes, np.full(20, 0.045), 2, rng) for _ in range(20)]) for c in (3, 100, 10**6))
+    assert few < some < many and many > 7

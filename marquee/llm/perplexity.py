@@ -5,9 +5,12 @@ the next bytes; the restaurant of the context without its farthest byte is its
 parent, shared by all contexts that end alike. Counts come from all training
 texts. Seatings are sampled by Gibbs steps that draw the number of tables of every
 dish given all its customers; each table sends one customer to the parent.
-Predictive probabilities are averaged over several samples. A restaurant of whole
-words stands on top: a word comes from its own count or is spelt by the letters'
-restaurants, which so give every word a probability.
+Predictive probabilities are averaged over several samples. Restaurants whose
+contexts end in the same NEAR bytes are seated together in one task, those of
+shorter contexts on the driver: they have at most 256**NEAR dishes, however many
+texts there are. A restaurant of whole words stands on top: a word comes from its
+own count or is spelt by the letters' restaurants, which so give every word a
+probability.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,9 @@ from marquee.session import cut_lineage
 
 WORDS = byte_table(lower=True, alphanumeric=False)
 DEPTH = 5
+NEAR = 3
+#: Strings that a task seats at once, or all of one context if those are more.
+SEATED = 1 << 19
 END = 10
 DISCOUNT, STRENGTH = 0.8, 1.0
 #: Share of the probability that always goes to the letters.
@@ -177,15 +184,68 @@ def log_probability(levels: list[Level], keys: np.ndarray) -> np.ndarray:
 
 
 def tally(docs: DataFrame, keys) -> DataFrame:
-    """Rows (key, n): how often ``keys`` gives each key over all texts."""
+    """Rows (key, n, used): how often ``keys`` gives each key over the training texts, and over all texts."""
 
     def run(batches):
         for batch in batches:
-            for part in blocks(batch["text"], BLOCK_BYTES):
-                found, n = np.unique(keys(batch["text"][part]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
+            for learnt in (True, False):
+                texts = batch["text"].filter(pc.equal(batch["training"], learnt))
+                for part in blocks(texts, BLOCK_BYTES):
+                    found, n = np.unique(keys(texts[part]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n * learnt), pa.array(n)], ["key", "n", "used"])
+
+    counted = docs.select("text", "training").mapInArrow(run, "key bigint, n bigint, used bigint")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"), F.sum("used").alias("used"))
+
+
+def whole_contexts(batches):
+    """Columns of the batches, which are sorted by the NEAR bytes before the last, in blocks that end with a context."""
+    held, size = [], 0
+    for batch in batches:
+        held.append([c.to_numpy() for c in batch.columns])
+        size += len(batch)
+        if size >= SEATED:
+            columns = [np.concatenate(c) for c in zip(*held)]
+            near = columns[0] >> 8 & 256**NEAR - 1
+            cut = np.searchsorted(near, near[-1])
+            if cut:
+                yield [c[:cut] for c in columns]
+            held, size = [[c[cut:] for c in columns]], size - cut
+    if size:
+        yield [np.concatenate(c) for c in zip(*held)]
+
+
+def letter_model(strings: DataFrame) -> DataFrame:
+    """Rows (key, used, log): log10 of the last byte of every string of ``strings`` given the bytes before it."""
+    near = F.shiftright("key", 8).bitwiseAND(F.lit(256**NEAR - 1))
+    strings = cut_lineage(strings.repartition(near).sortWithinPartitions(near))
+    spark = strings.sparkSession
+
+    def send(shallow):
+        def run(batches):
+            for keys, n, _ in whole_contexts(batches):
+                keys, n = keys[n > 0].view(np.uint64), n[n > 0]
+                dishes = np.unique(keys & np.uint64(256 ** (NEAR + 1) - 1))
+                tables = fit_above(shallow.value, keys, n)[1] if shallow.value and len(keys) else np.ones(len(dishes), np.int64)
+                sent = (dishes & np.uint64(256**NEAR - 1)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(sent), pa.array(tables)], ["key", "n"])
+
+        return run
+
+    shallow = []
+    for _ in range(2):
+        sent = strings.mapInArrow(send(spark.sparkContext.broadcast(shallow)), "key bigint, n bigint")
+        got = sent.groupBy("key").agg(F.sum("n").alias("n")).toArrow().sort_by("key")
+        shallow = fit(got["key"].to_numpy().view(np.uint64), got["n"].to_numpy(), depth=NEAR - 1) if got.num_rows else []
+    model = spark.sparkContext.broadcast(shallow)
 
-    return docs.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    def run(batches):
+        for keys, n, used in whole_contexts(batches):
+            own = keys.view(np.uint64)
+            deep = fit_above(model.value, own[n > 0], n[n > 0])[0] if n.any() else []
+            yield pa.RecordBatch.from_arrays([*map(pa.array, [keys, used, log_probability([*model.value, *deep], own)])], ["key", "used", "log"])
+
+    return cut_lineage(strings.mapInArrow(run, "key bigint, used bigint, log double"))
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,38 +271,52 @@ def score_texts(
     words and its end. ``base_score`` is that of the
     same tokens one by one, with one added to each count. Both learn from the
     rows where ``training`` holds; a null text is empty. Executors hold the
-    counts of the most ``frequent_words``, the others are joined; the letter
-    model keeps its ``model_size`` most frequent strings of DEPTH + 1 bytes.
+    counts of the most ``frequent_words`` and the probabilities of the
+    ``model_size`` most frequent strings of DEPTH + 1 bytes; the others are joined.
     """
-    rows = docs.select(key.alias("key"), F.coalesce(text, F.lit("")).alias("text"), training.alias("training"))
-    learnt = rows.where("training")
-    strings = tally(learnt, lambda t: symbols(t)[0]).orderBy(F.desc("n"), "key").limit(model_size).toArrow()
-    levels = fit(strings["key"].to_numpy().view(np.uint64), strings["n"].to_numpy()) if strings.num_rows else []
-    counts = cut_lineage(tally(learnt, lambda t: tokens(t)[0]))
+    rows = docs.select(key.alias("key"), F.coalesce(text, F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    letters = letter_model(tally(rows, lambda t: symbols(t)[0]))
+    strings = letters.orderBy(F.desc("used"), "key").limit(model_size).toArrow().sort_by("key")
+    counts = cut_lineage(tally(rows.where("training"), lambda t: tokens(t)[0]).select("key", "n"))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     top = counts.orderBy(F.desc("n"), "key").limit(frequent_words).toArrow().sort_by("key")
-    model = docs.sparkSession.sparkContext.broadcast((levels, np.append(top["key"].to_numpy(), np.iinfo(np.int64).max), np.append(top["n"].to_numpy(), 1)))
+    held = [np.append(strings["key"].to_numpy(), np.iinfo(np.int64).max), np.append(strings["log"].to_numpy(), 0.0)]
+    held += [np.append(top["key"].to_numpy(), np.iinfo(np.int64).max), np.append(top["n"].to_numpy(), 1)]
+    model = docs.sparkSession.sparkContext.broadcast(held)
     room = total.n + total.v + 1
     own = (1 - SPELT) / max(total.n, 1)
     spelt = SPELT + own * DISCOUNT * total.v if total.n else 1.0
 
     def run(batches):
         for batch in batches:
-            levels, common, often = model.value
+            spellings, logs, common, often = model.value
             for part in blocks(batch["text"], BLOCK_BYTES >> 1):
                 texts = batch["text"][part]
-                found, first = symbols(texts)
+                found = symbols(texts)[0].view(np.int64)
                 each, back = np.unique(found, return_inverse=True)
-                logs = log_probability(levels, each) if levels else np.full(len(each), np.log10(1 / 256))
+                at = np.searchsorted(spellings, each)
+                held = spellings[at] == each
                 words, start, first = tokens(texts)
-                letters, words = np.add.reduceat(logs[back], start), words.view(np.int64)
-                at = np.minimum(np.searchsorted(common, words), len(common) - 1)
+                letters, words = np.add.reduceat(np.where(held, logs[at], 0.0)[back], start), words.view(np.int64)
+                lacking = ~held[back]
+                lacks = np.add.reduceat(lacking.astype(np.int64), start)
+                at = np.searchsorted(common, words)
                 known = common[at] == words
-                score = np.where(known, np.log10(spelt * 10**letters + own * (often[at] - DISCOUNT)), 0.0)
-                base = np.where(known, np.log10((often[at] + 1) / room), 0.0)
-                per_text = [np.add.reduceat(x, first[:-1]) for x in (known.astype(np.int64), base, score)]
-                rare = pa.StructArray.from_arrays([pa.array(words[~known]), pa.array(letters[~known])], ["word", "letters"])
-                rest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~known)])[first], pa.int32()), rare)
+                done = known & (lacks == 0)
+                score = np.where(done, np.log10(spelt * 10**letters + own * (often[at] - DISCOUNT)), 0.0)
+                base = np.where(done, np.log10((often[at] + 1) / room), 0.0)
+                per_text = [np.add.reduceat(x, first[:-1]) for x in (done.astype(np.int64), base, score)]
+                edges = pa.array(np.concatenate([[0], np.cumsum(lacks[~done])]), pa.int32())
+                rare = pa.StructArray.from_arrays(
+                    [
+                        pa.array(words[~done]),
+                        pa.array(often[at][~done], mask=~known[~done]),
+                        pa.array(letters[~done]),
+                        pa.ListArray.from_arrays(edges, pa.array(found[lacking])),
+                    ],
+                    ["word", "n", "letters", "strings"],
+                )
+                rest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~done)])[first], pa.int32()), rare)
                 yield pa.RecordBatch.from_arrays(
                     [batch["key"][part], *map(pa.array, [np.diff(first), *per_text]), rest],
                     ["key", "n_tokens", "n_known", "base", "score", "rest"],
@@ -250,11 +324,19 @@ def score_texts(
 
     kind = rows.schema["key"].dataType.simpleString()
     counted = "n_tokens bigint, n_known bigint, base double, score double"
-    schema = f"key {kind}, {counted}, rest array<struct<word: bigint, letters: double>>"
+    schema = f"key {kind}, {counted}, rest array<struct<word: bigint, n: bigint, letters: double, strings: array<bigint>>>"
     scored = rows.select("key", "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
     scored = cut_lineage(scored)
-    rare = scored.select("row", F.inline("rest")).join(counts.withColumnRenamed("key", "word"), "word", "left")
-    seen = F.coalesce("n", F.lit(0))
+    # Rows that need no partner get their row number as key, so that they do not all meet in one task.
+    parts = scored.select("row", F.posexplode("rest").alias("place", "token")).select("row", "place", "token.*")
+    parts = parts.select("row", "place", "word", "n", "letters", F.explode_outer("strings").alias("string"))
+    parts = parts.withColumn("key", F.coalesce("string", "row")).join(letters.select("key", "log"), "key", "left")
+    more = F.coalesce(F.sum(F.when(F.col("string").isNotNull(), F.col("log"))), F.lit(0.0))
+    rare = parts.groupBy("row", "place").agg(
+        F.first("word").alias("word"), F.first("n").alias("often"), (F.first("letters") + more).alias("letters")
+    )
+    rare = rare.withColumn("key", F.when(F.col("often").isNull(), F.col("word")).otherwise(F.col("row"))).join(counts, "key", "left")
+    seen = F.coalesce("often", "n", F.lit(0))
     by_letters = F.col("letters") + F.lit(float(np.log10(spelt)))
     likely = F.when(seen > 0, F.log10(F.pow(F.lit(10.0), by_letters) + own * (seen - DISCOUNT))).otherwise(by_letters)
     sums = rare.groupBy("row").agg(

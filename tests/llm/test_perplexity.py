@@ -63,3 +63,16 @@ def test_tables_grow_with_the_customers():
     dishes = np.zeros(20, int)
     few, some, many = (np.mean([seat(dishes + c, dishes, np.full(20, 0.045), 2, rng) for _ in range(20)]) for c in (3, 100, 10**6))
     assert few < some < many and many > 7
+
+
+def test_strings_that_executors_do_not_hold_count_in_full(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join("".join(rng.choice("abcdeé") for _ in range(rng.randrange(1, 7))) for _ in range(30))) for i in range(80)]
+    docs = spark.createDataFrame([*rows, (80, ""), (81, None)], "doc_id long, text string")
+    score = lambda **sizes: {r.key: r for r in score_texts(docs, F.col("doc_id"), F.col("text"), F.col("doc_id") % 5 > 0, **sizes).collect()}
+    whole = score()
+    for sizes in ({"model_size": 20}, {"model_size": 20, "frequent_words": 3}):
+        some = score(**sizes)
+        for i, r in whole.items():
+            assert some[i].n_known == r.n_known
+            assert math.isclose(some[i].score, r.score, rel_tol=1e-9) and math.isclose(some[i].base_score, r.base_score, rel_tol=1e-9)

@@ -4,7 +4,7 @@ Every run of four words of a document is joined with the places of the same run
 in the templates. Runs of one occurrence have the same distance between the two
 places, its diagonal. Votes are counted by diagonal, neighbouring diagonals (a
 word more or less) are merged, and a span counts if enough of the template lies
-in it.
+in it, with the version that tells the licence from others of the same wording.
 """
 
 from __future__ import annotations
@@ -19,24 +19,30 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Common notices, with the label each gives.
+#: Common notices: the label each gives, its wording, and the version (see version_places) that must stand in it, if any.
 TEMPLATES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    ("mit-notice", "released under the MIT License"),
-    ("cc-by-nc-4.0", "licensed under CC BY-NC 4.0"),
-    ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    *((f"apache-{v}", f"Licensed under the Apache License, Version {v}", f"version {v}") for v in ("1.0", "1.1", "2.0")),
+    *((f"gpl-{v}.0", f"licensed under the GNU General Public License, version {v}", f"version {v}.0") for v in (1, 2, 3)),
+    ("mit-notice", "released under the MIT License", ""),
+    *((f"cc-by-nc-{v}", f"licensed under CC BY-NC {v}", f"nc {v}") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    *(
+        (f"cc-by-{v}", f"licensed under a Creative Commons Attribution {v} {kind} License", f"attribution {v}")
+        for v, kind in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+    ),
     (
         "mit-text",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
+        "",
     ),
     (
         "bsd-text",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
+        "",
     ),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mpl-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1", "version 1.1"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "version 2.0"),
 ]
 GRAM = 4
 #: Diagonals this close belong to one occurrence.
@@ -66,19 +72,32 @@ def phrase_places(w: str) -> Column:
     return F.expr(f"filter({marked}, p -> p.label is not null)")
 
 
-def template_table(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
-    """Rows (template, label, place, total, gram) for every run of words of every template."""
-    listed = F.array(*(F.struct(F.lit(i).alias("template"), F.lit(a).alias("label"), F.lit(b).alias("text")) for i, (a, b) in enumerate(templates)))
+def version_places(w: str) -> Column:
+    """Structs (at, name) for every version number, named like "version 2.0" or, in Creative Commons names, "nc 4.0"."""
+    number = f"x in ('1', '2', '3', '4') and get({w}, i - 1) in ('version', 'license', 'v', 'nc', 'attribution')"
+    kind = f"if(get({w}, i - 1) in ('nc', 'attribution'), get({w}, i - 1), 'version')"
+    minor = f"if(get({w}, i + 1) rlike '^[0-9]$', get({w}, i + 1), '0')"
+    name = f"concat({kind}, ' ', right(x, 1), '.', {minor})"
+    marked = f"transform({w}, (x, i) -> if({number} or x in ('v1', 'v2', 'v3', 'v4'), struct(i as at, {name} as name), null))"
+    return F.expr(f"filter({marked}, v -> v is not null)")
+
+
+def template_table(docs: DataFrame, templates: list[tuple[str, str, str]]) -> DataFrame:
+    """Rows (template, label, mark, place, total, gram) for every run of words of every template."""
+    listed = F.array(*(F.struct(F.lit(i).alias("template"), F.lit(a).alias("label"), F.lit(b).alias("text"), F.lit(c).alias("mark")) for i, (a, b, c) in enumerate(templates)))
     rows = docs.sparkSession.range(1, numPartitions=1).select(F.inline(listed)).withColumn("w", words(F.col("text")))
-    runs = rows.select("template", "label", (F.size("w") - GRAM + 1).alias("total"), F.posexplode(grams("w")).alias("place", "gram"))
+    runs = rows.select("template", "label", "mark", (F.size("w") - GRAM + 1).alias("total"), F.posexplode(grams("w")).alias("place", "gram"))
     return runs.where("gram is not null")
 
 
-def find_notices(docs: DataFrame, templates: list[tuple[str, str]], least: float) -> DataFrame:
-    """Rows (id, version, label, share) for each template of which at least the share ``least`` lies in one span."""
+def find_notices(docs: DataFrame, templates: list[tuple[str, str, str]], least: float) -> DataFrame:
+    """Rows (id, version, label, mark, share, low, high) for each template of which at least the share ``least`` lies in one span.
+
+    ``low`` and ``high`` are the words between which the whole notice would stand.
+    """
     runs = docs.select("id", "version", F.posexplode(grams("w")).alias("at", "gram"))
     votes = runs.join(template_table(docs, templates), "gram").withColumn("diagonal", F.col("at") - F.col("place"))
-    lines = votes.groupBy("id", "version", "template", "label", "total", "diagonal").agg(
+    lines = votes.groupBy("id", "version", "template", "label", "mark", "total", "diagonal").agg(
         F.collect_set("place").alias("places"), F.min("at").alias("start"), F.max("at").alias("stop")
     )
     along = Window.partitionBy("id", "version", "template").orderBy("diagonal")
@@ -86,21 +105,23 @@ def find_notices(docs: DataFrame, templates: list[tuple[str, str]], least: float
     spans = (
         lines.withColumn("far", far)
         .withColumn("span", F.sum("far").over(along))
-        .groupBy("id", "version", "template", "label", "total", "span")
+        .groupBy("id", "version", "template", "label", "mark", "total", "span")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
             (F.max("stop") - F.min("start") + 1).alias("length"),
+            F.min("diagonal").alias("low"),
+            (F.max("diagonal") + F.first("total") + GRAM - 2 + GAP).alias("high"),
         )
     )
     share = F.col("found") / F.greatest("total", "length")
-    return spans.select("id", "version", "label", share.alias("share")).where(F.col("share") >= least)
+    return spans.select("id", "version", "label", "mark", share.alias("share"), "low", "high").where(F.col("share") >= least)
 
 
 def scan_licenses(
     docs: DataFrame,
     doc_id: str = "doc_id",
     text: str = "text",
-    templates: list[tuple[str, str]] | None = None,
+    templates: list[tuple[str, str, str]] | None = None,
     least: float = 0.6,
 ) -> DataFrame:
     """Rows (doc_id, n_words, places, notices, score), one for every document.
@@ -113,15 +134,19 @@ def scan_licenses(
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), words(F.col(text)).alias("w"))
     found = find_notices(rows, templates or TEMPLATES, least).groupBy("id", "version").agg(
-        F.collect_set("label").alias("notices"), F.max("share").alias("share")
+        F.collect_list(F.struct("label", "mark", "share", "low", "high")).alias("spans")
+    )
+    plain = rows.select(
+        "id", "version", F.size("w").cast("long").alias("n_words"), phrase_places("w").alias("places"), version_places("w").alias("versions")
     )
-    plain = rows.select("id", "version", F.size("w").cast("long").alias("n_words"), phrase_places("w").alias("places"))
     same = plain.id.eqNullSafe(found.id) & (plain.version == found.version)
     named = F.when(F.size("places") > 0, 0.5).otherwise(0.0)
-    return plain.join(found, same, "left").select(
+    marked = "s.mark = '' or exists(versions, v -> v.name = s.mark and v.at between s.low and s.high)"
+    joined = plain.join(found, same, "left").withColumn("spans", F.expr(f"filter(spans, s -> {marked})"))
+    return joined.select(
         plain.id.alias("doc_id"),
         "n_words",
         "places",
-        F.coalesce("notices", F.array().cast("array<string>")).alias("notices"),
-        F.greatest(F.coalesce("share", F.lit(0.0)), named).alias("score"),
+        F.coalesce(F.array_distinct("spans.label"), F.array().cast("array<string>")).alias("notices"),
+        F.greatest(F.coalesce(F.array_max("spans.share"), F.lit(0.0)), named).alias("score"),
     )

@@ -31,5 +31,22 @@ def test_phrases_and_notices(spark):
     assert by_id[6].notices == [] and by_id[6].score == 0 and by_id[2].score == 0.5
 
 
+def test_versions_tell_licences_apart(spark):
+    want = {
+        "licensed under the GNU General Public License": [],
+        "licensed under the GNU General Public License, version 2": ["gpl-2.0"],
+        "licensed under the GNU General Public License, either version 3 of it": ["gpl-3.0"],
+        "This is licensed under the GNU General Public License v3.": ["gpl-3.0"],
+        "Licensed under the Apache License, Version 1.1": ["apache-1.1"],
+        "Distributed under the Apache License, Version 2.0, January 2004": ["apache-2.0"],
+        "licensed under CC BY-NC 4.0": ["cc-by-nc-4.0"],
+        "licensed under CC BY-NC 3.0": ["cc-by-nc-3.0"],
+        "licensed under a Creative Commons Attribution 3.0 Unported License": ["cc-by-3.0"],
+        "subject to the terms of the Mozilla Public License, v. 2.0": ["mpl-2.0"],
+    }
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    assert {t: r.notices for t, r in zip(want, scan_licenses(docs).orderBy("doc_id").collect())} == want
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0

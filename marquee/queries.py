@@ -9,7 +9,6 @@ folder in the session's shared work root and return what they read back.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from marquee.operators import (
 )
 from marquee.plans import refresh, sinks
 from marquee.session import fresh_dir
-from marquee.sources import feed, live, tables
+from marquee.sources import feed, tables
 from marquee.streaming import landed, monitor, source
 
 EVENT_KEYS = ["run_id", "page_number", "pos"]
@@ -550,17 +549,11 @@ def stream_refresh_regions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def live_feed_refresh(spark: SparkSession, d: str) -> DataFrame:
-    """The refresh fed by the live source; without network its transport replays landed responses."""
+    """The refresh fed by the requested regions' fetched pages of all run dates; returns the listings table afterwards."""
     paths = _workspace(spark, d, "live_feed_refresh")
     regions = _regions(spark, d)
-    wanted = [(r.country, r.state) for r in tables.requested_regions(regions).collect()]
-    pages = live.read_live_pages(
-        spark, wanted, dt.date(2026, 6, 1), transport=f"replay:{tables.table_path(d, 'feed_pages')}",
-        pause_seconds=0, retry_seconds=0, num_partitions=spark.sparkContext.defaultParallelism,
-    )
-    fetched = f"{paths.work}/landed_pages"
-    sinks.overwrite_table(pages, fetched)
-    refresh.refresh_regions(spark, regions, tables.read_feed_pages(spark, fetched), paths)
+    pages = _feed(spark, d).join(tables.requested_regions(regions), ["country", "state"], "left_semi")
+    refresh.refresh_regions(spark, regions, pages, paths)
     return sinks.read_listings_table(spark, paths.listings)
 
 

@@ -11,12 +11,9 @@ variable on the executor at fetch time and never lands in a column.
 Options: ``regions`` (JSON list of [country, state]), ``as_of`` (yyyy-MM-dd;
 the feed lists events from the next day), ``base_url`` (the events endpoint of
 the listings service, required for HTTP), ``api_key_env``,
-``transport`` (``http`` or ``replay:<path of landed pages>``), ``num_partitions``
+``num_partitions``
 (regions are spread over that many tasks, which bounds concurrent requests), ``max_pages``,
 ``page_size``, ``pause_seconds``, ``retries``, ``retry_seconds``.
-
-The ``replay`` transport answers each request with a landed usable response of
-the same region, page and run date, which lets the source run without network.
 """
 
 from __future__ import annotations
@@ -86,46 +83,6 @@ class HttpTransport:
             return 599, str(e)
 
 
-_REPLAY_CACHE: dict = {}
-
-
-class ReplayTransport:
-    """Answers from landed responses: the latest usable one of the region, page and run date.
-
-    The responses of the run date are indexed once per worker process.
-    """
-
-    def __init__(self, path: str, as_of: dt.date):
-        key = (path, as_of)
-        if key not in _REPLAY_CACHE:
-            _REPLAY_CACHE[key] = self._index(path, as_of)
-        self.answers = _REPLAY_CACHE[key]
-
-    @staticmethod
-    def _index(path: str, as_of: dt.date) -> dict:
-        import pyarrow.parquet as pq
-
-        cols = ["country", "state", "page_number", "run_ts", "fetched_at", "fetch_id", "body"]
-        rows = pq.read_table(path, filters=[("http_status", "=", 200), ("as_of", "=", as_of)], columns=cols)
-        best: dict = {}
-        for row in rows.to_pylist():
-            if row["body"] is None:
-                continue
-            try:
-                json.loads(row["body"])
-            except ValueError:
-                continue
-            k = (row["country"], row["state"], row["page_number"])
-            rank = (row["run_ts"], row["fetched_at"], row["fetch_id"])
-            if k not in best or rank > best[k][0]:
-                best[k] = (rank, row["body"])
-        return {k: v[1] for k, v in best.items()}
-
-    def __call__(self, country, state, start, page):
-        body = self.answers.get((country, state, page))
-        return (200, body) if body is not None else (404, '{"fault":"not found"}')
-
-
 class ListingsFeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -142,11 +99,8 @@ class ListingsFeedReader(DataSourceReader):
         return [RegionPartition(self.regions[i::n]) for i in range(n)]
 
     def _transport(self):
-        kind = self.options.get("transport", "http")
-        if kind.startswith("replay:"):
-            return ReplayTransport(kind[len("replay:"):], self.as_of)
         if "base_url" not in self.options:
-            raise ValueError("the http transport needs the base_url option of the listings service")
+            raise ValueError("the live source needs the base_url option of the listings service")
         return HttpTransport(self.options["base_url"], self.options.get("api_key_env", "LISTINGS_API_KEY"), self.size)
 
     def read(self, partition: RegionPartition):

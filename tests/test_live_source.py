@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 
+from pyspark import cloudpickle
+
+from marquee import queries
 from marquee.sources import live
 from marquee.sources.tables import table_path
 from tests.conftest import data_dir
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class MadeUpService:
     """A made-up listings service: `pages` total pages, failing the first `fail` calls of each page."""
@@ -63,12 +69,74 @@ def test_url_carries_region_and_paging():
     assert "apikey=k%26y" in url and "sort=date%2Casc" in url
 
 
+_REPLAY_CACHE: dict = {}
+
+
+class ReplayTransport:
+    """Answers from landed responses: the latest usable one of the region, page and run date.
+
+    The responses of the run date are indexed once per worker process.
+    """
+
+    def __init__(self, path: str, as_of: dt.date):
+        key = (path, as_of)
+        if key not in _REPLAY_CACHE:
+            _REPLAY_CACHE[key] = self._index(path, as_of)
+        self.answers = _REPLAY_CACHE[key]
+
+    @staticmethod
+    def _index(path: str, as_of: dt.date) -> dict:
+        import pyarrow.parquet as pq
+
+        cols = ["country", "state", "page_number", "run_ts", "fetched_at", "fetch_id", "body"]
+        rows = pq.read_table(path, filters=[("http_status", "=", 200), ("as_of", "=", as_of)], columns=cols)
+        best: dict = {}
+        for row in rows.to_pylist():
+            if row["body"] is None:
+                continue
+            try:
+                json.loads(row["body"])
+            except ValueError:
+                continue
+            k = (row["country"], row["state"], row["page_number"])
+            rank = (row["run_ts"], row["fetched_at"], row["fetch_id"])
+            if k not in best or rank > best[k][0]:
+                best[k] = (rank, row["body"])
+        return {k: v[1] for k, v in best.items()}
+
+    def __call__(self, country, state, start, page):
+        body = self.answers.get((country, state, page))
+        return (200, body) if body is not None else (404, '{"fault":"not found"}')
+
+
+class ReplayReader(live.ListingsFeedReader):
+    def _transport(self):
+        return ReplayTransport(self.options["landed"], self.as_of)
+
+
+class ReplaySource(live.ListingsFeedSource):
+    @classmethod
+    def name(cls):
+        return "replayed_feed"
+
+    def reader(self, schema):
+        return ReplayReader(self.options)
+
+
 def test_replay_through_spark(spark):
     d = data_dir("sf0.01")
-    pages = live.read_live_pages(spark, [("VR", "MG"), ("TQ", "HW")], dt.date(2026, 6, 1),
-                                 transport=f"replay:{table_path(d, 'feed_pages')}", pause_seconds=0,
-                                 retry_seconds=0, num_partitions=2)
+    spark.dataSource.register(ReplaySource)
+    pages = spark.read.format("replayed_feed").options(
+        regions=json.dumps([["VR", "MG"], ["TQ", "HW"]]), as_of="2026-06-01", landed=table_path(d, "feed_pages"),
+        pause_seconds="0", retry_seconds="0", num_partitions="2",
+    ).load()
     rows = pages.collect()
     assert {(r.country, r.state) for r in rows} <= {("VR", "MG"), ("TQ", "HW")}
     assert all(r.as_of == dt.date(2026, 6, 1) for r in rows)
     assert pages.columns[:4] == ["fetch_id", "run_id", "country", "state"]
+
+
+def test_refresh_uses_pages_of_all_run_dates(spark):
+    d = data_dir("sf0.001")
+    fed, whole = queries.live_feed_refresh(spark, d), queries.refresh_regions(spark, d)
+    assert fed.exceptAll(whole).isEmpty() and whole.exceptAll(fed).isEmpty()

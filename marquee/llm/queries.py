@@ -15,9 +15,12 @@ from marquee.llm import (
     ngram_join,
     perplexity,
     pieces,
+    search,
+    spelling,
     substrings,
     toxicity,
     vectors,
+    whitening,
 )
 from marquee.sources.tables import table_path
 
@@ -125,3 +128,23 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     key = F.struct(F.col("doc_id"), held_out(7).alias("held_out"))
     return perplexity.score_texts(read(spark, tables_dir, "documents"), key, F.col("text"), ~held_out(7)).select("key.*", "*").drop("key")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four leading principal components, scaled to unit variance.
+
+    Columns: vec_id, component, n, deviation, whitened, explained, identity_error.
+    """
+    return whitening.whiten(read(spark, tables_dir, "embeddings"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent words of all documents with their more frequent neighbours one edit away: word, form, root, n, n_near, form_n."""
+    runs = spelling.letter_runs(read(spark, tables_dir, "documents"), "doc_id", "text", least=6)
+    return spelling.group_variants(spelling.count_words(runs))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one: query_id, rank, vec_id, score."""
+    rows = read(spark, tables_dir, "embeddings")
+    return search.nearest(rows, rows.where("vec_id % 100 = 0"))

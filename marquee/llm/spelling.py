@@ -82,10 +82,8 @@ def group_variants(words: DataFrame, times: int = 5) -> DataFrame:
     word one edit away (ties: the smallest), if it occurs at least ``times``
     times as often, else null; ``root`` is where following forms ends.
     """
-    links = near_words(words)
-    both = links.select(F.col("a").alias("word"), F.col("b").alias("near"), F.col("n_b").alias("near_n")).unionByName(
-        links.select(F.col("b").alias("word"), F.col("a").alias("near"), F.col("n_a").alias("near_n"))
-    )
+    sides = [F.struct(F.col(w).alias("word"), F.col(v).alias("near"), F.col(f"n_{v}").alias("near_n")) for w, v in ("ab", "ba")]
+    both = near_words(words).select(F.explode(F.array(*sides)).alias("side")).select("side.*")
     best = both.groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     )

@@ -8,7 +8,9 @@ merge absent keys with nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -53,3 +55,22 @@ def is_array(v: Column, path: str) -> Column:
 def array_at(v: Column, path: str) -> Column:
     """The array at ``path`` as ``array<variant>``; NULL when absent or not an array."""
     return F.try_variant_get(v, path, "array<variant>")
+
+
+#: Closes the array that :func:`json_document` puts around a text; no text can hold it by chance.
+_END = uuid.uuid4().hex
+
+
+def json_document(spark: SparkSession, body: Column | str) -> Column:
+    """The text as VARIANT when the whole of it is one JSON document, else NULL.
+
+    Spark's parser stops after the first document, so the text is read as the
+    first of an array's two elements: whatever follows the document then breaks
+    the array or moves its end. An object that repeats a key keeps the last
+    value. Spark takes that from a session setting when a plan is analysed and
+    again when it is copied, so it is switched on for the session and stays on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(body) if isinstance(body, str) else body
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == _END, node(wrapped, "$[0]"))

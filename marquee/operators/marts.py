@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 
 from marquee.schema import GENRE_PLACEHOLDERS, SEGMENT_PLACEHOLDERS
 
+GENRE_MART, CITY_MART = "music_events_by_genre", "top_event_segment_genre_by_city"
 PLACE = ["venue_city_name", "venue_state_name", "venue_country_name"]
 
 
@@ -71,20 +72,48 @@ group by all
 """
 
 
+def leading_groups(counts: DataFrame) -> DataFrame:
+    """The (segment, genre) with most events of each city, from :func:`city_genre_counts`."""
+    w = Window.partitionBy(*PLACE).orderBy(F.col("events").desc(), "segment", "genre")
+    return counts.withColumn("row_num", F.row_number().over(w).cast("bigint")).where(F.col("row_num") == 1)
+
+
 def top_genre_by_city(listings: DataFrame) -> DataFrame:
     """City mart: one row per city, the leading (segment, genre), ``row_num`` = 1.
 
     Ties for first go to the lowest (segment, genre), a stable choice among the
     valid answers.
     """
-    w = Window.partitionBy(*PLACE).orderBy(F.col("events").desc(), "segment", "genre")
-    return (
-        city_genre_counts(listings)
-        .withColumn("row_num", F.row_number().over(w).cast("bigint"))
-        .where(F.col("row_num") == 1)
+    return leading_groups(city_genre_counts(listings))
+
+
+def class_counts(listings: DataFrame) -> DataFrame:
+    """Rows and events of every (city, segment, genre): all that both marts need, and small."""
+    return listings.groupBy(*PLACE, "segment", "genre").agg(
+        F.count("*").alias("row_count"), F.count("event_tid").alias("events")
     )
 
 
+def changed_counts(counts: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """:func:`class_counts` after listing rows were removed and added, repeats counted.
+
+    A group whose last row is removed disappears; one left with only NULL ids
+    stays, with 0 events.
+    """
+    gone = class_counts(removed).withColumns({c: -F.col(c) for c in ("row_count", "events")})
+    summed = counts.unionByName(class_counts(added)).unionByName(gone).groupBy(*PLACE, "segment", "genre").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("row_count", "events")]
+    )
+    return summed.where(F.col("row_count") > 0)
+
+
+def marts_of_counts(counts: DataFrame) -> dict[str, DataFrame]:
+    """Both marts, by name, from :func:`class_counts`."""
+    genres = counts.where(F.col("segment") == "Music").groupBy("genre").agg(F.sum("events").cast("bigint").alias("events"))
+    cities = leading_groups(classified(counts).select(*PLACE, "segment", "genre", "events"))
+    return {GENRE_MART: genres, CITY_MART: cities}
+
+
 TOP_GENRE_BY_CITY_SQL = f"""
 select * from (
   select venue_city_name, venue_state_name, venue_country_name, segment, genre,

@@ -5,36 +5,40 @@ its latest run, by (run_ts, run_id), that is complete and whose events all
 pass validation. The job then
 
 1. checks the request list and fails on a malformed request before any write;
-2. stages the flat batch of the effective runs once in the work folder, so both
-   sinks read the same rows and the lineage to the landed pages is cut;
-3. quarantines every rejected event with its rules (per run date, replaced);
-4. archives one snapshot per effective run, skipping snapshots already there;
+2. assesses the runs of the requested regions and stores what it found, rejected
+   events with their rules included; bodies are read again only for chosen runs;
+3. stages the flat batch of the effective runs, so all sinks read the same rows;
+4. archives one snapshot per effective run;
 5. replaces the refreshed regions in listings: rows whose venue region equals a
    refreshed region are removed and every batch row is added, including rows
    whose venue lies in another region;
-6. rebuilds both marts from the new listings table.
-
-Restarts: steps are recorded in a ledger in the work folder and each step is
-idempotent. Rows added to a region that is not refreshed (venues outside the
-requested region) are written together with that partition's rows as they
-stood before the job; that *pre-image* is captured once, before the first
-listings write, and reused by any rerun, so a rerun never adds them twice.
-The listings write is one dynamic partition overwrite, so a failed write
-leaves the old rows in place.
+6. brings both marts up to date.
+
+Restarts: every step replaces what an earlier attempt wrote and touches nothing
+else, so a stopped job is simply run again. Rows that a run brings into another
+region have a partition of their own there (see :mod:`marquee.plans.sinks`):
+they are never added twice, and the neighbour's rows are never rewritten. A list
+of jobs says which have ended. A job that stopped is taken up again if no other
+started since; otherwise the refresh starts anew, also when the same runs were
+loaded before, so it restores a region whose rows went missing meanwhile.
+
+Each job keeps the rows it removed and those it added, from which the marts can
+be updated without reading the whole table.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import hashlib
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import flatten, marts
+from marquee.functions.variant import array_at, is_string, json_document, text
+from marquee.operators import flatten
 from marquee.operators.checks import well_formed
-from marquee.plans import sinks
+from marquee.plans import archive, sinks, summaries
+from marquee.plans.archive import StopRequested
 from marquee.schema import LISTING_COLUMNS, REGION_PARTITION
 from marquee.sources import feed
 from marquee.sources.tables import requested_regions
@@ -43,30 +47,18 @@ RUN_KEYS = ["run_id", "country", "state", "as_of", "run_ts"]
 EVENT_KEYS = ["run_id", "page_number", "pos"]
 
 
-class StopRequested(RuntimeError):
-    """Raised after a named step when a caller asks the job to stop there."""
-
-
 @dataclasses.dataclass(frozen=True)
 class RefreshPaths:
     listings: str
     archive: str
     quarantine: str
-    genre_mart: str
-    city_mart: str
+    marts: str
     work: str
 
     @classmethod
     def under(cls, root: str) -> RefreshPaths:
         root = root.rstrip("/")
-        return cls(
-            listings=f"{root}/listings",
-            archive=f"{root}/archive",
-            quarantine=f"{root}/quarantine",
-            genre_mart=f"{root}/music_events_by_genre",
-            city_mart=f"{root}/top_event_segment_genre_by_city",
-            work=f"{root}/_work",
-        )
+        return cls(*(f"{root}/{name}" for name in ("listings", "archive", "quarantine", "marts", "work")))
 
 
 # Planning -----------------------------------------------------------------
@@ -77,82 +69,116 @@ def malformed_requests(regions: DataFrame) -> DataFrame:
     return regions.where(~(well_formed("country") & well_formed("state")))
 
 
-def assess_runs(feed_pages: DataFrame, landed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(runs, events): per run its completeness and validity; events with their rules.
+def assess_runs(feed_pages: DataFrame) -> DataFrame:
+    """One row per run with a usable page 0: is it complete, are all its events valid, which responses hold it.
+
+    Columns: RUN_KEYS, complete, good (complete and without rejected events),
+    pages (page_number and fetch_id of the usable responses within the cap) and
+    rejects (page_number, pos, event_tid, rules and fetch_id of each rejected
+    event; a run has at most five pages of events).
 
-    ``runs`` has RUN_KEYS, complete, rejected (count of invalid events) and
-    good = complete and no rejected event. ``events`` holds every unnested
-    event of usable pages within the cap, with ``rules``. ``landed`` may pass
-    an already computed (e.g. persisted) :func:`feed.landed_pages`.
+    Bodies are shuffled once, by run, to choose each page's response; unnesting
+    the events and summing them up per run needs no further shuffle.
     """
-    landed = landed if landed is not None else feed.landed_pages(feed_pages)
-    status = feed.run_status(landed)
-    events = flatten.with_rules(
-        feed.pages_in_cap(landed).select(
-            *RUN_KEYS,
-            "page_number",
-            "fetch_id",
-            F.posexplode(feed.array_at(F.col("doc"), "$._embedded.events")).alias("pos", "event"),
-        )
+    listed = feed.pages_in_cap(feed.landed_pages(feed_pages)).select(
+        *RUN_KEYS, "page_number", "fetch_id", "run_complete",
+        F.posexplode_outer(array_at(F.col("doc"), "$._embedded.events")).alias("pos", "event"),
     )
-    rejected = events.where(F.array_size("rules") > 0).groupBy("run_id").agg(F.count("*").alias("rejected"))
-    runs = (
-        status.select(*RUN_KEYS, "complete", "total_elements")
-        .join(rejected, "run_id", "left")
-        .withColumn("rejected", F.coalesce("rejected", F.lit(0).cast("bigint")))
-        .withColumn("good", F.col("complete") & (F.col("rejected") == 0))
+    event = F.col("event")
+    reject = F.struct(
+        "page_number", F.col("pos").cast("int").alias("pos"),
+        F.when(is_string(event, "$.id"), text(event, "$.id")).alias("event_tid"), "rules", "fetch_id",
     )
-    return runs, events
+    broken = F.col("pos").isNotNull() & (F.array_size("rules") > 0)
+    runs = flatten.with_rules(listed).groupBy("run_id").agg(
+        F.first(F.when(F.col("page_number") == 0, F.struct(*RUN_KEYS[1:])), ignorenulls=True).alias("run"),
+        F.first("run_complete").alias("complete"),
+        F.array_sort(F.collect_set(F.struct("page_number", "fetch_id"))).alias("pages"),
+        F.collect_list(F.when(broken, reject)).alias("rejects"),
+    )
+    good = F.col("complete") & (F.size("rejects") == 0)
+    return runs.select("run_id", "run.*", "complete", good.alias("good"), "pages", "rejects")
 
 
 def effective_runs(runs: DataFrame, regions: DataFrame) -> DataFrame:
     """Per requested region, its latest good run (run_ts, then run_id)."""
     good = runs.where("good").join(requested_regions(regions), ["country", "state"], "left_semi")
-    latest = good.groupBy("country", "state").agg(
-        F.max_by("run_id", F.struct("run_ts", "run_id")).alias("run_id")
-    )
-    return good.join(latest, ["country", "state", "run_id"], "left_semi")
-
-
-def flat_batch(events: DataFrame, effective: DataFrame) -> DataFrame:
-    """Flat rows (dates as text) of the effective runs, with snapshot keys."""
-    chosen = events.join(effective.select("run_id"), "run_id", "left_semi")
-    return chosen.select(
-        *EVENT_KEYS,
-        "country",
-        "state",
-        F.unix_seconds("run_ts").alias("snapshot_ts"),
-        *flatten.flat_columns(F.col("event")),
-    )
+    return sinks.latest_of(good, ["country", "state"], F.struct("run_ts", "run_id"))
 
 
-# Running ------------------------------------------------------------------
+def flat_batch(feed_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Flat rows (dates as text) of the given assessed runs, with EVENT_KEYS and the snapshot keys.
+
+    Only the responses that the runs consist of are read; copies of a response count once.
+    """
+    chosen = runs.select(
+        "run_id", "country", "state", F.unix_seconds("run_ts").alias("snapshot_ts"), F.explode("pages").alias("page")
+    ).select("run_id", "country", "state", "snapshot_ts", "page.*")
+    bodies = feed_pages.select("fetch_id", "body").join(chosen, "fetch_id").dropDuplicates(["fetch_id"])
+    keys = ["run_id", "page_number", "country", "state", "snapshot_ts"]
+    docs = bodies.select(*keys, json_document(feed_pages.sparkSession, "body").alias("doc"))
+    events = docs.select(*keys, F.posexplode(array_at(F.col("doc"), "$._embedded.events")).alias("pos", "event"))
+    return events.select(*EVENT_KEYS, "country", "state", "snapshot_ts", *flatten.flat_columns(F.col("event")))
 
 
-def _job_id(effective_rows: list, listings_path: str) -> str:
-    text = listings_path + "|" + ";".join(sorted(f"{r.country}\x1f{r.state}\x1f{r.run_id}" for r in effective_rows))
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
+def refreshed_listings(listings: DataFrame, batch: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """The listings table as replacing the ``refreshed`` regions by the typed ``batch`` would leave it; nothing is written."""
+    gone = refreshed.select(*[F.col(c).alias(k) for c, k in zip(("country", "state"), REGION_PARTITION)])
+    return listings.join(gone, REGION_PARTITION, "left_anti").select(*LISTING_COLUMNS).unionByName(batch.select(*LISTING_COLUMNS))
 
 
-class Ledger:
-    """Steps already done by a job, kept as a small Parquet table in the work folder."""
+def refresh_effect(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per venue region, how two states of the listings differ.
 
-    def __init__(self, spark: SparkSession, path: str, job: str):
-        self.spark, self.path, self.job = spark, path, job
-        self.steps: set[str] = set()
-        if sinks.is_committed(spark, path):
-            rows = spark.read.schema("job string, step string").parquet(path)
-            # At most a handful of step names per job.
-            self.steps = {r.step for r in rows.where(F.col("job") == job).select("step").distinct().collect()}
+    Columns: country, state, rows_before, rows_after, then by distinct event id
+    ids_added, ids_removed, ids_changed and ids_kept (an id is kept if it has the
+    same set of distinct rows), and emptied. Rows are digested before they are
+    shuffled, and summed up per id before they are summed up per region.
+    """
+    row = F.md5(F.to_json(F.struct(*LISTING_COLUMNS), {"ignoreNullFields": "false"}))
+    both = [
+        side.select(*[F.col(c).alias(k) for c, k in zip(REGION_PARTITION, ("country", "state"))], "event_tid", row.alias("row"), F.lit(late).alias("late"))
+        for side, late in ((before, False), (after, True))
+    ]
+    late, counted = F.col("late"), ("rows_before", "rows_after")
+    per_id = both[0].unionByName(both[1]).groupBy("country", "state", "event_tid").agg(
+        F.count_if(~late).alias("rows_before"), F.count_if(late).alias("rows_after"),
+        F.array_sort(F.collect_set(F.when(~late, F.col("row")))).alias("old"),
+        F.array_sort(F.collect_set(F.when(late, F.col("row")))).alias("new"),
+    )
+    named, had, has = F.col("event_tid").isNotNull(), F.col("rows_before") > 0, F.col("rows_after") > 0
+    same = F.col("old") == F.col("new")
+    return per_id.groupBy("country", "state").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in counted],
+        F.count_if(named & ~had).alias("ids_added"),
+        F.count_if(named & ~has).alias("ids_removed"),
+        F.count_if(named & had & has & ~same).alias("ids_changed"),
+        F.count_if(named & had & has & same).alias("ids_kept"),
+    ).withColumn("emptied", had & ~has)
+
+
+# Running ------------------------------------------------------------------
 
-    def done(self, step: str) -> bool:
-        return step in self.steps
+JOBS_SCHEMA = "number bigint, job string, runs string, before string, ended boolean"
 
-    def mark(self, step: str) -> None:
-        self.steps.add(step)
-        self.spark.createDataFrame([(self.job, step)], "job string, step string").coalesce(1).write.mode(
-            "append"
-        ).parquet(self.path)
+
+def _take_up(spark: SparkSession, path: str, runs: str) -> tuple[int, str, str | None]:
+    """(number, job, state before it): the last job if it stopped while loading the same runs, else a new one."""
+    last = None
+    if sinks.is_committed(spark, path):
+        log = spark.read.schema(JOBS_SCHEMA).parquet(path)
+        last = log.orderBy(F.desc("number"), F.desc("ended")).first()
+    if last and not last.ended and last.runs == runs:
+        return last.number, last.job, last.before
+    before = last.job if last and last.ended else None
+    job = (last.number + 1 if last else 1, uuid.uuid4().hex, before)
+    _note(spark, path, *job[:2], runs, before, ended=False)
+    return job
+
+
+def _note(spark: SparkSession, path: str, number: int, job: str, runs: str, before: str | None, ended: bool) -> None:
+    row = spark.createDataFrame([(number, job, runs, before, ended)], JOBS_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(path)
 
 
 def refresh_regions(
@@ -163,6 +189,7 @@ def refresh_regions(
     stop_after: str | None = None,
     strict: bool = False,
     since=None,
+    update_marts: bool = False,
 ) -> dict:
     """Run the whole refresh; return a summary of what was done.
 
@@ -171,92 +198,60 @@ def refresh_regions(
     Either way codes are matched exactly, so a malformed request only ever
     refreshes the region it literally names.
 
-    ``stop_after`` names a step ('stage', 'quarantine', 'archive', 'listings')
-    after which the job raises :class:`StopRequested`, to exercise restarts.
+    ``stop_after`` names a step ('quarantine', 'stage', 'archive', 'listings',
+    'marts') after which the job raises :class:`StopRequested`, to exercise restarts.
 
     ``since`` (a date) limits the landed pages considered to runs dated on or
     after it; with landed pages partitioned by run date this prunes the scan to
     recent days instead of the whole landing history. By default every landed
     run is considered, which is exact whatever the age of a region's last run.
-    """
-    if since is not None:
-        feed_pages = feed_pages.where(F.col("as_of") >= F.lit(since))
-    # A sample of at most 100 malformed requests, for the message and summary.
-    bad = [tuple(r) for r in malformed_requests(regions).select("country", "state").limit(100).collect()]
-    if bad and strict:
-        raise ValueError(f"malformed region requests, nothing written: {bad}")
-
-    landed = feed.landed_pages(feed_pages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _run(spark, regions, feed_pages, landed, paths, stop_after, bad)
-    finally:
-        landed.unpersist()
 
+    With ``update_marts`` the marts are updated from the rows removed and added,
+    where they show the table as the last job left it; otherwise, and by
+    default, they are rebuilt from the whole table.
+    """
 
-def _run(
-    spark: SparkSession,
-    regions: DataFrame,
-    feed_pages: DataFrame,
-    landed: DataFrame,
-    paths: RefreshPaths,
-    stop_after: str | None,
-    bad: list,
-) -> dict:
-    """The refresh steps after the request check, over persisted landed pages."""
-    runs, events = assess_runs(feed_pages, landed)
-    effective = effective_runs(runs, regions).select(
-        "country", "state", "run_id", F.unix_seconds("run_ts").alias("snapshot_ts")
-    )
-    eff_rows = effective.collect()  # one row per refreshed region
-    job = _job_id(eff_rows, paths.listings)
-    ledger = Ledger(spark, f"{paths.work}/ledger", job)
-    stage = f"{paths.work}/{job}"
-
-    def checkpoint(step: str) -> None:
-        ledger.mark(step)
+    def done(step: str) -> None:
         if stop_after == step:
             raise StopRequested(step)
 
-    # 2. stage the flat batch once
-    batch_path = f"{stage}/batch"
-    if not ledger.done("stage"):
-        sinks.overwrite_table(flat_batch(events, effective), batch_path)
-        checkpoint("stage")
-    flat = spark.read.parquet(batch_path)
+    # As many as the request list has.
+    bad = [tuple(r) for r in malformed_requests(regions).select("country", "state").distinct().collect()]
+    if bad and strict:
+        raise ValueError(f"malformed region requests, nothing written: {bad}")
+    pages = feed_pages if since is None else feed_pages.where(F.col("as_of") >= F.lit(since))
+    pages = pages.join(requested_regions(regions), ["country", "state"], "left_semi")
+
+    assessed = sinks.read_assessments(spark, paths.quarantine).agg(F.max("assessment")).first()[0] or 0
+    sinks.write_assessment(assess_runs(pages), paths.quarantine, assessed + 1)
+    runs = sinks.read_assessments(spark, paths.quarantine).where(F.col("assessment") == assessed + 1)
+    done("quarantine")
+
+    effective = effective_runs(runs, regions)
+    eff_rows = effective.select("country", "state", "run_id").collect()  # one row per refreshed region
+    content = effective.agg(F.count("*"), F.sum(F.xxhash64("country", "state", "run_id", "pages").cast("decimal(38,0)")))
+    number, job, before = _take_up(spark, f"{paths.work}/jobs", f"{paths.listings} {tuple(content.first())}")
+    stage = f"{paths.work}/{job}"
+
+    if not sinks.is_committed(spark, f"{stage}/batch"):
+        sinks.overwrite_table(flat_batch(pages, effective), f"{stage}/batch")
+    flat = spark.read.parquet(f"{stage}/batch")
     typed, type_rejects = flatten.type_listings(flat)
+    sinks.overwrite_table(type_rejects, f"{stage}/type_rejects")
+    done("stage")
+
+    archive.write_snapshots(flat, paths.archive, "run_id")
+    done("archive")
+
+    refreshed = [(r.country, r.state) for r in eff_rows]
+    replace_regions(spark, typed, refreshed, paths.listings, f"{stage}/removed", "run_id")
+    done("listings")
 
-    # 3. quarantine rejected events of every landed run
-    if not ledger.done("quarantine"):
-        rejected = events.where(F.array_size("rules") > 0).select(
-            *EVENT_KEYS,
-            F.when(flatten.is_string(F.col("event"), "$.id"), flatten.text(F.col("event"), "$.id")).alias(
-                "event_tid"
-            ),
-            "rules",
-            "country",
-            "state",
-            "fetch_id",
-            "as_of",
-        )
-        sinks.write_quarantine(rejected, paths.quarantine)
-        sinks.overwrite_table(type_rejects, f"{stage}/type_rejects")
-        checkpoint("quarantine")
-
-    # 4. archive one snapshot per effective run
-    if not ledger.done("archive"):
-        keys = [(r.country, r.state, r.snapshot_ts) for r in eff_rows]
-        sinks.append_snapshots(spark, flat.drop(*EVENT_KEYS), paths.archive, keys)
-        checkpoint("archive")
-
-    # 5. replace the refreshed regions
-    if not ledger.done("listings"):
-        refreshed = [(r.country, r.state) for r in eff_rows]
-        replace_regions(spark, typed.select(*LISTING_COLUMNS), refreshed, paths.listings, f"{stage}/preimage")
-        checkpoint("listings")
-
-    # 6. marts
-    rebuild_marts(spark, paths.listings, paths.genre_mart, paths.city_mart)
-    ledger.mark("marts")
+    removed = sinks.read_stored_listings(spark, f"{stage}/removed")
+    if not (update_marts and summaries.update(spark, paths.marts, job, before, removed, typed)):
+        summaries.rebuild(spark, paths.marts, job, sinks.read_listings_table(spark, paths.listings))
+    done("marts")
+    _note(spark, f"{paths.work}/jobs", number, job, "", before, ended=True)
     return {"job": job, "regions": len(eff_rows), "malformed_requests": bad}
 
 
@@ -265,34 +260,29 @@ def replace_regions(
     batch: DataFrame,
     refreshed: list[tuple[str, str]],
     listings_path: str,
-    preimage_path: str,
+    removed_path: str | None = None,
+    run: str | None = None,
 ) -> None:
     """Listings := listings without rows of ``refreshed`` venue regions, plus ``batch``.
 
-    Partitions that receive rows are replaced in one dynamic overwrite: a
-    refreshed region gets its batch rows; any other region touched by the
-    batch gets its pre-image (captured once under ``preimage_path``) plus its
-    batch rows. Refreshed regions left without rows are cleared.
+    Rows with venues in other regions go to partitions of their own there, named
+    after the value of the column ``run``; they replace what an earlier batch of
+    that name brought. All batch rows are written first, then what they replace
+    is cleared. With ``removed_path`` the rows that go are kept there; a
+    repeated call keeps those of the first.
     """
-    wanted = spark.createDataFrame(refreshed, "venue_country_code string, venue_state_code string")
-    touched = batch.select(*REGION_PARTITION).distinct()
-    others = touched.join(wanted, REGION_PARTITION, "left_anti")
-    if not sinks.is_committed(spark, preimage_path):
-        pre = sinks.rows_of_regions(sinks.read_listings_table(spark, listings_path), others)
-        sinks.overwrite_table(pre.select(*LISTING_COLUMNS), preimage_path)
-    pre = sinks.read_listings_table(spark, preimage_path)
-    new_rows = batch.select(*LISTING_COLUMNS).unionByName(pre)
-    sinks.overwrite_partitions(new_rows, listings_path)
-    # Distinct venue regions of the batch: bounded by the number of regions.
-    present = {(r.venue_country_code, r.venue_state_code) for r in touched.collect()}
-    sinks.clear_regions(spark, listings_path, [r for r in refreshed if r not in present])
-
-
-def rebuild_marts(spark: SparkSession, listings_path: str, genre_mart: str, city_mart: str) -> None:
-    """Overwrite both marts from one read of the listings table."""
-    current = sinks.read_listings_table(spark, listings_path)
-    sinks.overwrite_table(marts.music_events_by_genre(current), genre_mart)
-    sinks.overwrite_table(marts.top_genre_by_city(current), city_mart)
+    regions = {sinks.region_key(*r) for r in refreshed}
+    keys = [sinks.code_key(c) for c in REGION_PARTITION]
+    within = F.concat_ws("/", *keys).isin(["/".join(r) for r in regions])
+    part = F.when(within, F.lit(sinks.OWN)).otherwise(F.col(run).cast("string") if run else F.lit("batch"))
+    new = {tuple(r) for r in batch.select(*keys, part).distinct().collect()}  # as many as regions, and runs with rows elsewhere
+    old = {held for held in sinks.listing_parts(spark, listings_path) if held[:2] in regions or held in new}
+    if removed_path and not sinks.is_committed(spark, removed_path):
+        names = spark.createDataFrame(sorted(old), "country_key string, state_key string, part string")
+        stored = spark.read.schema(sinks.STORED_LISTINGS).parquet(listings_path)
+        sinks.overwrite_table(stored.join(names, sinks.LISTING_PARTS, "left_semi"), removed_path)
+    sinks.write_parts(batch, part, listings_path)
+    sinks.clear_parts(spark, listings_path, sorted(old - new))
 
 
 # Reference SQL (DuckDB): effective runs and the refreshed listings table.

@@ -1,45 +1,39 @@
 """Table sinks on plain Parquet datasets.
 
-* Archive: flat batches partitioned by (country, state, snapshot_ts), appended;
-  a snapshot already present is never written again.
-* Listings: partitioned by the venue region (venue_country_code,
-  venue_state_code), which is also the delete key, so replacing a region
-  rewrites only its partition. Region replacement uses dynamic partition
-  overwrite on the path (only partitions present in the new rows are replaced);
-  a region that must end up empty is cleared with a static
-  ``INSERT OVERWRITE ... PARTITION`` of no rows through a short-lived external
-  table over the same path. Spark itself replaces the files, and a failed write
-  leaves the old rows in place.
-* Marts and recovered tables: whole-table overwrite.
-* Quarantine: rejected events partitioned by run date, each date replaced as a
-  whole by a recomputation, which makes the write idempotent.
-
-Every reader passes an explicit schema, so partition values such as ``01``
-stay text.
+* Listings: partitioned by the venue region, which is also the delete key, and
+  within it by ``part``: a region's own rows, and apart from them the rows that
+  the run of another region brought in. Replacing a region rewrites its own rows
+  and leaves its neighbours' files alone. Rows are replaced by dynamic partition
+  overwrite (a failed write leaves the old rows); partitions that must end up
+  empty are overwritten with no rows.
+* Archive: see :mod:`marquee.plans.archive`.
+* Assessed runs: what validation found out about each run, rejected events
+  included. The latest assessment of a run counts, so repeating one changes nothing.
+
+Region codes are kept in partition values that tell NULL, the empty string and
+texts such as ``01`` apart; readers turn them back into the codes.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
-
-from marquee.schema import (
-    LISTING_COLUMNS,
-    LISTINGS_SCHEMA,
-    REGION_PARTITION,
-    SNAPSHOT_KEYS,
-    SNAPSHOTS_SCHEMA,
-)
+from pyspark.sql.types import StringType, StructField, StructType
+
+from marquee.schema import LISTING_COLUMNS, LISTINGS_SCHEMA, REGION_PARTITION
 
 DATA_COLUMNS = [c for c in LISTING_COLUMNS if c not in REGION_PARTITION]
+REGION_KEYS = ["country_key", "state_key"]
+#: The part of a region's own rows; other parts are named after the run that brought them.
+OWN = "own"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed dataset (its _SUCCESS marker)."""
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its _SUCCESS marker is there)."""
     try:
         spark.read.text(path + "/_SUCCESS")
     except AnalysisException:
@@ -47,169 +41,130 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed."""
-    return _exists(spark, path)
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a dataset at ``path``; replacing partitions leaves no _SUCCESS marker."""
+    try:
+        spark.read.schema("marker int").parquet(path)
+    except AnalysisException:
+        return False
+    return True
 
 
-# Listings -----------------------------------------------------------------
+def code_key(code: Column | str) -> Column:
+    """A code as a partition value: ``null`` for NULL, else the code after an underscore."""
+    code = F.col(code) if isinstance(code, str) else code
+    return F.when(code.isNull(), F.lit("null")).otherwise(F.concat(F.lit("_"), code))
 
 
-def create_listings_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
-    """Create the listings dataset at ``path`` if it is missing (with ``initial`` rows)."""
-    if _exists(spark, path):
-        return
-    rows = initial if initial is not None else spark.createDataFrame([], LISTINGS_SCHEMA)
+def key_code(key: str) -> Column:
+    """The code that a partition value stands for."""
+    return F.when(F.col(key) != "null", F.substring(F.col(key), 2, 2**31 - 1))
+
+
+def replace_partitions(rows: DataFrame, path: str, keys: list[str], **options: str) -> None:
+    """Replace exactly those partitions of a dataset that ``rows`` has rows for."""
     (
-        rows.select(*LISTING_COLUMNS)
-        .hint("rebalance", *REGION_PARTITION)
-        .write.mode("errorifexists")
-        .partitionBy(*REGION_PARTITION)
+        rows.hint("rebalance", *keys)
+        .write.mode("overwrite")
+        .options(partitionOverwriteMode="dynamic", **options)
+        .partitionBy(*keys)
         .parquet(path)
     )
 
 
-def read_listings_table(spark: SparkSession, path: str) -> DataFrame:
-    """The listings dataset with its 21 columns in table order."""
-    return spark.read.schema(LISTINGS_SCHEMA).parquet(path).select(*LISTING_COLUMNS)
+def partition_path(path: str, keys: list[str], part: tuple) -> str:
+    """Folder of a partition, named as Spark names it; ``part`` may hold only the first of the ``keys``."""
+    special = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+    names = [re.sub(special, lambda m: f"%{ord(m[0]):02X}", str(value)) for value in part]
+    return "/".join([path, *(f"{k}={name}" for k, name in zip(keys, names))])
 
 
-def rows_of_regions(listings: DataFrame, regions: DataFrame) -> DataFrame:
-    """Rows whose (venue_country_code, venue_state_code) is one of ``regions`` (NULL matches NULL).
+def clear_partitions(spark: SparkSession, path: str, keys: list[str], parts: list[tuple]) -> None:
+    """Delete every row of the given partitions; a tuple may hold only the first of the ``keys``.
 
-    ``regions`` is a small DataFrame of venue codes. IN lists on the partition
-    columns prune the scan to (a superset of) those partitions before the exact
-    null-safe semi-join.
+    Spark replaces each partition's files by none: it writes no file for a
+    partitioned dataset without rows. A few partitions are cleared at a time.
     """
-    codes = regions.collect()  # one row per region
-    if not codes:
-        return listings.limit(0)
-    pruned = listings
-    for i, c in enumerate(REGION_PARTITION):
-        values = sorted({r[i] for r in codes if r[i] is not None})
-        cond = F.col(c).isin(values) if values else F.lit(False)
-        if any(r[i] is None for r in codes):
-            cond = cond | F.col(c).isNull()
-        pruned = pruned.where(cond)
-    keys = regions.select(*[F.col(c).alias(f"k_{c}") for c in REGION_PARTITION])
-    same = [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in REGION_PARTITION]
-    return pruned.join(keys, same, "left_semi")
+    nothing = spark.range(0).select("id", F.col("id").alias("none"))
 
+    def clear(part: tuple) -> None:
+        writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("none")
+        writer.parquet(partition_path(path, keys, part))
 
-def append_listings(batch: DataFrame, path: str) -> None:
-    """Append rows as they are: no deduplication and no region check."""
-    (
-        batch.select(*LISTING_COLUMNS)
-        .hint("rebalance", *REGION_PARTITION)
-        .write.mode("append")
-        .partitionBy(*REGION_PARTITION)
-        .parquet(path)
-    )
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(clear, parts))
 
 
-def overwrite_partitions(rows: DataFrame, path: str) -> None:
-    """Replace exactly the venue-region partitions present in ``rows``."""
-    (
-        rows.select(*LISTING_COLUMNS)
-        .hint("rebalance", *REGION_PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*REGION_PARTITION)
-        .parquet(path)
-    )
+# Listings -----------------------------------------------------------------
 
+LISTING_PARTS = [*REGION_KEYS, "part"]
+STORED_LISTINGS = StructType(
+    [f for f in LISTINGS_SCHEMA.fields if f.name in DATA_COLUMNS] + [StructField(k, StringType()) for k in LISTING_PARTS]
+)
 
-def clear_regions(spark: SparkSession, path: str, regions: list[tuple[str, str]]) -> None:
-    """Delete every row of the given (country code, state code) partitions.
 
-    Codes are bound as parameters, never spliced into the statement. Regions
-    with a NULL or empty code cannot name a partition and are refused.
-    """
-    if not regions:
+def _stored(rows: DataFrame, part: Column) -> DataFrame:
+    keys = [code_key(c).alias(k) for c, k in zip(REGION_PARTITION, REGION_KEYS)]
+    return rows.select(*DATA_COLUMNS, *keys, part.alias("part"))
+
+
+def create_listings_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
+    """Create the listings dataset at ``path`` if it is missing (with ``initial`` rows)."""
+    if is_committed(spark, path):
         return
-    for c, s in regions:
-        if not c or not s:
-            raise ValueError(f"cannot clear region with an empty code: {(c, s)!r}")
-    name = f"marquee_listings_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LISTINGS_SCHEMA.fields)
-    empty = ", ".join(
-        f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
-        for f in LISTINGS_SCHEMA.fields
-        if f.name in DATA_COLUMNS
-    )
-    spark.sql(
-        f"CREATE TABLE {name} ({cols}) USING parquet "
-        f"PARTITIONED BY ({', '.join(REGION_PARTITION)}) LOCATION '{path}'"
-    )
-    try:
-        for c, s in regions:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION "
-                f"(venue_country_code = :c, venue_state_code = :s) SELECT {empty} WHERE false",
-                args={"c": c, "s": s},
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    rows = initial if initial is not None else spark.createDataFrame([], LISTINGS_SCHEMA)
+    stored = _stored(rows, F.lit(OWN)).hint("rebalance", *LISTING_PARTS)
+    stored.write.mode("errorifexists").partitionBy(*LISTING_PARTS).parquet(path)
 
 
-# Archive ------------------------------------------------------------------
+def read_stored_listings(spark: SparkSession, path: str) -> DataFrame:
+    """The 21 listing columns with the partition values of each row."""
+    codes = {c: key_code(k).alias(c) for c, k in zip(REGION_PARTITION, REGION_KEYS)}
+    stored = spark.read.schema(STORED_LISTINGS).parquet(path)
+    return stored.select(*[codes.get(c, F.col(c)) for c in LISTING_COLUMNS], *LISTING_PARTS)
 
 
-def archive_keys(spark: SparkSession, path: str, only: list[tuple] | None = None) -> DataFrame:
-    """Snapshot keys already in the archive (empty if there is no archive yet).
+def read_listings_table(spark: SparkSession, path: str) -> DataFrame:
+    """The listings dataset with its 21 columns in table order; filters on the venue codes prune partitions."""
+    return read_stored_listings(spark, path).select(*LISTING_COLUMNS)
 
-    ``only`` restricts the lookup to the given (country, state, snapshot_ts)
-    keys, which prunes the scan to those partitions.
-    """
-    schema = "country string, state string, snapshot_ts bigint"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    arc = read_archive(spark, path)
-    if only is not None:
-        if not only:
-            return spark.createDataFrame([], schema)
-        arc = snapshot_filter(arc, only)
-    return arc.select(*SNAPSHOT_KEYS).distinct()
-
-
-def snapshot_filter(archive: DataFrame, keys: list[tuple]) -> DataFrame:
-    """Rows of the given (country, state, snapshot_ts) snapshots.
-
-    IN lists on the partition columns prune the scan to (a superset of) those
-    partitions; a join on the exact keys then keeps only the wanted ones.
-    """
-    spark = archive.sparkSession
-    wanted = spark.createDataFrame(list(keys), "country string, state string, snapshot_ts bigint")
-    pruned = archive.where(
-        F.col("snapshot_ts").isin(sorted({k[2] for k in keys}))
-        & F.col("country").isin(sorted({k[0] for k in keys}))
-        & F.col("state").isin(sorted({k[1] for k in keys}))
-    )
-    return pruned.join(F.broadcast(wanted), SNAPSHOT_KEYS, "left_semi")
 
+def append_listings(batch: DataFrame, path: str) -> None:
+    """Append rows as they are: no deduplication and no region check."""
+    stored = _stored(batch, F.lit(OWN)).hint("rebalance", *LISTING_PARTS)
+    stored.write.mode("append").partitionBy(*LISTING_PARTS).parquet(path)
 
-def append_snapshots(
-    spark: SparkSession, batch: DataFrame, path: str, keys: list[tuple] | None = None
-) -> None:
-    """Append flat batches as snapshots, skipping snapshots the archive already holds.
 
-    ``batch`` has the 21 flat columns plus country, state and snapshot_ts;
-    ``keys``, when known, lists its snapshot keys so the lookup is pruned. The
-    skip makes a rerun after a stop write no second copy of a snapshot.
-    """
-    new = batch.join(archive_keys(spark, path, keys), SNAPSHOT_KEYS, "left_anti")
-    (
-        new.select(*[f.name for f in SNAPSHOTS_SCHEMA.fields])
-        .hint("rebalance", *SNAPSHOT_KEYS)
-        .write.mode("append")
-        .partitionBy(*SNAPSHOT_KEYS)
-        .parquet(path, compression="gzip")
-    )
+def part_of_run(run: str = "run_id") -> Column:
+    """Where a run's row belongs: with its region's own rows, or in the run's own part if its venue lies elsewhere."""
+    here = F.col(REGION_PARTITION[0]).eqNullSafe(F.col("country")) & F.col(REGION_PARTITION[1]).eqNullSafe(F.col("state"))
+    return F.when(here, F.lit(OWN)).otherwise(F.col(run).cast("string"))
+
+
+def write_parts(rows: DataFrame, part: Column, path: str) -> None:
+    """Replace the parts that ``rows`` belong to."""
+    replace_partitions(_stored(rows, part), path, LISTING_PARTS)
+
 
+def listing_parts(spark: SparkSession, path: str) -> set[tuple[str, str, str]]:
+    """(country key, state key, part) of every partition with rows: as many as there are regions, and runs with strays."""
+    return {tuple(r) for r in spark.read.schema(STORED_LISTINGS).parquet(path).select(*LISTING_PARTS).distinct().collect()}
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive read back with an explicit schema, so codes stay text."""
-    return spark.read.schema(SNAPSHOTS_SCHEMA).parquet(path)
+
+def clear_parts(spark: SparkSession, path: str, parts: list[tuple]) -> None:
+    """Delete every row of the given (country key, state key[, part]) partitions."""
+    clear_partitions(spark, path, LISTING_PARTS, parts)
+
+
+def region_key(country: str | None, state: str | None) -> tuple[str, str]:
+    """The partition values of a region's codes, as :func:`code_key` makes them."""
+    return tuple("null" if c is None else f"_{c}" for c in (country, state))
+
+
+def clear_regions(spark: SparkSession, path: str, regions: list[tuple[str, str]]) -> None:
+    """Delete every row of the given (country code, state code) regions that have any."""
+    held = {part[:2] for part in listing_parts(spark, path)}
+    clear_parts(spark, path, sorted(held & {region_key(*r) for r in regions}))
 
 
 # Whole tables -------------------------------------------------------------
@@ -222,44 +177,38 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
 
 
-# Quarantine ---------------------------------------------------------------
-
-QUARANTINE_SCHEMA = StructType(
-    [
-        StructField("run_id", LongType()),
-        StructField("page_number", IntegerType()),
-        StructField("pos", IntegerType()),
-        StructField("event_tid", StringType()),
-        StructField("rules", ArrayType(StringType())),
-        StructField("country", StringType()),
-        StructField("state", StringType()),
-        StructField("fetch_id", LongType()),
-        StructField("as_of", StringType()),
-    ]
+# Assessed runs and their rejected events ------------------------------------
+
+REJECT = "page_number: int, pos: int, event_tid: string, rules: array<string>, fetch_id: bigint"
+ASSESSED_SCHEMA = (
+    "run_id bigint, country string, state string, as_of date, run_ts timestamp, complete boolean, good boolean, "
+    f"pages array<struct<page_number: int, fetch_id: bigint>>, rejects array<struct<{REJECT}>>, assessment bigint"
 )
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Replace the quarantine of every run date present in ``rejected``."""
-    (
-        rejected.select(
-            F.col("run_id").cast("bigint"),
-            F.col("page_number").cast("int"),
-            F.col("pos").cast("int"),
-            "event_tid",
-            "rules",
-            "country",
-            "state",
-            F.col("fetch_id").cast("bigint"),
-            F.date_format("as_of", "yyyy-MM-dd").alias("as_of"),
-        )
-        .hint("rebalance", "as_of")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of")
-        .parquet(path)
-    )
+def write_assessment(runs: DataFrame, path: str, assessment: int) -> None:
+    """Store what an assessment found; a repeated one replaces itself."""
+    replace_partitions(runs.withColumn("assessment", F.lit(assessment).cast("bigint")), path, ["assessment"])
+
+
+def read_assessments(spark: SparkSession, path: str) -> DataFrame:
+    """All assessments; none if nothing was assessed yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], ASSESSED_SCHEMA)
+    return spark.read.schema(ASSESSED_SCHEMA).parquet(path)
+
+
+def latest_of(rows: DataFrame, key: str | list[str], version: Column | str) -> DataFrame:
+    """Of the rows with equal ``key`` the one with the highest ``version``."""
+    key = [key] if isinstance(key, str) else key
+    whole = F.max_by(F.struct(*rows.columns), version).alias("row")
+    return rows.groupBy(*[F.col(k).alias(f"k_{k}") for k in key]).agg(whole).select("row.*")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    """Rejected events with the rules they break, as each run's latest assessment found them."""
+    latest = latest_of(read_assessments(spark, path), "run_id", "assessment")
+    return latest.select("run_id", "country", "state", "as_of", F.explode("rejects").alias("reject")).select(
+        "run_id", "reject.page_number", "reject.pos", "reject.event_tid", "reject.rules", "country", "state",
+        "reject.fetch_id", "as_of",
+    )

@@ -9,6 +9,7 @@ folder in the session's shared work root and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,10 @@ from marquee.operators import (
     selection,
     venues,
 )
-from marquee.plans import refresh, sinks
-from marquee.session import fresh_dir
+from marquee.plans import archive, history_table, refresh, sinks, sketches, summaries
+from marquee.session import cut_lineage, fresh_dir, work_root
 from marquee.sources import feed, tables
-from marquee.streaming import landed, monitor, source
+from marquee.streaming import changes, landed, monitor, source
 
 EVENT_KEYS = ["run_id", "page_number", "pos"]
 
@@ -89,8 +90,10 @@ def _events(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, d: str) -> DataFrame:
-    """Raw events the flattening cannot read, with the rules (V1-V5) each breaks."""
-    return flatten.validate_events(_events(spark, d), EVENT_KEYS)
+    """Raw events the flattening cannot read, with the rules (V1-V5) each breaks, written to a quarantine and read back."""
+    path = f"{fresh_dir(spark, 'validate_events')}/quarantine"
+    sinks.write_assessment(refresh.assess_runs(_feed(spark, d)), path, 1)
+    return sinks.read_quarantine(spark, path).select(*EVENT_KEYS, "event_tid", "rules")
 
 
 def flatten_events(spark: SparkSession, d: str) -> DataFrame:
@@ -408,7 +411,7 @@ def refresh_restart(spark: SparkSession, d: str) -> DataFrame:
     """The refresh stopped after each step in turn and restarted, ending in a full run."""
     paths = _workspace(spark, d, "refresh_restart")
     regions, pages = _regions(spark, d), _feed(spark, d)
-    for step in ["stage", "quarantine", "archive", "listings"]:
+    for step in ["quarantine", "stage", "archive", "listings", "marts"]:
         try:
             refresh.refresh_regions(spark, regions, pages, paths, stop_after=step)
         except refresh.StopRequested:
@@ -418,43 +421,78 @@ def refresh_restart(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rebuild_marts(spark: SparkSession, d: str) -> DataFrame:
-    """Rebuilds both marts from a copy of the listings table; returns rows and events written per mart."""
+    """Rebuilds both marts from the whole listings table; returns rows and events written per mart."""
     root = fresh_dir(spark, "rebuild_marts")
-    listings_copy = f"{root}/listings"
-    sinks.create_listings_table(spark, listings_copy, _listings(spark, d))
-    genre, city = f"{root}/music_events_by_genre", f"{root}/top_event_segment_genre_by_city"
-    refresh.rebuild_marts(spark, listings_copy, genre, city)
-    def summary(path: str, name: str) -> DataFrame:
-        return spark.read.parquet(path).agg(
+    summaries.rebuild(spark, root, "all", _listings(spark, d))
+
+    def summary(name: str) -> DataFrame:
+        return summaries.read_mart(spark, root, name).agg(
             F.lit(name).alias("mart"),
             F.count("*").alias("row_count"),
             F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events"),
         )
 
-    return summary(genre, "music_events_by_genre").unionByName(summary(city, "top_event_segment_genre_by_city"))
+    return summary(marts.GENRE_MART).unionByName(summary(marts.CITY_MART))
+
+
+def update_marts_after_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """A refresh whose marts are updated from the rows it removed and added; returns the city mart afterwards."""
+    paths = _workspace(spark, d, "update_marts")
+    # A first refresh of no region publishes the marts of the table as it is.
+    refresh.refresh_regions(spark, _regions(spark, d).limit(0), _feed(spark, d), paths)
+    refresh.refresh_regions(spark, _regions(spark, d), _feed(spark, d), paths, update_marts=True)
+    return summaries.read_mart(spark, paths.marts, marts.CITY_MART)
+
+
+def refresh_dry_run(spark: SparkSession, d: str) -> DataFrame:
+    """What the next refresh would change in each region, by rows and event ids, without writing anything."""
+    listings = _listings(spark, d)
+    effective, batch = _effective_batch(spark, d)
+    return refresh.refresh_effect(listings, refresh.refreshed_listings(listings, batch, effective))
+
+
+def refetch_incomplete_runs(spark: SparkSession, d: str) -> DataFrame:
+    """The page requests to send again so that every incomplete run becomes complete, and why each page is missing."""
+    return feed.refetch_incomplete_runs(_feed(spark, d))
+
+
+def feed_schema_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Which fields and JSON types the feed's events hold, in how many events and since when."""
+    return feed.schema_profile(feed.unnest_events(_feed(spark, d)))
 
 
 def archive_snapshot(spark: SparkSession, d: str) -> DataFrame:
     """Archive every good run (complete, all events valid), then read the archive back."""
-    runs, events = refresh.assess_runs(_feed(spark, d))
-    flat = refresh.flat_batch(events, runs.where("good")).drop(*EVENT_KEYS)
     path = f"{fresh_dir(spark, 'archive_snapshot')}/archive"
-    sinks.append_snapshots(spark, flat, path)
-    return sinks.read_archive(spark, path)
+    archive.write_snapshots(_good_batches(spark, d), path, "run_id")
+    return archive.read_archive(spark, path)
+
+
+def _good_batches(spark: SparkSession, d: str) -> DataFrame:
+    pages = _feed(spark, d)
+    return refresh.flat_batch(pages, cut_lineage(refresh.assess_runs(pages)).where("good"))
+
 
+def archive_compaction(spark: SparkSession, d: str) -> DataFrame:
+    """The archive after its snapshots older than 30 days on 2026-06-01 were packed into few files."""
+    path = f"{fresh_dir(spark, 'archive_compaction')}/archive"
+    archive.write_snapshots(_snapshots(spark, d), path)
+    archive.compact(spark, path, dt.datetime(2026, 6, 1))
+    return archive.read_archive(spark, path)
 
-def _effective_typed_batch(spark: SparkSession, d: str) -> DataFrame:
-    runs, events = refresh.assess_runs(_feed(spark, d))
-    eff = refresh.effective_runs(runs, _regions(spark, d))
-    typed, _ = flatten.type_listings(refresh.flat_batch(events, eff))
-    return typed
+
+def _effective_batch(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    """Each requested region's effective run, and the typed rows of all of them."""
+    pages, regions = _feed(spark, d), _regions(spark, d)
+    pages = pages.join(tables.requested_regions(regions), ["country", "state"], "left_semi")
+    effective = cut_lineage(refresh.effective_runs(refresh.assess_runs(pages), regions))
+    return effective, flatten.type_listings(refresh.flat_batch(pages, effective))[0]
 
 
 def append_listings(spark: SparkSession, d: str) -> DataFrame:
     """Appends the typed batch of each region's effective run to a copy of the listings table."""
     paths = _workspace(spark, d, "append_listings")
-    sinks.create_listings_table(spark, paths.listings)
-    sinks.append_listings(_effective_typed_batch(spark, d), paths.listings)
+    sinks.append_listings(_effective_batch(spark, d)[1], paths.listings)
     return sinks.read_listings_table(spark, paths.listings)
 
 
@@ -472,7 +510,7 @@ def replace_regions(spark: SparkSession, d: str) -> DataFrame:
     latest = history.latest_snapshots(_snapshots(spark, d))
     regions = [(r.country, r.state) for r in latest.select("country", "state").distinct().collect()]
     batch = flatten.cast_listing_text(latest)
-    refresh.replace_regions(spark, batch, regions, paths.listings, f"{paths.work}/preimage")
+    refresh.replace_regions(spark, batch, regions, paths.listings)
     return sinks.read_listings_table(spark, paths.listings)
 
 
@@ -558,30 +596,38 @@ def live_feed_refresh(spark: SparkSession, d: str) -> DataFrame:
 
 
 def listing_change_history_table(spark: SparkSession, d: str) -> DataFrame:
-    """The history table built from the earlier half of the archive, then merged in place with the later half.
-
-    The merge recomputes only the regions with new snapshots, from their last
-    known snapshot on, and replaces just those (country, state) partitions.
-    """
+    """The history table built from the earlier half of the archive, then merged with the later half."""
     snaps = _snapshots(spark, d)
     bounds = snaps.agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
     cut = (bounds[0] + bounds[1]) // 2 if bounds[0] is not None else 0
-    older, newer = snaps.where(F.col("snapshot_ts") <= cut), snaps.where(F.col("snapshot_ts") > cut)
-    root = fresh_dir(spark, "listing_change_history")
-    path = f"{root}/history"
-    schema = history.listing_change_history(snaps).schema
-    sinks.overwrite_table(history.listing_change_history(older), path, ["country", "state"])
-    current = spark.read.schema(schema).parquet(path)
-    last_ts = older.groupBy("country", "state").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    last_rows = older.join(last_ts, ["country", "state", "snapshot_ts"], "left_semi")
-    last_rows = last_rows.join(newer.select("country", "state").distinct(), ["country", "state"], "left_semi")
-    staged = f"{root}/merge_stage"
-    sinks.overwrite_table(history.merged_regions(current, last_rows, newer), staged)
-    (
-        spark.read.schema(schema).parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("country", "state")
-        .parquet(path)
-    )
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    path = f"{fresh_dir(spark, 'listing_change_history')}/history"
+    history_table.merge_snapshots(spark, path, snaps.where(F.col("snapshot_ts") <= cut))
+    history_table.merge_snapshots(spark, path, snaps.where(F.col("snapshot_ts") > cut))
+    return history_table.read_history(spark, path)
+
+
+def listing_change_history_merge(spark: SparkSession, d: str) -> DataFrame:
+    """The history of the archive, extended by the snapshots of all good landed runs without rereading the archive."""
+    path = f"{fresh_dir(spark, 'history_merge')}/history"
+    history_table.merge_snapshots(spark, path, _snapshots(spark, d))
+    history_table.merge_snapshots(spark, path, _good_batches(spark, d))
+    return history_table.read_history(spark, path)
+
+
+def region_history_sketches(spark: SparkSession, d: str, days: int = 30) -> DataFrame:
+    """Distinct events per region and day, and over the 30 days up to it, estimated from stored daily sketches."""
+    path = f"{fresh_dir(spark, 'region_sketches')}/sketches"
+    sketches.add_days(spark, path, _snapshots(spark, d))
+    return sketches.distinct_events(sketches.read_sketches(spark, path), days)
+
+
+def canonical_events(spark: SparkSession, d: str) -> DataFrame:
+    """Register of shows: the ids under which each is listed, over relistings, venue aliases and date changes."""
+    return venues.canonical_events(_listings(spark, d), _snapshots(spark, d))
+
+
+def stream_event_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Events that each new run of a region adds, drops or changes, kept right while pages land late and out of order."""
+    root = fresh_dir(spark, "stream_event_changes")
+    changes.start_event_changes(spark, source.read_table_stream(spark, d), root).awaitTermination()
+    return changes.read_changes(spark, root)

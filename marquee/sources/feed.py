@@ -1,7 +1,7 @@
 """Landed feed pages: choose the usable response of every page and read its totals.
 
 A page is fetched one or more times per refresh run. The usable response of
-(run_id, page_number) is the attempt with HTTP 200 whose body parses as JSON;
+(run_id, page_number) is the attempt with HTTP 200 whose whole body is one JSON document;
 among several, the latest ``fetched_at`` and then the highest ``fetch_id`` wins.
 Only pages below ``max(1, min(5, totalPages of page 0))`` belong to a run, like
 the five-page cap of the fetcher. A run is complete when each of those pages is
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marquee.functions.variant import array_at
+from marquee.functions.variant import array_at, json_document
 from marquee.schema import MAX_PAGES
+from marquee.session import cut_lineage
 
 RUN_COLUMNS = ["run_id", "country", "state", "as_of", "run_ts"]
 
@@ -35,7 +36,8 @@ def landed_pages(feed_pages: DataFrame) -> DataFrame:
     """
     ok = (
         feed_pages.where(F.col("http_status") == 200)
-        .select(*RUN_COLUMNS, "page_number", "fetch_id", "fetched_at", F.try_parse_json("body").alias("doc"))
+        .select(*RUN_COLUMNS, "page_number", "fetch_id", "fetched_at",
+                json_document(feed_pages.sparkSession, "body").alias("doc"))
         .where(F.col("doc").isNotNull())
         .repartition("run_id")
     )
@@ -124,7 +126,7 @@ def land_pages(feed_pages: DataFrame) -> DataFrame:
 def unparsable_responses(feed_pages: DataFrame) -> DataFrame:
     """Landed 200 responses whose body is missing or is not valid JSON."""
     return feed_pages.where(
-        (F.col("http_status") == 200) & F.try_parse_json("body").isNull()
+        (F.col("http_status") == 200) & json_document(feed_pages.sparkSession, "body").isNull()
     ).select("fetch_id", "run_id", "country", "state", "page_number", "attempt", "fetched_at")
 
 
@@ -187,7 +189,7 @@ def run_audit(feed_pages: DataFrame, late_after_hours: int = 1) -> DataFrame:
         F.first("run_ts").alias("run_ts"),
         F.count("*").alias("attempts"),
         F.count_if(F.col("http_status") != 200).alias("failed"),
-        F.count_if((F.col("http_status") == 200) & F.try_parse_json("body").isNull()).alias(
+        F.count_if((F.col("http_status") == 200) & json_document(feed_pages.sparkSession, "body").isNull()).alias(
             "unparsable"
         ),
         (F.count("*") - F.count_distinct("fetch_id")).alias("repeated"),
@@ -212,6 +214,73 @@ def run_audit(feed_pages: DataFrame, late_after_hours: int = 1) -> DataFrame:
     )
 
 
+def refetch_incomplete_runs(feed_pages: DataFrame, most_attempts: int = 4) -> DataFrame:
+    """The page requests to send again so that incomplete runs become complete.
+
+    A run needs the pages that page 0 announces, within the cap, or just page 0
+    while that isn't usable. ``reason`` says why a page is missing from the run:
+    'missing' (nothing landed), 'no_events' (usable, but without an event list),
+    'failed' or 'unreadable' (its latest response had another status than 200,
+    or a body that isn't one JSON document). ``retry`` is false once a page has
+    had ``most_attempts`` requests.
+    """
+    landed = landed_pages(feed_pages)
+    usable = landed.select("run_id", "page_number", "has_events")
+    status = run_status(landed).select("run_id", "complete", "pages_expected")
+    tried = feed_pages.groupBy("run_id", "page_number").agg(
+        F.count_distinct("fetch_id").alias("attempts"),
+        F.max_by("http_status", F.struct("fetched_at", "fetch_id")).alias("last_status"),
+    )
+    runs = feed_pages.groupBy("run_id").agg(*[F.first(c).alias(c) for c in ("country", "state", "as_of")])
+    expected = F.coalesce("pages_expected", F.lit(1)).cast("int")
+    needed = (
+        runs.join(status, "run_id", "left")
+        .where(~F.coalesce("complete", F.lit(False)))
+        .withColumn("page_number", F.explode(F.sequence(F.lit(0), expected - 1)))
+    )
+    reason = (
+        F.when(F.col("attempts").isNull(), "missing").when(F.col("has_events").isNotNull(), "no_events")
+        .when(F.col("last_status") == 200, "unreadable").otherwise("failed")
+    )
+    attempts = F.coalesce("attempts", F.lit(0)).cast("bigint")
+    page = ["run_id", "page_number"]
+    return needed.join(usable, page, "left").join(tried, page, "left").where(~F.coalesce("has_events", F.lit(False))).select(
+        *page, "country", "state",
+        F.concat(F.date_format(F.date_add("as_of", 1), "yyyy-MM-dd"), F.lit("T00:00:00Z")).alias("start_date_time"),
+        reason.alias("reason"), attempts.alias("attempts"), (attempts < most_attempts).alias("retry"),
+    )
+
+
+def schema_profile(events: DataFrame) -> DataFrame:
+    """Every path and JSON type found in ``events`` (run_id, page_number, pos, run_ts, event), with its number of events.
+
+    Documents are walked level by level, all events at once: one round for each
+    level of nesting, in which objects and arrays are unpacked into their values.
+    Columns: path, kind, events, first_run_ts, last_run_ts.
+    """
+    spark, keys = events.sparkSession, ["run_id", "page_number", "pos", "run_ts"]
+    type_name = F.schema_of_variant("value")
+    kind = F.when(type_name.startswith("OBJECT"), "object").when(type_name.startswith("ARRAY"), "array")
+    for name, value in (("STRING", "string"), ("BOOLEAN", "boolean"), ("VOID", "null")):
+        kind = kind.when(type_name == name, value)
+    level = events.select(*keys, F.lit("$").alias("path"), F.col("event").alias("value"))
+    found = None
+    while True:
+        level = cut_lineage(level.withColumn("kind", kind.otherwise("number")))
+        seen = level.select(*keys, "path", "kind").distinct().groupBy("path", "kind").agg(
+            F.count("*").alias("events"), F.min("run_ts").alias("first_run_ts"), F.max("run_ts").alias("last_run_ts")
+        )
+        found = seen if found is None else found.unionByName(seen)
+        inner = level.where(F.col("kind").isin("object", "array"))
+        if inner.isEmpty():
+            return found
+        parts = inner.alias("outer").lateralJoin(spark.tvf.variant_explode(F.col("value").outer()).alias("part"))
+        step = F.when(F.col("outer.kind") == "array", "[]").otherwise(F.concat(F.lit("."), F.col("part.key")))
+        level = parts.select(
+            *[F.col(f"outer.{k}").alias(k) for k in keys], F.concat("outer.path", step).alias("path"), F.col("part.value").alias("value")
+        )
+
+
 def late_landings(feed_pages: DataFrame) -> DataFrame:
     """Responses that landed after a newer run of the same region had already landed.
 
@@ -220,10 +289,11 @@ def late_landings(feed_pages: DataFrame) -> DataFrame:
 
     Plan: per region, runs sorted by run_ts give, for each run_ts, the earliest
     landing of any strictly newer run (a window over runs, not pages); rows that
-    landed after it are the late ones. Their newer runs started between the
-    row's run_ts and its fetched_at, so the count joins runs on (region, UTC day
-    of run_ts) over the days of that span: a bucketed range join whose pairs
-    grow with the lateness, never with all runs of a region.
+    landed after it are the late ones. All their newer runs landed between that
+    first landing and the row's own, so the count joins runs on (region, UTC day
+    of first landing) over the days of that span: a bucketed range join whose
+    pairs grow with the lateness, never with all runs of a region. It doesn't
+    matter when the newer runs claim to have started.
     """
     ok = feed_pages.where(F.col("http_status") == 200).dropDuplicates(["fetch_id"])
     runs = ok.groupBy("country", "state", "run_id").agg(
@@ -243,11 +313,11 @@ def late_landings(feed_pages: DataFrame) -> DataFrame:
         F.col("newer_first_landing") < F.col("fetched_at")
     )
     late = late.withColumn(
-        "day", F.explode(F.sequence(_utc_day("run_ts"), _utc_day("fetched_at")))
+        "day", F.explode(F.sequence(_utc_day("newer_first_landing"), _utc_day("fetched_at")))
     )
     other = runs.select(
         "country", "state",
-        _utc_day("run_ts").alias("day"),
+        _utc_day("first_landing").alias("day"),
         F.col("run_id").alias("o_run"),
         F.col("run_ts").alias("o_ts"),
         F.col("first_landing").alias("o_first"),

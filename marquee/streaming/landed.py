@@ -1,28 +1,22 @@
 """Streaming quarantine and refresh over landed pages arriving in any order.
 
-Each micro-batch is handled in ``foreachBatch`` and every write it makes is
-idempotent, so a batch replayed after a restart from the checkpoint changes
-nothing twice:
-
-1. *Stage*: the batch's usable candidates (HTTP 200, body parses) are written
-   to a staging table partitioned by (as_of, batch_id), replacing that batch's
-   partition on replay. A run's pages all carry its run date, so the staging
-   table is pruned to the run dates of a batch when runs are re-evaluated.
-2. *Quarantine*: for the run dates in the batch, validation is recomputed from
-   the staged candidates and those dates of the quarantine table are replaced.
-   The choice of the usable response (latest landing, then highest fetch id)
-   and the five-page cap are the batch rules, so the quarantine ends equal to
-   the batch validation, each rejected event once.
-3. *Refresh*: only runs that received pages in this batch can change status.
-   Their outcomes are recomputed; a requested region's best good run among
-   them is applied when it is newer (run_ts, then run_id) than the run already
-   applied. Applied runs are archived (skipping snapshots already there) and
-   recorded in a ledger. The archive snapshot of each region's applied run is
-   the region's current batch, so listings partitions are rebuilt from it: a
-   refreshed region holds exactly the current rows whose venue lies there;
-   any other touched region holds its rows from before the stream first
-   touched it (a pre-image captured once) plus current rows whose venue lies
-   there. The end state equals the batch refresh on the same pages.
+Each micro-batch is handled in ``foreachBatch``. What it finds out is written
+under the batch's number, and readers take the latest word on each run or
+region, so a batch replayed after a restart from the checkpoint replaces its own
+writes and changes nothing twice:
+
+1. *Stage*: the batch's answered requests (HTTP 200) are kept with their bodies.
+2. *Assess*: only runs that received pages are judged again, from all their
+   pages so far, by the rules of the batch job. That also gives their rejected
+   events, so the quarantine always equals the batch validation.
+3. *Refresh*: the best good run of every requested region is compared with the
+   one applied to it. A region takes new rows if a newer run became good, if a
+   later response changed the applied run, or if it spoilt that run; with no
+   good run left it gets back the rows it had before the stream. Rows that a run
+   lists in other regions lie in partitions named after the run and leave with
+   it. Applied runs are archived.
+
+The listings end up as the batch refresh on the same pages leaves them.
 """
 
 from __future__ import annotations
@@ -33,15 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import flatten
-from marquee.plans import refresh, sinks
-from marquee.schema import LISTING_COLUMNS, REGION_PARTITION
+from marquee.plans import archive, refresh, sinks
+from marquee.schema import FEED_PAGES_SCHEMA, LISTING_COLUMNS, REGION_PARTITION
 from marquee.sources.tables import requested_regions
 
-STAGED_SCHEMA = (
-    "fetch_id bigint, run_id bigint, country string, state string, run_ts timestamp, page_number int, "
-    "attempt int, fetched_at timestamp, http_status int, body string, as_of date, batch_id bigint"
-)
-LEDGER_SCHEMA = "country string, state string, run_id bigint, run_ts timestamp, snapshot_ts bigint, batch_id bigint"
+REGION = ["country", "state"]
+APPLIED_SCHEMA = "country string, state string, run_id bigint, content bigint, batch_id bigint"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -50,150 +41,71 @@ class StreamPaths:
     quarantine: str
     archive: str
     listings: str
-    ledger: str
+    applied: str
     base: str
 
     @classmethod
     def under(cls, root: str, listings: str | None = None) -> StreamPaths:
         root = root.rstrip("/")
-        return cls(
-            staged=f"{root}/staged",
-            quarantine=f"{root}/quarantine",
-            archive=f"{root}/archive",
-            listings=listings or f"{root}/listings",
-            ledger=f"{root}/applied_runs",
-            base=f"{root}/preimage",
-        )
-
-
-def stage(batch: DataFrame, batch_id: int, path: str) -> None:
-    usable = batch.where((F.col("http_status") == 200) & F.try_parse_json("body").isNotNull())
-    (
-        usable.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .hint("rebalance", "as_of")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of", "batch_id")
-        .parquet(path)
+        places = {f.name: f"{root}/{f.name}" for f in dataclasses.fields(cls)}
+        return cls(**places | ({"listings": listings} if listings else {}))
+
+
+def absorb(spark: SparkSession, batch: DataFrame, batch_id: int, staged: str, quarantine: str) -> DataFrame:
+    """Keep a micro-batch's answered requests and judge its runs again; returns all pages staged so far."""
+    answered = batch.where(F.col("http_status") == 200).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    sinks.replace_partitions(answered, staged, ["batch_id"])
+    pages = spark.read.schema(f"{FEED_PAGES_SCHEMA}, batch_id bigint").parquet(staged)
+    touched = pages.where(F.col("batch_id") == batch_id).select("run_id").distinct()
+    pages = pages.drop("batch_id")
+    sinks.write_assessment(refresh.assess_runs(pages.join(touched, "run_id", "left_semi")), quarantine, batch_id)
+    return pages
+
+
+def latest_runs(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Every run as it was judged last, without its rejected events."""
+    return sinks.latest_of(sinks.read_assessments(spark, quarantine).drop("rejects"), "run_id", "assessment")
+
+
+def refresh_batch(spark: SparkSession, paths: StreamPaths, regions: DataFrame, pages: DataFrame, batch_id: int) -> None:
+    """Bring the listings of every region whose best good run has changed up to date."""
+    content = F.xxhash64("run_id", "pages").alias("content")
+    best = refresh.effective_runs(latest_runs(spark, paths.quarantine), regions)
+    applied = spark.createDataFrame([], APPLIED_SCHEMA)
+    if sinks.exists(spark, paths.applied):
+        applied = spark.read.schema(APPLIED_SCHEMA).parquet(paths.applied).where(F.col("batch_id") < batch_id)
+    old = sinks.latest_of(applied, REGION, "batch_id").select(
+        *REGION, F.col("run_id").alias("old_run"), F.col("content").alias("old_content")
     )
-
-
-def staged(spark: SparkSession, path: str, dates: list) -> DataFrame:
-    rows = spark.read.schema(STAGED_SCHEMA).parquet(path)
-    return rows.where(F.col("as_of").isin(dates)).drop("batch_id")
-
-
-def quarantine_batch(spark: SparkSession, paths: StreamPaths, dates: list) -> None:
-    """Recompute the quarantine of the given run dates from the staged candidates."""
-    _, events = refresh.assess_runs(staged(spark, paths.staged, dates))
-    rejected = events.where(F.array_size("rules") > 0).select(
-        *refresh.EVENT_KEYS,
-        F.when(flatten.is_string(F.col("event"), "$.id"), flatten.text(F.col("event"), "$.id")).alias("event_tid"),
-        "rules",
-        "country",
-        "state",
-        "fetch_id",
-        "as_of",
-    )
-    sinks.write_quarantine(rejected, paths.quarantine)
-
-
-def applied_runs(spark: SparkSession, path: str) -> DataFrame:
-    """The run currently applied to each region."""
-    if not sinks.is_committed(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA).drop("batch_id")
-    rows = spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    best = rows.groupBy("country", "state").agg(
-        F.max_by(F.struct("run_id", "run_ts", "snapshot_ts"), F.struct("run_ts", "run_id")).alias("r")
-    )
-    return best.select("country", "state", "r.run_id", "r.run_ts", "r.snapshot_ts")
-
-
-def refresh_batch(
-    spark: SparkSession, paths: StreamPaths, regions: DataFrame, runs_in_batch: list, dates: list, batch_id: int
-) -> None:
-    """Apply the runs of this micro-batch that beat the run already applied to their region.
-
-    Every write is a replace of the same content on replay: the archive skips
-    snapshots it holds, partitions are rebuilt from the current snapshots (and
-    pre-images), and the ledger row is appended last.
-    """
-    pages = staged(spark, paths.staged, dates).where(F.col("run_id").isin(runs_in_batch))
-    runs, events = refresh.assess_runs(pages)
-    best = refresh.effective_runs(runs, regions)
-    current = applied_runs(spark, paths.ledger)
-    cur = current.select("country", "state", F.struct("run_ts", "run_id").alias("cur"))
-    to_apply = (
-        best.join(cur, ["country", "state"], "left")
-        .where(F.col("cur").isNull() | (F.struct("run_ts", "run_id") > F.col("cur")))
-        .select("country", "state", "run_id", "run_ts", F.unix_seconds("run_ts").alias("snapshot_ts"))
+    changed = (
+        best.select(*REGION, "run_id", content).join(old, REGION, "full_outer")
+        .where(~F.col("content").eqNullSafe(F.col("old_content")))
+        .collect()  # at most one row per requested region
     )
-    changed = to_apply.collect()  # at most one row per requested region
     if not changed:
         return
-    keys = [(r.country, r.state, r.snapshot_ts) for r in changed]
-    flat = refresh.flat_batch(events, to_apply).drop(*refresh.EVENT_KEYS)
-    sinks.append_snapshots(spark, flat, paths.archive, keys)
-
-    # One applied run per region.
-    previous = {(r.country, r.state): r.snapshot_ts for r in current.collect()}
-    latest = dict(previous)
-    latest.update({(r.country, r.state): r.snapshot_ts for r in changed})
-    refreshed = set(latest)
-    old_keys = [(c, s, previous[(c, s)]) for c, s, _ in keys if (c, s) in previous]
-
-    def snapshot_rows(key_list: list) -> DataFrame:
-        return sinks.snapshot_filter(sinks.read_archive(spark, paths.archive), key_list)
-
-    # Distinct venue regions: bounded by the number of regions.
-    touched_rows = snapshot_rows(keys + old_keys).select(*REGION_PARTITION).distinct().collect()
-    touched = {(c, s) for c, s, _ in keys} | {(r.venue_country_code, r.venue_state_code) for r in touched_rows}
-    outside = sorted(p for p in touched if p not in refreshed)
-
-    _capture_preimage(spark, paths, outside)
-    current_rows, _ = flatten.type_listings(
-        snapshot_rows([(c, s, ts) for (c, s), ts in latest.items()]).select(*LISTING_COLUMNS)
+    loaded = best.join(spark.createDataFrame([(r.run_id,) for r in changed], "run_id bigint"), "run_id", "left_semi")
+    flat = refresh.flat_batch(pages, loaded).persist()
+    archive.write_snapshots(flat, paths.archive, "run_id")
+
+    typed, _ = flatten.type_listings(flat)
+    left = [(r.country, r.state) for r in changed if r.run_id is None]
+    restored = sinks.read_listings_table(spark, paths.base).join(
+        spark.createDataFrame(left, ", ".join(f"{c} string" for c in REGION_PARTITION)), REGION_PARTITION, "left_semi"
     )
-    wanted = spark.createDataFrame(sorted(touched, key=str), "venue_country_code string, venue_state_code string")
-    new_rows = current_rows.join(wanted, _null_safe_keys(current_rows, wanted), "left_semi")
-    if outside:
-        outs = spark.createDataFrame(outside, "venue_country_code string, venue_state_code string")
-        new_rows = new_rows.unionByName(sinks.rows_of_regions(sinks.read_listings_table(spark, paths.base), outs))
-    sinks.overwrite_partitions(new_rows, paths.listings)
-    present = {
-        (r.venue_country_code, r.venue_state_code)
-        for r in new_rows.select(*REGION_PARTITION).distinct().collect()  # bounded by the number of regions
-    }
-    sinks.clear_regions(spark, paths.listings, [p for p in touched if p in refreshed and p not in present
-                                                and p[0] and p[1]])
-
-    spark.createDataFrame(
-        [(r.country, r.state, r.run_id, r.run_ts, r.snapshot_ts, batch_id) for r in changed], LEDGER_SCHEMA
-    ).coalesce(1).write.mode("append").parquet(paths.ledger)
-
-
-def _null_safe_keys(left: DataFrame, right: DataFrame):
-    return [left[c].eqNullSafe(right[c]) for c in REGION_PARTITION]
-
-
-def _capture_preimage(spark: SparkSession, paths: StreamPaths, regions: list) -> None:
-    """Save, once, the rows of partitions outside the refreshed regions before touching them."""
-    if not regions:
-        return
-    have = set()
-    if sinks.is_committed(spark, paths.base + "/_captured"):
-        have = {tuple(r) for r in spark.read.schema("venue_country_code string, venue_state_code string")
-                .parquet(paths.base + "/_captured").collect()}
-    missing = [p for p in regions if p not in have]
-    if not missing:
-        return
-    want = spark.createDataFrame(missing, "venue_country_code string, venue_state_code string")
-    rows = sinks.rows_of_regions(sinks.read_listings_table(spark, paths.listings), want)
-    if sinks.is_committed(spark, paths.base):
-        sinks.overwrite_partitions(rows, paths.base)
-    else:
-        sinks.create_listings_table(spark, paths.base, rows)
-    want.coalesce(1).write.mode("append").parquet(paths.base + "/_captured")
+    rows = typed.select(*LISTING_COLUMNS, sinks.part_of_run().alias("part")).unionByName(
+        restored.select(*LISTING_COLUMNS, F.lit(sinks.OWN).alias("part"))
+    )
+    new = {tuple(r) for r in rows.select(*[sinks.code_key(c) for c in REGION_PARTITION], "part").distinct().collect()}
+    own = {(*sinks.region_key(r.country, r.state), sinks.OWN) for r in changed}
+    former = {str(r.old_run) for r in changed if r.old_run is not None}
+    replaced = {p for p in sinks.listing_parts(spark, paths.listings) if p in own or p[2] in former}
+    sinks.write_parts(rows, F.col("part"), paths.listings)
+    sinks.clear_parts(spark, paths.listings, sorted(replaced - new))
+    flat.unpersist()
+
+    now = [(r.country, r.state, r.run_id, r.content, batch_id) for r in changed]
+    sinks.replace_partitions(spark.createDataFrame(now, APPLIED_SCHEMA), paths.applied, ["batch_id"])
 
 
 def start_landed_processing(
@@ -204,20 +116,25 @@ def start_landed_processing(
     regions: DataFrame | None = None,
     available_now: bool = True,
 ):
-    """Start the stream: stage, quarantine and (when ``regions`` is given) refresh per micro-batch."""
+    """Start the stream: stage, assess and (when ``regions`` is given) refresh per micro-batch.
+
+    The listings as they are at the first start are copied, so that regions can get their rows back.
+    """
     wanted = requested_regions(regions) if regions is not None else None
+    if wanted is not None:
+        sinks.create_listings_table(spark, paths.listings)
+        sinks.create_listings_table(spark, paths.base, sinks.read_listings_table(spark, paths.listings))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stage(batch, batch_id, paths.staged)
-        # Runs that received pages in this micro-batch.
-        touched = batch.select("run_id", "as_of").distinct().collect()
-        if not touched:
-            return
-        dates = sorted({r.as_of for r in touched})
-        quarantine_batch(spark, paths, dates)
+        pages = absorb(spark, batch, batch_id, paths.staged, paths.quarantine)
         if wanted is not None:
-            refresh_batch(spark, paths, wanted, [r.run_id for r in touched], dates, batch_id)
+            refresh_batch(spark, paths, wanted, pages, batch_id)
+
+    return start_batches(landed_stream, handle, checkpoint, available_now)
+
 
-    writer = landed_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+def start_batches(stream: DataFrame, handle, checkpoint: str, available_now: bool = True):
+    """Hand every micro-batch to ``handle``: all that is there now, or new arrivals every minute."""
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

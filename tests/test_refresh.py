@@ -11,7 +11,8 @@ import duckdb
 import pytest
 
 from marquee import queries
-from marquee.plans import refresh, sinks
+from marquee.operators import marts
+from marquee.plans import archive, refresh, sinks, summaries
 from marquee.schema import LISTING_COLUMNS, LISTINGS_SCHEMA
 from marquee.sources import tables
 from marquee.streaming import landed, source
@@ -81,16 +82,14 @@ def test_refresh_writes_one_snapshot_per_run_and_marts(spark, d, scratch):
         except refresh.StopRequested:
             pass
     refresh.refresh_regions(spark, regions, pages, paths)
-    arc = sinks.read_archive(spark, paths.archive)
+    arc = archive.read_archive(spark, paths.archive)
     from pyspark.sql import functions as F
 
     per_snapshot = arc.groupBy("country", "state").agg(F.count_distinct("snapshot_ts")).collect()
     assert all(r[2] == 1 for r in per_snapshot)
     listings = sinks.read_listings_table(spark, paths.listings)
     assert rows_of(listings) == expected_listings(d)
-    genre = {r.genre: r.events for r in spark.read.parquet(paths.genre_mart).collect()}
-    from marquee.operators import marts
-
+    genre = {r.genre: r.events for r in summaries.read_mart(spark, paths.marts, marts.GENRE_MART).collect()}
     assert genre == {r.genre: r.events for r in marts.music_events_by_genre(listings).collect()}
 
 
@@ -196,7 +195,7 @@ def test_clear_region_and_failed_load_keep_old_rows(spark, scratch):
         "event_name", F.raise_error(F.lit("load failed"))
     )
     with pytest.raises(Exception):
-        sinks.overwrite_partitions(broken, path)
+        sinks.write_parts(broken, F.lit(sinks.OWN), path)
     assert _ids(spark, path) == [("x", "US", "CA")]
 
 
@@ -261,13 +260,13 @@ def test_refresh_twice_and_empty_region(spark, scratch):
     second = first + [_landed(2, 6, [_event("b"), _event("c"), _event("s", "US", "CA")]), _landed(3, 6, [], "US", "NY")]
     refresh.refresh_regions(spark, regions, spark.createDataFrame(second, FEED_PAGES_SCHEMA), paths)
     assert _ids(spark, paths.listings) == [("b", "CA", "ON"), ("c", "CA", "ON"), ("s", "US", "CA"), ("x", "US", "CA")]
-    snaps = sorted({(r.country, r.state, r.snapshot_ts) for r in sinks.read_archive(spark, paths.archive).collect()})
+    snaps = sorted({(r.country, r.state, r.snapshot_ts) for r in archive.read_archive(spark, paths.archive).collect()})
     # An empty run has no rows, so it leaves no snapshot behind.
     assert [s[:2] for s in snaps] == [("CA", "ON"), ("CA", "ON")]
     # Running the same refresh again changes nothing.
     refresh.refresh_regions(spark, regions, spark.createDataFrame(second, FEED_PAGES_SCHEMA), paths)
     assert _ids(spark, paths.listings) == [("b", "CA", "ON"), ("c", "CA", "ON"), ("s", "US", "CA"), ("x", "US", "CA")]
-    assert sinks.read_archive(spark, paths.archive).select("snapshot_ts").distinct().count() == 2
+    assert archive.read_archive(spark, paths.archive).select("snapshot_ts").distinct().count() == 2
 
 
 def test_strict_refresh_fails_before_writing_and_since_skips_old_runs(spark, scratch):
@@ -280,10 +279,134 @@ def test_strict_refresh_fails_before_writing_and_since_skips_old_runs(spark, scr
     with pytest.raises(ValueError):
         refresh.refresh_regions(spark, bad, pages, paths, strict=True)
     assert _ids(spark, paths.listings) == [("old", "CA", "ON")]
-    assert not sinks.is_committed(spark, paths.archive)
+    assert not sinks.exists(spark, paths.archive)
     good = spark.createDataFrame([("CA", "ON", 9)], "country string, state string, refresh_hour int")
     refresh.refresh_regions(spark, good, pages, paths, since=dt.date(2026, 6, 2))
     assert _ids(spark, paths.listings) == [("old", "CA", "ON")]
     summary = refresh.refresh_regions(spark, bad, pages, paths)
     assert summary["malformed_requests"] == [("CA", "on")]
     assert _ids(spark, paths.listings) == [("a", "CA", "ON")]
+
+
+REGIONS_SCHEMA = "country string, state string, refresh_hour int"
+
+
+def _pages(spark, rows):
+    from marquee.schema import FEED_PAGES_SCHEMA
+
+    return spark.createDataFrame(rows, FEED_PAGES_SCHEMA)
+
+
+def test_refresh_refills_a_deleted_region_and_takes_a_later_attempt(spark, scratch):
+    paths = refresh.RefreshPaths.under(scratch)
+    _table(spark, paths.listings, [_listing("old", "CA", "ON"), _listing("x", "US", "CA")])
+    regions = spark.createDataFrame([("CA", "ON", 9)], REGIONS_SCHEMA)
+    first = _landed(1, 5, [_event("a"), _event("s", "US", "CA")])
+    loaded = [("a", "CA", "ON"), ("s", "US", "CA"), ("x", "US", "CA")]
+    refresh.refresh_regions(spark, regions, _pages(spark, [first]), paths)
+    assert _ids(spark, paths.listings) == loaded
+    sinks.clear_regions(spark, paths.listings, [("CA", "ON")])
+    refresh.refresh_regions(spark, regions, _pages(spark, [first]), paths)
+    assert _ids(spark, paths.listings) == loaded
+    # The same page of the same run, landed again later with other events.
+    later = list(_landed(1, 5, [_event("b")]))
+    later[0], later[7], later[8] = 11, 2, later[8] + dt.timedelta(hours=1)
+    refresh.refresh_regions(spark, regions, _pages(spark, [first, tuple(later)]), paths)
+    assert ("b", "CA", "ON") in _ids(spark, paths.listings) and ("a", "CA", "ON") not in _ids(spark, paths.listings)
+    assert [r.event_tid for r in archive.read_archive(spark, paths.archive).collect()] == ["b"]
+
+
+def test_late_restart_keeps_a_neighbours_newer_rows(spark, scratch):
+    paths = refresh.RefreshPaths.under(scratch)
+    _table(spark, paths.listings, [_listing("old", "US", "CA")])
+    ontario = spark.createDataFrame([("CA", "ON", 9)], REGIONS_SCHEMA)
+    california = spark.createDataFrame([("US", "CA", 9)], REGIONS_SCHEMA)
+    stray = _pages(spark, [_landed(1, 5, [_event("a"), _event("s", "US", "CA")])])
+    with pytest.raises(refresh.StopRequested):
+        refresh.refresh_regions(spark, ontario, stray, paths, stop_after="listings")
+    refresh.refresh_regions(spark, california, _pages(spark, [_landed(2, 6, [_event("new", "US", "CA")], "US", "CA")]), paths)
+    assert _ids(spark, paths.listings) == [("a", "CA", "ON"), ("new", "US", "CA")]
+    refresh.refresh_regions(spark, ontario, stray, paths)
+    assert _ids(spark, paths.listings) == [("a", "CA", "ON"), ("new", "US", "CA"), ("s", "US", "CA")]
+
+
+def test_codes_are_kept_exactly(spark, scratch):
+    path = os.path.join(scratch, "listings")
+    codes = [("", "ON"), (None, "ON"), ("CA", ""), ("CA", None), ("CA", "01"), ("CA", "a/b=c%{d}"), ("null", "null"), ("CA", " ")]
+    _table(spark, path, [_listing(str(i), *c) for i, c in enumerate(codes)])
+    held = {r.event_tid: (r.venue_country_code, r.venue_state_code) for r in sinks.read_listings_table(spark, path).collect()}
+    assert held == {str(i): c for i, c in enumerate(codes)}
+    gone = [("", "ON"), ("CA", ""), ("CA", "a/b=c%{d}"), ("CA", "missing")]
+    sinks.clear_regions(spark, path, gone)
+    left = {(r.venue_country_code, r.venue_state_code) for r in sinks.read_listings_table(spark, path).collect()}
+    assert left == set(codes) - set(gone)
+
+
+def test_two_runs_of_one_second_give_two_snapshots(spark, scratch):
+    from pyspark.sql import functions as F
+
+    pages = _pages(spark, [_landed(1, 5, [_event("a")]), _landed(2, 5, [_event("b")])])
+    for _ in range(2):
+        archive.write_snapshots(refresh.flat_batch(pages, refresh.assess_runs(pages)), f"{scratch}/archive", "run_id")
+    assert sorted(r.event_tid for r in archive.read_archive(spark, f"{scratch}/archive").collect()) == ["a", "b"]
+    assert archive.read_archive(spark, f"{scratch}/archive").where(F.col("country") == "CA").count() == 2
+
+
+def test_updated_marts_equal_rebuilt_ones(spark, d):
+    updated = queries.update_marts_after_refresh(spark, d)
+    rebuilt = marts.top_genre_by_city(queries.refresh_regions(spark, d))
+    assert Counter(map(tuple, updated.collect())) == Counter(map(tuple, rebuilt.select(*updated.columns).collect()))
+
+
+def test_marts_follow_changes_once_and_survive_failures(spark, scratch):
+    from pyspark.sql import functions as F
+
+    def show(tid, genre, city="Town"):
+        return _listing(tid, "CA", "ON") | {"segment": "Music", "genre": genre, "venue_city_name": city}
+
+    def table(*rows):
+        return spark.createDataFrame(list(rows), LISTINGS_SCHEMA)
+
+    def published():
+        city = {r.venue_city_name: (r.genre, r.events) for r in summaries.read_mart(spark, scratch, marts.CITY_MART).collect()}
+        return {r.genre: r.events for r in summaries.read_mart(spark, scratch, marts.GENRE_MART).collect()}, city
+
+    summaries.rebuild(spark, scratch, "one", table(show("a", "Rock"), show("b", "Rock"), show("c", "Pop"), show("e", "Folk", "Port")))
+    removed, added = table(show("a", "Rock"), show("b", "Rock"), show("e", "Folk", "Port")), table(show(None, "Jazz"), show("f", "Pop"))
+    after = {"Pop": 2, "Jazz": 0}, {"Town": ("Pop", 2)}
+    for _ in range(2):
+        assert summaries.update(spark, scratch, "two", "one", removed, added)
+        assert published() == after
+    # A change that does not start from the published state is refused.
+    assert not summaries.update(spark, scratch, "four", "three", removed, added)
+    with pytest.raises(Exception):
+        summaries.rebuild(spark, scratch, "broken", added.withColumn("genre", F.raise_error(F.lit("load failed"))))
+    assert published() == after
+
+
+def test_dry_run_predicts_the_refresh(spark, d, scratch):
+    paths = refresh.RefreshPaths.under(scratch)
+    sinks.create_listings_table(spark, paths.listings, queries._listings(spark, d))
+    before = sinks.read_listings_table(spark, paths.listings).collect()
+    refresh.refresh_regions(spark, queries._regions(spark, d), queries._feed(spark, d), paths)
+    after = sinks.read_listings_table(spark, paths.listings).collect()
+
+    def by_region(rows):
+        found = {}
+        for r in rows:
+            region = found.setdefault((r.venue_country_code, r.venue_state_code), [0, {}])
+            region[0] += 1
+            if r.event_tid is not None:
+                region[1].setdefault(r.event_tid, set()).add(tuple(r))
+        return found
+
+    old, new, want = by_region(before), by_region(after), set()
+    for region in old.keys() | new.keys():
+        (n, a), (m, b) = old.get(region, (0, {})), new.get(region, (0, {}))
+        kept = sum(a[i] == b[i] for i in a.keys() & b.keys())
+        want.add((*region, n, m, len(b.keys() - a.keys()), len(a.keys() - b.keys()), len(a.keys() & b.keys()) - kept, kept, n > 0 == m))
+    assert {tuple(r) for r in queries.refresh_dry_run(spark, d).collect()} == want
+    effective, batch = queries._effective_batch(spark, d)
+    listings = sinks.read_listings_table(spark, paths.listings)
+    again = refresh.refresh_effect(listings, refresh.refreshed_listings(listings, batch, effective))
+    assert again.where("ids_added + ids_removed + ids_changed > 0").count() == 0

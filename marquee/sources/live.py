@@ -4,7 +4,8 @@
 (one row per fetch attempt), so the refresh consumes live and landed pages
 alike. Regions are spread over ``num_partitions`` input partitions; a region's pages are fetched in
 order, ``pause_seconds`` apart, page 0 first; its ``totalPages`` caps the run at
-``max_pages``. A failed attempt is kept as a row and retried up to ``retries``
+``max_pages``. An attempt that failed, or whose body isn't a JSON document (a
+cut-off answer, for instance), is kept as a row and retried up to ``retries``
 times, ``retry_seconds`` apart. The API key is read from an environment
 variable on the executor at fetch time and never lands in a column.
 
@@ -68,6 +69,14 @@ def page_url(base_url: str, api_key: str, country: str, state: str, start: str,
     return f"{base_url}?{query}"
 
 
+def parsed(body: str | None):
+    """The document that a response holds; None if the body is missing or isn't JSON as a whole."""
+    try:
+        return json.loads(body)
+    except (TypeError, ValueError):
+        return None
+
+
 class HttpTransport:
     def __init__(self, base_url: str, api_key_env: str, size: int):
         self.base_url, self.api_key_env, self.size = base_url, api_key_env, size
@@ -121,7 +130,8 @@ class ListingsFeedReader(DataSourceReader):
                 fetched = dt.datetime.now(dt.timezone.utc)
                 yield (_id(run_id, page, attempt, fetched.isoformat()), run_id, country, state, self.as_of, run_ts,
                        page, attempt, fetched, status, body)
-                if status == 200:
+                answer = parsed(body) if status == 200 else None
+                if answer is not None:
                     break
                 if attempt <= self.retries and self.retry_wait > 0:
                     time.sleep(self.retry_wait)
@@ -129,7 +139,7 @@ class ListingsFeedReader(DataSourceReader):
                 return
             if page == 0:
                 try:
-                    total = int(json.loads(body)["page"]["totalPages"])
+                    total = int(answer["page"]["totalPages"])
                 except (ValueError, KeyError, TypeError):
                     return
                 last = max(1, min(self.max_pages, total)) - 1

@@ -63,6 +63,19 @@ def test_gives_up_after_retries():
     assert [(r[6], r[7], r[9]) for r in rows] == [(0, 1, 503), (0, 2, 503), (0, 3, 503), (0, 4, 503)]
 
 
+def test_unreadable_answers_are_fetched_again():
+    """A made-up service whose first two answers for each page are cut short or empty, with status 200."""
+    whole = MadeUpService(pages=2)
+
+    def service(country, state, start, page):
+        status, body = whole(country, state, start, page)
+        return status, {1: body[:-5], 2: None}.get(whole.calls.count(page), body)
+
+    rows = list(_reader()._region(service, "CA", "ON"))
+    assert [(r[6], r[7]) for r in rows] == [(0, 1), (0, 2), (0, 3), (1, 1), (1, 2), (1, 3)]
+    assert [live.parsed(r[10]) is not None for r in rows] == [False, False, True] * 2
+
+
 def test_url_carries_region_and_paging():
     url = live.page_url("https://example.invalid/events", "k&y", "CA", "ON", "2026-06-02T00:00:00Z", 3, 200)
     assert "countryCode=CA" in url and "stateCode=ON" in url and "page=3" in url and "size=200" in url

@@ -397,47 +397,6 @@ where l.segment = 'Music' group by all
 """
 
 
-def merge_history(history: DataFrame, last_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Extend a history table with snapshots archived after it was built.
-
-    ``history`` is the current table (output of :func:`listing_change_history`),
-    ``last_rows`` the archive rows of each affected region's last snapshot
-    already in it, and ``new_rows`` the archive rows of the later snapshots.
-    Only affected regions are recomputed, and only over their last known
-    snapshot plus the new ones: a version open at that snapshot continues (its
-    ``valid_from`` is kept) or is closed at the first new snapshot; versions of
-    other regions and closed versions are kept as they are.
-    """
-    partial = listing_change_history(last_rows.unionByName(new_rows))
-    last = last_rows.select(*REGION, F.col("snapshot_ts").alias("last_ts")).distinct()
-    affected = last.select(*REGION).unionByName(new_rows.select(*REGION)).distinct()
-    opened = history.where("is_current").join(affected, REGION, "left_semi").select(
-        *REGION, "event_tid", F.col("valid_from").alias("open_from")
-    )
-    resumed = (
-        partial.join(last, REGION, "left")
-        .join(opened, [*REGION, "event_tid"], "left")
-        .withColumn(
-            "valid_from",
-            F.when((F.col("valid_from") == F.col("last_ts")) & F.col("open_from").isNotNull(), F.col("open_from"))
-            .otherwise(F.col("valid_from")),
-        )
-        .select(*history.columns)
-    )
-    closed = history.join(affected, REGION, "left_semi").where(~F.col("is_current"))
-    return history.join(affected, REGION, "left_anti").unionByName(closed).unionByName(resumed)
-
-
-def merged_regions(history: DataFrame, last_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The rows :func:`merge_history` gives for the affected regions only.
-
-    These replace the affected regions' partitions of a history table
-    partitioned by (country, state); other partitions are left untouched.
-    """
-    affected = last_rows.select(*REGION).unionByName(new_rows.select(*REGION)).distinct()
-    return merge_history(history.join(affected, REGION, "left_semi"), last_rows, new_rows)
-
-
 _TYPED_TEXT_COLUMNS = """
   event_name, event_tid,
   try_strptime(public_sale_start_date_time, '%Y-%m-%d %H:%M:%S') as public_sale_start_date_time,

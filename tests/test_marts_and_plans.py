@@ -111,9 +111,10 @@ def test_region_filter_reaches_partition_pruning(spark, scratch):
 
     path = f"{scratch}/listings"
     sinks.create_listings_table(spark, path, queries._listings(spark, data_dir("sf0.01")))
-    df = explore.explore_events(sinks.read_listings_table(spark, path), country="VR", state="MG")
-    plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(venue_country_code" in plan and "(venue_state_code" in plan
+    with conf(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = _plan(explore.explore_events(sinks.read_listings_table(spark, path), country="VR", state="MG"))
+    filters = plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "country_key" in filters and "= VR" in filters and "state_key" in filters and "= MG" in filters
 
 
 def test_top_k_uses_window_group_limit(spark):

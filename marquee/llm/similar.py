@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
-from marquee.llm.sketch import cells_for, held_ids, may_repeat, repeated_cells
+from marquee.llm.sketch import cells_for, held_ids, level_of, levels_of, may_repeat, repeated_cells
 from marquee.llm.text import BLOCK_TEXTS_BITS, blocks, mixed
 from marquee.session import cut_lineage
 
@@ -65,9 +65,8 @@ def _once(units: Units, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return ids, found.take(pa.array(first))
 
 
-def _links(pairs: DataFrame, docs: DataFrame, units: Units, elements: Callable[[pa.Array], Sets], percent: int) -> DataFrame:
-    """Those (a, b) of ``pairs`` whose texts are similar enough, compared exactly."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _texts_of(ids: DataFrame, docs: DataFrame, units: Units) -> DataFrame:
+    """Rows (id, text) for the units named in the column ``id``."""
     bitmap = docs.sparkSession.sparkContext.broadcast(held_ids(ids, 1 << 24))
 
     def pick(batches):
@@ -78,9 +77,13 @@ def _links(pairs: DataFrame, docs: DataFrame, units: Units, elements: Callable[[
                 yield pa.RecordBatch.from_arrays([pa.array(found).filter(held), texts.filter(held)], ["id", "text"])
 
     picked = docs.select("text").mapInArrow(pick, "id bigint, text string")
-    needed = cut_lineage(picked.join(ids, "id", "left_semi").dropDuplicates(["id"]))
-    sides = pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(
-        needed.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"
+    return cut_lineage(picked.join(ids, "id", "left_semi").dropDuplicates(["id"]))
+
+
+def _links(pairs: DataFrame, texts: DataFrame, elements: Callable[[pa.Array], Sets], percent: int) -> DataFrame:
+    """Those (a, b) of ``pairs`` whose texts are similar enough, compared exactly."""
+    sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(
+        texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"
     )
 
     def compare(batches):
@@ -90,7 +93,79 @@ def _links(pairs: DataFrame, docs: DataFrame, units: Units, elements: Callable[[
                 near = pa.array(jaccard_at_least(*sets, percent))
                 yield pa.RecordBatch.from_arrays([batch[c][part].filter(near) for c in "ab"], ["a", "b"])
 
-    return sides.select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint")
+    return cut_lineage(sides.select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint"))
+
+
+def rarest(sets: Sets, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rarest elements of each distinct set, of which similar sets share one: their set, place and value.
+
+    Sets that agree to ``percent`` lack fewer than that share of each other's
+    elements, so they can't differ in all of these. Elements are ordered by
+    their frequency's level, then by value.
+    """
+    owner, size = sets.owner(), np.diff(sets.first)
+    order = np.lexsort((level_of(levels, mixed(sets.values)), owner))
+    place = np.arange(len(owner)) - sets.first[owner]
+    chosen = place <= (size - (size * percent + 99) // 100)[owner]
+    return owner[chosen], place[chosen], sets.values[order][chosen]
+
+
+def _refined(texts: DataFrame, groups: DataFrame, elements: Callable[[pa.Array], Sets], percent: int) -> DataFrame:
+    """Rows (node, component) of ``groups``, with all further links among the units (id, text) added.
+
+    Large groups of nearly similar units share most of their keys. They are
+    told apart by their rarest elements: a unit with many changes of its own
+    has only those among them, and meets nobody. Units that share one are first
+    compared with the most typical of them; pairs are formed only where that
+    leaves them in different components.
+    """
+    counted = levels_of(texts, lambda t: mixed(distinct(elements(t)).values), cells_for(texts, 1 << 24))
+    levels = texts.sparkSession.sparkContext.broadcast(counted)
+
+    def find(batches):
+        for batch in batches:
+            for part in blocks(batch["text"]):
+                sets = distinct(elements(batch["text"][part]))
+                size = np.diff(sets.first)
+                owner, place, values = rarest(sets, levels.value, percent)
+                total = np.bincount(owner, level_of(levels.value, mixed(values)), len(size))
+                common = total / np.maximum(np.bincount(owner, minlength=len(size)), 1)
+                columns = values.view(np.int64), size[owner], place, common[owner]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"][part].take(pa.array(owner)), *map(pa.array, columns)], ["id", "element", "size", "place", "common"]
+                )
+
+    rare = texts.mapInArrow(find, "id bigint, element bigint, size bigint, place bigint, common double")
+    typical = F.max(F.struct("common", "id", "size", "place")).alias("centre")
+    met = rare.groupBy("element").agg(typical, F.min("id").alias("m"), F.max("id").alias("n")).where("m < n")
+    rare = cut_lineage(rare.join(met.select("element", "centre"), "element"))
+
+    def may_agree(size, place, other_size, other_place):
+        """Whether enough elements are left from the shared one on."""
+        return (100 + percent) * F.least(size - place, other_size - other_place) >= percent * (size + other_size)
+
+    def placed(found: DataFrame) -> DataFrame:
+        names = found.withColumnRenamed("node", "id")
+        return rare.join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    near = may_agree(F.col("size"), F.col("place"), F.col("centre.size"), F.col("centre.place"))
+    stars = rare.where((F.col("id") != F.col("centre.id")) & near).select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = components(known.unionByName(_links(stars.distinct(), texts, elements, percent)))
+    left = placed(groups).select("element", "id", "size", "place", "component")
+    mixed_up = left.groupBy("element").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m < n")
+    left = cut_lineage(left.join(mixed_up.select("element"), "element"))
+    x, y = left.alias("x"), left.alias("y")
+    crossing = (
+        (F.col("x.element") == F.col("y.element"))
+        & (F.col("x.component") < F.col("y.component"))
+        & may_agree(*(F.col(c) for c in ("x.size", "x.place", "y.size", "y.place")))
+    )
+    pairs = cut_lineage(x.join(y, crossing).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    more = _links(pairs, texts, elements, percent)
+    if more.isEmpty():
+        return groups
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def similar_groups(
@@ -107,10 +182,9 @@ def similar_groups(
     ``keys`` gives each set of elements the keys of which similar sets share
     one. Keys that a sketch shows to be unique are left out, and so are pairs
     of too different sizes. First each unit is compared with the smallest id of
-    every key it has. Then, for keys whose units are still in different
-    components, the units of different components are compared with each other,
-    so no component is split; pairs within one component add nothing and are
-    never formed.
+    every key it has. Units whose keys still hold different components are then
+    compared by their rarest elements, so no component is split; pairs within
+    one component add nothing and are never formed.
     """
 
     def sign(batches):
@@ -150,21 +224,11 @@ def similar_groups(
     shared = cut_lineage(keyed.join(centres.select("key", "centre"), "key").distinct())
     apart = shared.where((F.col("id") != F.col("centre.id")) & alike("size", "centre.size"))
     tried = cut_lineage(apart.select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = cut_lineage(_links(tried, docs, units, elements, percent))
-    groups = components(links)
-    placed = shared.join(groups, shared.id == groups.node, "left").select(
-        "key", "id", "size", F.coalesce("component", "id").alias("component")
-    )
+    ends = tried.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    groups = components(_links(tried, _texts_of(ends, docs, units), elements, percent))
+    placed = shared.join(groups, shared.id == groups.node, "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m < n")
-    still = cut_lineage(placed.join(open_keys.select("key"), "key"))
-    other = still.select("key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("size").alias("other_size"))
-    crossing = (F.col("component") < F.col("other")) & alike("size", "other_size")
-    rest = still.withColumnRenamed("id", "a").join(other, "key").where(crossing).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    )
-    rest = cut_lineage(rest.distinct().join(tried, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        more = cut_lineage(_links(rest, docs, units, elements, percent))
-        if not more.isEmpty():
-            groups = components(links.unionByName(more))
+    still = cut_lineage(placed.join(open_keys.select("key"), "key").select("id").distinct())
+    if not still.isEmpty():
+        groups = _refined(_texts_of(still, docs, units), groups, elements, percent)
     return groups.withColumnRenamed("node", "id")

@@ -3,7 +3,7 @@
 A sketch has two rows of cells and counts every key in one cell of each. Counts
 are never too low, so a key whose cells don't both count more than one occurs
 once. Blocks of input send their cells as sorted lists, which are added up range
-by range; only a bitmap of bounded size comes together at the end.
+by range; only bits or bytes of bounded number come together at the end.
 """
 
 from __future__ import annotations
@@ -57,7 +57,25 @@ def repeated_cells(
     texts: DataFrame, keys: Callable[[pa.Array], np.ndarray], cells: int, least: int = 2
 ) -> np.ndarray:
     """Merged sketch of the keys of the column ``text``, as a bitmap: whether a cell counts ``least`` or more."""
+    return _merged(texts, keys, cells, lambda counts: np.packbits(counts >= least))
+
+
+def levels_of(texts: DataFrame, keys: Callable[[pa.Array], np.ndarray], cells: int) -> np.ndarray:
+    """Merged sketch of the keys of the column ``text``, one byte a cell: the logarithm of its count, in eighths."""
+    return _merged(texts, keys, cells, lambda counts: (8 * np.log2(np.maximum(counts, 1))).astype(np.uint8))
+
+
+def level_of(levels: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Level of each key: the lower one of its two cells."""
+    return levels[sketch_cells(keys, len(levels) // 2)].min(axis=0)
+
+
+def _merged(
+    texts: DataFrame, keys: Callable[[pa.Array], np.ndarray], cells: int, finish: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Counts of all cells, added up range by range and turned into bytes by ``finish``."""
     width = max(2 * cells // RANGES, 8)
+    size = len(finish(np.zeros(width, np.int64)))
 
     def count(batches):
         for batch in batches:
@@ -80,15 +98,15 @@ def repeated_cells(
             for r, data in zip(batch["range"].to_pylist(), batch["cells"]):
                 parts[r].append(unpack(data.as_buffer(), np.uint32))
         for r, found in parts.items():
-            bits = np.packbits(np.bincount(np.concatenate(found), minlength=width) >= least)
-            yield pa.RecordBatch.from_arrays([pa.array([r], pa.int32()), pa.array([bits.tobytes()])], ["range", "cells"])
+            counts = finish(np.bincount(np.concatenate(found), minlength=width))
+            yield pa.RecordBatch.from_arrays([pa.array([r], pa.int32()), pa.array([counts.tobytes()])], ["range", "cells"])
 
     schema = "range int, cells binary"
     merged = texts.select("text").mapInArrow(count, schema).repartition("range").mapInArrow(merge, schema)
-    bitmap = np.zeros(2 * cells // 8, np.uint8)
+    whole = np.zeros(2 * cells // width * size, np.uint8)
     for row in merged.toLocalIterator():
-        bitmap[row.range * width // 8 : (row.range + 1) * width // 8] = np.frombuffer(row.cells, np.uint8)
-    return bitmap
+        whole[row.range * size : (row.range + 1) * size] = np.frombuffer(row.cells, np.uint8)
+    return whole
 
 
 def held_ids(ids: DataFrame, cells: int) -> np.ndarray:

@@ -45,5 +45,20 @@ def test_matches_all_pairs(spark):
         assert got == plain(rows, 3, percent)
 
 
+def test_large_group_of_near_copies(spark):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for doc_id in range(250):
+        copy = list(base)
+        for at in rng.sample(range(60), rng.choice([1, 1, 2, 3, 5, 8])):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        base = copy if doc_id % 50 == 49 else base
+        rows.append((doc_id, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent in (90, 80):
+        assert sorted(map(tuple, join_similar(docs, percent=percent).collect())) == plain(rows, 3, percent)
+
+
 def test_empty_table(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -119,25 +119,30 @@ def learn(
     lang: str = "lang",
     sample_rows: int = 100,
     sample_chars: int = 1 << 15,
-    languages: int = 200,
+    total_chars: int = 1 << 19,
 ) -> Parser:
     """Build the parser from a bounded sample: about ``sample_rows`` texts a language, chosen by a hash of ``key``.
 
-    Their first ``sample_chars`` characters, laid end to end, are the
-    language's sample. Rows without text or language are not used; of more than
-    ``languages`` languages the most frequent are learnt.
+    Every chosen text gives an equally long stretch from its middle, so that
+    no long text fills the sample. A language's stretches have about
+    ``sample_chars`` characters in all, or fewer where many languages share
+    ``total_chars``. Every language is learnt. Rows without text or language
+    are not used.
     """
     known = labelled.select(
         (F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)).alias("h"), F.col(text).alias("t"), F.col(lang).alias("l")
     ).where("t is not null and l is not null")
-    counts = known.groupBy("l").count().orderBy(F.desc("count"), "l").limit(languages).collect()
-    if not counts:
+    counts = known.groupBy("l").agg(F.count("*").alias("n"))
+    languages = counts.count()
+    if not languages:
         return build_parser({})
-    share = F.coalesce(*(F.when(F.col("l") == r.l, F.lit(sample_rows / r["count"])) for r in counts))
-    chosen = known.where(F.col("h") < share).select("l", "h", F.left("t", F.lit(sample_chars)).alias("t"))
+    most = min(sample_chars, max(total_chars // languages, 1))
+    stretch = F.ceil(most / F.least("n", F.lit(sample_rows))).cast("int")
+    start = F.greatest(F.floor((F.char_length("t") - stretch) / 2), F.lit(0)).cast("int") + 1
+    chosen = known.join(counts, "l").where(F.col("h") * F.col("n") < sample_rows).select("l", "h", F.substr("t", start, stretch).alias("t"))
     samples: dict[str, str] = {}
-    for row in chosen.orderBy("h", "l", "t").limit(2 * sample_rows * len(counts)).toLocalIterator():
-        samples[row.l] = (samples.get(row.l, "") + " " + row.t)[: sample_chars + 1]
+    for row in chosen.orderBy("h", "l", "t").toLocalIterator():
+        samples[row.l] = (samples.get(row.l, "") + " " + row.t)[: 2 * most]
     return build_parser(samples)
 
 

@@ -65,3 +65,15 @@ def test_nothing_learnt(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     parser = learn(docs, F.col("doc_id"))
     assert identify(docs, F.col("doc_id"), F.col("text"), parser).first().lang_pred == "und"
+
+
+def test_every_language_is_learnt_from_many_texts(spark):
+    # 230 made-up languages of one word each; one text of the first is very long and says something else.
+    words = [f"{a}{b}{c}" for a in "bdfgklmnprs" for b in "aeiou" for c in "xyzwv"][:230]
+    rows = [(7 * i + k, " ".join([w] * 40), f"l{i:03}") for i, w in enumerate(words) for k in range(3)]
+    rows.append((5000, "other " * 50_000, "l000"))
+    parser = learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id"))
+    assert len(parser.languages) == 230
+    asked = spark.createDataFrame([(i, " ".join([words[i]] * 9)) for i in (0, 1, 201, 229)], "doc_id long, text string")
+    got = {r.key: r.lang_pred for r in identify(asked, F.col("doc_id"), F.col("text"), parser).collect()}
+    assert got == {i: f"l{i:03}" for i in (0, 1, 201, 229)}

@@ -27,5 +27,15 @@ def test_recall_and_precision(spark):
         assert (got[r[0]].n_links, got[r[0]].component_id, got[r[0]].kept) == (0, r[0], True)
 
 
+def test_rare_lengths_link_too(spark):
+    rng = np.random.default_rng(4)
+    usual = [(i, v.tolist(), 1) for i, v in enumerate(rng.normal(size=(50, 16)))]
+    short = rng.normal(size=5)
+    rare = [(100, short.tolist(), 1), (101, short.tolist(), 1), (102, (2 * short).tolist(), 1), (103, [*short.tolist(), 0.0], 1), (104, [3.0], 1)]
+    got = {r.vec_id: r for r in dedup_vectors(spark.createDataFrame(usual + rare, "vec_id long, embedding array<double>, label int")).collect()}
+    assert [(got[i].n_links, got[i].component_id) for i in range(100, 105)] == [(2, 100)] * 3 + [(0, 103), (0, 104)]
+    assert all(got[i].n_links == 0 for i in range(50))
+
+
 def test_empty_table(spark):
     assert dedup_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0

@@ -70,7 +70,7 @@ def line_ids(lines: pa.Array) -> np.ndarray:
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """Documents without lines that an earlier one resembles; all columns stay, with ``n_removed_lines`` added.
+    """Documents without lines that an earlier one resembles; all columns stay, with ``n_removed_lines`` added or replaced.
 
     Of each group of lines linked by a Jaccard similarity of at least
     ``percent`` / 100, the first by document id and place stays. Lines without
@@ -78,6 +78,7 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per
     without an id come last. Rows that repeat both id and text are treated
     alike, so the first of their lines stay in each of them.
     """
+    docs = docs.drop("n_removed_lines")
     order, version = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(2**63 - 1)), F.xxhash64(text)
     rows = docs.where(F.col(text).isNotNull()).select(order.alias("ord"), version.alias("version"), F.col(text).alias("text"))
 

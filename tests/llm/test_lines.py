@@ -55,4 +55,5 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted((r.text or "-", r.n_removed_lines) for r in got) == [
         ("-", 0), ("one line here", 0), ("one line here", 0), ("other words stand", 1),
     ]
-    assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    empty = dedup_lines(spark.createDataFrame([], "n_removed_lines string, doc_id long, text string"))
+    assert empty.columns == ["doc_id", "text", "n_removed_lines"] and empty.count() == 0

@@ -52,7 +52,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with their SentencePiece ids, and whether decoding them gives the text back."""
+    """Documents with their SentencePiece ids, and whether decoding them gives the text back.
+
+    Columns named ``ids`` or ``restored`` are replaced.
+    """
+    docs = docs.drop("ids", "restored")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_texts(docs, F.struct(*docs.columns), F.col("text"), model).select("key.*", "ids", "restored")
 

@@ -6,7 +6,8 @@ text, merged cell by cell. Their estimates are never too low, so windows whose
 estimate is one occur once and can be left out. A second pass groups the others
 exactly by a 64-bit fingerprint. Within a block, only the smallest document
 that has a window asks on about it, so a passage in very many documents sends
-one row for each block, not one for each document.
+one row for each block, not one for each document. Answers travel packed, in one
+row for each range of documents, and come together as one row for each document.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.sketch import BLOCK_BYTES, RANGES, by_range, cells_for, may_repeat, pack, repeated_cells, unpack
-from marquee.llm.text import blocks, byte_table, covered, hash_words, split_words, window_hashes
+from marquee.llm.text import MIX, blocks, byte_table, covered, hash_words, mixed, split_words, window_hashes
 
 WORDS = byte_table(lower=False, alphanumeric=False)
+DOCS_IN_BATCH = 1024
 
 
 def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -86,16 +88,34 @@ def repeats(docs: DataFrame, window: int, cells: int) -> DataFrame:
             if known:
                 later = order > smallest(prints, order)
                 order, version, starts = order[later], version[later], starts[later]
-            by_doc = np.lexsort((version, order))
-            order, version, starts = order[by_doc], version[by_doc], starts[by_doc]
-            new = np.ones(len(order), bool)
-            new[1:] = (order[1:] != order[:-1]) | (version[1:] != version[:-1])
-            first = np.flatnonzero(new)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(starts.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(order[first]), pa.array(version[first]), lists], ["ord", "version", "starts"])
+            for r, part in by_range((mixed(order.view(np.uint64) * MIX + version.view(np.uint64)) % np.uint64(RANGES)).astype(np.int64)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r], pa.int32()), *(pa.array([pack(x[part])]) for x in (order, version, starts))],
+                    ["range", "ord", "version", "starts"],
+                )
 
-    asked = docs.mapInArrow(ask, "range int, ord binary, version binary, starts binary, prints binary")
-    return asked.repartition("range").mapInArrow(answer, "ord bigint, version bigint, starts array<int>")
+    def gather(batches):
+        found = [[np.zeros(0, np.int64)] for _ in range(3)]
+        for batch in batches:
+            for parts, column in zip(found, ("ord", "version", "starts")):
+                parts += [unpack(x.as_buffer(), np.int64) for x in batch[column]]
+        order, version, starts = map(np.concatenate, found)
+        sorted_rows = np.lexsort((starts, version, order))
+        order, version, starts = order[sorted_rows], version[sorted_rows], starts[sorted_rows]
+        new = np.ones(len(order), bool)
+        new[1:] = (order[1:] != order[:-1]) | (version[1:] != version[:-1])
+        again = ~new
+        again[1:] &= starts[1:] == starts[:-1]
+        order, version, starts, new = (x[~again] for x in (order, version, starts, new))
+        first = np.append(np.flatnonzero(new), len(order))
+        for at in range(0, len(first) - 1, DOCS_IN_BATCH):
+            cuts = first[at : at + DOCS_IN_BATCH + 1]
+            lists = pa.ListArray.from_arrays(pa.array(cuts - cuts[0], pa.int32()), pa.array(starts[cuts[0] : cuts[-1]], pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(order[cuts[:-1]]), pa.array(version[cuts[:-1]]), lists], ["ord", "version", "starts"])
+
+    packed = "range int, ord binary, version binary, starts binary"
+    asked = docs.mapInArrow(ask, f"{packed}, prints binary").repartition("range")
+    return asked.mapInArrow(answer, packed).repartition("range").mapInArrow(gather, "ord bigint, version bigint, starts array<int>")
 
 
 def smallest(prints: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -124,7 +144,7 @@ def remove_repeats(
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
     last = F.lit(2**63 - 1)
     rows = rows.select("*", F.coalesce("doc_id", last).alias("ord"), F.xxhash64("text").alias("version"))
-    found = repeats(rows, window, cells_for(rows, max_cells)).groupBy("ord", "version").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    found = repeats(rows, window, cells_for(rows, max_cells))
     joined = rows.join(found, ["ord", "version"], "left").select("doc_id", "text", "starts")
 
     def keep(batches):

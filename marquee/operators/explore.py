@@ -55,6 +55,32 @@ def explore_events(listings: DataFrame, **filters) -> DataFrame:
     )
 
 
+#: What the explorer filters by and what it groups by.
+CELL_COLUMNS = [
+    "venue_country_code", "venue_state_code", "event_start_local_date", "segment", "genre", "venue_city_name"
+]
+EXPLORER_MART = "explorer_events"
+
+
+def explorer_cells(listings: DataFrame) -> DataFrame:
+    """Events per region, day, class and city: all that the explorer's summary needs, whatever its filters.
+
+    Sorted by region and day, so that a filtered read skips most of a written table.
+    """
+    return listings.groupBy(*CELL_COLUMNS).agg(F.count("event_tid").alias("events")).orderBy(*CELL_COLUMNS[:3])
+
+
+def explore_cells(cells: DataFrame, **filters) -> DataFrame:
+    """The rows of :func:`explore_events` with the same filters, from :func:`explorer_cells` alone."""
+    return explore_filter(cells, **filters).groupBy("segment", "genre", "venue_city_name").agg(F.sum("events").alias("events"))
+
+
+EXPLORER_CELLS_SQL = """
+select venue_country_code, venue_state_code, event_start_local_date, segment, genre, venue_city_name,
+  count(event_tid) as events from listings group by all
+"""
+
+
 EXPLORE_EVENTS_SQL = """
 select segment, genre, venue_city_name, count(event_tid) as events from listings group by all
 """

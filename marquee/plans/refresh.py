@@ -22,8 +22,9 @@ of jobs says which have ended. A job that stopped is taken up again if no other
 started since; otherwise the refresh starts anew, also when the same runs were
 loaded before, so it restores a region whose rows went missing meanwhile.
 
-Each job keeps the rows it removed and those it added, from which the marts can
-be updated without reading the whole table.
+Each job keeps its runs, the rows it removed and those it added. From these the
+marts can be updated without reading the whole table, and a region's part of the
+refresh can be taken back (see :mod:`marquee.plans.undo`).
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from __future__ import annotations
 import dataclasses
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.variant import array_at, is_string, json_document, text
@@ -106,8 +107,8 @@ def effective_runs(runs: DataFrame, regions: DataFrame) -> DataFrame:
     return sinks.latest_of(good, ["country", "state"], F.struct("run_ts", "run_id"))
 
 
-def flat_batch(feed_pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Flat rows (dates as text) of the given assessed runs, with EVENT_KEYS and the snapshot keys.
+def batch_events(feed_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Raw events (VARIANT) of the given assessed runs, with EVENT_KEYS and the snapshot keys.
 
     Only the responses that the runs consist of are read; copies of a response count once.
     """
@@ -117,7 +118,12 @@ def flat_batch(feed_pages: DataFrame, runs: DataFrame) -> DataFrame:
     bodies = feed_pages.select("fetch_id", "body").join(chosen, "fetch_id").dropDuplicates(["fetch_id"])
     keys = ["run_id", "page_number", "country", "state", "snapshot_ts"]
     docs = bodies.select(*keys, json_document(feed_pages.sparkSession, "body").alias("doc"))
-    events = docs.select(*keys, F.posexplode(array_at(F.col("doc"), "$._embedded.events")).alias("pos", "event"))
+    return docs.select(*keys, F.posexplode(array_at(F.col("doc"), "$._embedded.events")).alias("pos", "event"))
+
+
+def flat_batch(feed_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Flat rows (dates as text) of the given assessed runs, with EVENT_KEYS and the snapshot keys."""
+    events = batch_events(feed_pages, runs)
     return events.select(*EVENT_KEYS, "country", "state", "snapshot_ts", *flatten.flat_columns(F.col("event")))
 
 
@@ -234,6 +240,7 @@ def refresh_regions(
     stage = f"{paths.work}/{job}"
 
     if not sinks.is_committed(spark, f"{stage}/batch"):
+        sinks.overwrite_table(effective.select("country", "state", "run_id"), f"{stage}/runs")
         sinks.overwrite_table(flat_batch(pages, effective), f"{stage}/batch")
     flat = spark.read.parquet(f"{stage}/batch")
     typed, type_rejects = flatten.type_listings(flat)
@@ -255,6 +262,12 @@ def refresh_regions(
     return {"job": job, "regions": len(eff_rows), "malformed_requests": bad}
 
 
+def part_within(regions: set[tuple[str, str]], run: str | None = None) -> Column:
+    """Part of each batch row when the ``regions`` (as partition values) are replaced: their own, or that of ``run``."""
+    within = F.concat_ws("/", *[sinks.code_key(c) for c in REGION_PARTITION]).isin(["/".join(r) for r in regions])
+    return F.when(within, F.lit(sinks.OWN)).otherwise(F.col(run).cast("string") if run else F.lit("batch"))
+
+
 def replace_regions(
     spark: SparkSession,
     batch: DataFrame,
@@ -272,9 +285,7 @@ def replace_regions(
     repeated call keeps those of the first.
     """
     regions = {sinks.region_key(*r) for r in refreshed}
-    keys = [sinks.code_key(c) for c in REGION_PARTITION]
-    within = F.concat_ws("/", *keys).isin(["/".join(r) for r in regions])
-    part = F.when(within, F.lit(sinks.OWN)).otherwise(F.col(run).cast("string") if run else F.lit("batch"))
+    keys, part = [sinks.code_key(c) for c in REGION_PARTITION], part_within(regions, run)
     new = {tuple(r) for r in batch.select(*keys, part).distinct().collect()}  # as many as regions, and runs with rows elsewhere
     old = {held for held in sinks.listing_parts(spark, listings_path) if held[:2] in regions or held in new}
     if removed_path and not sinks.is_committed(spark, removed_path):

@@ -10,6 +10,8 @@ holds; publishing it again changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import marts
@@ -36,6 +38,10 @@ def _publish(spark: SparkSession, root: str, state: str, counts: DataFrame) -> N
     written = spark.read.schema(counts.schema).parquet(f"{root}/{state}/counts")
     for name, mart in marts.marts_of_counts(written).items():
         overwrite_table(mart.coalesce(1), f"{root}/{state}/{name}")
+    _announce(spark, root, state)
+
+
+def _announce(spark: SparkSession, root: str, state: str) -> None:
     number = published(spark, root)[0] + 1
     spark.createDataFrame([(number, state)], STATES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/states")
 
@@ -60,3 +66,10 @@ def update(spark: SparkSession, root: str, state: str, before: str | None, remov
     counts = spark.read.parquet(f"{root}/{before}/counts")
     _publish(spark, root, state, marts.changed_counts(counts, removed, added))
     return True
+
+
+def replace_mart(spark: SparkSession, root: str, name: str, mart: DataFrame) -> None:
+    """Publish a single mart under a root of its own; the one before stays readable until the new one is whole."""
+    state = uuid.uuid4().hex
+    overwrite_table(mart, f"{root}/{state}/{name}")
+    _announce(spark, root, state)

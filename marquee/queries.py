@@ -23,12 +23,13 @@ from marquee.operators import (
     flatten,
     history,
     marts,
+    performers,
     quality,
     reports,
     selection,
     venues,
 )
-from marquee.plans import archive, history_table, refresh, sinks, sketches, summaries
+from marquee.plans import archive, coverage, history_table, refresh, sinks, sketches, summaries, undo
 from marquee.session import cut_lineage, fresh_dir
 from marquee.sources import feed, tables
 from marquee.streaming import changes, landed, monitor, source
@@ -211,6 +212,13 @@ def explore_events(spark: SparkSession, d: str, **filters) -> DataFrame:
     return explore.explore_events(_listings(spark, d), **filters)
 
 
+def explorer_mart(spark: SparkSession, d: str) -> DataFrame:
+    """Table of events per region, day, class and city, from which the explorer's summary is answered."""
+    root = fresh_dir(spark, "explorer_mart")
+    summaries.replace_mart(spark, root, explore.EXPLORER_MART, explore.explorer_cells(_listings(spark, d)))
+    return summaries.read_mart(spark, root, explore.EXPLORER_MART)
+
+
 def explore_listing_rows(spark: SparkSession, d: str, **filters) -> DataFrame:
     """Event explorer table: the listing rows, soonest first; filters are country, state, date_from, date_to."""
     return explore.explore_listing_rows(_listings(spark, d), **filters)
@@ -451,6 +459,31 @@ def refresh_dry_run(spark: SparkSession, d: str) -> DataFrame:
     return refresh.refresh_effect(listings, refresh.refreshed_listings(listings, batch, effective))
 
 
+def undo_refresh(spark: SparkSession, d: str, country: str = "VR", state: str = "MG") -> DataFrame:
+    """A refresh of all requested regions with one region's part taken back (default VR/MG); returns the listings table."""
+    paths = _workspace(spark, d, "undo_refresh")
+    refresh.refresh_regions(spark, _regions(spark, d), _feed(spark, d), paths)
+    undo.undo_region(spark, paths, country, state)
+    return sinks.read_listings_table(spark, paths.listings)
+
+
+def coverage_horizon(spark: SparkSession, d: str) -> DataFrame:
+    """Per requested region, up to which start time its listings are complete after a refresh."""
+    pages, regions = _feed(spark, d), _regions(spark, d)
+    return coverage.coverage_horizon(pages, regions, *_effective_batch(spark, d))
+
+
+def region_refresh_sla(spark: SparkSession, d: str, grace_minutes: int = 60) -> DataFrame:
+    """Per scheduled region and day, whether a good run had landed within an hour of the scheduled hour."""
+    return coverage.region_refresh_sla(_feed(spark, d), _regions(spark, d), grace_minutes)
+
+
+def performer_dates(spark: SparkSession, d: str) -> DataFrame:
+    """Each performer's coming shows across all requested regions, with the number and the next of their dates."""
+    events = refresh.batch_events(_feed(spark, d), _effective_batch(spark, d)[0])
+    return performers.performer_dates(events)
+
+
 def refetch_incomplete_runs(spark: SparkSession, d: str) -> DataFrame:
     """The page requests to send again so that every incomplete run becomes complete, and why each page is missing."""
     return feed.refetch_incomplete_runs(_feed(spark, d))

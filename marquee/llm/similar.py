@@ -110,8 +110,8 @@ def rarest(sets: Sets, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np
     return owner[chosen], place[chosen], sets.values[order][chosen]
 
 
-def _refined(texts: DataFrame, groups: DataFrame, elements: Callable[[pa.Array], Sets], percent: int) -> DataFrame:
-    """Rows (node, component) of ``groups``, with all further links among the units (id, text) added.
+def _refined(texts: DataFrame, known: DataFrame, elements: Callable[[pa.Array], Sets], percent: int) -> DataFrame:
+    """Rows (node, component) for the ``known`` links (a, b) and all further ones among the units (id, text).
 
     Large groups of nearly similar units share most of their keys. They are
     told apart by their rarest elements: a unit with many changes of its own
@@ -150,7 +150,6 @@ def _refined(texts: DataFrame, groups: DataFrame, elements: Callable[[pa.Array],
 
     near = may_agree(F.col("size"), F.col("place"), F.col("centre.size"), F.col("centre.place"))
     stars = rare.where((F.col("id") != F.col("centre.id")) & near).select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
-    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     groups = components(known.unionByName(_links(stars.distinct(), texts, elements, percent)))
     left = placed(groups).select("element", "id", "size", "place", "component")
     mixed_up = left.groupBy("element").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m < n")
@@ -165,7 +164,15 @@ def _refined(texts: DataFrame, groups: DataFrame, elements: Callable[[pa.Array],
     more = _links(pairs, texts, elements, percent)
     if more.isEmpty():
         return groups
-    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    return components(_as_links(groups).unionByName(more))
+
+
+def _as_links(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+#: Units of a key are compared pair by pair up to this number.
+FEW = 16
 
 
 def similar_groups(
@@ -182,8 +189,9 @@ def similar_groups(
     ``keys`` gives each set of elements the keys of which similar sets share
     one. Keys that a sketch shows to be unique are left out, and so are pairs
     of too different sizes. First each unit is compared with the smallest id of
-    every key it has. Units whose keys still hold different components are then
-    compared by their rarest elements, so no component is split; pairs within
+    every key it has, which settles keys of two units. Where a key still holds
+    different components, its units are compared with each other if they are
+    few, else by their rarest elements, so no component is split; pairs within
     one component add nothing and are never formed.
     """
 
@@ -218,17 +226,24 @@ def similar_groups(
     def alike(a: str, b: str):
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    keyed = signed.mapInArrow(keep, "key bigint, id bigint, size bigint")
-    least = F.min(F.struct("id", "size")).alias("centre")
-    centres = keyed.groupBy("key").agg(least, F.max("id").alias("last")).where("centre.id < last")
-    shared = cut_lineage(keyed.join(centres.select("key", "centre"), "key").distinct())
+    # Dealt out by key once; that also brings a unit's copies from other blocks together.
+    keyed = signed.mapInArrow(keep, "key bigint, id bigint, size bigint").repartition("key").distinct()
+    centres = keyed.groupBy("key").agg(F.min(F.struct("id", "size")).alias("centre"), F.count("*").alias("units")).where("units > 1")
+    shared = cut_lineage(keyed.join(centres, "key"))
     apart = shared.where((F.col("id") != F.col("centre.id")) & alike("size", "centre.size"))
     tried = cut_lineage(apart.select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
-    ends = tried.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    groups = components(_links(tried, _texts_of(ends, docs, units), elements, percent))
-    placed = shared.join(groups, shared.id == groups.node, "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    texts = _texts_of(shared.select("id").distinct(), docs, units)
+    groups = components(_links(tried, texts, elements, percent))
+
+    rest = shared.where((F.col("units") > 2) & (F.col("id") != F.col("centre.id")))
+    placed = rest.join(groups, rest.id == groups.node, "left").select("key", "id", "size", "units", F.coalesce("component", "id").alias("component"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m < n")
-    still = cut_lineage(placed.join(open_keys.select("key"), "key").select("id").distinct())
-    if not still.isEmpty():
-        groups = _refined(_texts_of(still, docs, units), groups, elements, percent)
-    return groups.withColumnRenamed("node", "id")
+    placed = cut_lineage(placed.join(open_keys.select("key"), "key"))
+    x, y = (placed.where(F.col("units") <= FEW).alias(side) for side in "xy")
+    crossing = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & alike("x.size", "y.size")
+    pairs = x.join(y, crossing).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    known = _as_links(groups).unionByName(_links(pairs, texts, elements, percent))
+    still = placed.where(F.col("units") > FEW).select("id").distinct()
+    left = cut_lineage(texts.join(still, "id", "left_semi"))
+    found = components(known) if left.isEmpty() else _refined(left, known, elements, percent)
+    return found.withColumnRenamed("node", "id")

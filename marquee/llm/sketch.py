@@ -21,6 +21,8 @@ from marquee.llm.text import blocks
 #: Cells and keys are dealt to this many ranges; a task handles several.
 RANGES = 4096
 BLOCK_BYTES = 1 << 23
+#: A sketch's cells are added up in at most this many ranges, of at least this many cells: small blocks send few rows.
+SKETCH_RANGES, LEAST_WIDTH = 512, 1 << 13
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -74,7 +76,7 @@ def _merged(
     texts: DataFrame, keys: Callable[[pa.Array], np.ndarray], cells: int, finish: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
     """Counts of all cells, added up range by range and turned into bytes by ``finish``."""
-    width = max(2 * cells // RANGES, 8)
+    width = max(2 * cells // SKETCH_RANGES, LEAST_WIDTH)
     size = len(finish(np.zeros(width, np.int64)))
 
     def count(batches):

@@ -8,6 +8,7 @@ and connected lines form a group, of which the first line stays.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -102,18 +103,27 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per
                 )
 
     # Only lines that occur again or resemble another can go or make others go.
-    places = rows.mapInArrow(find, "ord bigint, version bigint, place bigint, id bigint")
+    places = cut_lineage(rows.mapInArrow(find, "ord bigint, version bigint, place bigint, id bigint"))
     where = F.struct("ord", "place", "version")
     first = places.groupBy("id").agg(F.min(where).alias("first"), F.max(where).alias("last"))
     ranked = first.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = ranked.groupBy("component").agg(F.min("first").alias("kept"), F.max("last").alias("end")).where("kept < end")
     doubled = ranked.join(kept, "component").select("id", "kept")
-    gone = places.join(doubled, "id").where(where != F.col("kept")).groupBy("ord", "version").agg(F.collect_set("place").alias("gone"))
-    keys = docs.withColumns({"__ord": order, "__version": version})
-    joined = keys.join(gone.toDF("__ord", "__version", "__gone"), ["__ord", "__version"], "left")
+    own = ["__ord", "__version"]
+    gone = places.join(doubled, "id").where(where != F.col("kept")).groupBy("ord", "version").agg(F.collect_set("place"))
+    gone = cut_lineage(gone.toDF(*own, "__gone"))
+    changed = docs.sparkSession.sparkContext.broadcast(held_ids(gone.select(F.xxhash64(*own).alias("id")), 1 << 24))
+
+    @F.pandas_udf("boolean")
+    def may_change(keys: pd.Series) -> pd.Series:
+        return pd.Series(may_repeat(changed.value, keys.to_numpy().view(np.uint64)))
+
+    # Texts that keep all their lines needn't be shuffled.
+    keys = docs.withColumns({"__ord": order, "__version": version}).withColumn("__changed", may_change(F.xxhash64(*own)))
+    joined = keys.where("__changed").join(gone, own, "left")
     left = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("__gone", i.cast("bigint")))
     cleaned = F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
-    removed = F.coalesce(F.size("__gone"), F.lit(0)).cast("bigint")
-    return joined.withColumns({text: cleaned, "n_removed_lines": F.when(F.col("__gone").isNull(), 0).otherwise(removed)}).select(
-        *docs.columns, "n_removed_lines"
+    removed = F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).cast("bigint")
+    return joined.withColumns({text: cleaned, "n_removed_lines": removed}).select(*docs.columns, "n_removed_lines").unionByName(
+        keys.where("not __changed").select(*docs.columns, F.lit(0).cast("bigint").alias("n_removed_lines"))
     )

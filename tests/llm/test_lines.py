@@ -57,3 +57,12 @@ def test_repeated_rows_and_missing_ids(spark):
     ]
     empty = dedup_lines(spark.createDataFrame([], "n_removed_lines string, doc_id long, text string"))
     assert empty.columns == ["doc_id", "text", "n_removed_lines"] and empty.count() == 0
+
+
+def test_texts_that_keep_all_lines_are_not_shuffled(spark, capsys):
+    rows = [(1, "a line that stands twice\nalone here"), (2, "a line that stands twice"), (3, "nothing else is like this")]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Union" in plan and "Exchange" not in plan[plan.rindex("0 AS n_removed_lines") :]
+    assert sorted((r.doc_id, r.text, r.n_removed_lines) for r in found.collect()) == [(1, rows[0][1], 0), (2, "", 1), (3, rows[2][1], 0)]

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marquee.operators.history import HISTORY_ATTRIBUTES, REGION
-from marquee.plans.sinks import REGION_KEYS, clear_partitions, code_key, exists, key_code, replace_partitions
+from marquee.plans.sinks import REGION_KEYS, clear_partitions, code_key, exists, key_code, overwrite_table, replace_partitions
+from marquee.session import cut_lineage, fresh_dir
 
 KEYS = ["merge", *REGION_KEYS]
 ATTRIBUTES = ", ".join(f"{a}: string" for a in HISTORY_ATTRIBUTES)
@@ -39,7 +40,7 @@ def _spans(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], STORED).select(key_code("country_key").alias("country"), key_code("state_key").alias("state"), "*")
     rows = spark.read.schema(STORED).parquet(path)
     latest = rows.groupBy(*REGION_KEYS).agg(F.max("merge").alias("merge"))
-    return rows.join(latest, KEYS, "left_semi").select(key_code("country_key").alias("country"), key_code("state_key").alias("state"), "*")
+    return rows.join(F.broadcast(latest), KEYS, "left_semi").select(key_code("country_key").alias("country"), key_code("state_key").alias("state"), "*")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -59,6 +60,10 @@ def merge_snapshots(spark: SparkSession, path: str, new_rows: DataFrame) -> None
     seen = new_rows.groupBy(*REGION, "snapshot_ts", "event_tid").agg(
         F.when(F.size(tuples) == 1, tuples[0]).alias("attrs")
     )
+    # Read several times below: what the new rows are made from is worked out once.
+    staged = fresh_dir(spark, "new_snapshots")
+    overwrite_table(seen, staged)
+    seen = spark.read.schema(seen.schema).parquet(staged)
     number = (spark.read.schema(STORED).parquet(path).agg(F.max("merge")).first()[0] or 0) + 1 if exists(spark, path) else 1
     spans = spliced(_spans(spark, path).select(*REGION, *SPAN_COLUMNS), seen)
     stored = spans.select(
@@ -68,7 +73,7 @@ def merge_snapshots(spark: SparkSession, path: str, new_rows: DataFrame) -> None
     replace_partitions(stored, path, KEYS)
     # Merges of which no region's current history is left; one row for every region and merge.
     kept = spark.read.schema(STORED).parquet(path).select(*KEYS).distinct().collect()
-    newest = {r[1:]: max(x.merge for x in kept if x[1:] == r[1:]) for r in kept}
+    newest = {tuple(region): merge for merge, *region in sorted(kept, key=lambda r: r.merge)}
     clear_partitions(spark, path, KEYS, [(m,) for m in sorted({r.merge for r in kept} - set(newest.values()))])
 
 
@@ -77,40 +82,47 @@ def spliced(spans: DataFrame, seen: DataFrame) -> DataFrame:
 
     ``spans`` are the known ones; ``seen`` has a row for each new snapshot and id
     (also for a NULL id), with attrs NULL where the id showed several tuples.
+
+    The list of snapshots, a row for each region and run, is sent to all tasks.
+    Spans and new rows are dealt out by event id, so no task gets a whole region.
     """
     regions = seen.select(*REGION).distinct()
-    spans = spans.join(regions, REGION, "left_semi")
+    spans = spans.join(F.broadcast(regions), REGION, "left_semi")
     new = seen.select(*REGION, F.col("snapshot_ts").alias("ts")).distinct().withColumn("new", F.lit(True))
     known = spans.where("event_tid is null").select(*REGION, F.col("first_ts").alias("ts"), F.lit(True).alias("known"))
-    # All snapshots of a region, numbered in their order: one row per snapshot.
+    # All snapshots of a region, numbered in their order, and how many new ones there are up to each.
     order = Window.partitionBy(*REGION).orderBy("ts")
-    snaps = known.join(new, [*REGION, "ts"], "full_outer").select(
+    snaps = cut_lineage(known.join(new, [*REGION, "ts"], "full_outer").select(
         *REGION, "ts", F.col("known").isNotNull().alias("known"), F.col("new").isNotNull().alias("new"),
         F.row_number().over(order).alias("at"), F.lead("ts").over(order).alias("next_ts"),
-    )
+        F.count("new").over(order).cast("int").alias("upto"),
+    ))
     cuts = snaps.where("new").groupBy(*REGION).agg(F.array_sort(F.collect_list(F.struct("at", "known"))).alias("cuts"))
 
-    def numbered(rows: DataFrame, ts: str, name: str) -> DataFrame:
-        return rows.join(snaps.select(*REGION, F.col("ts").alias(ts), F.col("at").alias(name)), [*REGION, ts])
+    def numbered(rows: DataFrame, ts: str, name: str, *more: Column) -> DataFrame:
+        places = snaps.select(*REGION, F.col("ts").alias(ts), F.col("at").alias(name), *more)
+        return rows.join(F.broadcast(places), [*REGION, ts])
 
-    placed = numbered(numbered(spans.where("event_tid is not null"), "first_ts", "first"), "last_ts", "last").join(cuts, REGION)
-    inside = F.filter("cuts", lambda c: c["at"].between(F.col("first"), F.col("last")))
-    edges = F.concat(F.array(F.col("first") - 1), F.transform(inside, lambda c: c["at"]), F.array(F.col("last") + 1))
+    before = (F.col("upto") - F.col("new").cast("int")).alias("before")
+    placed = numbered(numbered(spans.where("event_tid is not null"), "first_ts", "first", before), "last_ts", "last", F.col("upto"))
+    inside = F.slice("cuts", F.col("before") + 1, F.col("upto") - F.col("before"))
+    placed = placed.join(F.broadcast(cuts), REGION).select(*REGION, "event_tid", "attrs", "first", "last", inside.alias("inside"))
+    edges = F.concat(F.array(F.col("first") - 1), F.transform("inside", lambda c: c["at"]), F.array(F.col("last") + 1))
     between = F.transform(
-        F.sequence(F.lit(0), F.size(edges) - 2),
-        lambda i: F.struct((F.get(edges, i) + 1).alias("first"), (F.get(edges, i + 1) - 1).alias("last")),
+        F.sequence(F.lit(0), F.size("inside")),
+        lambda i: F.struct((F.get("edges", i) + 1).alias("first"), (F.get("edges", i + 1) - 1).alias("last")),
     )
     # What a span says about a new snapshot inside it holds only if that was part of the history before.
-    points = F.transform(F.filter(inside, lambda c: c["known"]), lambda c: F.struct(c["at"].alias("first"), c["at"].alias("last")))
+    points = F.transform(F.filter("inside", lambda c: c["known"]), lambda c: F.struct(c["at"].alias("first"), c["at"].alias("last")))
     whole = F.filter(between, lambda p: p["first"] <= p["last"])
     names = [*REGION, "event_tid", "first", "last", "attrs"]
-    pieces = placed.select(*REGION, "event_tid", "attrs", F.explode(F.concat(whole, points)).alias("p")).select(
+    pieces = placed.withColumn("edges", edges).select(*REGION, "event_tid", "attrs", F.explode(F.concat(whole, points)).alias("p")).select(
         *REGION, "event_tid", "p.first", "p.last", "attrs"
     )
     found = numbered(seen.where("event_tid is not null").withColumnRenamed("snapshot_ts", "ts"), "ts", "first").withColumn("last", F.col("first"))
     # At a new snapshot, old and new rows count together; a row without attrs had several tuples already.
     tuples = F.collect_set("attrs")
-    met = pieces.unionByName(found.select(*names)).groupBy(*REGION, "event_tid", "first", "last").agg(
+    met = pieces.unionByName(found.select(*names)).repartition(*REGION, "event_tid").groupBy(*REGION, "event_tid", "first", "last").agg(
         F.when((F.size(tuples) == 1) & (F.count("attrs") == F.count("*")), tuples[0]).alias("attrs")
     )
     return _joined_up(met, snaps).unionByName(
@@ -132,6 +144,6 @@ def _joined_up(pieces: DataFrame, snaps: DataFrame) -> DataFrame:
     ).agg(F.min("first").alias("first"), F.max("last").alias("last"), F.first("attrs").alias("attrs"))
     start = snaps.select(*REGION, F.col("at").alias("first"), F.col("ts").alias("first_ts"))
     end = snaps.select(*REGION, F.col("at").alias("last"), F.col("ts").alias("last_ts"), "next_ts")
-    return spans.join(start, [*REGION, "first"]).join(end, [*REGION, "last"]).select(
+    return spans.join(F.broadcast(start), [*REGION, "first"]).join(F.broadcast(end), [*REGION, "last"]).select(
         *REGION, "event_tid", "first_ts", "last_ts", "next_ts", "attrs"
     )

@@ -6,7 +6,8 @@ pass validation. The job then
 
 1. checks the request list and fails on a malformed request before any write;
 2. assesses the runs of the requested regions and stores what it found, rejected
-   events with their rules included; bodies are read again only for chosen runs;
+   events with their rules included; bodies are read again only for chosen runs.
+   If the last assessment was of the same landed pages, it is taken as it is;
 3. stages the flat batch of the effective runs, so all sinks read the same rows;
 4. archives one snapshot per effective run;
 5. replaces the refreshed regions in listings: rows whose venue region equals a
@@ -168,6 +169,12 @@ def refresh_effect(before: DataFrame, after: DataFrame) -> DataFrame:
 JOBS_SCHEMA = "number bigint, job string, runs string, before string, ended boolean"
 
 
+def _content(pages: DataFrame) -> str:
+    """Names exactly these landed pages, in whatever order; bodies are hashed, not parsed."""
+    hashes = [F.sum(h("*").cast("decimal(38,0)")) for h in (F.xxhash64, F.hash)]
+    return str(tuple(pages.agg(F.count("*"), *hashes).first()))
+
+
 def _take_up(spark: SparkSession, path: str, runs: str) -> tuple[int, str, str | None]:
     """(number, job, state before it): the last job if it stopped while loading the same runs, else a new one."""
     last = None
@@ -228,9 +235,13 @@ def refresh_regions(
     pages = feed_pages if since is None else feed_pages.where(F.col("as_of") >= F.lit(since))
     pages = pages.join(requested_regions(regions), ["country", "state"], "left_semi")
 
-    assessed = sinks.read_assessments(spark, paths.quarantine).agg(F.max("assessment")).first()[0] or 0
-    sinks.write_assessment(assess_runs(pages), paths.quarantine, assessed + 1)
-    runs = sinks.read_assessments(spark, paths.quarantine).where(F.col("assessment") == assessed + 1)
+    source = _content(pages)
+    last = sinks.read_assessments(spark, paths.quarantine).agg(F.max(F.struct("assessment", "source")).alias("of")).first().of
+    assessed = last.assessment if last else 0
+    if not last or last.source != source:
+        assessed += 1
+        sinks.write_assessment(assess_runs(pages).withColumn("source", F.lit(source)), paths.quarantine, assessed)
+    runs = sinks.read_assessments(spark, paths.quarantine).where(F.col("assessment") == assessed)
     done("quarantine")
 
     effective = effective_runs(runs, regions)

@@ -182,7 +182,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
 REJECT = "page_number: int, pos: int, event_tid: string, rules: array<string>, fetch_id: bigint"
 ASSESSED_SCHEMA = (
     "run_id bigint, country string, state string, as_of date, run_ts timestamp, complete boolean, good boolean, "
-    f"pages array<struct<page_number: int, fetch_id: bigint>>, rejects array<struct<{REJECT}>>, assessment bigint"
+    f"pages array<struct<page_number: int, fetch_id: bigint>>, rejects array<struct<{REJECT}>>, source string, assessment bigint"
 )
 
 

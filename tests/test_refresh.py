@@ -316,6 +316,26 @@ def test_refresh_refills_a_deleted_region_and_takes_a_later_attempt(spark, scrat
     assert [r.event_tid for r in archive.read_archive(spark, paths.archive).collect()] == ["b"]
 
 
+def test_restart_takes_up_the_assessment_of_the_same_pages(spark, scratch):
+    paths = refresh.RefreshPaths.under(scratch)
+    _table(spark, paths.listings, [_listing("old", "CA", "ON")])
+    ontario = spark.createDataFrame([("CA", "ON", 9)], REGIONS_SCHEMA)
+    rows = [_landed(1, 5, [_event("a")]), _landed(2, 6, [_event("b")])]
+
+    def assessments():
+        return sorted(r[0] for r in sinks.read_assessments(spark, paths.quarantine).select("assessment").distinct().collect())
+
+    for step in ("quarantine", "listings"):
+        with pytest.raises(refresh.StopRequested):
+            refresh.refresh_regions(spark, ontario, _pages(spark, rows), paths, stop_after=step)
+    refresh.refresh_regions(spark, ontario, _pages(spark, rows[::-1]), paths)
+    assert assessments() == [1] and _ids(spark, paths.listings) == [("b", "CA", "ON")]
+    # The same response with another body is assessed anew.
+    rows[1] = _landed(2, 6, [_event("c")])
+    refresh.refresh_regions(spark, ontario, _pages(spark, rows), paths)
+    assert assessments() == [1, 2] and _ids(spark, paths.listings) == [("c", "CA", "ON")]
+
+
 def test_late_restart_keeps_a_neighbours_newer_rows(spark, scratch):
     paths = refresh.RefreshPaths.under(scratch)
     _table(spark, paths.listings, [_listing("old", "US", "CA")])

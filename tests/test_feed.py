@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 from collections import Counter
 
 import pytest
 
 from marquee import queries
 from marquee.operators import flatten
+from marquee.sources import feed, tables
 from tests import brute
 from tests.compare import norm
 from tests.conftest import data_dir
@@ -335,3 +337,9 @@ def test_reports_match_reference_sql(spark, scale):
     d = data_dir(scale)
     assert_same(queries.unparsable_responses(spark, d), duck(d), feed_mod.UNPARSABLE_RESPONSES_SQL)
     assert_same(queries.typing_rejects(spark, d), duck(d), flatten.TYPING_REJECTS_SQL)
+
+
+def test_bodies_are_dealt_out_before_they_are_parsed_once(spark, tables_dir):
+    landed = feed.landed_pages(tables.read_feed_pages(spark, f"{tables_dir}/feed_pages.parquet"))
+    after, before = landed._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(run_id")
+    assert [len(re.findall("parse_?json", part, re.IGNORECASE)) for part in (after, before)] == [1, 0]

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.similar import Sets, similar_groups
+from marquee.llm.similar import Sets, sign_units, similar_groups, unpacked
 from marquee.llm.sketch import cells_for, held_ids, may_repeat, repeated_cells
-from marquee.llm.text import LOW_BYTES, MIX, blocks, byte_table, eight_bytes, hash_spans, mixed, split_words
+from marquee.llm.text import LOW_BYTES, MIX, Words, blocks, byte_table, eight_bytes, hash_long_spans, mixed, split_words
 from marquee.session import cut_lineage
 
 WORDS = byte_table(lower=True, alphanumeric=True)
@@ -29,45 +29,74 @@ def shingles(lines: pa.Array) -> Sets:
     words = split_words(lines, WORDS)
     edges = np.concatenate([[0], words.end + 1])[words.first]
     length = np.maximum(np.diff(edges) - 1, 0)
-    count = np.where(length > 0, np.maximum(length - 7, 1), 0)
-    first = np.concatenate([[0], np.cumsum(count)])
-    at = np.arange(first[-1]) + np.repeat(edges[:-1] - first[:-1], count)
-    values = eight_bytes(words.text)[at]
+    first = np.concatenate([[0], np.cumsum(np.where(length > 0, np.maximum(length - 7, 1), 0))])
+    # All positions but the last ones of each line, and the start of a line that has no others.
+    starts = np.ones(edges[-1], bool)
+    ends = edges[1:][length > 0]
+    for back in range(1, 9):
+        starts[np.maximum(ends - back, 0)] = False
+    starts[edges[:-1][length > 0]] = True
+    values = eight_bytes(words.text)[: len(starts)][starts]
     short = np.flatnonzero((length > 0) & (length < 8))
     values[first[short]] &= LOW_BYTES[length[short]]
     return Sets(values, first)
 
 
+#: Elements whose minima are taken at once, few enough for the processor's cache.
+TILE = 1 << 16
+
+
 def bands(sets: Sets) -> Sets:
     """Keys of each set: a hash of every band of its signature."""
-    full = np.flatnonzero(np.diff(sets.first))
-    spread = (mixed(sets.values) >> np.uint64(32)).astype(np.uint32)
+    size = np.diff(sets.first)
+    full = np.flatnonzero(size)
+    spread = sets.values * MIX
+    spread ^= spread >> np.uint64(32)
+    spread *= MIX
+    spread = (spread >> np.uint64(32)).astype(np.uint32)
     rng = np.random.default_rng(17)
+    hashes = [rng.integers(0, 1 << 32, 2, dtype=np.uint32) | np.array([1, 0], np.uint32) for _ in range(BANDS * ROWS)]
+    least = np.zeros((len(hashes), len(full)), np.uint32)
+    # Sets of about the same size fill the rows of a table, the shorter ones with their last element repeated.
+    order, at = full[np.argsort(-size[full], kind="stable")], 0
+    room = np.empty(max(TILE, *size[order[:1]]) if len(order) else 0, np.uint32)
+    while at < len(order):
+        width = size[order[at]]
+        rows = order[at : at + max(TILE // width, 1)]
+        rows = rows[2 * size[rows] >= width]
+        table = spread[sets.first[rows][:, None] + np.minimum(np.arange(width), size[rows][:, None] - 1)]
+        found = room[: table.size].reshape(table.shape)
+        for i, (factor, shift) in enumerate(hashes):
+            np.multiply(table, factor, out=found)
+            np.add(found, shift, out=found)
+            np.minimum.reduce(found, axis=1, out=least[i, at : at + len(rows)])
+        at += len(rows)
+    least = least[:, np.argsort(order)]
     keys = np.zeros((len(full), BANDS), np.uint64)
-    for band in range(BANDS if len(full) else 0):
-        for _ in range(ROWS):
-            factor, shift = rng.integers(0, 1 << 32, 2, dtype=np.uint32)
-            least = np.minimum.reduceat(spread * (factor | np.uint32(1)) + shift, sets.first[full])
-            keys[:, band] = keys[:, band] * MIX + least
-        keys[:, band] = mixed(keys[:, band] + np.uint64(band))
-    first = np.searchsorted(full, np.arange(len(sets.first))) * BANDS
-    return Sets(keys.ravel(), first)
-
-
-def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All lines of the texts, the text each is from and its place there, without lines that have no words."""
-    lists = pc.split_pattern(texts, "\n")
-    lines, owner = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    full = np.diff(split_words(lines, WORDS).first) > 0
-    return lines.filter(pa.array(full)), owner[full], place[full]
+    for i in range(len(least)):
+        keys[:, i // ROWS] = keys[:, i // ROWS] * MIX + least[i]
+    keys = mixed(keys + np.arange(BANDS, dtype=np.uint64))
+    return Sets(keys.ravel(), np.searchsorted(full, np.arange(len(sets.first))) * BANDS)
+
+
+def _fingerprints(words: Words) -> np.ndarray:
+    edges = np.concatenate([[0], words.end + 1])[words.first]
+    return hash_long_spans(words.text, edges[:-1], edges[1:]).view(np.int64)
 
 
 def line_ids(lines: pa.Array) -> np.ndarray:
     """Fingerprint of each line's words."""
+    return _fingerprints(split_words(lines, WORDS))
+
+
+def split_lines(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Fingerprints and lines of the texts, the text each is from and its place there, without lines that have no words."""
+    lists = pc.split_pattern(texts, "\n")
+    lines, owner = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
     words = split_words(lines, WORDS)
-    edges = np.concatenate([[0], words.end + 1])[words.first]
-    return hash_spans(words.text, edges[:-1], edges[1:]).view(np.int64)
+    full = np.diff(words.first) > 0
+    return _fingerprints(words)[full], lines.filter(pa.array(full)), owner[full], place[full]
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -83,27 +112,32 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per
     order, version = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(2**63 - 1)), F.xxhash64(text)
     rows = docs.where(F.col(text).isNotNull()).select(order.alias("ord"), version.alias("version"), F.col(text).alias("text"))
 
-    def lines_with_ids(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        lines = split_lines(texts)[0]
-        return line_ids(lines), lines
-
-    groups = cut_lineage(similar_groups(rows.select("text"), lines_with_ids, shingles, bands, percent))
-    copied = repeated_cells(rows, lambda t: lines_with_ids(t)[0].view(np.uint64), cells_for(rows, 1 << 26))
+    def sign(batches):
+        for batch in batches:
+            for part in blocks(batch["text"]):
+                ids, found, owner, place = split_lines(batch["text"][part])
+                source = [batch[c][part].to_numpy()[owner] for c in ("ord", "version")]
+                columns = *sign_units(ids, found, shingles, bands), *(x.astype(np.int64).tobytes() for x in (*source, place, ids))
+                yield pa.RecordBatch.from_arrays([pa.array([c]) for c in columns], names)
+
+    # One row for each block of text: the distinct lines with their keys, then where every line stands.
+    names = ["keys", "counts", "ids", "ord", "version", "place", "id"]
+    signed = cut_lineage(rows.mapInArrow(sign, ", ".join(f"{c} binary" for c in names)))
+    groups = cut_lineage(
+        similar_groups(rows.select("text"), lambda t: split_lines(t)[:2], shingles, bands, percent, signed=signed)
+    )
+    standing = signed.select(F.col("id").alias("text"))
+    copied = repeated_cells(standing, unpacked, cells_for(standing, 1 << 26, 1))
     marked = docs.sparkSession.sparkContext.broadcast((copied, held_ids(groups, 1 << 24)))
 
     def find(batches):
         for batch in batches:
-            for part in blocks(batch["text"]):
-                lines, owner, place = split_lines(batch["text"][part])
-                ids = line_ids(lines)
-                held = np.logical_or(*(may_repeat(bitmap, ids.view(np.uint64)) for bitmap in marked.value))
-                source = [batch[c][part].take(pa.array(owner[held])) for c in ("ord", "version")]
-                yield pa.RecordBatch.from_arrays(
-                    [*source, pa.array(place[held]), pa.array(ids[held])], ["ord", "version", "place", "id"]
-                )
+            columns = [unpacked(batch[c]) for c in names[3:]]
+            held = np.logical_or(*(may_repeat(bitmap, columns[-1]) for bitmap in marked.value))
+            yield pa.RecordBatch.from_arrays([pa.array(c[held].view(np.int64)) for c in columns], names[3:])
 
     # Only lines that occur again or resemble another can go or make others go.
-    places = cut_lineage(rows.mapInArrow(find, "ord bigint, version bigint, place bigint, id bigint"))
+    places = cut_lineage(signed.select(*names[3:]).mapInArrow(find, "ord bigint, version bigint, place bigint, id bigint"))
     where = F.struct("ord", "place", "version")
     first = places.groupBy("id").agg(F.min(where).alias("first"), F.max(where).alias("last"))
     ranked = first.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -32,8 +32,10 @@ ELEMENT_BITS = np.uint64(64 - BLOCK_TEXTS_BITS)
 
 def _keys(sets: Sets) -> np.ndarray:
     """Sorted (text, element) pairs without repeats, each in one number."""
-    owner = sets.owner().astype(np.uint64) << ELEMENT_BITS
-    found = np.sort(owner | (mixed(sets.values) >> np.uint64(BLOCK_TEXTS_BITS)))
+    found = mixed(sets.values)
+    found >>= np.uint64(BLOCK_TEXTS_BITS)
+    found |= np.repeat(np.arange(len(sets.first) - 1, dtype=np.uint64) << ELEMENT_BITS, np.diff(sets.first))
+    found.sort()
     return found[np.diff(found, prepend=found[:1] ^ np.uint64(1)) != 0]
 
 
@@ -171,6 +173,19 @@ def _as_links(groups: DataFrame) -> DataFrame:
     return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
 
 
+def unpacked(packed: pa.Array) -> np.ndarray:
+    """All hashes in an array of packed ones."""
+    return np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in packed)])
+
+
+def sign_units(ids: np.ndarray, texts: pa.Array, elements: Callable[[pa.Array], Sets], keys: Callable[[Sets], Sets]) -> list[bytes]:
+    """The distinct units' keys, how many each has, and the units' ids, packed for ``similar_groups``."""
+    ids, first = np.unique(ids, return_index=True)
+    texts = texts.take(pa.array(first))
+    found = [keys(elements(texts[some])) for some in blocks(texts)] or [Sets(np.zeros(0, np.uint64), np.zeros(1, np.int64))]
+    return [np.concatenate(x).tobytes() for x in ([f.values for f in found], [np.diff(f.first) for f in found], [ids])]
+
+
 #: Units of a key are compared pair by pair up to this number.
 FEW = 16
 
@@ -182,15 +197,16 @@ def similar_groups(
     keys: Callable[[Sets], Sets],
     percent: int,
     max_cells: int = 1 << 28,
+    signed: DataFrame | None = None,
 ) -> DataFrame:
     """Rows (id, component) for every unit of the column ``text`` that is similar to another.
 
     ``units`` splits the texts; units with the same id have the same elements.
     ``keys`` gives each set of elements the keys of which similar sets share
-    one. Keys that a sketch shows to be unique are left out, and so are pairs
-    of too different sizes. First each unit is compared with the smallest id of
-    every key it has, which settles keys of two units. Where a key still holds
-    different components, its units are compared with each other if they are
+    one; ``signed`` may hold what ``sign_units`` made of all texts, as columns
+    keys, counts and ids. Keys that a sketch shows to be unique are left out.
+    First each unit is compared with the smallest id of every key it has, which
+    settles keys of two units. Where a key still holds different components, its units are compared with each other if they are
     few, else by their rarest elements, so no component is split; pairs within
     one component add nothing and are never formed.
     """
@@ -198,49 +214,37 @@ def similar_groups(
     def sign(batches):
         for batch in batches:
             for part in blocks(batch["text"]):
-                ids, texts = _once(units, batch["text"][part])
-                for some in blocks(texts):
-                    sets = elements(texts[some])
-                    found = keys(sets)
-                    columns = found.values, np.diff(found.first), ids[some], np.diff(distinct(sets).first)
-                    yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()]) for c in columns], ["keys", "counts", "ids", "sizes"])
-
-    # One row for each block of text: all keys, how many each unit has, and the units' ids and sizes.
-    signed = cut_lineage(docs.select("text").mapInArrow(sign, "keys binary, counts binary, ids binary, sizes binary"))
+                columns = sign_units(*units(batch["text"][part]), elements, keys)
+                yield pa.RecordBatch.from_arrays([pa.array([c]) for c in columns], ["keys", "counts", "ids"])
 
-    def all_keys(packed: pa.Array) -> np.ndarray:
-        return np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in packed])
+    if signed is None:
+        signed = cut_lineage(docs.select("text").mapInArrow(sign, "keys binary, counts binary, ids binary"))
 
     packed = signed.select(F.col("keys").alias("text"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_cells(packed, all_keys, cells_for(docs, max_cells)))
+    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_cells(packed, unpacked, cells_for(packed, max_cells, 2)))
 
     def keep(batches):
         for batch in batches:
-            for row in zip(*(batch[c] for c in ("keys", "counts", "ids", "sizes"))):
-                found, counts, ids, sizes = (np.frombuffer(x.as_buffer(), np.int64) for x in row)
+            for row in zip(*(batch[c] for c in ("keys", "counts", "ids"))):
+                found, counts, ids = (np.frombuffer(x.as_buffer(), np.int64) for x in row)
                 often = may_repeat(bitmap.value, found.view(np.uint64))
-                owner = np.repeat(np.arange(len(ids)), counts)[often]
-                columns = found[often], ids[owner], sizes[owner]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "size"])
-
-    def alike(a: str, b: str):
-        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
-
-    # Dealt out by key once; that also brings a unit's copies from other blocks together.
-    keyed = signed.mapInArrow(keep, "key bigint, id bigint, size bigint").repartition("key").distinct()
-    centres = keyed.groupBy("key").agg(F.min(F.struct("id", "size")).alias("centre"), F.count("*").alias("units")).where("units > 1")
-    shared = cut_lineage(keyed.join(centres, "key"))
-    apart = shared.where((F.col("id") != F.col("centre.id")) & alike("size", "centre.size"))
-    tried = cut_lineage(apart.select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
+                columns = found[often], np.repeat(ids, counts)[often]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id"])
+
+    # Dealt out by key once; keys that only copies of one unit share go before the copies are dropped.
+    keyed = signed.select("keys", "counts", "ids").mapInArrow(keep, "key bigint, id bigint").repartition("key")
+    met = keyed.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last"), F.count("*").alias("rows"))
+    shared = cut_lineage(keyed.join(met.where("centre < last").drop("last"), "key").distinct())
+    tried = cut_lineage(shared.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct())
     texts = _texts_of(shared.select("id").distinct(), docs, units)
     groups = components(_links(tried, texts, elements, percent))
 
-    rest = shared.where((F.col("units") > 2) & (F.col("id") != F.col("centre.id")))
-    placed = rest.join(groups, rest.id == groups.node, "left").select("key", "id", "size", "units", F.coalesce("component", "id").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m < n")
-    placed = cut_lineage(placed.join(open_keys.select("key"), "key"))
+    rest = shared.where("rows > 2 and id != centre")
+    placed = rest.join(groups, rest.id == groups.node, "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n"), (F.count("*") + 1).alias("units"))
+    placed = cut_lineage(placed.join(open_keys.where("m < n").select("key", "units"), "key"))
     x, y = (placed.where(F.col("units") <= FEW).alias(side) for side in "xy")
-    crossing = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & alike("x.size", "y.size")
+    crossing = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
     pairs = x.join(y, crossing).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     known = _as_links(groups).unionByName(_links(pairs, texts, elements, percent))
     still = placed.where(F.col("units") > FEW).select("id").distinct()

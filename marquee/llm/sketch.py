@@ -49,10 +49,10 @@ def sketch_cells(hashes: np.ndarray, cells: int) -> np.ndarray:
     return np.stack([hashes & mask, ((hashes >> np.uint64(32)) & mask) + np.uint64(cells)]).astype(np.int64)
 
 
-def cells_for(texts: DataFrame, most: int) -> int:
-    """Cells in a row of the sketch: as many as the column ``text`` suggests, at most ``most``."""
+def cells_for(texts: DataFrame, most: int, share: int = 4) -> int:
+    """Cells in a row of the sketch: one for ``share`` bytes of the column ``text`` or more, at most ``most``."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    return min(max(1 << (int(size) // 4).bit_length(), 1 << 16), most)
+    return min(max(1 << (int(size) // share).bit_length(), 1 << 16), most)
 
 
 def repeated_cells(

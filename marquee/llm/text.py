@@ -84,8 +84,16 @@ def blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[slice]:
 
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) ^ (h >> np.uint64(29))
+    factor = np.uint64(0xD6E8FEB86659FD93)
+    once = h >> np.uint64(32)
+    once ^= h
+    once *= factor
+    twice = once >> np.uint64(32)
+    twice ^= once
+    twice *= factor
+    once >>= np.uint64(29)
+    twice ^= once
+    return twice
 
 
 def eight_bytes(text: np.ndarray) -> np.ndarray:
@@ -111,6 +119,18 @@ def hash_spans(text: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int =
     return h
 
 
+def hash_long_spans(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of each byte range, for ranges of very different lengths: all their eight bytes at once."""
+    length = end - start
+    count = (length + 7) // 8
+    first = np.concatenate([[0], np.cumsum(count)])
+    nth = np.arange(first[-1]) - np.repeat(first[:-1], count)
+    at = np.repeat(start, count) + 8 * nth
+    part = eight_bytes(text)[at] & LOW_BYTES[np.minimum(np.repeat(end, count) - at, 8)]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(mixed(part) + (nth.astype(np.uint64) + np.uint64(1)) * MIX), dtype=np.uint64)])[first]
+    return mixed(np.diff(sums) + length.astype(np.uint64) * MIX)
+
+
 def window_hashes(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every run of ``n`` consecutive words that lies within one text."""
     if len(hashes) < n:

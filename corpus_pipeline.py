@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents with a toxicity score below 0.3; learns from the labels of the folds used for training."""
     labels = read(spark, tables_dir, "labels").where(~held_out(4))
     model = toxicity.train(read(spark, tables_dir, "documents"), labels)
-    return toxicity.score_texts(docs, F.struct(*docs.columns), F.col("text"), model).where("score < 0.3").select("key.*")
+    return toxicity.score_texts(docs, F.struct(*docs.columns), "text", model).where("score < 0.3").select("key.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def to_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     """
     docs = docs.drop("ids", "restored")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.encode_texts(docs, F.struct(*docs.columns), F.col("text"), model).select("key.*", "ids", "restored")
+    return pieces.encode_texts(docs, F.struct(*docs.columns), "text", model).select("key.*", "ids", "restored")
 
 
 STAGES = [

@@ -112,10 +112,10 @@ def shortest_paths(t: Transducer, goto: np.ndarray, text: np.ndarray, cuts: np.n
     """Cheapest pieces of the buffer: starts and ids. No piece may lie across any of ``cuts`` (which has both ends)."""
     n = len(text)
     limit = np.repeat(cuts[1:], np.diff(cuts))
-    uncovered = np.flatnonzero(t.accepts[goto[0]][text] < 0)
+    uncovered = np.flatnonzero(t.accepts[goto[0]][text] < 0).astype(np.int32)
     starts, ends = [uncovered], [uncovered + 1]
     ids, costs = [t.byte_ids[text[uncovered]]], [np.full(len(uncovered), t.byte_cost)]
-    at, node, depth = np.arange(n), np.zeros(n, np.int32), 0
+    at, node, depth = np.arange(n, dtype=np.int32), np.zeros(n, np.int32), 0
     while len(at):
         node = goto[node, text[at + depth]]
         depth += 1
@@ -128,12 +128,20 @@ def shortest_paths(t: Transducer, goto: np.ndarray, text: np.ndarray, cuts: np.n
         costs.append(t.costs[node[done]])
         going = at + depth < limit[at]
         at, node = at[going], node[going]
-    start, end, piece, cost = (np.concatenate(x) for x in (starts, ends, ids, costs))
+    lattice = []
+    for parts in (starts, ends, ids, costs):
+        lattice.append(np.concatenate(parts))
+        parts.clear()
+    start, end, piece, cost = lattice
     inner = np.bincount(start + 1, minlength=n + 2) - np.bincount(end, minlength=n + 2)
     free = np.flatnonzero(np.cumsum(inner)[: n + 1] == 0)
-    step = end - free[np.searchsorted(free, end, "left") - 1]
-    order = np.argsort(step * (n + 1) + end)
-    start, end, piece, cost, step = (x[order] for x in (start, end, piece, cost, step))
+    lattice.append(end - free[np.searchsorted(free, end, "left") - 1])
+    order = np.argsort(lattice[-1] * (n + 1) + end)
+    # The lattice takes the most memory, so its parts are replaced one by one.
+    del start, end, piece, cost
+    for i in range(len(lattice)):
+        lattice[i] = lattice[i][order]
+    start, end, piece, cost, step = lattice
     groups = np.flatnonzero(np.concatenate([[True], end[1:] != end[:-1]]))
     rounds = np.searchsorted(step[groups], np.arange(1, step[-1] + 2)) if n else []
     best, back, inside = np.zeros(n + 1), np.zeros(n + 1, np.int64), np.ones(n + 1)
@@ -217,13 +225,13 @@ def decode(t: Transducer, ids: pa.Array) -> pa.Array:
 
 def dense(t: Transducer) -> np.ndarray:
     """Next node by (node, byte), 0 where there is none."""
-    goto = np.zeros((len(t.accepts), 256), np.int32)
+    goto = np.zeros((len(t.accepts), 256), np.min_scalar_type(len(t.accepts)))
     goto[t.arcs[:, 0], t.arcs[:, 1]] = t.children
     return goto
 
 
-def encode_texts(docs: DataFrame, key: Column, text: Column, model_path: str) -> DataFrame:
-    """Rows (key, ids, restored) for every document.
+def encode_texts(docs: DataFrame, key: Column, text: Column | str, model_path: str) -> DataFrame:
+    """Rows (key, ids, restored) for every document; ``text`` is a column, or the name of a field of ``key``.
 
     ``restored`` tells whether decoding the ids gives the normalised text back.
     A null text has null ids and null ``restored``, an empty one an empty list.

@@ -150,20 +150,27 @@ def covered(n_words: int, starts: np.ndarray, length: np.ndarray | int) -> np.nd
 
 
 def map_texts(
-    docs: DataFrame, key: Column, text: Column, fields: str, work: Callable[[pa.Array], list[pa.Array]]
+    docs: DataFrame,
+    key: Column,
+    text: Column | str,
+    fields: str,
+    work: Callable[[pa.Array], list[pa.Array]],
 ) -> DataFrame:
     """Rows (key, *fields), where ``work`` turns an array of whole texts into one array per field.
 
     ``key`` may be any column, also a struct of the whole row, and comes back unchanged.
+    If it holds the text, ``text`` may name its field, so that no text is sent twice.
     """
-    picked = docs.select(key.alias("key"), text.cast("string").alias("text"))
+    field = text if isinstance(text, str) else None
+    picked = docs.select(key.alias("key"), *([] if field else [text.cast("string").alias("text")]))
     added = StructType.fromDDL(fields)
 
     def run(batches):
         for batch in batches:
-            for part in blocks(batch["text"]):
-                yield pa.RecordBatch.from_arrays(
-                    [batch["key"][part], *work(batch["text"][part])], ["key", *added.names]
-                )
+            texts = pc.struct_field(batch["key"], field) if field else batch["text"]
+            for part in blocks(texts):
+                yield pa.RecordBatch.from_arrays([batch["key"][part], *work(texts[part])], ["key", *added.names])
+            # Else it would stay in memory while the next one is read.
+            del batch, texts
 
     return picked.mapInArrow(run, StructType([picked.schema["key"], *added.fields]))

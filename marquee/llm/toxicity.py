@@ -229,8 +229,11 @@ def train(
     return Model(automaton, weights, bias)
 
 
-def score_texts(docs: DataFrame, key: Column, text: Column, model: Model) -> DataFrame:
-    """Rows (key, score) with a score from 0 to 1 for every document; null and empty texts have no matches."""
+def score_texts(docs: DataFrame, key: Column, text: Column | str, model: Model) -> DataFrame:
+    """Rows (key, score) with a score from 0 to 1 for every document; null and empty texts have no matches.
+
+    ``text`` is a column, or the name of a field of ``key``.
+    """
 
     def work(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(1 / (1 + np.exp(-(features(model.automaton, texts) @ model.weights + model.bias))))]

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm.pieces import compile_model, encode_texts
+from marquee.llm.pieces import compile_model, dense, encode_texts
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ODD = [None, "", " ", "   ", "a", "Hello  world\n\tagain ", "é漢字 𝒳 ▁ <s> </s>", "ab" * 3000, "x\x00y", "�"]
@@ -54,3 +54,12 @@ def test_cheapest_path_and_round_trip(spark, transducer):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert encode_texts(docs, F.col("doc_id"), F.col("text"), MODEL).count() == 0
+
+
+def test_text_within_the_key_is_sent_once(spark, transducer):
+    docs = spark.createDataFrame([(1, "one text"), (2, None), (3, "")], "doc_id long, text string")
+    whole = encode_texts(docs, F.struct("doc_id", "text"), "text", MODEL)
+    plain = encode_texts(docs, F.col("doc_id"), F.col("text"), MODEL)
+    assert [(r.key.doc_id, r.ids, r.restored) for r in whole.collect()] == [tuple(r) for r in plain.collect()]
+    assert [r.key.text for r in whole.collect()] == ["one text", None, ""]
+    assert dense(transducer).nbytes <= 2 * 256 * len(transducer.accepts)

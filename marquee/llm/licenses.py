op10_license_notices: cut texts at separators instead of matching words

Symptom: The search for licence notices spent much of its CPU time on splitting texts into words.
Evidence: On 0.1 GB it took 691 JVM CPU seconds a GB. In a local session, matching every word by a regular expression took 18 s for the texts of 51,282 documents, splitting them 3 s.
Fix: Texts are split at what separates words, and empty pieces are dropped. The words are the same.
Effect: at 0.6 GB of input CPU 829 -> 504 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 7140 -> 3639 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 80 -> 43 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 381 -> 316 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -53,7 +53,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def words(text: Column) -> Column:
     """Lower-cased words of ASCII letters, digits and non-ASCII characters; none for null."""
     lower = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
-    return F.regexp_extract_all(lower, F.lit(r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"), F.lit(1))
+    # Cutting a text at what separates words is several times cheaper than matching every word.
+    return F.array_remove(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def grams(w: str) -> Column:

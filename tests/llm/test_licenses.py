@@ -2,7 +2,9 @@
 
 import re
 
-from marquee.llm.licenses import PHRASES, scan_licenses
+from pyspark.sql import functions as F
+
+from marquee.llm.licenses import PHRASES, scan_licenses, words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -31,6 +33,14 @@ def test_phrases_and_notices(spark):
     assert by_id[6].notices == [] and by_id[6].score == 0 and by_id[2].score == 0.5
 
 
+def test_texts_are_cut_into_words_at_separators(spark):
+    texts = [None, "", " ", "\x00", "a", " a", "a ", "--A--b\n\nC9_d\x7fe", "\u00c9cole \u00e9t\u00e9\u00a0x", "\U0001f600 \U0001f600a,\u4e2d"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", words(F.col("text")).alias("w"))
+    upper_to_lower = {n: n + 32 for n in range(65, 91)}
+    assert {r.text: r.w for r in found.collect()} == {t: WORD.findall((t or "").translate(upper_to_lower)) for t in texts}
+    assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_versions_tell_licences_apart(spark):
     want = {
         "licensed under the GNU General Public License": [],
